@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feed import routes
-from feedloom.functions import payloads, times
+from feedloom.feed.envelopes import with_members
+from feedloom.functions import times
+from feedloom.functions.clocks import as_event_time
 from feedloom.functions.values import as_id
 from feedloom.operators.columns import settled
 from feedloom.sources.tables import POSITION
@@ -25,19 +27,12 @@ def change_records(messages: DataFrame) -> DataFrame:
 
     ``is_apply`` says whether the feed takes the record for an application.
     """
-    record = F.col("_record")
-    parsed = routes.change_messages(messages).withColumn(
-        "_record", payloads.members(F.col("value"), [ACTION_MEMBER, *ROW_MEMBERS])
-    )
+    wanted = {"action": ACTION_MEMBER} | {name: name for name in ROW_MEMBERS}
     return (
-        settled(parsed, "_record")
-        .where(payloads.is_object(record))
-        .select(
-            *messages.columns,
-            record[ACTION_MEMBER].alias("action"),
-            *(record[name].alias(name) for name in ROW_MEMBERS),
-            routes.mentions_insert(F.col("value")).alias("is_apply"),
-        )
+        with_members(routes.change_messages(messages), wanted)
+        .where("is_object")
+        .drop("is_object")
+        .withColumn("is_apply", routes.mentions_insert(F.col("value")))
     )
 
 
@@ -67,7 +62,7 @@ def typed_changes(records: DataFrame) -> DataFrame:
     return records.where(is_usable_change()).select(
         *(as_id(F.col(name)).alias(name) for name in ("id", "user_id", "post_id")),
         "status",
-        times.as_event_time(F.col("create_at")).alias("create_at"),
+        as_event_time("create_at").alias("create_at"),
         modify_at.alias("modify_at"),
         "note",
         (action == "delete").alias("deleted"),

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feed import routes
+from feedloom.feed.envelopes import with_members
 from feedloom.feed.parameters import Param, with_params
-from feedloom.functions import payloads, times
+from feedloom.functions.clocks import parse_local_time
 from feedloom.functions.values import MISSING
 from feedloom.operators.columns import settled
 
@@ -31,23 +32,16 @@ HOME_PAGE = "/jianzhi/index/"
 
 def app_logs(messages: DataFrame) -> DataFrame:
     """The messages that are app logs, with their request parameters in a new column ``body``."""
-    log = F.col("_log")
-    parsed = (
-        routes.app_log_messages(messages)
-        .withColumn("_log", payloads.members(F.col("value"), [BODY_MEMBER]))
-        .withColumn("body", F.when(payloads.is_object(log), log[BODY_MEMBER]))
-        .drop("_log")
-    )
-    return settled(parsed, "body").where(F.col("body").isNotNull())
+    opened = with_members(routes.app_log_messages(messages), {"body": BODY_MEMBER})
+    return opened.where("body IS NOT NULL").drop("is_object")
 
 
 def with_event_fields(
     logs: DataFrame, zone: str = "UTC", extra: Mapping[str, Param] | None = None
 ) -> DataFrame:
     """Add the event fields, the unconverted ``time_text`` and any ``extra`` parameters."""
-    return with_params(logs, {**EVENT_PARAMS, **(extra or {})}).withColumn(
-        "time", epoch_text(F.col("time_text"), zone)
-    )
+    fields = with_params(logs, {**EVENT_PARAMS, **(extra or {})})
+    return fields.withColumn("time", epoch_text("time_text", zone))
 
 
 def app_events(
@@ -61,9 +55,9 @@ def app_events(
     return with_event_fields(app_logs(messages), zone, extra).drop("body")
 
 
-def epoch_text(time_text: Column, zone: str = "UTC") -> Column:
-    """A device's local time as epoch seconds in decimal text, or the missing marker."""
-    return F.coalesce(times.parse_local_time(time_text, zone).cast("string"), F.lit(MISSING))
+def epoch_text(time_text: str, zone: str = "UTC") -> Column:
+    """A column of devices' local times as epoch seconds in decimal text, or the missing marker."""
+    return F.coalesce(parse_local_time(time_text, zone).cast("string"), F.lit(MISSING))
 
 
 def is_qualified_click(page: str) -> Column:

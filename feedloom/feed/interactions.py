@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.feed.envelopes import with_members
 from feedloom.feed.records import APPLY, CLICK, RECORD_FIELDS, FeedRules, feed_records
-from feedloom.functions import payloads, times
+from feedloom.functions import times
+from feedloom.functions.clocks import as_event_time
 from feedloom.functions.values import as_device, as_id
 from feedloom.operators.columns import settled
 
@@ -41,7 +43,7 @@ def typed(records: DataFrame) -> DataFrame:
             "uuid": as_device(F.col("uuid")),
             "user_id": as_id(F.col("user_id")),
             "post_id": as_id(F.col("post_id")),
-            "event_time": times.as_event_time(F.col("time")),
+            "event_time": as_event_time("time"),
         }
     )
     return settled(converted.drop("time"), *INTERACTION_FIELDS)
@@ -59,18 +61,23 @@ def typed_archive(archive: DataFrame) -> DataFrame:
 
     ``click_or_apply`` is null for a message that is no feed record.
     """
-    record = F.col("_record")
-    label = record["click_or_apply"]
-    fields = {name: record[name] for name in RECORD_FIELDS}
-    fields["click_or_apply"] = F.when(payloads.is_object(record) & label.isin(CLICK, APPLY), label)
-    parsed = archive.withColumn("_record", payloads.members(F.col("value"), RECORD_FIELDS))
-    return typed(parsed.withColumns(fields).drop("_record"))
+    label = F.col("click_or_apply")
+    records = with_members(archive, {name: name for name in RECORD_FIELDS}).drop("is_object")
+    return typed(records.withColumn("click_or_apply", F.when(label.isin(CLICK, APPLY), label)))
+
+
+def archived_interactions(archive: DataFrame) -> DataFrame:
+    """The interactions among published feed messages, repeats included, with ``event_date``."""
+    return with_event_date(_archived(archive))
 
 
 def distinct_interactions(archive: DataFrame) -> DataFrame:
-    """Each different interaction among published feed messages once, with its ``event_date``."""
-    records = typed_archive(archive).where(F.col("click_or_apply").isNotNull())
-    return with_event_date(records.select(*INTERACTION_FIELDS).distinct())
+    """Like ``archived_interactions``, but each different one once, which costs a shuffle."""
+    return with_event_date(_archived(archive).distinct())
+
+
+def _archived(archive: DataFrame) -> DataFrame:
+    return having(typed_archive(archive), "click_or_apply").select(*INTERACTION_FIELDS)
 
 
 def with_event_date(interactions: DataFrame) -> DataFrame:

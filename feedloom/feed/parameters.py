@@ -1,12 +1,13 @@
-"""Request parameters as rows or as chosen columns. None of these operators shuffles."""
+"""Request parameters as rows, as maps or as chosen columns. None of these operators shuffles."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import params
+from feedloom.functions.sql import literal
 from feedloom.functions.values import MISSING
 
 
@@ -27,45 +28,71 @@ def with_params(logs: DataFrame, wanted: Mapping[str, Param], body: str = "body"
 
     The body is split once, however many parameters are wanted, and only their tokens are parsed.
     """
-    names = {param.name for param in wanted.values()}
-    names |= {param.group for param in wanted.values() if param.group is not None}
-    slots = {name: f"_token_{number}" for number, name in enumerate(sorted(names))}
+    grouped = [param for param in wanted.values() if param.group is not None]
+    fields = _slots("_fields", (param.group for param in grouped))
+    values = _slots("_value", [*(param.name for param in wanted.values()), *fields])
+    found = _slots("_found", grouped)
 
-    def latest_token(name: str) -> str:
-        return f"get(_tokens, int(array_position(_names, {params.literal(name)})) - 1)"
+    def last_value(name: str) -> str:
+        token = f"get(_tokens, int(array_position(_names, {literal(name)})) - 1)"
+        return f"substring({token}, {len(name) + 2})"
 
-    def value(param: Param) -> str:
-        top_level = params.as_text(slots[param.name])
+    def fields_of(group: str) -> str:
+        value = values[group]
+        return f"IF({params.is_group(value)}, {params.searchable_fields(group, value)}, NULL)"
+
+    def search(param: Param) -> str:
+        return params.search_field(fields[param.group], param.name)
+
+    def result(param: Param) -> str:
+        top_level = params.as_text(param.name, values[param.name])
         if param.group is None:
             return top_level
-        group = slots[param.group]
         return f"""CASE
-            WHEN {group} IS NULL THEN '{MISSING}'
-            WHEN {params.is_group(group)} THEN {params.field_value(group, param.name)}
+            WHEN {values[param.group]} IS NULL OR startswith({found[param]}, '@') THEN '{MISSING}'
+            WHEN {found[param]} IS NOT NULL THEN {params.or_missing(found[param])}
             ELSE {top_level}
         END"""
 
-    tokens = params.pieces(body, "&")
-    if "" in names:
-        tokens = params.without_blanks(tokens)
-    return (
-        logs.withColumn("_tokens", F.expr(f"reverse({tokens})"))
-        .withColumn("_names", F.expr(params.names_of("_tokens")))
-        .withColumns({slot: F.expr(latest_token(name)) for name, slot in slots.items()})
-        .withColumns({column: F.expr(value(param)) for column, param in wanted.items()})
-        .drop("_tokens", "_names", *slots.values())
-    )
+    # Only the empty name can tell the grammar's tokens from those of a plain split.
+    tokens = _two_level_tokens(body) if "" in values else f"split({body}, '&')"
+    for step in (
+        {"_tokens": f"reverse({tokens})"},
+        {"_names": params.names_of("_tokens")},
+        {slot: last_value(name) for name, slot in values.items()},
+        {slot: fields_of(group) for group, slot in fields.items()},
+        {slot: search(param) for param, slot in found.items()},
+        {column: result(param) for column, param in wanted.items()},
+    ):
+        logs = logs.withColumns({column: F.expr(sql) for column, sql in step.items()})
+    return logs.drop("_tokens", "_names", *values.values(), *fields.values(), *found.values())
+
+
+def with_flat_params(logs: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``params``, a map from each top-level parameter to its whole value."""
+    tokens = _with_winners(logs, params.pieces(body, "&"))
+    return tokens.withColumn("params", F.expr(_as_map("_winners"))).drop("_winners")
+
+
+def with_nested_params(logs: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``params``, a map from each parameter to either its ``scalar`` or a map of ``fields``."""
+    value = params.value_of("token")
+    scalar = params.or_missing(params.scalar(value))
+    fields = _as_map(params.last_of_each_name(params.pieces("token", "@")))
+    content = f"""IF(
+        {params.is_group(value)},
+        struct(NULL AS scalar, {fields} AS fields),
+        struct({scalar} AS scalar, NULL AS fields)
+    )"""
+    entries = f"transform(_winners, token -> ({params.name_of('token')}, {content}))"
+    tokens = _with_winners(logs, _two_level_tokens(body))
+    return tokens.withColumn("params", F.map_from_entries(F.expr(entries))).drop("_winners")
 
 
 def flat_param_rows(logs: DataFrame, keep: Sequence[str], body: str = "body") -> DataFrame:
     """One row per log and parameter: the ``keep`` columns, ``param`` and its whole ``value``."""
-    return (
-        _entry_rows(logs, keep, params.pieces(body, "&"), "_token")
-        .where("_token IS NOT NULL")
-        .selectExpr(
-            *keep, f"{params.name_of('_token')} AS param", f"{params.value_of('_token')} AS value"
-        )
-    )
+    tokens = _token_rows(logs, keep, params.pieces(body, "&"))
+    return tokens.selectExpr(*keep, "param", f"{params.or_missing('_value')} AS value")
 
 
 def nested_param_rows(logs: DataFrame, keep: Sequence[str], body: str = "body") -> DataFrame:
@@ -73,24 +100,46 @@ def nested_param_rows(logs: DataFrame, keep: Sequence[str], body: str = "body")
 
     ``field`` is null for a scalar.
     """
-    tokens = _entry_rows(logs, keep, params.without_blanks(params.pieces(body, "&")), "_token")
-    fields = f"IF({params.is_group('_token')}, {params.pieces('_token', '@')}, NULL)"
-    value = f"IF(_field IS NULL, {params.scalar_of('_token')}, {params.value_of('_field')})"
-    rows = _entry_rows(tokens.where("_token IS NOT NULL"), [*keep, "_token"], fields, "_field")
-    return rows.selectExpr(
-        *keep,
-        f"{params.name_of('_token')} AS param",
-        f"{params.name_of('_field')} AS field",
-        f"{value} AS value",
+    tokens = _token_rows(logs, keep, _two_level_tokens(body))
+    fields = f"IF({params.is_group('_value')}, {params.pieces('_token', '@')}, NULL)"
+    value = f"IF(_field IS NULL, {params.scalar('_value')}, {params.value_of('_field')})"
+    return (
+        _with_winners(tokens, fields)
+        .withColumn("_field", F.explode_outer("_winners"))
+        .selectExpr(*keep, "param", f"{params.name_of('_field')} AS field", f"{value} AS value")
+        .withColumn("value", F.expr(params.or_missing("value")))
     )
 
 
-def _entry_rows(rows: DataFrame, keep: Sequence[str], entries: str, column: str) -> DataFrame:
-    """One row for the last entry of each name, or one with null where there are no entries."""
-    no_repeats = f"size(array_distinct({params.names_of('_entries')})) = size(_entries)"
-    winners = f"IF({no_repeats}, _entries, {params.last_of_each_name('_entries')})"
+def _slots(prefix: str, things: Iterable) -> dict:
+    """A working column for each different thing."""
+    return {thing: f"{prefix}_{number}" for number, thing in enumerate(dict.fromkeys(things))}
+
+
+def _two_level_tokens(body: str) -> str:
+    return params.without_blanks(params.pieces(body, "&"))
+
+
+def _as_map(entries: str) -> str:
+    pair = f"({params.name_of('entry')}, {params.or_missing(params.value_of('entry'))})"
+    return f"map_from_entries(transform({entries}, entry -> {pair}))"
+
+
+def _token_rows(logs: DataFrame, keep: Sequence[str], tokens: str) -> DataFrame:
+    # For a plain explode, Catalyst would add a filter on the list's size that computes it again.
     return (
-        rows.selectExpr(*keep, f"{entries} AS _entries")
-        .selectExpr(*keep, f"{winners} AS _winners")
-        .selectExpr(*keep, f"explode_outer(_winners) AS {column}")
+        _with_winners(logs, tokens)
+        .select(*keep, F.explode_outer("_winners").alias("_token"))
+        .where("_token IS NOT NULL")
+        .selectExpr(
+            "*", f"{params.name_of('_token')} AS param", f"{params.value_of('_token')} AS _value"
+        )
     )
+
+
+def _with_winners(rows: DataFrame, entries: str) -> DataFrame:
+    """Add ``_winners``, the last entry of each name. Most lists repeat no name and need no sort."""
+    repeats = f"size(array_distinct({params.names_of('_entries')})) < size(_entries)"
+    winners = f"IF({repeats}, {params.last_of_each_name('_entries')}, _entries)"
+    listed = rows.withColumn("_entries", F.expr(entries))
+    return listed.withColumn("_winners", F.expr(winners)).drop("_entries")

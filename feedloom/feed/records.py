@@ -1,16 +1,24 @@
 """The interaction feed: mixed raw messages in, click and apply records out."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feed import routes
-from feedloom.feed.changes import ACTION_MEMBER, is_true_insert
-from feedloom.feed.events import BODY_MEMBER, is_qualified_click, with_event_fields
+from feedloom.feed.changes import ACTION_MEMBER, change_records, is_true_insert
+from feedloom.feed.events import (
+    BODY_MEMBER,
+    app_events,
+    is_qualified_click,
+    qualified_clicks,
+    with_event_fields,
+)
+from feedloom.feed.parameters import Param
 from feedloom.functions import payloads
 from feedloom.functions.values import MISSING
+from feedloom.operators.columns import settled
 from feedloom.sources.tables import POSITION
 
 CLICK = "click"
@@ -51,62 +59,70 @@ class FeedRules:
     fail_on_reject: bool = False
 
 
-def outcomes(messages: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
+def outcomes(
+    messages: DataFrame, rules: FeedRules = FeedRules(), extra: Mapping[str, Param] | None = None
+) -> DataFrame:
     """One row for each thing that the feed does with a message; every message has at least one.
 
     ``outcome`` is ``click``, ``apply``, the reason for rejecting the message, or ``ignored``. The
     rows keep the message's columns. Clicks and applies have the fields of their record, and clicks
-    also the event's ``page`` and ``atype``.
+    also the event's ``page`` and ``atype`` and any ``extra`` parameters.
 
     Both routes share one scan and one JSON parse, and nothing is shuffled.
     """
     value, parsed, outcome = F.col("value"), F.col("_members"), F.col("outcome")
-    routed = messages.withColumns(
-        {"_app_log": routes.is_app_log(value), "_insert": routes.mentions_insert(value)}
-    )
     members = payloads.members(
-        F.when(F.col("_app_log") | F.col("_insert"), value),
+        F.when(F.expr("_app_log OR _insert"), value),
         [BODY_MEMBER, ACTION_MEMBER, *_APPLY_MEMBERS.values()],
     )
-    logs = routed.withColumn("_members", members).withColumn("body", parsed[BODY_MEMBER])
-    of_apply = {"uuid": F.lit(MISSING)} | {
-        field: parsed[member] for field, member in _APPLY_MEMBERS.items()
-    }
-    return (
-        with_event_fields(logs, rules.zone)
+    judged = (
+        messages.withColumns(
+            {"_app_log": routes.is_app_log(value), "_insert": routes.mentions_insert(value)}
+        )
+        .withColumn("_members", members)
         .withColumn("outcome", F.explode(_verdicts(rules)))
         .where(outcome.isNotNull())
         .select(
-            *messages.columns,
-            "outcome",
-            *(
-                F.when(outcome == CLICK, F.col(field)).when(outcome == APPLY, applied).alias(field)
-                for field, applied in of_apply.items()
-            ),
-            *(F.when(outcome == CLICK, F.col(field)).alias(field) for field in ("page", "atype")),
+            "*",
+            parsed[BODY_MEMBER].alias("body"),
+            *(parsed[member].alias(f"_apply_{field}") for field, member in _APPLY_MEMBERS.items()),
         )
     )
+    is_click, is_apply = outcome == CLICK, outcome == APPLY
+    extracted = with_event_fields(judged, rules.zone, extra)
+    if rules.click_page is not None:
+        unqualified = is_click & ~is_qualified_click(rules.click_page)
+        tightened = extracted.withColumn("outcome", F.when(unqualified, IGNORED).otherwise(outcome))
+        extracted = settled(tightened, "outcome")
+
+    of_apply = {"uuid": F.lit(MISSING)} | {name: F.col(f"_apply_{name}") for name in _APPLY_MEMBERS}
+    return extracted.select(
+        *messages.columns,
+        "outcome",
+        *(
+            F.when(is_click, F.col(field)).when(is_apply, applied).alias(field)
+            for field, applied in of_apply.items()
+        ),
+        *(F.when(is_click, F.col(name)).alias(name) for name in ("page", "atype", *(extra or ()))),
+    )
 
 
 def _verdicts(rules: FeedRules) -> Column:
     """A message's click, its apply and its other outcome, each null where it has none."""
     parsed, app_log, insert = F.col("_members"), F.col("_app_log"), F.col("_insert")
-    whole = payloads.is_object(parsed)
-    is_click = app_log & whole & F.col("body").isNotNull()
-    if rules.click_page is not None:
-        is_click &= is_qualified_click(rules.click_page)
-    is_apply = insert & whole
+    whole, has_body = payloads.is_object(parsed), parsed[BODY_MEMBER].isNotNull()
+    is_click, is_apply = app_log & whole & has_body, insert & whole
     if rules.true_inserts_only:
         is_apply &= is_true_insert(parsed[ACTION_MEMBER])
 
     null_message, bad_json, no_request_body = REJECT_REASONS
     reason = (
-        F.when(F.col("value").isNull(), null_message)
+        F.when(F.isnull("value"), null_message)
         .when((app_log | insert) & ~whole, bad_json)
-        .when(app_log & F.col("body").isNull(), no_request_body)
+        .when(app_log & ~has_body, no_request_body)
     )
     if rules.fail_on_reject:
-        complaint = F.format_string("message rejected as %s: %s", reason, F.col("value"))
+        complaint = F.format_string("message rejected as %s at %s/%s/%s", reason, *POSITION)
         reason = F.when(reason.isNotNull(), F.raise_error(complaint).cast("string"))
     return F.array(
         F.when(is_click, CLICK),
@@ -147,16 +163,33 @@ def feed_records(
     return records_in(outcomes(messages, rules), keep)
 
 
-def clicks(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """App events as click records, whatever their action."""
+def click_records(
+    messages: DataFrame, rules: FeedRules = FeedRules(), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The clicks of ``feed_records``, from a scan that the app-log route's test is pushed into."""
+    events = app_events(messages, rules.zone)
+    if rules.click_page is not None:
+        events = qualified_clicks(events, rules.click_page)
     return events.withColumn("click_or_apply", F.lit(CLICK)).select(*keep, *RECORD_FIELDS)
 
 
-def applies(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The change records that the feed takes for applications, as apply records."""
+def apply_records(
+    messages: DataFrame, rules: FeedRules = FeedRules(), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The applies of ``feed_records``, from a scan that parses no app log."""
+    inserts = change_records(routes.insert_messages(messages))
+    if rules.true_inserts_only:
+        inserts = inserts.where(is_true_insert(F.col("action")))
     fields = {field: F.col(member) for field, member in _APPLY_MEMBERS.items()}
     fields |= {"uuid": F.lit(MISSING), "click_or_apply": F.lit(APPLY)}
-    return changes.where("is_apply").withColumns(fields).select(*keep, *RECORD_FIELDS)
+    return inserts.withColumns(fields).select(*keep, *RECORD_FIELDS)
+
+
+def union_of_routes(
+    app_logs: DataFrame, changes: DataFrame, rules: FeedRules = FeedRules()
+) -> DataFrame:
+    """The clicks of one input and the applies of another, repeats included, in no order."""
+    return click_records(app_logs, rules).unionByName(apply_records(changes, rules))
 
 
 def as_messages(records: DataFrame) -> DataFrame:

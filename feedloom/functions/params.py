@@ -6,21 +6,13 @@ of *fields* between ``@``. Any other token is a *scalar*. At both levels the las
 wins, and nothing is trimmed or URL-decoded.
 
 Spark's ``str_to_map`` fails on repeated names and ``parse_url`` takes the first, so neither fits.
-
-The functions here take and return SQL expressions. Built node by node as ``Column`` objects, the
-same expressions cost over a second of calls into the JVM for every query.
+The functions here take and return SQL expressions.
 """
 
-import re
-
+from feedloom.functions.sql import bind, literal
 from feedloom.functions.values import MISSING
 
 
-def literal(text: str) -> str:
-    """Any text as a SQL string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def pieces(text: str, separator: str) -> str:
     """Split at a separator and drop trailing empty pieces; empty text is one empty piece."""
     trimmed = f"trim(TRAILING '{separator}' FROM {text})"
@@ -33,7 +25,7 @@ def pieces(text: str, separator: str) -> str:
 
 def without_blanks(tokens: str) -> str:
     """Leave out the tokens that are nothing but ``=`` signs, which the two-level grammar skips."""
-    return f"filter({tokens}, token -> token = '' OR ltrim('=', token) != '')"
+    return f"filter({tokens}, token -> NOT startswith(token, '=') OR token RLIKE '[^=]')"
 
 
 def name_of(entry: str) -> str:
@@ -47,55 +39,59 @@ def names_of(entries: str) -> str:
 
 
 def value_of(entry: str) -> str:
-    """All that follows the first ``=`` of a token or field, or the missing marker."""
-    return _or_missing(_after_name(entry))
+    """All that follows the first ``=`` of a token or field; empty if there is none."""
+    return f"substring({entry}, length({name_of(entry)}) + 2)"
 
 
-def is_group(token: str) -> str:
-    """Whether a token holds fields rather than one value."""
-    return f"({token} RLIKE '^[^=]*+=[^=]*+=++[^=]')"
+def or_missing(text: str) -> str:
+    """The text, or the missing marker where it is null or empty."""
+    return f"IF({text} != '', {text}, '{MISSING}')"
 
 
-def scalar_of(token: str) -> str:
-    """The value of a scalar token, which loses trailing ``=`` signs, or the missing marker."""
-    return _or_missing(f"substring_index({_after_name(token)}, '=', 1)")
+def is_group(value: str) -> str:
+    """Whether a token with this value holds fields. The pattern runs only if it ends in ``=``."""
+    return f"(contains({value}, '=') AND (NOT endswith({value}, '=') OR {value} RLIKE '=[^=]'))"
 
 
-def field_value(group: str, name: str) -> str:
-    """The value of one field of a group, or the missing marker."""
-    if "=" in name or "@" in name:
-        raise ValueError(f"a field name holds neither '=' nor '@': {name!r}")
-    pattern = literal(rf"@(?!@*\z){re.escape(name)}(?![^=@])=?([^@]*)")
-    last = f"try_element_at(regexp_extract_all('@' || {group}, {pattern}, 1), -1)"
-    return f"coalesce(get(array_remove(array({last}), ''), 0), '{MISSING}')"
+def scalar(value: str) -> str:
+    """The value of a token that is no group, without trailing ``=`` signs."""
+    return f"substring_index({value}, '=', 1)"
 
 
-def as_text(token: str) -> str:
+def as_text(name: str, value: str) -> str:
     """A token read as one parameter: its scalar, its fields as JSON, or the missing marker."""
-    fields = last_of_each_name(pieces(token, "@"))
-    entries = f"transform({fields}, field -> ({name_of('field')}, {value_of('field')}))"
-    return f"IF({is_group(token)}, to_json(map_from_entries({entries})), {scalar_of(token)})"
+    fields = last_of_each_name(pieces(f"concat({literal(name + '=')}, rare)", "@"))
+    entry = f"({name_of('field')}, {or_missing(value_of('field'))})"
+    as_json = f"to_json(map_from_entries(transform({fields}, field -> {entry})))"
+    rare = f"IF({is_group('rare')}, {as_json}, {or_missing(scalar('rare'))})"
+    return f"IF(contains({value}, '='), {bind(value, 'rare', rare)}, {or_missing(value)})"
+
+
+def searchable_fields(name: str, value: str) -> str:
+    """A group as ``@field=value=@field=value=@``: even a field without a value has its ``=``."""
+    token = f"concat({literal(name + '=')}, {value})"
+    trimmed = f"IF(endswith({value}, '@'), trim(TRAILING '@' FROM {token}), {token})"
+    return f"concat('@', replace({trimmed}, '@', '=@'), '=@')"
+
+
+def search_field(fields: str, name: str) -> str:
+    """The last value of a field in ``searchable_fields``, or text starting with ``@`` if none."""
+    if "=" in name or "@" in name:
+        raise ValueError(f"a field name holds neither '=' nor '@': {name!r}")
+    return f"substring_index(substring_index({fields}, {literal(f'@{name}=')}, -1), '=@', 1)"
 
 
 def last_of_each_name(entries: str) -> str:
     """The tokens or fields that no later one of the same name replaces, in their order.
 
-    Sorting brings equal names together, so a body with thousands of entries costs n log n. The
-    one-element array binds the sorted list to a variable, so that it is sorted only once.
+    Sorting brings equal names together, so a body with thousands of entries costs n log n.
     """
     name = name_of("entry")
     numbered = f"transform({entries}, (entry, place) -> struct({name} AS name, place, entry))"
-    winners = f"""transform(
-        array(sort_array({numbered})),
-        by_name -> filter(by_name, (item, i) -> NOT item.name <=> get(by_name, i + 1).name)
-    )[0]"""
+    winners = bind(
+        f"sort_array({numbered})",
+        "by_name",
+        "filter(by_name, (item, i) -> NOT item.name <=> get(by_name, i + 1).name)",
+    )
     by_place = f"transform({winners}, item -> struct(item.place AS place, item.entry AS entry))"
     return f"sort_array({by_place}).entry"
-
-
-def _after_name(entry: str) -> str:
-    return f"substring({entry}, length({name_of(entry)}) + 2)"
-
-
-def _or_missing(text: str) -> str:
-    return f"IF({text} != '', {text}, '{MISSING}')"

@@ -1,6 +1,6 @@
 """Times as epoch seconds. Nothing here depends on the time zone of the session or the machine."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,20 +12,12 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-LATEST_EVENT_TIME = 9_999_999_999
-
-# year-month-day hour:minute:second as devices write it: padding, blanks before a number and
-# trailing text do not matter.
-_NUMBER = r"[ \t]*([0-9]{1,4})"
-_LOOSE_TIME = rf"^{_NUMBER}-{_NUMBER}-{_NUMBER} {_NUMBER}:{_NUMBER}:{_NUMBER}(?![0-9])"
-_PADDED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?![0-9])"
-_PADDED_LENGTH = len("yyyy-MM-dd HH:mm:ss")
-_BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
+_EPOCH = datetime(1970, 1, 1)
 
 
 def timestamp_literal(moment: datetime) -> Column:
     """A zoneless timestamp; ``lit`` would read the moment in the machine's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def epoch_second(moment: datetime) -> int:
@@ -33,16 +25,26 @@ def epoch_second(moment: datetime) -> int:
     return int(moment.replace(tzinfo=timezone.utc).timestamp())
 
 
+def iso_date(second: int) -> str:
+    """The UTC date of an epoch second, as ISO text."""
+    return (_EPOCH + timedelta(seconds=second)).date().isoformat()
+
+
 def to_epoch(timestamp: Column) -> Column:
     """Epoch seconds, rounded down, of a zoneless timestamp that means UTC."""
-    elapsed = timestamp - timestamp_literal(datetime(1970, 1, 1))
+    elapsed = timestamp - timestamp_literal(_EPOCH)
     towards_zero = elapsed.cast("interval second").cast("bigint")
     return towards_zero - (elapsed < towards_zero.cast("interval second")).cast("bigint")
 
 
 def to_timestamp(seconds: Column) -> Column:
     """The zoneless UTC timestamp of epoch seconds."""
-    return timestamp_literal(datetime(1970, 1, 1)) + seconds.cast("interval second")
+    return timestamp_literal(_EPOCH) + seconds.cast("interval second")
+
+
+def in_utc(instant: Column) -> Column:
+    """The zoneless UTC timestamp of a timestamp that has a zone."""
+    return to_timestamp(F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000)
 
 
 def to_date(seconds: Column) -> Column:
@@ -58,44 +60,3 @@ def hour_start(timestamp: Column) -> Column:
 def week_start(date: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(date, F.weekday(date))
-
-
-def parse_local_time(text: Column, zone: str = "UTC") -> Column:
-    """Epoch seconds of a loosely written local time in ``zone``; null if it is no such time.
-
-    Numbers out of range roll over, so February 30 is a day in March. Nearly all texts are padded
-    and in range; a cast reads those, which is several times cheaper than the general rule.
-    """
-    padded = F.substring(text, 1, _PADDED_LENGTH).try_cast("timestamp_ntz")
-    elapsed = padded - timestamp_literal(datetime(1970, 1, 1))
-    wall_clock = F.coalesce(
-        F.when(text.rlike(_PADDED_TIME), elapsed.cast("interval second").cast("bigint")),
-        F.when(text.rlike(_LOOSE_TIME), _rolled_over(text)),
-    )
-    if zone == "UTC":
-        return wall_clock
-    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_clock), zone))
-
-
-def _rolled_over(text: Column) -> Column:
-    year, month, day, hour, minute, second = (
-        F.regexp_extract(text, _LOOSE_TIME, group).try_cast("int") for group in range(1, 7)
-    )
-    first_of_month = F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1)
-    days = F.unix_date(first_of_month).cast("bigint") + day - 1
-    return days * DAY + hour * HOUR + minute * MINUTE + second
-
-
-def parse_encoded_time(text: Column, zone: str = "UTC") -> Column:
-    """Like ``parse_local_time`` after one pass of URL decoding; null if an escape is broken."""
-    return parse_local_time(F.when(~text.rlike(_BROKEN_ESCAPE), F.try_url_decode(text)), zone)
-
-
-def as_event_time(text: Column) -> Column:
-    """Epoch seconds from up to ten digits or a UTC time text; null unless positive and in range."""
-    written = parse_local_time(text)
-    digits = text.try_cast("bigint")
-    return (
-        F.when(text.rlike(r"^[0-9]{1,10}\z"), F.when(digits > 0, digits))
-        .when(written.between(1, LATEST_EVENT_TIME), written)
-    )

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 MISSING = "-"
 
 
-def or_missing(text: Column) -> Column:
-    """The text, or the missing marker where it is null or empty."""
-    return F.when(text != "", text).otherwise(MISSING)
-
-
 def as_device(text: Column) -> Column:
     """A device token, or null where it is empty or the missing marker."""
     return F.when(~text.isin("", MISSING), text)
 
 
+def as_number(text: Column, max_digits: int) -> Column:
+    """The number that a text of nothing but ASCII digits spells; otherwise null."""
+    return F.when(text.rlike(rf"^[0-9]{{1,{max_digits}}}\z"), text.try_cast("bigint"))
+
+
 def as_id(text: Column) -> Column:
     """The number that 1 to 18 ASCII digits spell, which always fits 64 bits; otherwise null."""
-    return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("bigint"))
+    return as_number(text, max_digits=18)
+
+
+def url_decoded(text: Column) -> Column:
+    """The text after one pass of URL decoding; null if a ``%`` lacks its two hexadecimal digits."""
+    return F.when(~text.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(text))
 
 
 def floor_to(number: Column, step: int) -> Column:

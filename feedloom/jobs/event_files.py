@@ -8,9 +8,9 @@ from feedloom.feed.events import EVENT_FIELDS
 from feedloom.feed.records import CLICK, RECORD_FIELDS, RECORD_SCHEMA
 from feedloom.functions import payloads
 from feedloom.operators.joins import lookup
-from feedloom.sources.folders import Folder, no_rows, write_routed_lines
+from feedloom.sources.folders import Folder, write_routed_lines
 from feedloom.sources.scratch import materialize
-from feedloom.sources.tables import POSITION, SCHEMAS
+from feedloom.sources.tables import POSITION, SCHEMAS, small_table
 
 
 def export_event_lines(events: DataFrame, path: str) -> DataFrame:
@@ -20,10 +20,10 @@ def export_event_lines(events: DataFrame, path: str) -> DataFrame:
     each event's position, ``line`` and ``safe``.
     """
     rendered = materialize(lines.with_event_line(events.select(*POSITION, *EVENT_FIELDS)))
-    safe = F.col("safe")
+    safe, whole_event = F.col("safe"), payloads.message(*POSITION, *EVENT_FIELDS)
     routed = rendered.select(
         F.when(safe, "lines").otherwise("unsafe").alias("route"),
-        F.when(safe, F.col("line")).otherwise(payloads.message(*POSITION, *EVENT_FIELDS)).alias("value"),
+        F.when(safe, F.col("line")).otherwise(whole_event).alias("value"),
     )
     Folder(events.sparkSession, path).publish(
         lambda staging: write_routed_lines(routed, staging, ["lines", "unsafe"])
@@ -77,5 +77,5 @@ class Backfill:
     def _read(self, part: str, schema: str, file_format: str) -> DataFrame:
         paths = [f"{self._root.path}/{load}/{part}" for load in self._root.names("load-")]
         if not paths:
-            return no_rows(self._root.spark, schema)
+            return small_table(self._root.spark, [], schema)
         return self._root.spark.read.schema(schema).format(file_format).load(paths)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.feed.events import EVENT_FIELDS, app_events
-from feedloom.functions import times
-from feedloom.functions.values import MISSING
+from feedloom.functions.clocks import parse_local_time
+from feedloom.functions.values import MISSING, url_decoded
+from feedloom.operators.columns import settled
 from feedloom.sources.stored import DatedTable
 
 
@@ -44,10 +45,8 @@ class EventTable:
 
     def repair_encoded_times(self) -> None:
         """Fill in the times that convert once URL-decoded. Dates without any are not rewritten."""
-        decoded = times.parse_encoded_time(F.col("unread_time"), self._zone).cast("string")
-        dates = self._table.dates_in(
-            self._table.read().where(F.col("unread_time").isNotNull() & decoded.isNotNull())
-        )
+        unread = self._table.read().where("unread_time IS NOT NULL")
+        dates = self._table.dates_in(self._with_decoded(unread).where("decoded IS NOT NULL"))
         if not dates:
             return
         repairs = {
@@ -55,4 +54,8 @@ class EventTable:
             "repaired": F.expr("repaired OR decoded IS NOT NULL"),
             "unread_time": F.expr("IF(decoded IS NULL, unread_time, NULL)"),
         }
-        self._table.replace(self._table.read(dates).withColumn("decoded", decoded).withColumns(repairs))
+        self._table.replace(self._with_decoded(self._table.read(dates)).withColumns(repairs))
+
+    def _with_decoded(self, events: DataFrame) -> DataFrame:
+        texts = settled(events.withColumn("decoded", url_decoded(F.col("unread_time"))), "decoded")
+        return texts.withColumn("decoded", parse_local_time("decoded", self._zone).cast("string"))

@@ -1,6 +1,6 @@
 """The chance, at a user's first click on a post, that they go on to apply."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +11,7 @@ from feedloom.feed.interactions import having, is_apply, is_click, label_counts
 from feedloom.functions.times import DAY
 from feedloom.operators.joins import lookup, with_follow_up
 from feedloom.operators.sequences import Sequences, running_sum
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, scratch_folder
 
 _PAIR = ("user_id", "post_id")
 
@@ -83,8 +83,12 @@ def _predict(training: DataFrame, cases: DataFrame) -> DataFrame:
     if applied in (0, count):
         return cases.withColumn("probability", F.lit((applied + 1) / (count + 2)))
     # The penalty stands for a fixed amount of doubt, so it fades as the evidence grows.
-    learner = LogisticRegression(regParam=100 / count, maxIter=30, tol=1e-5, probabilityCol="chances")
-    return learner.fit(training).transform(cases).withColumn("probability", vector_to_array("chances")[1])
+    learner = LogisticRegression(regParam=100 / count, maxIter=30, tol=1e-5)
+    # A freshly fitted model refers to its session, which Spark cannot always send to the tasks.
+    path = f"{scratch_folder(training.sparkSession, 'propensity')}/model"
+    learner.fit(training).save(path)
+    scored = LogisticRegressionModel.load(path).transform(cases)
+    return scored.withColumn("probability", vector_to_array("probability")[1])
 
 
 def prediction_quality(predictions: DataFrame) -> dict:

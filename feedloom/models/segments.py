@@ -2,13 +2,13 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feed.interactions import having
 from feedloom.operators.joins import lookup
-from feedloom.sources.folders import no_rows
 from feedloom.sources.scratch import materialize
+from feedloom.sources.tables import small_table
 
 # A profile has one number per category, so the categories must be a list of modest length.
 _MAX_CATEGORIES = 2000
@@ -26,7 +26,7 @@ def user_segments(
     profiles = materialize(_profiles(histories, posts).where(F.col("posts") >= min_posts))
     if profiles.isEmpty():
         schema = "user_id bigint, posts bigint, segment int, distance double"
-        return no_rows(histories.sparkSession, schema)
+        return small_table(histories.sparkSession, [], schema)
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
@@ -54,6 +54,10 @@ def _profiles(histories: DataFrame, posts: DataFrame) -> DataFrame:
     if len(found) > _MAX_CATEGORIES:
         raise ValueError(f"profiles need at most {_MAX_CATEGORIES} categories")
     categories = F.lit(sorted(row.category for row in found)).cast("array<string>")
+
+    def share(category: Column) -> Column:
+        return F.zeroifnull(F.col("counts")[category]) / F.col("posts")
+
     return (
         lookup(histories, categorized, ["post_id"])
         .groupBy("user_id", "category")
@@ -63,9 +67,5 @@ def _profiles(histories: DataFrame, posts: DataFrame) -> DataFrame:
             F.sum("count").alias("posts"),
             F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
         )
-        .select(
-            "user_id",
-            "posts",
-            F.transform(categories, lambda name: F.zeroifnull(F.col("counts")[name]) / F.col("posts")).alias("profile"),
-        )
+        .select("user_id", "posts", F.transform(categories, share).alias("profile"))
     )

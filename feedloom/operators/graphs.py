@@ -1,11 +1,17 @@
-"""Iterative graph algorithms. Each step is a join and an aggregation, written down before the next."""
+"""Iterative graph algorithms. A step is a join and an aggregation; written tables cut lineage."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import RepeatedLookup, lookup
 from feedloom.sources.scratch import materialize
 
+# A longer chain of steps would cost more in planning than it saves in writing.
+_STEPS_PER_WRITE = 5
+
+# Stands for "every node" in PageRank, whose real nodes are never negative.
+_EVERYONE = -1
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with the ``root`` of its component, the least node in it; roots have no row.
@@ -51,6 +57,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     ``edges`` has ``source``, ``target`` and ``weight``. All nodes start equal, and a node without
     outgoing edges hands its score to all nodes evenly, so the scores always add up to 1.
+
+    What all nodes get alike is kept once, as the ``own`` score of an extra node. A step then reads
+    the one before only once and needs no total, so several steps run as one query.
     """
     edges = materialize(edges)
     nodes = materialize(node_weights(edges))
@@ -59,31 +68,36 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return nodes.withColumn("score", F.lit(0.0))
 
     outgoing = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"])
-    # An edge of no weight from each node to itself keeps those that receive nothing in the result.
-    shares = materialize(
-        outgoing.selectExpr("source AS node", "target", "weight / weight_out AS share").unionByName(
-            nodes.selectExpr("node", "node AS target", "0D AS share")
-        )
+    links = outgoing.selectExpr("source AS node", "target", "weight / weight_out AS share").union(
+        nodes.where("weight_out = 0").selectExpr("node", f"{_EVERYONE}L", f"{1 / count}D")
     )
-    scores = nodes.select("node", F.lit(1 / count).alias("score"))
-    with RepeatedLookup(shares, ["node"]) as by_source:
-        for _ in range(iterations):
-            passed_on = Observation()
-            received = materialize(
-                by_source.join(scores)
-                .groupBy("target")
-                .agg(F.expr(f"{damping}D * sum(share * score) AS received"))
-                .observe(passed_on, F.expr("sum(received) AS total"))
-            )
-            rest = (1 - passed_on.get["total"]) / count
-            scores = received.selectExpr("target AS node", f"received + {rest}D AS score")
-    return nodes.join(scores, "node")
+    # The common score flows along all links. An empty link keeps the extra node in every step.
+    common = (
+        links.union(links.limit(1).selectExpr("node", f"{_EVERYONE}L", "0D"))
+        .groupBy(F.lit(_EVERYONE).alias("node"), "target")
+        .sum("share")
+    )
+    jump = f"IF(target = {_EVERYONE}, {(1 - damping) / count}D, 0D)"
+    received = F.expr(f"{damping}D * sum(share * own) + {jump} AS own")
+
+    scores = nodes.limit(1).selectExpr(f"{_EVERYONE}L AS node", f"{1 / count}D AS own")
+    with RepeatedLookup(materialize(links.union(common)), ["node"]) as by_source:
+        for step in range(1, iterations + 1):
+            flows = by_source.join(scores, sized_like=nodes)
+            scores = flows.groupBy("target").agg(received).toDF("node", "own")
+            if step % _STEPS_PER_WRITE == 0 or step == iterations:
+                scores = materialize(scores)
+    alike = scores.where(F.col("node") == _EVERYONE).select("own").scalar()
+    ranked = nodes.join(scores, "node", "left")
+    return ranked.select(*nodes.columns, (F.zeroifnull("own") + alike).alias("score"))
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
     """Each ``node`` of weighted edges, with its ``weight_in`` and ``weight_out``."""
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, `in`, out)")
-    return ends.groupBy("node").agg(F.sum("in").alias("weight_in"), F.sum("out").alias("weight_out"))
+    return ends.groupBy("node").agg(
+        F.sum("in").alias("weight_in"), F.sum("out").alias("weight_out")
+    )
 
 
 def diffusion_embeddings(
@@ -98,25 +112,27 @@ def diffusion_embeddings(
     """
     edges = materialize(edges)
     nodes = materialize(node_weights(edges).selectExpr("node", "weight_in + weight_out AS weight"))
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, target)", "weight")
-    weighed = lookup(
-        lookup(both_ways, nodes.toDF("node", "here"), ["node"]), nodes.toDF("target", "there"), ["target"]
+    both_ways = edges.selectExpr(
+        "stack(2, source, target, target, source) AS (node, target)", "weight"
     )
-    pulls = materialize(
-        weighed.selectExpr("node", "target", "weight / sqrt(here) / sqrt(there) AS pull").unionByName(
-            nodes.selectExpr("node", "node AS target", f"{inertia}D AS pull")
-        )
+    weighed = lookup(both_ways, nodes.toDF("node", "here"), ["node"])
+    pulls = (
+        lookup(weighed, nodes.toDF("target", "there"), ["target"])
+        .selectExpr("node", "target", "weight / sqrt(here) / sqrt(there) AS pull")
+        .unionByName(nodes.selectExpr("node", "node AS target", f"{inertia}D AS pull"))
     )
-
     axes = [f"x{axis}" for axis in range(dimensions)]
 
     def normalized(points: DataFrame) -> DataFrame:
         length = F.expr(f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})")
-        return points.withColumn("length", length).selectExpr("node", *(f"{x} / length AS {x}" for x in axes))
+        scaled = (f"{x} / length AS {x}" for x in axes)
+        return materialize(points.withColumn("length", length).selectExpr("node", *scaled))
 
-    points = normalized(nodes.selectExpr("node", *(f"double(xxhash64(node, '{x}')) AS {x}" for x in axes)))
-    with RepeatedLookup(pulls, ["node"]) as by_source:
+    hashed = (f"double(xxhash64(node, '{x}')) AS {x}" for x in axes)
+    points = normalized(nodes.selectExpr("node", *hashed))
+    sums = [F.expr(f"sum(pull * {x}) AS {x}") for x in axes]
+    with RepeatedLookup(materialize(pulls), ["node"]) as by_source:
         for _ in range(iterations):
             pulled = by_source.join(points).groupBy(F.col("target").alias("node"))
-            points = materialize(normalized(pulled.agg(*(F.expr(f"sum(pull * {x}) AS {x}") for x in axes))))
+            points = normalized(pulled.agg(*sums))
     return nodes.join(points.select("node", F.array(*axes).alias("embedding")), "node")

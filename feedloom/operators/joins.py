@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.values import floor_to
-from feedloom.operators.skew import HotKeys, is_small, shuffle_tasks
+from feedloom.operators.sizes import is_small, shuffle_tasks
+from feedloom.operators.skew import HotKeys, rereadable
 from feedloom.sources.scratch import materialize
 
 _LANE = "_lane"
@@ -48,11 +49,14 @@ class RepeatedLookup:
         if "_prepared" in vars(self):
             self._prepared[0].unpersist()
 
-    def join(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        """The facts joined to ``per_key``."""
-        if is_small(per_key):
-            return self._facts.join(F.broadcast(per_key), self._keys, how)
-        return _join_salted(*self._prepared, per_key, how)
+    def join(self, per_key: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """The facts joined to ``per_key``.
+
+        If that is yet to be computed, ``sized_like`` is a stored table of the same keys and width.
+        """
+        if is_small(per_key if sized_like is None else sized_like):
+            return self._facts.join(F.broadcast(per_key), self._keys)
+        return _join_salted(*self._prepared, per_key, "inner")
 
     @cached_property
     def _prepared(self) -> tuple[DataFrame, HotKeys]:
@@ -62,7 +66,7 @@ class RepeatedLookup:
 
 
 def _salt(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys]:
-    stored = materialize(facts)
+    stored = rereadable(facts)
     hot = HotKeys.of(stored, keys)
     # A hash of the row rather than a random number, so that a retried task salts alike.
     lane = F.pmod(F.xxhash64(*stored.columns), F.lit(hot.lanes)).cast("int")
@@ -77,7 +81,7 @@ def _join_salted(salted: DataFrame, hot: HotKeys, per_key: DataFrame, how: str)
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the sum of ``column`` over each row's key, without bringing a key's rows together."""
-    stored = materialize(rows)
+    stored = rereadable(rows)
     return lookup(stored, stored.groupBy(*keys).agg(F.sum(column).alias(name)), keys)
 
 

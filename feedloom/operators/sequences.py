@@ -7,42 +7,54 @@ carries the neighbour or the running total across the cuts, so the result equals
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.operators.skew import HotKeys, is_small, shuffle_tasks
+from feedloom.operators.sizes import is_small, shuffle_tasks
+from feedloom.operators.skew import HotKeys, rereadable
 from feedloom.sources.scratch import materialize
 
 _SLICE = "_slice"
 _UNSLICED = -1
 
 
+@dataclass(frozen=True)
+class Ends:
+    """The aggregates that pick a value from the first and from the last row of a slice."""
+
+    first: Callable[[Column], Column]
+    last: Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class Step:
     """A window function, in the four parts that let it run slice by slice.
 
     Attributes:
         inside: Its value over the rows of one slice.
-        summary: What other slices must know of one slice, given the rows' sort key.
+        summary: What other slices must know of one slice, given its ``Ends``.
         outside: What the other slices' summaries add up to for one slice.
         combine: The final value from ``inside`` and ``outside``; the latter may be null.
     """
 
     inside: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
+    summary: Callable[[Ends], Column]
     outside: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
 def previous(*columns: str) -> Step:
     """A struct of the columns in the row before; null in a key's first row."""
-    return _neighbour(F.struct(*columns), F.lag, F.max_by)
+    value = F.struct(*columns)
+    return _neighbour(value, F.lag, lambda ends: ends.last(value))
 
 
 def following(*columns: str) -> Step:
     """A struct of the columns in the row after; null in a key's last row."""
-    return _neighbour(F.struct(*columns), F.lead, F.min_by)
+    value = F.struct(*columns)
+    return _neighbour(value, F.lead, lambda ends: ends.first(value))
 
 
 def running_sum(value: Column | str) -> Step:
@@ -71,10 +83,10 @@ def total(value: Column | str) -> Step:
     )
 
 
-def _neighbour(value: Column, shift: Callable, pick: Callable) -> Step:
+def _neighbour(value: Column, shift: Callable, summary: Callable[[Ends], Column]) -> Step:
     return Step(
         inside=lambda rows: shift(value).over(rows),
-        summary=lambda sort_key: pick(value, sort_key),
+        summary=summary,
         outside=lambda own, slices: shift(own).over(slices),
         combine=F.coalesce,
     )
@@ -110,7 +122,7 @@ class Sequences:
         keys, order = tuple(keys), tuple(order)
         if is_small(rows):
             return cls(rows, keys, order)
-        stored = materialize(rows)
+        stored = rereadable(rows)
         hot = HotKeys.of(stored, keys)
         if not hot:
             return cls(stored, keys, order)
@@ -162,13 +174,14 @@ class Sequences:
 
     def _carried(self, steps: dict[str, Step]) -> DataFrame:
         """What each slice of a hot key takes over from that key's other slices."""
-        sort_key = F.struct(*self._order)
+        picks = (F.max_by, F.min_by) if self._backwards else (F.min_by, F.max_by)
+        ends = Ends(*(partial(pick, ord=F.struct(*self._order)) for pick in picks))
         slices = self._window(self._keys, (_SLICE,))
         outside = [step.outside(F.col(name), slices).alias(name) for name, step in steps.items()]
         return (
             self._rows.where(F.col(_SLICE) != _UNSLICED)
             .groupBy(*self._keys, _SLICE)
-            .agg(*(step.summary(sort_key).alias(name) for name, step in steps.items()))
+            .agg(*(step.summary(ends).alias(name) for name, step in steps.items()))
             .select(
                 F.struct(*self._keys, _SLICE).alias("_carried_to"),
                 F.struct(*outside).alias("_carried"),

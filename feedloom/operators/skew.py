@@ -1,26 +1,39 @@
-"""Finding out whether a table is small, and which of its keys are too big for one task."""
+"""Keys that are too big for one task: finding them, and thinning out their copies."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.sizes import is_stored, shuffle_tasks
+from feedloom.sources.scratch import materialize
+
 # How many sampled rows stand for one task's share of a table. A key that fills half a task is
 # then seen about 500 times, so it is not missed by chance.
 _SAMPLED_ROWS_PER_TASK = 1000
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows as a stored table, written now unless they are one already."""
+    return rows if is_stored(rows) else materialize(rows)
+
+
+def without_close_copies(rows: DataFrame) -> DataFrame:
+    """The rows, less the copies within each few thousand of a task. Nothing is shuffled.
+
+    In a stream, ``dropDuplicates`` has no step before its shuffle, so one task would get all
+    copies of a row. This is that step.
+    """
 
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 @dataclass(frozen=True)
@@ -42,7 +55,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys from a sample. ``rows`` is read twice, so pass a stored table."""
+        """Find the hot keys from a sample. ``rows`` is read twice, so make it ``rereadable``."""
         tasks = shuffle_tasks(rows.sparkSession)
         total = rows.count()
         sampled = min(total, tasks * _SAMPLED_ROWS_PER_TASK)

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.analytics import audiences, conversion, devices, markets, users
 from feedloom.feed.events import app_events
-from feedloom.feed.interactions import (
-    distinct_interactions,
-    typed_archive,
-    typed_feed,
-    with_event_date,
-)
+from feedloom.feed.interactions import archived_interactions, distinct_interactions, typed_feed
 from feedloom.functions.times import epoch_second
 from feedloom.sources.folders import write_table
 from feedloom.sources.scratch import scratch_folder
@@ -25,18 +20,18 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly, four-weekly and new users, and applicants, for every day."""
-    return users.active_users(_interactions(spark, data_dir))
+    return users.active_users(_with_repeats(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's new users that comes back in each later week."""
-    return users.retention_cohorts(_interactions(spark, data_dir))
+    return users.retention_cohorts(_with_repeats(spark, data_dir))
 
 
 def user_post_scores(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 4)
 ) -> DataFrame:
-    """The written table of each user's interest in each post, with recent activity counting more."""
+    """The written table of each user's interest in each post; recent activity counts more."""
     scores = users.user_post_scores(_interactions(spark, data_dir), epoch_second(as_of))
     return write_table(scores, f"{scratch_folder(spark, 'scores')}/user_post_scores")
 
@@ -79,24 +74,29 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_posts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's ten most wanted posts of each week."""
-    return markets.top_posts_by_city(_interactions(spark, data_dir), _posts(spark, data_dir))
+    return markets.top_posts_by_city(_with_repeats(spark, data_dir), _posts(spark, data_dir))
 
 
 def approx_post_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that each post reached per week and overall, from stored daily sketches."""
     reach = audiences.PostReach(spark, scratch_folder(spark, "reach"))
-    reach.add(with_event_date(typed_archive(read_table(spark, data_dir, "feed_archive"))))
+    reach.add(_with_repeats(spark, data_dir))
     return reach.weekly()
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many users each two kinds of work have in common."""
-    return audiences.audience_overlap(_interactions(spark, data_dir), _posts(spark, data_dir))
+    return audiences.audience_overlap(_with_repeats(spark, data_dir), _posts(spark, data_dir))
 
 
 def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_interactions(read_table(spark, data_dir, "feed_archive"))
 
 
+def _with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the reports that repeats cannot change, and that so save the shuffle of removing them."""
+    return archived_interactions(read_table(spark, data_dir, "feed_archive"))
+
+
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_posts")

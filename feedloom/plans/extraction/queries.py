@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.feed import changes, events, lines, parameters, records, routes
 from feedloom.feed.events import EVENT_FIELDS, EVENT_PARAMS, HOME_PAGE
@@ -70,8 +69,8 @@ def param_columns(
 
 def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app log's time text, and its epoch seconds when read in UTC and in Shanghai."""
-    text = F.col("time_text")
-    logs = parameters.with_params(_logs(spark, data_dir), {"time_text": EVENT_PARAMS["time_text"]})
+    text = "time_text"
+    logs = parameters.with_params(_logs(spark, data_dir), {text: EVENT_PARAMS[text]})
     return logs.select(
         *POSITION,
         text,
@@ -87,17 +86,24 @@ def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click half of the feed."""
-    return records.clicks(app_events(spark, data_dir))
+    return records.click_records(_messages(spark, data_dir))
 
 
 def apply_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apply half of the feed."""
-    return records.applies(changes.change_records(routes.insert_messages(_messages(spark, data_dir))))
+    return records.apply_records(_messages(spark, data_dir))
+
+
+def union_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both halves of the feed together, each from a scan of its own."""
+    messages = _messages(spark, data_dir)
+    return records.union_of_routes(messages, messages)
 
 
 def event_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app event as a tab-separated line, and whether it was safe to export."""
-    return export_event_lines(app_events(spark, data_dir), f"{scratch_folder(spark, 'export')}/events")
+    path = f"{scratch_folder(spark, 'export')}/events"
+    return export_event_lines(app_events(spark, data_dir), path)
 
 
 def event_lines_import(spark: SparkSession, data_dir: str) -> DataFrame:

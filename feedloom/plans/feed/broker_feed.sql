@@ -1,0 +1 @@
+SELECT NULL::VARCHAR AS msg_key, value FROM {{json_messages}}

@@ -1,26 +1,31 @@
 """The feed, end to end."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.feed import records
 from feedloom.feed.events import HOME_PAGE
 from feedloom.feed.records import RECORD_SCHEMA, FeedRules
 from feedloom.jobs import publishing
 from feedloom.jobs.gate import QualityGate
-from feedloom.plans.replaying import replay
-from feedloom.sources.folders import read_output
-from feedloom.sources.offsets import GROUP_PARTITION, OffsetStore
-from feedloom.sources.replay import Replay
+from feedloom.plans.replaying import raw_messages, replay
+from feedloom.sources.folders import Folder, read_output
+from feedloom.sources.offsets import GROUP_PARTITION, OffsetStore, start_offsets, unread
+from feedloom.sources.replay import catch_up, in_order, in_place
 from feedloom.sources.scratch import scratch_folder
-from feedloom.sources.tables import PARTITION, read_table
-from feedloom.sources.topics import FolderTopics, unread
+from feedloom.sources.tables import read_table, small_table, table_path
+from feedloom.sources.topics import FolderTopics, partitions_in
 from feedloom.streaming import feed
-from feedloom.streaming.running import Schedule
+from feedloom.streaming.running import Schedule, running
+from feedloom.streaming.settings import FOLDER_PREFIX, FeedSettings, start_configured_feed
 
-_TARGET = "interactions"
+_APP_TOPIC = "app_log"
+_CHANGE_TOPIC = "db_change"
+_TARGET_TOPIC = "interactions"
 
 
 def interaction_feed(
@@ -34,7 +39,8 @@ def interaction_feed(
 
 def strict_interaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch feed with only real clicks on the home page and only true inserts."""
-    return interaction_feed(spark, data_dir, FeedRules(click_page=HOME_PAGE, true_inserts_only=True))
+    rules = FeedRules(click_page=HOME_PAGE, true_inserts_only=True)
+    return interaction_feed(spark, data_dir, rules)
 
 
 def json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +63,48 @@ def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the live feed publishes, one column per member."""
-    topics = FolderTopics(scratch_folder(spark, "topics"))
-    outputs = [
-        feed.publish_to(topics, _TARGET),
-        feed.quarantine_in(scratch_folder(spark, "rejects")),
-        feed.Preview(),
-    ]
-    replay(spark, data_dir, partial(feed.start_feed, outputs=outputs))
-    return read_output(spark, topics.path(_TARGET), RECORD_SCHEMA, "json")
+    work = Folder(spark, scratch_folder(spark, "live-feed"))
+    target = f"{work.path}/{_TARGET_TOPIC}"
+    with raw_messages(spark, data_dir) as source:
+        # One stored table holds both topics.
+        topics = {
+            "kafka.broker.list": FOLDER_PREFIX,
+            "kafka.source.topic.appevlog": source.pattern,
+            "kafka.source.topic.binlog": source.pattern,
+            "kafka.target.topic": target,
+            "feed.batch.limit": source.files_per_batch or "",
+        }
+        with running(start_configured_feed(spark, _configure(work, topics))) as query:
+            source.feed(query)
+    return read_output(spark, target, RECORD_SCHEMA, "json")
+
+
+def broker_feed(spark: SparkSession, data_dir: str, properties: str | None = None) -> DataFrame:
+    """The target topic's messages, once a consumer group has drained both source topics.
+
+    ``properties`` is a settings file that names a Kafka cluster. Without it there is no broker:
+    the stored messages are laid out as two topic folders, which stand in for one.
+    """
+    if properties:
+        settings = FeedSettings.read(spark, properties)
+    else:
+        work = Folder(spark, scratch_folder(spark, "topics"))
+        messages = read_table(spark, data_dir, "raw_messages")
+        is_change = F.col("topic") == _CHANGE_TOPIC
+        messages.where(is_change).write.parquet(f"{work.path}/{_CHANGE_TOPIC}")
+        messages.where(~is_change).write.parquet(f"{work.path}/{_APP_TOPIC}")
+        settings = _configure(work, {"feed.offsets.path": f"{work.path}/offsets"})
+    with running(start_configured_feed(spark, settings)) as query:
+        catch_up(query)
+    return settings.topics.published(spark, settings.target)
+
+
+def feed_preview(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """The records that the live feed prints on the console when all messages are one batch."""
+    source, preview = in_place(spark, table_path(data_dir, "raw_messages")), feed.Preview(limit)
+    schedule = Schedule(scratch_folder(spark, "checkpoint"))
+    feed.start_feed(source.stream(), schedule, [preview]).awaitTermination()
+    return small_table(spark, preview.latest, RECORD_SCHEMA)
 
 
 def interaction_feed_restart(
@@ -74,12 +114,13 @@ def interaction_feed_restart(
 
     The first run sees the messages received before ``stop_at``, the second all, the third no more.
     """
-    source = Replay(read_table(spark, data_dir, "raw_messages"), cuts=[stop_at])
     schedule = Schedule(scratch_folder(spark, "checkpoint"))
     path = scratch_folder(spark, "feed")
-    for run in (1, 2, 3):
-        source.release()
-        feed.start_feed(source.stream(), schedule, [feed.publish_traced(path, run)]).awaitTermination()
+    with in_order(read_table(spark, data_dir, "raw_messages"), [stop_at]) as source:
+        for run in (1, 2, 3):
+            source.release()
+            outputs = [feed.publish_traced(path, run)]
+            feed.start_feed(source.stream(), schedule, outputs).awaitTermination()
     return read_output(spark, path, feed.TRACED_SCHEMA, "parquet")
 
 
@@ -87,15 +128,11 @@ def feed_from_saved_offsets(
     spark: SparkSession, data_dir: str, group: str = "feed_main"
 ) -> DataFrame:
     """What the live feed publishes when it starts from a group's saved offsets."""
-    store = _offset_store(spark, data_dir)
-    partitions = read_table(spark, data_dir, "raw_messages").select(*PARTITION).distinct()
-    path = scratch_folder(spark, "feed")
-
-    def start(messages: DataFrame, schedule: Schedule):
-        offsets = feed.pinned_start(spark, schedule, lambda: store.start_offsets(group, partitions))
-        return feed.start_feed(unread(messages, offsets), schedule, [feed.publish_traced(path)])
-
-    replay(spark, data_dir, start)
+    partitions = partitions_in(read_table(spark, data_dir, "raw_messages"))
+    offsets = start_offsets(_offset_store(spark, data_dir).saved(group), partitions)
+    messages = unread(in_place(spark, table_path(data_dir, "raw_messages")).stream(), offsets)
+    schedule, path = Schedule(scratch_folder(spark, "checkpoint")), scratch_folder(spark, "feed")
+    feed.start_feed(messages, schedule, [feed.publish_traced(path)]).awaitTermination()
     return read_output(spark, path, feed.TRACED_SCHEMA, "parquet").drop("run")
 
 
@@ -106,7 +143,7 @@ def feed_commit_offsets(
     store = _offset_store(spark, data_dir)
     before = store.positions().withColumnRenamed("next_offset", "previous_offset")
     topics = FolderTopics(scratch_folder(spark, "topics"))
-    outputs = [feed.publish_to(topics, _TARGET), feed.save_offsets(store, group)]
+    outputs = [feed.publish_to(topics, _TARGET_TOPIC), feed.save_offsets(store, group)]
     replay(spark, data_dir, partial(feed.start_feed, outputs=outputs))
     return before.join(store.positions(), list(GROUP_PARTITION), "right")
 
@@ -115,3 +152,21 @@ def _offset_store(spark: SparkSession, data_dir: str) -> OffsetStore:
     store = OffsetStore(spark, scratch_folder(spark, "offsets"))
     store.load(read_table(spark, data_dir, "offset_commits"))
     return store
+
+
+def _configure(work: Folder, overrides: Mapping[str, object]) -> FeedSettings:
+    """Write the properties file of a feed that keeps everything in one folder, and read it."""
+    properties = {
+        "streaming.checkpoint.path": f"{work.path}/checkpoint",
+        "streaming.interval": 0,
+        "kafka.broker.list": f"{FOLDER_PREFIX}{work.path}",
+        "kafka.consumer.groupId": "feed_main",
+        "kafka.source.topic.appevlog": _APP_TOPIC,
+        "kafka.source.topic.binlog": _CHANGE_TOPIC,
+        "auto.offset.reset.config": "earliest",
+        "kafka.target.topic": _TARGET_TOPIC,
+        **overrides,
+    }
+    name = "feed.properties"
+    work.write_text(name, "".join(f"{key}={value}\n" for key, value in properties.items()))
+    return FeedSettings.read(work.spark, (work / name).uri)

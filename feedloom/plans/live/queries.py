@@ -1,14 +1,12 @@
-"""What each live job has written once all raw messages have passed through it in several batches."""
+"""What each live job has written once all raw messages have passed through it in batches."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from feedloom.feed.records import RECORD_SCHEMA
-from feedloom.plans.replaying import replay, replayed
-from feedloom.sources.folders import read_output
-from feedloom.sources.replay import catch_up
+from feedloom.plans.replaying import replay
+from feedloom.sources.folders import read_appended, read_output
 from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import read_table
 from feedloom.sources.topics import FolderTopics
@@ -22,7 +20,7 @@ def raw_message_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message, unchanged, from the store that is divided by topic and day."""
     path = scratch_folder(spark, "landing")
     replay(spark, data_dir, partial(copies.start_landing, path=path))
-    return _appended(spark, path, copies.LANDED_SCHEMA)
+    return read_appended(spark, path, copies.LANDED_SCHEMA)
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +40,22 @@ def stream_enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely clicks and applications per post and hour of event time."""
     counts = PostCounts(spark, scratch_folder(spark, "post-counts"))
-    replay(spark, data_dir, partial(counts.start, untimely_path=scratch_folder(spark, "untimely")))
+    start = partial(counts.start, untimely_path=scratch_folder(spark, "untimely"))
+    replay(spark, data_dir, start, ordered=True)
     return counts.read()
 
 
 def stream_trending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten posts clicked by the most devices in each six hours, hour by hour."""
     trending = TrendingPosts(spark, scratch_folder(spark, "trending"))
-    replay(spark, data_dir, trending.start)
+    replay(spark, data_dir, trending.start, ordered=True)
     return trending.read()
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's visits, with late uploads merged in."""
     sessions = DeviceSessions(spark, scratch_folder(spark, "sessions"))
-    replay(spark, data_dir, sessions.start)
+    replay(spark, data_dir, sessions.start, ordered=True)
     return sessions.read()
 
 
@@ -70,26 +69,21 @@ def stream_user_recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_application_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current applications per post and status."""
     counts = ApplicationCounts(spark, scratch_folder(spark, "application-counts"))
-    replay(spark, data_dir, partial(counts.start, snapshot=read_table(spark, data_dir, "applications")))
+    snapshot = read_table(spark, data_dir, "applications")
+    replay(spark, data_dir, partial(counts.start, snapshot=snapshot))
     return counts.read()
 
 
 def stream_click_apply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application paired with the user's clicks on its post in the hour before."""
     path = scratch_folder(spark, "pairs")
-    replay(spark, data_dir, partial(conversions.start_click_apply_pairs, path=path))
-    return _appended(spark, path, conversions.PAIR_SCHEMA)
+    replay(spark, data_dir, partial(conversions.start_click_apply_pairs, path=path), ordered=True)
+    return read_appended(spark, path, conversions.PAIR_SCHEMA)
 
 
 def stream_abandoned_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that no application followed within an hour."""
     path = scratch_folder(spark, "abandoned")
     start = partial(conversions.start_abandoned_clicks, path=path)
-    with replayed(spark, data_dir, start) as (query, schedule):
-        conversions.end_input(spark, schedule)
-        catch_up(query)
-    return _appended(spark, path, conversions.ABANDONED_SCHEMA)
-
-
-def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    replay(spark, data_dir, start, ordered=True, finish=conversions.end_input)
+    return read_appended(spark, path, conversions.ABANDONED_SCHEMA)

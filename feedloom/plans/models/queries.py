@@ -6,7 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.feed.interactions import distinct_interactions, having, user_posts
+from feedloom.feed.interactions import (
+    archived_interactions,
+    distinct_interactions,
+    having,
+    user_posts,
+)
 from feedloom.functions.times import epoch_second, timestamp_literal
 from feedloom.models import (
     browsing,
@@ -85,7 +90,8 @@ def learned_recommendations(
     learned = materialize(job_markets.recommend_from_markets(histories))
     popular = job_markets.recommend_popular(histories)
     later = pairs.where("NOT is_earlier")
-    _report("recommendations", job_markets.hit_rates(histories, later, learned=learned, popular=popular))
+    rates = job_markets.hit_rates(histories, later, learned=learned, popular=popular)
+    _report("recommendations", rates)
     return learned
 
 
@@ -97,8 +103,9 @@ def apply_propensity(
     Prints how good these predictions turned out to be.
     """
     posts = read_table(spark, data_dir, "job_posts")
+    interactions = distinct_interactions(read_table(spark, data_dir, "feed_archive"))
     predictions = materialize(
-        propensity.apply_propensity(_interactions(spark, data_dir), posts, epoch_second(predict_from))
+        propensity.apply_propensity(interactions, posts, epoch_second(predict_from))
     )
     _report("apply propensity", propensity.prediction_quality(predictions))
     return predictions
@@ -111,7 +118,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_interactions(read_table(spark, data_dir, "feed_archive"))
+    return archived_interactions(read_table(spark, data_dir, "feed_archive"))
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,49 @@
 """Running a live job over the stored raw messages."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.sources.replay import Replay
+from feedloom.operators.sizes import tasks_for
+from feedloom.sources.replay import Replay, in_any_order, in_order
 from feedloom.sources.scratch import scratch_folder
-from feedloom.sources.tables import read_table
-from feedloom.streaming.running import Schedule
+from feedloom.sources.tables import read_table, table_path
+from feedloom.streaming.running import Schedule, running
 
 Start = Callable[[DataFrame, Schedule], StreamingQuery]
-
-
-@contextmanager
-def replayed(
-    spark: SparkSession, data_dir: str, start: Start, batches: int = 3
-) -> Iterator[tuple[StreamingQuery, Schedule]]:
-    """Start a job, feed it all raw messages in order of arrival, and stop it after the block."""
-    source = Replay(read_table(spark, data_dir, "raw_messages"), batches)
-    schedule = Schedule(scratch_folder(spark, "checkpoint"), interval=0)
-    query = start(source.stream(), schedule)
-    try:
+Finish = Callable[[SparkSession, StreamingQuery, Schedule], None]
+
+BATCHES = 3
+
+
+def raw_messages(
+    spark: SparkSession, data_dir: str, ordered: bool = False
+) -> AbstractContextManager[Replay]:
+    """All raw messages in several batches; with ``ordered``, in order of arrival."""
+    if ordered:
+        return in_order(read_table(spark, data_dir, "raw_messages"), BATCHES)
+    return in_any_order(spark, table_path(data_dir, "raw_messages"), BATCHES)
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    start: Start,
+    ordered: bool = False,
+    finish: Finish | None = None,
+) -> None:
+    """Start a job, feed it all raw messages, let ``finish`` wind it up, and stop it."""
+    schedule = Schedule(
+        scratch_folder(spark, "checkpoint"),
+        interval=0,
+        shuffle_tasks=tasks_for(read_table(spark, data_dir, "raw_messages")),
+    )
+    with (
+        raw_messages(spark, data_dir, ordered) as source,
+        running(start(source.stream(), schedule)) as query,
+    ):
         source.feed(query)
-        yield query, schedule
-    finally:
-        query.stop()
-
-
-def replay(spark: SparkSession, data_dir: str, start: Start, batches: int = 3) -> None:
-    """Run a job over all raw messages, in order of arrival."""
-    with replayed(spark, data_dir, start, batches):
-        pass
+        if finish:
+            finish(spark, query, schedule)

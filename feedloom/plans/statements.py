@@ -12,7 +12,16 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The named statement as one self-contained query."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", text)
+    return with_includes(_FILES[name].read_text(encoding="utf-8"))
+
+
+def with_includes(sql: str) -> str:
+    """The SQL with the statements that it names filled in."""
+    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", sql)

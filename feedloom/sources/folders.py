@@ -6,9 +6,13 @@ there is ever overwritten or removed.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from feedloom.sources.tables import small_table
 
 
 class Folder:
@@ -17,16 +21,25 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, beginning with its file system's scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file at this path rather than a folder or nothing."""
+        return self._files.isFile(self._path)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -38,6 +51,16 @@ class Folder:
         self._files.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator["Folder"]:
+        """Make a new folder inside this one, which goes away after the ``with`` block."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child.create()
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if not self.exists():
@@ -70,8 +93,7 @@ class Folder:
         """Let ``write`` fill a new hidden folder, and then give that folder this path."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
-        staging = Folder(self.spark, self._files.makeQualified(self._path).getParent().toString())
-        staging /= f"_staging-{uuid.uuid4().hex}"
+        staging = Folder(self.spark, f"{self.uri.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}")
         try:
             write(staging)
             staging.move_to(self)
@@ -109,11 +131,11 @@ def write_routed_lines(lines: DataFrame, folder: Folder, routes: Sequence[str])
 def read_output(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
     """All that has been published at or below a path; no rows if nothing has been."""
     if not Folder(spark, path).exists():
-        return no_rows(spark, schema)
+        return small_table(spark, [], schema)
     reader = spark.read.schema(schema).format(file_format)
     return reader.options(recursiveFileLookup="true", mode="FAILFAST").load(path)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The finished batches that Spark's own file sink has appended to a Parquet folder."""
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)

@@ -1,18 +1,30 @@
 """The positions that consumer groups have saved, from which a feed can start without checkpoint."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.sources.stored import KeyedTable
-from feedloom.sources.tables import PARTITION
+from feedloom.sources.tables import PARTITION, small_table
 
 GROUP_PARTITION = ("group_id", *PARTITION)
 
+# A topic's name and the number of one of its partitions.
+Partition = tuple[str, int]
 
-def latest_commits(commits: DataFrame) -> DataFrame:
-    """Each group's ``next_offset`` per partition: its latest commit, on a tie the highest."""
-    latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]
-    return commits.groupBy(*GROUP_PARTITION).agg(latest.alias("next_offset"))
+# One group's next offset in each partition. The broker's layout bounds it, not the traffic.
+Offsets = dict[Partition, int]
+
+
+class GroupOffsets(Protocol):
+    """Where groups keep their positions: an ``OffsetStore`` or ``kafka.BrokerOffsets``."""
+
+    def saved(self, group: str) -> Offsets:
+        """The positions that a group has saved."""
+
+    def save(self, group: str, messages: DataFrame, consumer: str) -> None:
+        """Move the group to just past the messages that one of its consumers has processed."""
 
 
 class OffsetStore:
@@ -33,11 +45,9 @@ class OffsetStore:
         """Every group's ``next_offset`` per partition."""
         return self._table.read().drop("saved_by")
 
-    def start_offsets(self, group: str, partitions: DataFrame) -> DataFrame:
-        """The group's positions in the given partitions; no rows unless it has one in each."""
-        saved = self.positions().where(F.col("group_id") == group)
-        starts = partitions.join(saved, list(PARTITION), "left").select(*PARTITION, "next_offset")
-        return starts if starts.where("next_offset IS NULL").isEmpty() else starts.limit(0)
+    def saved(self, group: str) -> Offsets:
+        """The positions that a group has saved."""
+        return as_offsets(self.positions().where(F.col("group_id") == group))
 
     def save(self, group: str, messages: DataFrame, consumer: str) -> None:
         """Move the group to just past the given messages.
@@ -46,7 +56,7 @@ class OffsetStore:
         have started further back. After that it only moves forwards, so saving a batch twice, or
         batches out of order, does no harm.
         """
-        reached = messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
+        reached = positions_after(messages)
         own = self._table.read().where(
             (F.col("group_id") == group) & (F.col("saved_by") == consumer)
         )
@@ -56,3 +66,42 @@ class OffsetStore:
             .agg(F.max("next_offset").alias("next_offset"))
             .withColumns({"group_id": F.lit(group), "saved_by": F.lit(consumer)})
         )
+
+
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """Each group's ``next_offset`` per partition: its latest commit, on a tie the highest."""
+    latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]
+    return commits.groupBy(*GROUP_PARTITION).agg(latest.alias("next_offset"))
+
+
+def positions_after(messages: DataFrame) -> DataFrame:
+    """For each partition of some messages, the ``next_offset`` after the last of them."""
+    return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
+
+
+def as_offsets(positions: DataFrame) -> Offsets:
+    """Rows with one ``next_offset`` per partition, as a mapping."""
+    rows = positions.select(*PARTITION, "next_offset").collect()
+    return {(topic, partition): offset for topic, partition, offset in rows}
+
+
+def start_offsets(saved: Offsets, partitions: set[Partition]) -> Offsets:
+    """The saved positions in the given partitions; none at all unless each of them has one."""
+    return {key: saved[key] for key in partitions} if partitions <= saved.keys() else {}
+
+
+def unread(messages: DataFrame, offsets: Offsets | None) -> DataFrame:
+    """The messages at or above their partition's offset; all of a partition that has none."""
+    if not offsets:
+        return messages
+    starts = small_table(
+        messages.sparkSession,
+        ((*partition, offset) for partition, offset in offsets.items()),
+        "topic string, partition_id bigint, next_offset bigint",
+    )
+    # There is one row per partition of the topics.
+    return (
+        messages.join(F.broadcast(starts), list(PARTITION), "left")
+        .where("next_offset IS NULL OR msg_offset >= next_offset")
+        .select(*messages.columns)
+    )

@@ -1,72 +1,102 @@
 """Stored messages as a stream, to run a live job over history: for a backfill or a rehearsal."""
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions import times
 from feedloom.sources.folders import Folder
-from feedloom.sources.scratch import scratch_folder
+from feedloom.sources.scratch import short_lived_folder
+from feedloom.sources.topics import read_messages, stream_messages
 
 
+@dataclass
 class Replay:
-    """Hands stored messages to a stream one portion at a time, in order of ``received_at``.
+    """Messages that a stream reads in several batches.
 
-    The messages are copied once, without a shuffle, into a folder per portion. Releasing a portion
-    renames its folder into the one that the stream watches, so that a batch sees all of it or none.
-
-    Args:
-        messages: The stored messages.
-        portions: How many portions of about equal size to make.
-        cuts: If given, the moments at which a new portion begins instead.
+    Attributes:
+        pattern: The files that the stream watches.
+        files_per_batch: The most files to take into one batch.
+        waiting: The portions that the stream cannot see yet: where each is, and where it goes.
     """
 
-    def __init__(
-        self, messages: DataFrame, portions: int = 3, cuts: Sequence[datetime] | None = None
-    ) -> None:
-        self._spark = messages.sparkSession
-        self._schema = messages.schema
-        root = Folder(self._spark, scratch_folder(self._spark, "replay"))
-        self._waiting, self._released = root / "waiting", root / "released"
-        self._released.create()
+    spark: SparkSession
+    pattern: str
+    files_per_batch: int | None = None
+    waiting: list[tuple[Folder, Folder]] = field(default_factory=list)
+
+    def stream(self) -> DataFrame:
+        """The stream of the released messages."""
+        return stream_messages(self.spark, self.pattern, files_per_batch=self.files_per_batch)
+
+    def release(self) -> None:
+        """Let the stream see the next portion, if any is left. A batch sees all of it or none."""
+        if self.waiting:
+            portion, target = self.waiting.pop(0)
+            if portion.exists():
+                portion.move_to(target)
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Hand all remaining messages to a running query, and wait until it has processed them."""
+        for _ in range(max(len(self.waiting), 1)):
+            self.release()
+            catch_up(query)
+
+
+def in_place(spark: SparkSession, path: str, files_per_batch: int | None = None) -> Replay:
+    """A Parquet table of messages, streamed from its own files."""
+    # A stream insists on a folder or a pattern, so a single file is named by a pattern.
+    pattern = re.sub(r"(.)$", r"[\1]", path) if Folder(spark, path).is_file() else path
+    return Replay(spark, pattern, files_per_batch)
+
 
-        received = times.to_epoch(F.col("received_at"))
+def in_any_order(spark: SparkSession, path: str, batches: int) -> AbstractContextManager[Replay]:
+    """A Parquet table of messages in about ``batches`` batches, copied only if it has few files."""
+    messages = read_messages(spark, path)
+    files = len(messages.inputFiles())
+    if files < batches:
+        return in_order(messages, batches)
+    return nullcontext(in_place(spark, path, math.ceil(files / batches)))
+
+
+@contextmanager
+def in_order(messages: DataFrame, portions: int | Sequence[datetime]) -> Iterator[Replay]:
+    """The messages in order of ``received_at``, one portion per batch.
+
+    ``portions`` is how many of about equal size to make, or the moments at which a new one begins.
+    The messages are copied once, without a shuffle, and the copy goes away after the block.
+    """
+    spark, received = messages.sparkSession, times.to_epoch(F.col("received_at"))
+    if isinstance(portions, int):
         shares = [portion / portions for portion in range(portions)]
-        count, starts = messages.agg(F.count("*"), F.percentile_approx(received, shares, 100)).first()
-        bounds = (starts or [])[1:] if cuts is None else [times.epoch_second(cut) for cut in cuts]
-        self._pending = list(range(len(bounds) + 1))
+        found = messages.agg(F.count("*"), F.percentile_approx(received, shares, 100)).first()
+        count, bounds = found[0], (found[1] or [])[1:]
+    else:
+        count, bounds = messages.count(), [times.epoch_second(moment) for moment in portions]
+    names = [f"portion={number}" for number in range(len(bounds) + 1)]
+    portion = sum(((received >= bound).cast("int") for bound in bounds), F.lit(0))
+    # Every portion gets enough files to keep all cores busy, even if the input is one file.
+    per_file = math.ceil(count / len(names) / spark.sparkContext.defaultParallelism)
 
-        portion = sum(((received >= bound).cast("int") for bound in bounds), F.lit(0))
-        files = len(self._pending) * self._spark.sparkContext.defaultParallelism
+    with short_lived_folder(spark, "replay") as root:
+        waiting, released = root / "waiting", root / "released"
+        # The stream's pattern must match something from the start.
+        (released / "none").create()
         (
             messages.withColumn("portion", portion)
             .write.partitionBy("portion")
-            .option("maxRecordsPerFile", math.ceil(count / files))
-            .parquet(self._waiting.path)
+            .option("maxRecordsPerFile", max(per_file, 2000))
+            .parquet(waiting.path)
         )
-
-    def stream(self) -> DataFrame:
-        """The stream of the released messages."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._released.path)
-
-    def release(self) -> bool:
-        """Let the stream see the next portion; false if none is left."""
-        if not self._pending:
-            return False
-        name = f"portion={self._pending.pop(0)}"
-        if (self._waiting / name).exists():
-            (self._waiting / name).move_to(self._released / name)
-        return True
-
-    def feed(self, query: StreamingQuery) -> None:
-        """Release the remaining portions to a running query, one batch each."""
-        while self.release():
-            catch_up(query)
+        moves = [(waiting / name, released / name.replace("=", "-")) for name in names]
+        yield Replay(spark, f"{released.path}/*", waiting=moves)
 
 
 def catch_up(query: StreamingQuery) -> None:

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that every executor can reach. It lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).create_temporary(purpose).path
+    return _shared_root(spark).create_temporary(purpose).path
+
+
+def short_lived_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Folder]:
+    """Like ``scratch_folder``, but it lasts only as long as a ``with`` block."""
+    return _shared_root(spark).temporary(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,12 +31,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
+        root = context.getCheckpointDir()
+    return Folder(spark, root)

@@ -3,7 +3,7 @@
 Plain Parquet has no ``MERGE``, and overwriting a partition in place loses it if the job dies
 halfway. So each update goes to a new folder, ``version=<n>``, together with a small manifest that
 says which folders make up the table from then on. Readers follow the newest manifest. Old versions
-are left alone; ``unused_versions`` lists those that a retention job may remove.
+are left alone; ``unused_paths`` lists what a retention job may remove.
 
 An update can carry a *note*, which is saved with it. Jobs use it to recognise an input that they
 have applied already.
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.sources.folders import Folder, no_rows
+from feedloom.sources.folders import Folder
+from feedloom.sources.tables import small_table
 
 _VERSION = "version="
 _MANIFEST = "_manifest.json"
@@ -45,11 +46,17 @@ class _VersionedTable:
         """The note of the latest update."""
         return self._manifest["note"]
 
-    def unused_versions(self) -> list[str]:
-        """The paths of the versions that hold nothing of the current table."""
-        used = {part.split("/")[0] for part in self._manifest["parts"]}
-        older = (version for version in self._versions() if version < self._version)
-        return [self._folder(old).path for old in older if f"{_VERSION}{old}" not in used]
+    def unused_paths(self) -> list[str]:
+        """The folders of older versions, or of their dates, that the current table does not use."""
+        parts = set(self._manifest["parts"])
+        used_versions = {part.split("/")[0] for part in parts}
+        unused = []
+        for name in (f"{_VERSION}{old}" for old in self._versions() if old < self._version):
+            if name not in used_versions:
+                unused.append(name)
+            else:
+                unused += (f"{name}/{day}" for day in (self._root / name).names("") if "=" in day)
+        return [f"{self._root.path}/{part}" for part in unused if part not in parts]
 
     def _versions(self) -> list[int]:
         return sorted(int(name.removeprefix(_VERSION)) for name in self._root.names(_VERSION))
@@ -61,7 +68,7 @@ class _VersionedTable:
         """The rows of some folders, with the ``version`` that wrote each."""
         schema = f"{self._schema}, version bigint"
         if not parts:
-            return no_rows(self._spark, schema)
+            return small_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._root.path)
         return reader.parquet(*(f"{self._root.path}/{part}" for part in parts))
 

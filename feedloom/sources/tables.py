@@ -1,6 +1,11 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The columns that identify a message of an input topic.
 POSITION = ("topic", "partition_id", "msg_offset")
@@ -34,6 +39,20 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: ``<data_dir>/<name>.parquet``, a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder. Its timestamps mean UTC."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema. Its timestamps mean UTC."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    # Spark moves the columns that a table is divided by to the end.
+    return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table. Sent as Arrow, they need no Python worker and have a known size."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,101 +1,48 @@
-"""Message topics, on a Kafka cluster or in folders that stand in for one.
+"""Message topics, and the folders that can stand in for them.
 
-Either kind yields messages with the columns of ``tables.MESSAGE_SCHEMA``.
+All topics yield messages with the columns of ``tables.MESSAGE_SCHEMA``.
 """
 
-import json
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedloom.functions import times
-from feedloom.sources.folders import Folder
+from feedloom.sources.folders import Folder, read_output
+from feedloom.sources.offsets import Offsets, Partition, unread
 from feedloom.sources.tables import MESSAGE_FIELDS, MESSAGE_SCHEMA, PARTITION
 
 
-@dataclass(frozen=True)
-class KafkaTopics:
-    """Topics on a Kafka cluster. The session needs Spark's Kafka connector.
-
-    Attributes:
-        brokers: The bootstrap servers.
-        group: The consumer group that the brokers see.
-        start: Where to begin without a checkpoint or saved offsets: ``earliest`` or ``latest``.
-        batch_limit: The most messages to take into one batch; the rest wait for the next.
-    """
-
-    brokers: str
-    group: str
-    start: str = "earliest"
-    batch_limit: int | None = None
-
-    # A partition that holds more of a batch than this is read by several tasks.
-    _MESSAGES_PER_TASK = 500_000
+class Topics(Protocol):
+    """Where the live feed reads and publishes: ``FolderTopics`` or ``kafka.KafkaTopics``."""
 
-    def partitions(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        """The ``topic`` and ``partition_id`` of every partition, as the brokers list them."""
-        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(
-            {"bootstrap.servers": self.brokers}
-        )
-        try:
-            described = admin.describeTopics(list(topics)).allTopicNames().get()
-            found = [(name, p.partition()) for name in topics for p in described[name].partitions()]
-        finally:
-            admin.close()
-        return spark.createDataFrame(found, "topic string, partition_id bigint")
+    def partitions(self, spark: SparkSession, topics: Sequence[str]) -> set[Partition]:
+        """Every partition of the topics."""
 
     def subscribe(
-        self, spark: SparkSession, topics: Sequence[str], offsets: DataFrame | None = None
+        self, spark: SparkSession, topics: Sequence[str], offsets: Offsets | None = None
     ) -> DataFrame:
-        """The topics as one stream, beginning at each partition's ``next_offset`` if given."""
-        options = {
-            "kafka.bootstrap.servers": self.brokers,
-            "kafka.group.id": self.group,
-            "subscribe": ",".join(topics),
-            "startingOffsets": self.start if offsets is None else _offsets_json(offsets),
-            "maxRecordsPerPartition": self._MESSAGES_PER_TASK,
-        }
-        if self.batch_limit:
-            options["maxOffsetsPerTrigger"] = self.batch_limit
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        """The topics as one stream, beginning at the given offsets if there are any."""
 
     def publish(self, values: DataFrame, topic: str, batch: str) -> None:
-        """Send each ``value`` without a key. A batch that is run again is sent again."""
-        writer = values.select("value").write.format("kafka").mode("append")
-        writer.options(**{"kafka.bootstrap.servers": self.brokers, "topic": topic}).save()
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages."""
-    seconds = F.unix_micros("timestamp").cast("decimal(20,0)") / 1_000_000
-    return records.select(
-        "topic",
-        F.col("partition").cast("bigint").alias("partition_id"),
-        F.col("offset").alias("msg_offset"),
-        times.to_timestamp(seconds).alias("received_at"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"),
-    )
-
+        """Add each ``value`` of a named batch to a topic, as a message without a key."""
 
-def _offsets_json(offsets: DataFrame) -> str:
-    by_topic = defaultdict(dict)
-    for topic, partition, offset in offsets.select(*PARTITION, "next_offset").collect():
-        by_topic[topic][str(partition)] = offset
-    return json.dumps(by_topic, sort_keys=True)
+    def published(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The ``msg_key`` and ``value`` of every message that a target topic holds."""
 
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as the subfolders of ``root``. Messages are published as files of JSON lines.
+    """Topics as folders. Messages are published as files of JSON lines, each batch exactly once.
 
     Attributes:
-        root: The folder that holds the topics.
-        file_format: How the input topics are stored: ``parquet`` or ``text``; see ``read_messages``.
+        root: The folder that holds the topics. If it is empty, a topic's name is its whole path.
+        file_format: How the input topics are stored; see ``read_messages``.
         batch_limit: The most files of a topic to take into one batch; the rest wait for the next.
     """
 
@@ -103,35 +50,39 @@ class FolderTopics:
     file_format: str = "parquet"
     batch_limit: int | None = None
 
-    def partitions(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        """The ``topic`` and ``partition_id`` of every partition that has messages."""
+    def partitions(self, spark: SparkSession, topics: Sequence[str]) -> set[Partition]:
+        """Every partition that has messages."""
         stored = (read_messages(spark, self.path(topic), self.file_format) for topic in topics)
-        return reduce(DataFrame.unionByName, stored).select(*PARTITION).distinct()
+        return partitions_in(reduce(DataFrame.unionByName, stored))
 
     def subscribe(
-        self, spark: SparkSession, topics: Sequence[str], offsets: DataFrame | None = None
+        self, spark: SparkSession, topics: Sequence[str], offsets: Offsets | None = None
     ) -> DataFrame:
-        """The topics as one stream, beginning at each partition's ``next_offset`` if given."""
-
-        def stream(topic: str) -> DataFrame:
-            reader = spark.readStream
-            if self.batch_limit:
-                reader = reader.option("maxFilesPerTrigger", self.batch_limit)
-            return _load(reader, self.path(topic), self.file_format)
-
-        return unread(reduce(DataFrame.unionByName, map(stream, topics)), offsets)
+        """The topics as one stream, beginning at the given offsets if there are any."""
+        streams = (
+            stream_messages(spark, self.path(topic), self.file_format, self.batch_limit)
+            for topic in topics
+        )
+        return unread(reduce(DataFrame.unionByName, streams), offsets)
 
     def publish(self, values: DataFrame, topic: str, batch: str) -> None:
         """Add each ``value`` as a line. A batch that is run again is not added again."""
         folder = Folder(values.sparkSession, self.path(topic)) / batch
         folder.publish_once(lambda staging: values.select("value").write.text(staging.path))
 
+    def published(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The ``msg_key``, which is null, and the ``value`` of every published line."""
+        lines = read_output(spark, self.path(topic), "value string", "text")
+        return lines.selectExpr("string(NULL) AS msg_key", "value")
+
     def path(self, topic: str) -> str:
         """The folder of a topic."""
-        return f"{self.root}/{topic}"
+        return f"{self.root}/{topic}" if self.root else topic
 
 
-Topics = KafkaTopics | FolderTopics
+def partitions_in(messages: DataFrame) -> set[Partition]:
+    """The partitions that stored messages came from: as many as the broker has, not as the rows."""
+    return {tuple(row) for row in messages.select(*PARTITION).distinct().collect()}
 
 
 def read_messages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -143,30 +94,27 @@ def read_messages(spark: SparkSession, path: str, file_format: str = "parquet")
     return _load(spark.read, path, file_format)
 
 
-def _load(reader, path: str, file_format: str) -> DataFrame:
+def stream_messages(
+    spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Like ``read_messages``, but as a stream that also takes the files that are added later."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _load(reader, path, file_format)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
     if file_format == "parquet":
         return reader.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_FIELDS)
     if file_format != "text":
         raise ValueError(f"messages are stored as parquet or text, not as {file_format!r}")
     lines = reader.option("recursiveFileLookup", "true").text(path)
-    return from_kafka_records(
-        lines.selectExpr(
-            "_metadata.file_name AS topic",
-            "NULL AS partition",
-            "bigint(NULL) AS offset",
-            "_metadata.file_modification_time AS timestamp",
-            "NULL AS key",
-            "value",
-        )
-    )
-
-
-def unread(messages: DataFrame, offsets: DataFrame | None) -> DataFrame:
-    """The messages at or above their partition's ``next_offset``; all where there is none."""
-    if offsets is None:
-        return messages
-    return (
-        messages.join(offsets.select(*PARTITION, "next_offset"), list(PARTITION), "left")
-        .where("next_offset IS NULL OR msg_offset >= next_offset")
-        .select(*messages.columns)
+    return lines.select(
+        F.col("_metadata.file_name").alias("topic"),
+        F.expr("bigint(NULL) AS partition_id"),
+        F.expr("bigint(NULL) AS msg_offset"),
+        times.in_utc(F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.expr("string(NULL) AS msg_key"),
+        "value",
     )

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.feed import records
-from feedloom.feed.changes import change_records
-from feedloom.feed.events import app_events
 from feedloom.feed.interactions import having, is_apply, is_click, typed, typed_feed
-from feedloom.feed.routes import insert_messages
-from feedloom.functions.times import HOUR, LATEST_EVENT_TIME
+from feedloom.feed.records import FeedRules, apply_records, click_records
+from feedloom.functions.clocks import LATEST_EVENT_TIME
+from feedloom.functions.times import HOUR
 from feedloom.functions.values import floor_to
+from feedloom.operators.skew import without_close_copies
 from feedloom.sources.folders import Folder
+from feedloom.sources.replay import catch_up
 from feedloom.streaming.running import Schedule, start_appending
 from feedloom.streaming.timeliness import Timeliness
 
@@ -27,6 +27,7 @@ def start_click_apply_pairs(
     messages: DataFrame,
     schedule: Schedule,
     path: str,
+    rules: FeedRules = FeedRules(),
     within: int = HOUR,
     timeliness: Timeliness = Timeliness(),
 ) -> StreamingQuery:
@@ -39,13 +40,14 @@ def start_click_apply_pairs(
 
     def moments(side: DataFrame, name: str) -> DataFrame:
         timely = having(typed(side), "user_id", "post_id").where(timeliness.holds())
-        stamped = timeliness.watermarked(timely, F.col("event_time"), name)
-        return stamped.select("user_id", "post_id", name).dropDuplicates()
+        thinned = without_close_copies(timely.select("user_id", "post_id", "event_time"))
+        stamped = timeliness.watermarked(thinned, F.col("event_time"), name)
+        return stamped.drop("event_time").dropDuplicates()
 
     keep = ["received_at"]
     click_time, apply_time = F.unix_seconds("clicked_at"), F.unix_seconds("applied_at")
-    clicks = moments(records.clicks(app_events(messages), keep), "clicked_at")
-    applies = moments(records.applies(change_records(insert_messages(messages)), keep), "applied_at")
+    clicks = moments(click_records(messages, rules, keep), "clicked_at")
+    applies = moments(apply_records(messages, rules, keep), "applied_at")
     period = floor_to(apply_time, within)
     pairs = clicks.withColumn("period", floor_to(click_time, within)).alias("c").join(
         applies.withColumn("period", F.explode(F.array(period, period - within))).alias("a"),
@@ -68,6 +70,7 @@ def start_abandoned_clicks(
     messages: DataFrame,
     schedule: Schedule,
     path: str,
+    rules: FeedRules = FeedRules(),
     within: int = HOUR,
     timeliness: Timeliness = Timeliness(),
 ) -> StreamingQuery:
@@ -79,7 +82,7 @@ def start_abandoned_clicks(
     clicked in its first period, the last application of that period and the first of the second.
     Those two decide all of the window's clicks.
     """
-    feed = having(typed_feed(messages, keep=["received_at", "atype"]), "user_id", "post_id")
+    feed = having(typed_feed(messages, rules, ["received_at", "atype"]), "user_id", "post_id")
     used = feed.where(timeliness.holds() & (is_apply() | (F.col("atype") == "click")))
     ended = used.unionByName(_end_marks(messages.sparkSession, schedule), allowMissingColumns=True)
 
@@ -105,24 +108,22 @@ def start_abandoned_clicks(
     return start_appending(abandoned, schedule, path)
 
 
-def end_input(spark: SparkSession, schedule: Schedule) -> None:
-    """Tell ``start_abandoned_clicks`` that no more messages will come, which decides all clicks.
+def end_input(spark: SparkSession, query: StreamingQuery, schedule: Schedule) -> None:
+    """Tell a running ``start_abandoned_clicks`` that no more messages will come, and wait.
 
-    This moves the job's watermark past all time, so call it only after the job has caught up. The
-    checkpoint is of no further use then.
+    This decides all clicks. One mark moves the job's watermark past all time, and the batch of a
+    second one empties the state. The checkpoint is of no further use then.
     """
-    mark = spark.range(1).select(F.lit(_END_OF_TIME).alias("event_time"))
-    folder = _end_folder(spark, schedule)
-    # The mark is prepared beside the watched folder, so that the stream never sees half of it.
-    prepared = Folder(spark, f"{folder.path}-prepared")
-    if not (folder / "mark").exists():
-        prepared.publish_once(lambda staging: mark.write.parquet(staging.path))
-        prepared.move_to(folder / "mark")
+    catch_up(query)
+    for name in ("first", "second"):
+        mark = _end_folder(spark, schedule) / name
+        mark.publish_once(lambda staging: staging.write_text("mark", str(_END_OF_TIME)))
+        catch_up(query)
 
 
 def _end_marks(spark: SparkSession, schedule: Schedule) -> DataFrame:
-    reader = spark.readStream.schema("event_time bigint").option("recursiveFileLookup", "true")
-    return reader.parquet(_end_folder(spark, schedule).path)
+    marks = spark.readStream.text(_end_folder(spark, schedule).path, recursiveFileLookup=True)
+    return marks.selectExpr("bigint(value) AS event_time")
 
 
 def _end_folder(spark: SparkSession, schedule: Schedule) -> Folder:

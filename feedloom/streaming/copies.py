@@ -9,8 +9,7 @@ from feedloom.functions.values import as_id, digest
 from feedloom.operators.joins import lookup
 from feedloom.sources.tables import MESSAGE_SCHEMA, POSITION
 from feedloom.sources.topics import Topics
-from feedloom.streaming.feed import append_once
-from feedloom.streaming.running import Batch, Schedule, start_appending, start_batches
+from feedloom.streaming.running import Batch, Schedule, append_once, start_appending, start_batches
 
 LANDED_SCHEMA = f"{MESSAGE_SCHEMA}, received_date date"
 
@@ -40,7 +39,8 @@ def start_deduplicated_feed(
     ``dropDuplicates`` would send all copies of a payload to one task. An aggregation merges them
     before the shuffle: a payload is new if the first and the last batch to see it are the same.
     """
-    records = feed_records(messages.withColumn("payload", digest(F.col("value"))), rules, ["payload"])
+    digested = messages.withColumn("payload", digest(F.col("value")))
+    records = feed_records(digested, rules, ["payload"])
     # In a stream this is the time of the batch, which a repeated attempt at it keeps.
     sightings = records.withColumn("batch_time", F.current_timestamp())
     seen = sightings.groupBy("payload", *RECORD_FIELDS).agg(
@@ -49,8 +49,11 @@ def start_deduplicated_feed(
 
     def publish(new_messages: DataFrame, batch: Batch) -> None:
         topics.publish(new_messages, target, batch.name)
+        # State is saved only if the whole batch is computed, which a skipped publish does not do.
+        new_messages.count()
 
-    return start_batches(as_messages(seen.where("is_new")), schedule, publish, "update")
+    new = as_messages(seen.where("is_new"))
+    return start_batches(new, schedule, publish, output_mode="update")
 
 
 def with_post_details(records: DataFrame, posts: DataFrame) -> DataFrame:
@@ -83,4 +86,5 @@ def start_enriched_feed(
     def publish(records: DataFrame, batch: Batch) -> None:
         append_once(with_post_details(records, posts), path, batch)
 
-    return start_batches(feed_records(messages, rules, [*POSITION, "received_at"]), schedule, publish)
+    records = feed_records(messages, rules, [*POSITION, "received_at"])
+    return start_batches(records, schedule, publish, cache=False)

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.feed import records
 from feedloom.feed.records import FeedRules
 from feedloom.sources.folders import Folder
-from feedloom.sources.offsets import OffsetStore
+from feedloom.sources.offsets import GroupOffsets, Offsets
 from feedloom.sources.tables import POSITION
 from feedloom.sources.topics import Topics
-from feedloom.streaming.running import Batch, Schedule, start_batches
+from feedloom.streaming.running import Batch, Schedule, append_once, start_batches
 
 # Something that the feed does with each batch. It is given the batch's ``records.outcomes``.
 Output = Callable[[DataFrame, Batch], None]
@@ -44,7 +44,7 @@ def start_feed(
         for output in outputs:
             output(rows, batch)
 
-    return start_batches(judged, schedule, handle)
+    return start_batches(judged, schedule, handle, cache=len(outputs) > 1)
 
 
 def publish_to(topics: Topics, target: str) -> Output:
@@ -77,7 +77,7 @@ def quarantine_in(path: str) -> Output:
     return output
 
 
-def save_offsets(store: OffsetStore, group: str) -> Output:
+def save_offsets(store: GroupOffsets, group: str) -> Output:
     """Save the group's position after the batch. Put it after the outputs that publish."""
 
     def output(rows: DataFrame, batch: Batch) -> None:
@@ -103,21 +103,14 @@ class Preview:
         print(f"--- batch {batch.number} ---", *lines, sep="\n", flush=True)
 
 
-def append_once(rows: DataFrame, path: str, batch: Batch) -> None:
-    """Add a batch's rows to a Parquet folder, unless an earlier attempt at the batch has."""
-    folder = Folder(rows.sparkSession, path) / batch.name
-    folder.publish_once(lambda staging: rows.write.parquet(staging.path))
-
-
 def pinned_start(
-    spark: SparkSession, schedule: Schedule, look_up: Callable[[], DataFrame]
-) -> DataFrame | None:
-    """The offsets at which a checkpoint's stream begins, or ``None`` if it has no saved ones.
+    spark: SparkSession, schedule: Schedule, look_up: Callable[[], Offsets]
+) -> Offsets:
+    """The offsets at which a checkpoint's stream begins.
 
     They are looked up at the first start and then kept in the checkpoint, so that a restart sees
     the same stream although the group's saved offsets have moved on.
     """
-    folder = Folder(spark, schedule.checkpoint) / "start_offsets"
-    folder.publish_once(lambda staging: look_up().write.parquet(staging.path))
-    offsets = spark.read.parquet(folder.path)
-    return None if offsets.isEmpty() else offsets
+    folder, name = Folder(spark, schedule.checkpoint) / "start", "offsets.json"
+    folder.publish_once(lambda staging: staging.write_text(name, json.dumps([*look_up().items()])))
+    return {tuple(partition): offset for partition, offset in json.loads(folder.read_text(name))}

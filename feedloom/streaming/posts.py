@@ -1,19 +1,24 @@
 """Live tables about posts: hourly counts and what is trending."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.feed.interactions import having, is_click, label_counts, typed_feed
+from feedloom.feed.records import FeedRules
 from feedloom.functions import times
 from feedloom.functions.times import HOUR
 from feedloom.functions.values import floor_to
 from feedloom.operators.ranking import top_k
+from feedloom.sources.folders import Folder
 from feedloom.sources.stored import DatedTable
-from feedloom.streaming.feed import append_once
-from feedloom.streaming.running import Batch, Schedule, start_batches
+from feedloom.sources.tables import POSITION
+from feedloom.streaming.running import Batch, Schedule, append_once, start_batches
 from feedloom.streaming.timeliness import Timeliness
 
+# Sightings lie in folders named after the last hour that they hold.
+_UNTIL = "until-"
+
 
 class PostCounts:
     """Clicks and applications per post and hour of event time, kept in a stored table."""
@@ -32,6 +37,7 @@ class PostCounts:
         messages: DataFrame,
         schedule: Schedule,
         untimely_path: str,
+        rules: FeedRules = FeedRules(),
         timeliness: Timeliness = Timeliness(),
     ) -> StreamingQuery:
         """Add each batch's timely records to the counts, and append the others to a side folder.
@@ -45,8 +51,8 @@ class PostCounts:
             if self._table.note != batch.name:
                 self._add(records.where(timeliness.holds()), batch)
 
-        keep = ("topic", "partition_id", "msg_offset", "received_at")
-        return start_batches(having(typed_feed(messages, keep=keep), "post_id"), schedule, handle)
+        keep = (*POSITION, "received_at")
+        return start_batches(having(typed_feed(messages, rules, keep), "post_id"), schedule, handle)
 
     def _add(self, records: DataFrame, batch: Batch) -> None:
         time, keys = F.col("event_time"), ("post_id", "window_start", "window_date")
@@ -65,60 +71,68 @@ class PostCounts:
 class TrendingPosts:
     """The posts clicked by the most devices, per sliding window of arrival time.
 
+    Spark's state would hold every click once for each of its windows. Here a batch stores which
+    device saw which post in which hour, and the windows that it touches are ranked again from that.
+
     Args:
         hours: The length of a window. A new one starts at every full hour.
         places: The length of a ranking.
     """
 
-    _SCHEMA = (
-        "window_start timestamp_ntz, rank int, post_id bigint, devices bigint, window_date date"
-    )
+    _SCHEMA = "hour bigint, rank int, post_id bigint, devices bigint, window_date date"
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 6, places: int = 10) -> None:
-        self._table = DatedTable(spark, path, self._SCHEMA, "window_date")
-        self._hours = hours
+        self._rankings = DatedTable(spark, f"{path}/rankings", self._SCHEMA, "window_date")
+        self._sightings = Folder(spark, f"{path}/sightings")
+        self._length = hours * HOUR
         self._places = places
 
     def read(self) -> DataFrame:
         """The current rankings, those of unfinished windows included."""
-        return self._table.read().drop("window_date")
+        start = times.to_timestamp(F.col("hour")).alias("window_start")
+        return self._rankings.read().select(start, "rank", "post_id", "devices")
 
     def start(
-        self, messages: DataFrame, schedule: Schedule, timeliness: Timeliness = Timeliness()
+        self, messages: DataFrame, schedule: Schedule, rules: FeedRules = FeedRules()
     ) -> StreamingQuery:
-        """Count devices exactly in Spark's state, and rank again after each batch."""
-        clicks = having(typed_feed(messages, keep=["received_at"]), "uuid", "post_id")
-        hour = F.timestamp_seconds(floor_to(times.to_epoch(F.col("received_at")), HOUR))
-        window = F.window("hour", f"{self._hours} hours", "1 hour").alias("window")
-        devices = (
-            clicks.where(is_click())
-            .select("post_id", "uuid", hour.alias("hour"))
-            .withWatermark("hour", f"{HOUR + timeliness.disorder} seconds")
-            .select(window, "post_id", "uuid")
-            .dropDuplicates()
-            .groupBy("window", "post_id")
-            .agg(F.count("*").alias("devices"))
-        )
-        start = F.unix_seconds("window.start")
-        changed = devices.select(
-            times.to_timestamp(start).alias("window_start"),
-            times.to_date(start).alias("window_date"),
-            "post_id",
-            "devices",
+        """Count devices exactly, and rank again after each batch."""
+        clicks = having(typed_feed(messages, rules, ["received_at"]), "uuid", "post_id")
+        hour = floor_to(times.to_epoch(F.col("received_at")), HOUR).alias("hour")
+        sightings = clicks.where(is_click()).select("post_id", "uuid", hour)
+        return start_batches(sightings, schedule, self._update)
+
+    def _update(self, sightings: DataFrame, batch: Batch) -> None:
+        first, last = sightings.agg(F.min("hour"), F.max("hour")).first()
+        if first is None:
+            return
+        append_once(sightings.distinct(), f"{self._sightings.path}/{_UNTIL}{last}", batch)
+
+        earliest = first - self._length + HOUR
+        is_touched = F.col("hour").between(earliest, last)
+        recent = [
+            f"{self._sightings.path}/{name}"
+            for name in self._sightings.names(_UNTIL)
+            if int(name.removeprefix(_UNTIL)) >= earliest
+        ]
+        reader = sightings.sparkSession.read.schema(sightings.schema)
+        stored = reader.parquet(*recent, recursiveFileLookup=True).where(F.col("hour") >= earliest)
+        counts = self._devices_per_window(stored).where(is_touched)
+        ranked = top_k(counts, ["hour"], [F.desc("devices"), "post_id"], self._places)
+
+        days = (day for day in self._rankings.dates() if day >= times.iso_date(earliest))
+        untouched = self._rankings.read(days).where(~is_touched)
+        self._rankings.replace(
+            untouched.unionByName(ranked.withColumn("window_date", times.to_date(F.col("hour"))))
         )
-        return start_batches(changed, schedule, self._rank, "update")
 
-    def _rank(self, changed: DataFrame, batch: Batch) -> None:
-        """Counts only grow, so a new ranking lies within the old one and the changed counts."""
-        dates = self._table.dates_in(changed)
-        if not dates:
-            return
-        contenders = (
-            self._table.read(dates)
-            .drop("rank")
-            .unionByName(changed)
-            .groupBy("window_start", "window_date", "post_id")
-            .agg(F.max("devices").alias("devices"))
+    def _devices_per_window(self, sightings: DataFrame) -> DataFrame:
+        """A sighting counts in those of its windows that begin after the device's previous one."""
+        # A device and a post have at most one row per hour and batch.
+        previous = F.lag("hour").over(Window.partitionBy("post_id", "uuid").orderBy("hour"))
+        return (
+            sightings.withColumn("since", F.greatest(previous, F.col("hour") - self._length) + HOUR)
+            .where("since <= hour")
+            .selectExpr("post_id", f"explode(sequence(since, hour, {HOUR})) AS hour")
+            .groupBy("hour", "post_id")
+            .agg(F.count("*").alias("devices"))
         )
-        order = [F.desc("devices"), "post_id"]
-        self._table.replace(top_k(contenders, ["window_start"], order, self._places), note=batch.name)

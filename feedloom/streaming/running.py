@@ -9,14 +9,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedloom.session import session_settings
 from feedloom.sources.folders import Folder
 
-# State on the executors' disks instead of their heaps, saved as a log of changes.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# State lies on the executors' disks instead of their heaps and is saved as a log of changes, and
+# a join keeps one store per task instead of four.
+_ROCKSDB_DEFAULTS = {
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# Hadoop's local file system adds checksums of its own, and the default way of writing checkpoint
+# files starts about ten processes for each file there.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -27,10 +41,13 @@ class Schedule:
     Attributes:
         checkpoint: A folder that outlives the run. A job started on an existing one continues.
         interval: The seconds between batches. Without it, the job drains its input and ends.
+        shuffle_tasks: The tasks of the job's shuffles and state, if not those of the session.
+            Spark fixes the number at the checkpoint's first start.
     """
 
     checkpoint: str
     interval: float | None = None
+    shuffle_tasks: int | None = None
 
 
 @dataclass(frozen=True)
@@ -56,17 +73,20 @@ def start_batches(
     schedule: Schedule,
     handle: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call ``handle`` for each batch. Progress is saved only after it has returned.
 
-    The batch is cached meanwhile, so that several outputs share one read and one parse.
+    With ``cache``, all uses of the batch share one read and one parse.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         stream = json.loads(Folder(spark, schedule.checkpoint).read_text("metadata"))["id"]
-        with cached(batch):
-            handle(batch, Batch(stream, number))
+        try:
+            handle(batch.persist() if cache else batch, Batch(stream, number))
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(run)
     return _start(rows.sparkSession, writer, schedule)
@@ -80,24 +100,33 @@ def start_appending(
     return _start(rows.sparkSession, writer, schedule)
 
 
+def append_once(rows: DataFrame, path: str, batch: Batch) -> None:
+    """Add a batch's rows to a Parquet folder, unless an earlier attempt at the batch has."""
+    folder = Folder(rows.sparkSession, path) / batch.name
+    folder.publish_once(lambda staging: rows.write.parquet(staging.path))
+
+
 def stop_when_idle(query: StreamingQuery, patience: float = 60) -> None:
-    """Stop between two batches, or after ``patience`` seconds if there is no pause.
+    """Stop once the batch under way is done, or after ``patience`` seconds.
 
     A batch that is cut short is not lost: the next start runs it again.
     """
     deadline = time.monotonic() + patience
-    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+    while query.isActive and time.monotonic() < deadline:
+        status = query.status
+        if not (status["isTriggerActive"] and status["isDataAvailable"]):
+            break
         time.sleep(0.05)
     query.stop()
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached for the length of a ``with`` block."""
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop the query at the end of a ``with`` block, without cutting a batch short."""
     try:
-        yield rows.persist()
+        yield query
     finally:
-        rows.unpersist()
+        stop_when_idle(query)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) -> StreamingQuery:
@@ -105,12 +134,24 @@ def _start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) ->
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(schedule.interval * 1000)} milliseconds")
+
+    settings = {
+        key: value
+        for key, value in _defaults(spark, schedule).items()
+        if spark.conf.get(key, None) is None
+    }
+    if schedule.shuffle_tasks:
+        settings["spark.sql.shuffle.partitions"] = str(schedule.shuffle_tasks)
     # A query copies the session's settings as it starts, so the session gets its own back at once.
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
-    try:
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", schedule.checkpoint).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+
+
+def _defaults(spark: SparkSession, schedule: Schedule) -> dict[str, str]:
+    # Watermarks here trail by a day, so state can wait for the next batch that has data.
+    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if spark.conf.get(_STATE_STORE, None) is None:
+        defaults |= _ROCKSDB_DEFAULTS
+    if Folder(spark, schedule.checkpoint).uri.startswith("file:"):
+        defaults |= _LOCAL_DISK_DEFAULTS
+    return defaults

@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.feed.records import FeedRules
-from feedloom.sources.offsets import OffsetStore
-from feedloom.sources.topics import FolderTopics, KafkaTopics, Topics
+from feedloom.sources.folders import Folder
+from feedloom.sources.kafka import BrokerOffsets, KafkaTopics
+from feedloom.sources.offsets import GroupOffsets, OffsetStore, start_offsets
+from feedloom.sources.topics import FolderTopics, Topics
 from feedloom.streaming import feed
 from feedloom.streaming.running import Schedule
 
@@ -26,6 +28,9 @@ REQUIRED_KEYS = (
     "kafka.target.topic",
 )
 
+# In place of a list of brokers, this and a path mean topics in folders.
+FOLDER_PREFIX = "folder:"
+
 # Start positions, under their present names and those of old Kafka consumers.
 _START_POSITIONS = {
     "earliest": "earliest",
@@ -34,7 +39,7 @@ _START_POSITIONS = {
     "largest": "latest",
 }
 
-_FOLDER_PREFIX = "folder:"
+_CLIENT_PREFIX = "kafka.client."
 _PROPERTY = re.compile(r"\s*([^#!=:\s][^=:\s]*)\s*[=:]?\s*(.*?)\s*")
 
 
@@ -53,10 +58,12 @@ class FeedSettings:
     preview: int = 10
 
     @classmethod
-    def from_file(cls, path: str) -> "FeedSettings":
-        """Read a file of ``key=value`` lines, in which ``#`` and ``!`` begin comment lines."""
-        lines = Path(path).read_text(encoding="utf-8").splitlines()
-        return cls.from_properties(dict(m.groups() for m in map(_PROPERTY.fullmatch, lines) if m))
+    def read(cls, spark: SparkSession, path: str) -> "FeedSettings":
+        """Read a properties file: a local one, or with a scheme such as ``hdfs:`` a shared one."""
+        if re.match(r"\w+:/", path):
+            folder, _, name = path.rpartition("/")
+            return cls.from_properties(parse_properties(Folder(spark, folder).read_text(name)))
+        return cls.from_properties(parse_properties(Path(path).read_text(encoding="utf-8")))
 
     @classmethod
     def from_properties(cls, values: Mapping[str, str]) -> "FeedSettings":
@@ -86,6 +93,22 @@ class FeedSettings:
             preview=int(values.get("feed.preview.records") or cls.preview),
         )
 
+    def group_offsets(self, spark: SparkSession) -> GroupOffsets | None:
+        """Where the group's positions are kept: in the configured table, else on the brokers."""
+        if self.offset_store:
+            return OffsetStore(spark, self.offset_store)
+        return BrokerOffsets(spark, self.topics) if isinstance(self.topics, KafkaTopics) else None
+
+
+def parse_properties(text: str) -> dict[str, str]:
+    """The ``key=value`` lines of a text, in which ``#`` and ``!`` begin comment lines.
+
+    A backslash at the end of a line continues it, and one before a sign stands for that sign.
+    """
+    lines = re.sub(r"(?m)^\s*[#!].*|\\\r?\n[ \t]*", "", text).splitlines()
+    found = filter(None, map(_PROPERTY.fullmatch, lines))
+    return {match[1]: re.sub(r"\\(\W)", r"\1", match[2]) for match in found}
+
 
 def start_configured_feed(spark: SparkSession, settings: FeedSettings) -> StreamingQuery:
     """Start the live feed.
@@ -93,17 +116,16 @@ def start_configured_feed(spark: SparkSession, settings: FeedSettings) -> Stream
     It continues from its checkpoint if there is one. Otherwise it begins at the group's saved
     offsets if every partition has one, and otherwise at the configured start position.
     """
-    topics, sources = settings.topics, settings.sources
+    topics, sources, group = settings.topics, settings.sources, settings.group
     outputs = [feed.publish_to(topics, settings.target), feed.quarantine_in(settings.quarantine)]
     offsets = None
-    if settings.offset_store:
-        store = OffsetStore(spark, settings.offset_store)
+    if store := settings.group_offsets(spark):
         offsets = feed.pinned_start(
             spark,
             settings.schedule,
-            lambda: store.start_offsets(settings.group, topics.partitions(spark, sources)),
+            lambda: start_offsets(store.saved(group), topics.partitions(spark, sources)),
         )
-        outputs.append(feed.save_offsets(store, settings.group))
+        outputs.append(feed.save_offsets(store, group))
     if settings.preview:
         outputs.append(feed.Preview(settings.preview))
     messages = topics.subscribe(spark, sources, offsets)
@@ -112,12 +134,19 @@ def start_configured_feed(spark: SparkSession, settings: FeedSettings) -> Stream
 
 def _topics(brokers: str, group: str, start: str, values: Mapping[str, str]) -> Topics:
     batch_limit = int(values.get("feed.batch.limit") or 0) or None
-    if not brokers.startswith(_FOLDER_PREFIX):
-        return KafkaTopics(brokers, group, start, batch_limit)
+    if not brokers.startswith(FOLDER_PREFIX):
+        client = {
+            key.removeprefix(_CLIENT_PREFIX): value
+            for key, value in values.items()
+            if key.startswith(_CLIENT_PREFIX)
+        }
+        return KafkaTopics(brokers, group, start, batch_limit, client)
     if start != "earliest":
         raise ValueError("topics in folders can only be read from the earliest position")
     file_format = values.get("feed.folder.format") or "parquet"
-    return FolderTopics(brokers.removeprefix(_FOLDER_PREFIX), file_format, batch_limit)
+    if file_format == "text" and values.get("feed.offsets.path"):
+        raise ValueError("lines of text have no offsets to save")
+    return FolderTopics(brokers.removeprefix(FOLDER_PREFIX), file_format, batch_limit)
 
 
 def _flag(values: Mapping[str, str], key: str) -> bool:

@@ -1,14 +1,12 @@
 """Live tables about devices and users: their visits and the posts they touched last."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.analytics.devices import SESSION_GAP
 from feedloom.feed.interactions import having, is_apply, is_click, typed_feed
-from feedloom.feed.records import APPLY, CLICK
+from feedloom.feed.records import APPLY, CLICK, FeedRules
 from feedloom.functions import times
 from feedloom.functions.values import floor_to
 from feedloom.operators.ranking import top_k
@@ -41,10 +39,14 @@ class DeviceSessions:
         return self._table.read().drop("end_date")
 
     def start(
-        self, messages: DataFrame, schedule: Schedule, timeliness: Timeliness = Timeliness()
+        self,
+        messages: DataFrame,
+        schedule: Schedule,
+        rules: FeedRules = FeedRules(),
+        timeliness: Timeliness = Timeliness(),
     ) -> StreamingQuery:
         """Merge each batch's timely clicks into the visits, extending and joining them."""
-        records = having(typed_feed(messages, keep=["received_at"]), "uuid")
+        records = having(typed_feed(messages, rules, ["received_at"]), "uuid")
         clicks = records.where(is_click() & timeliness.holds())
         return start_batches(clicks.select("uuid", "event_time", "post_id"), schedule, self._merge)
 
@@ -54,19 +56,20 @@ class DeviceSessions:
         (earliest,) = clicks.agg(F.min("event_time")).first()
         if earliest is None:
             return
-        first_day = date(1970, 1, 1) + timedelta(days=(earliest - self._gap) // times.DAY)
-        days = {day for day in self._table.dates() if day >= first_day.isoformat()}
+        days = {day for day in self._table.dates() if day >= times.iso_date(earliest - self._gap)}
 
         # Clicks in one period of ``gap`` seconds always share a visit. Merging those first leaves
         # even the busiest device with a few dozen pieces a day.
-        pieces = clicks.groupBy("uuid", floor_to(F.col("event_time"), self._gap).alias("period")).agg(
+        period = floor_to(F.col("event_time"), self._gap).alias("period")
+        pieces = clicks.groupBy("uuid", period).agg(
             F.min("event_time").alias("start_time"),
             F.max("event_time").alias("end_time"),
             F.count("*").alias("clicks"),
             F.count("post_id").alias("post_clicks"),
         )
         stored = self._table.read(days).drop("end_date")
-        self._table.replace(self._joined(stored.unionByName(pieces.drop("period"))), days, batch.name)
+        visits = self._joined(stored.unionByName(pieces.drop("period")))
+        self._table.replace(visits, days, batch.name)
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("uuid").orderBy("start_time")
@@ -108,12 +111,19 @@ class RecentPosts:
         return entries.withColumn("last_action", action).drop("applied")
 
     def start(
-        self, messages: DataFrame, schedule: Schedule, timeliness: Timeliness = Timeliness()
+        self,
+        messages: DataFrame,
+        schedule: Schedule,
+        rules: FeedRules = FeedRules(),
+        timeliness: Timeliness = Timeliness(),
     ) -> StreamingQuery:
         """After each batch, write new lists for its users and for nobody else."""
-        records = having(typed_feed(messages, keep=["received_at"]), "user_id", "post_id")
+        records = having(typed_feed(messages, rules, ["received_at"]), "user_id", "post_id")
         touches = records.where(timeliness.is_not_early()).select(
-            "user_id", "post_id", F.col("event_time").alias("last_time"), is_apply().alias("applied")
+            "user_id",
+            "post_id",
+            F.col("event_time").alias("last_time"),
+            is_apply().alias("applied"),
         )
         return start_batches(touches, schedule, self._merge)
 
