@@ -1,0 +1,85 @@
+"""The command that brings stored tables up to date. Each job can be run again on the same input."""
+
+import argparse
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedloom.analytics.audiences import PostReach
+from feedloom.feed.interactions import archived_interactions
+from feedloom.jobs.applications import ApplicationTable
+from feedloom.jobs.event_files import Backfill
+from feedloom.jobs.event_table import EventTable
+from feedloom.jobs.gate import QualityGate
+from feedloom.jobs.history import InteractionHistory
+from feedloom.jobs.post_stats import DailyPostStats
+from feedloom.sources.tables import read_table
+
+# Reads an input table by name.
+Read = Callable[[str], DataFrame]
+
+
+def run_update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create a stored table, or merge new input into it."""
+    JOBS[options.job](spark, options.table, partial(read_table, spark, options.tables))
+
+
+def _load_history(spark: SparkSession, path: str, read: Read) -> None:
+    """Start the interaction history from feed_archive."""
+    InteractionHistory(spark, path).load(read("feed_archive"))
+
+
+def _merge_history(spark: SparkSession, path: str, read: Read) -> None:
+    """Merge raw_messages into the interaction history."""
+    InteractionHistory(spark, path).merge(read("raw_messages"))
+
+
+def _load_applications(spark: SparkSession, path: str, read: Read) -> None:
+    """Start the copy of the applications table from the snapshot, applications."""
+    ApplicationTable(spark, path).load(read("applications"))
+
+
+def _merge_applications(spark: SparkSession, path: str, read: Read) -> None:
+    """Apply the change records among raw_messages to that copy."""
+    ApplicationTable(spark, path).merge(read("raw_messages"))
+
+
+def _store_events(spark: SparkSession, path: str, read: Read) -> None:
+    """Store the app events of whole days of raw_messages, and repair URL-encoded times."""
+    table = EventTable(spark, path)
+    table.store(read("raw_messages"))
+    table.repair_encoded_times()
+
+
+def _gate(spark: SparkSession, path: str, read: Read) -> None:
+    """Publish the good hours of raw_messages, and hold back the bad ones."""
+    QualityGate(spark, path).run(read("raw_messages"))
+
+
+def _backfill(spark: SparkSession, path: str, read: Read) -> None:
+    """Publish the files of event_lines that are not loaded yet as click messages."""
+    Backfill(spark, path).load(read("event_lines"))
+
+
+def _post_stats(spark: SparkSession, path: str, read: Read) -> None:
+    """Add feed_archive to the daily figures per post."""
+    DailyPostStats(spark, path).update(read("feed_archive"))
+
+
+def _post_reach(spark: SparkSession, path: str, read: Read) -> None:
+    """Add feed_archive to the daily sketches of each post's devices."""
+    PostReach(spark, path).add(archived_interactions(read("feed_archive")))
+
+
+JOBS: dict[str, Callable[[SparkSession, str, Read], None]] = {
+    "load-history": _load_history,
+    "merge-history": _merge_history,
+    "load-applications": _load_applications,
+    "merge-applications": _merge_applications,
+    "store-events": _store_events,
+    "quality-gate": _gate,
+    "backfill": _backfill,
+    "post-stats": _post_stats,
+    "post-reach": _post_reach,
+}
