@@ -1,5 +1,7 @@
 """Comparing DataFrames with plain SQL over the same tables."""
 
+import contextlib
+import io
 import json
 import math
 from pathlib import Path
@@ -7,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from feedloom.plans.statements import with_includes
 from feedloom.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -23,6 +26,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def exact_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement, which may include those that lie beside the queries."""
+    with connect(data_dir) as database:
+        return database.sql(with_includes(sql)).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The DataFrame has the statement's columns, types and rows, in any order."""
     with connect(data_dir) as database:
@@ -40,6 +49,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _in_order(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(
