@@ -31,7 +31,8 @@ class PostReach:
         if self._table.exists():
             new = materialize(sketches)
             both = self._table.read(self._table.dates_in(new)).unionByName(new)
-            sketches = both.groupBy("post_id", "event_date").agg(F.hll_union_agg("devices").alias("devices"))
+            days = both.groupBy("post_id", "event_date")
+            sketches = days.agg(F.hll_union_agg("devices").alias("devices"))
         self._table.replace(sketches)
 
     def weekly(self) -> DataFrame:

@@ -43,7 +43,10 @@ def apply_attribution(interactions: DataFrame, lookback: int = WEEK) -> DataFram
         .add(seen=running_sum("clicks"), latest=running_max(click))
         .rows.where("applied")
         .groupBy(*_PAIR, F.col("event_time").alias("apply_time"))
-        .agg(F.expr("sum(IF(is_early, -seen, seen)) AS clicks_before"), F.max("latest").alias("latest"))
+        .agg(
+            F.expr("sum(IF(is_early, -seen, seen)) AS clicks_before"),
+            F.max("latest").alias("latest"),
+        )
     )
     return readings.withColumn("latest", F.expr("IF(clicks_before > 0, latest, NULL)")).selectExpr(
         *_PAIR,
@@ -84,5 +87,6 @@ def listing_funnel(records: DataFrame, within: int = DAY) -> DataFrame:
             F.count("has_applied").alias("clicked"),
             F.count_if("has_applied").alias("applied"),
         )
-        .selectExpr("*", "clicked / shown AS click_rate", "try_divide(applied, clicked) AS apply_rate")
+        .withColumn("click_rate", F.col("clicked") / F.col("shown"))
+        .withColumn("apply_rate", F.try_divide("applied", "clicked"))
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.feed.events import without_missing
 from feedloom.feed.interactions import having, is_click
 from feedloom.functions.times import HOUR, MINUTE
-from feedloom.functions.values import MISSING, floor_to
-from feedloom.operators.columns import settled
+from feedloom.functions.values import floor_to
 from feedloom.operators.joins import lookup, with_group_total
 from feedloom.operators.sequences import (
     Sequences,
@@ -47,8 +47,7 @@ def page_transitions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """
     fields = ("uuid", "time", "page")
     views = (
-        settled(events.select(*fields), *fields)
-        .where(~F.array_contains(F.array(*fields), MISSING))
+        without_missing(events.select(*fields), *fields)
         .withColumn("time", F.col("time").try_cast("bigint"))
         .distinct()
     )
@@ -73,7 +72,7 @@ def anonymous_click_owners(interactions: DataFrame, within: int = SESSION_GAP) -
     signed_in, time = F.col("user_id").isNotNull(), F.col("event_time")
     neighbours = (
         Sequences.of(_device_clicks(interactions), ["uuid"], ["event_time", "user_id"])
-        .add(before=running_max(F.when(signed_in, F.struct(time, (-F.col("user_id")).alias("negated")))))
+        .add(before=running_max(F.when(signed_in, F.struct(time, F.expr("-user_id AS negated")))))
         .backwards()
         .add(after=running_min(F.when(signed_in, F.struct(time, "user_id"))))
     )
@@ -88,7 +87,8 @@ def anonymous_click_owners(interactions: DataFrame, within: int = SESSION_GAP) -
         ) AS nearest""",
     )
     near_enough = F.when(F.abs("nearest.gap_seconds") <= within, F.col("nearest"))
-    return candidates.withColumn("nearest", near_enough).select("uuid", "event_time", "post_id", "nearest.*")
+    owned = candidates.withColumn("nearest", near_enough)
+    return owned.select("uuid", "event_time", "post_id", "nearest.*")
 
 
 def crawler_devices(interactions: DataFrame, span: int = MINUTE, min_peak: int = 30) -> DataFrame:

@@ -10,7 +10,8 @@ from feedloom.operators.joins import lookup
 
 def user_profiles(interactions: DataFrame, posts: DataFrame) -> DataFrame:
     """Each user's clicks, applications, posts, devices, active days and favourite category."""
-    rows = lookup(having(interactions, "user_id"), posts.select("post_id", "category"), ["post_id"], "left")
+    categories = posts.select("post_id", "category")
+    rows = lookup(having(interactions, "user_id"), categories, ["post_id"], "left")
     facets = ("post_id", "uuid", "event_date", "category")
     # One row per user and value of a facet. A very active user is spread over all tasks here.
     values = rows.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(

@@ -5,6 +5,7 @@ import signal
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -78,7 +79,7 @@ class LiveJob:
 
     def enriched_feed(self) -> StreamingQuery:
         """Write the feed with each post's details; needs --tables."""
-        posts = self._table("job_posts")
+        posts = partial(self._table, "job_posts")
         return copies.start_enriched_feed(
             self.messages, self.schedule, posts, self.output, self.rules
         )

@@ -8,7 +8,6 @@ from feedloom.feed.envelopes import with_members
 from feedloom.functions import times
 from feedloom.functions.clocks import as_event_time
 from feedloom.functions.values import as_id
-from feedloom.operators.columns import settled
 from feedloom.sources.tables import POSITION
 
 # The member of a change record that names the operation, and the members of its row image.
@@ -53,7 +52,7 @@ def is_usable_change() -> Column:
 
 
 def typed_changes(records: DataFrame) -> DataFrame:
-    """The usable change records as typed application rows, with ``deleted`` and their order.
+    """The usable change records as typed application rows, with their kind and their order.
 
     A change took place at its ``modify_at``, or else when its message was received.
     """
@@ -65,6 +64,7 @@ def typed_changes(records: DataFrame) -> DataFrame:
         as_event_time("create_at").alias("create_at"),
         modify_at.alias("modify_at"),
         "note",
+        (action == "insert").alias("inserted"),
         (action == "delete").alias("deleted"),
         F.coalesce(modify_at, times.to_epoch(F.col("received_at"))).alias("changed_at"),
         F.array_position(F.lit(list(ACTIONS)), action).alias("action_order"),

@@ -26,6 +26,9 @@ EVENT_PARAMS = {
 }
 EVENT_FIELDS = ("uuid", "user_id", "time", "page", "post_id", "atype")
 
+# The parameters that say which app sent a log.
+RELEASE_PARAMS = {"platform": Param("platform"), "app_ver": Param("app_ver")}
+
 # The page that the apps open with.
 HOME_PAGE = "/jianzhi/index/"
 
@@ -60,6 +63,11 @@ def epoch_text(time_text: str, zone: str = "UTC") -> Column:
     return F.coalesce(parse_local_time(time_text, zone).cast("string"), F.lit(MISSING))
 
 
+def without_missing(events: DataFrame, *fields: str) -> DataFrame:
+    """The events in which none of the fields is the missing marker."""
+    return settled(events, *fields).where(~F.array_contains(F.array(*fields), MISSING))
+
+
 def is_qualified_click(page: str) -> Column:
     """Whether an app event is a real click on a post on the given page."""
     return (F.col("page") == page) & (F.col("atype") == "click") & (F.col("post_id") != MISSING)

@@ -1,6 +1,6 @@
 """The interaction feed: mixed raw messages in, click and apply records out."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,6 @@ from feedloom.feed.events import (
     qualified_clicks,
     with_event_fields,
 )
-from feedloom.feed.parameters import Param
 from feedloom.functions import payloads
 from feedloom.functions.values import MISSING
 from feedloom.operators.columns import settled
@@ -59,14 +58,12 @@ class FeedRules:
     fail_on_reject: bool = False
 
 
-def outcomes(
-    messages: DataFrame, rules: FeedRules = FeedRules(), extra: Mapping[str, Param] | None = None
-) -> DataFrame:
+def outcomes(messages: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
     """One row for each thing that the feed does with a message; every message has at least one.
 
     ``outcome`` is ``click``, ``apply``, the reason for rejecting the message, or ``ignored``. The
     rows keep the message's columns. Clicks and applies have the fields of their record, and clicks
-    also the event's ``page`` and ``atype`` and any ``extra`` parameters.
+    also the event's ``page`` and ``atype``.
 
     Both routes share one scan and one JSON parse, and nothing is shuffled.
     """
@@ -89,7 +86,7 @@ def outcomes(
         )
     )
     is_click, is_apply = outcome == CLICK, outcome == APPLY
-    extracted = with_event_fields(judged, rules.zone, extra)
+    extracted = with_event_fields(judged, rules.zone)
     if rules.click_page is not None:
         unqualified = is_click & ~is_qualified_click(rules.click_page)
         tightened = extracted.withColumn("outcome", F.when(unqualified, IGNORED).otherwise(outcome))
@@ -103,7 +100,7 @@ def outcomes(
             F.when(is_click, F.col(field)).when(is_apply, applied).alias(field)
             for field, applied in of_apply.items()
         ),
-        *(F.when(is_click, F.col(name)).alias(name) for name in ("page", "atype", *(extra or ()))),
+        *(F.when(is_click, F.col(name)).alias(name) for name in ("page", "atype")),
     )
 
 

@@ -61,7 +61,7 @@ class ApplicationTable:
         self.save(self.effective(typed_changes(records)))
 
     def effective(self, changes: DataFrame) -> DataFrame:
-        """Each id's last change if it outranks the stored row, which comes along as ``replaced``."""
+        """Each id's last change if it outranks the stored row, which is in ``replaced``."""
         last = top_k(changes, ["id"], [F.desc(name) for name in CHANGE_ORDER], 1).drop("rank")
         stored = self._rows.read(keys_of=changes).select("id", F.struct("*").alias("replaced"))
         stored_rank = F.struct(*(F.col("replaced")[name].alias(name) for name in CHANGE_ORDER))

@@ -44,8 +44,9 @@ class QualityGate:
         Pass whole hours. An hour whose counts equal those of an earlier run is left as it is; one
         that has changed, say because its messages were repaired, replaces what was stored for it.
         """
+        received = F.col("received_at")
         hourly = messages.withColumns(
-            {_HOUR: times.hour_start(F.col("received_at")), _DATE: F.col("received_at").cast("date")}
+            {_HOUR: times.hour_start(received), _DATE: received.cast("date")}
         )
         judged = materialize(
             records.outcomes(hourly, rules).select(
@@ -69,15 +70,15 @@ class QualityGate:
         self._verdicts.upsert(fresh)
 
     def _judge(self, hourly: DataFrame, judged: DataFrame) -> DataFrame:
-        arrived = hourly.select(_HOUR, _DATE, F.lit(False).alias("reject"))
-        rejected = judged.where(records.is_reject()).select(_HOUR, _DATE, F.lit(True).alias("reject"))
-        counts = (
+        arrived = hourly.selectExpr(_HOUR, _DATE, "false AS reject")
+        rejected = judged.where(records.is_reject()).selectExpr(_HOUR, _DATE, "true AS reject")
+        allowed, out_of = self._tolerance.as_integer_ratio()
+        return (
             arrived.unionByName(rejected)
             .groupBy(_HOUR, _DATE)
-            .agg(F.count_if(~F.col("reject")).alias("messages"), F.count_if("reject").alias("rejects"))
+            .agg(F.expr("count_if(NOT reject) AS messages"), F.expr("count_if(reject) AS rejects"))
+            .withColumn("passed", F.col("rejects") * out_of <= F.col("messages") * allowed)
         )
-        allowed = F.col("messages") * self._tolerance.numerator
-        return counts.withColumn("passed", F.col("rejects") * self._tolerance.denominator <= allowed)
 
     def published(self) -> DataFrame:
         """The feed records of the hours that passed."""

@@ -1,5 +1,6 @@
 """The stored history of interactions: typed, validated and without repeats."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from feedloom.feed.interactions import (
     typed_feed,
     with_event_date,
 )
+from feedloom.functions import times
 from feedloom.operators.joins import lookup
 from feedloom.sources.folders import Folder, read_output, write_table
 from feedloom.sources.scratch import materialize
@@ -50,7 +52,8 @@ class InteractionHistory:
         if self._table.exists():
             return
         kept = F.col("click_or_apply").isNotNull()
-        messages = materialize(typed_archive(archive).withColumn("value", F.when(~kept, F.col("value"))))
+        payload_if_refused = F.when(~kept, F.col("value"))
+        messages = materialize(typed_archive(archive).withColumn("value", payload_if_refused))
         refused = messages.where(~kept).select(*archive.columns).distinct()
         Folder(self._spark, f"{self._path}/quarantine").publish_once(
             lambda staging: refused.write.parquet(staging.path)
@@ -71,12 +74,20 @@ class InteractionHistory:
         The increment's page of the ledger is written first, but counts only once the table's note
         names it. An interrupted merge therefore leaves no trace, and can simply be run again.
         """
-        pages = (self._table.note or "").split()
+        # The note maps each page of the ledger to the second at which its last message arrived.
+        pages = json.loads(self._table.note or "{}")
         page = f"page-{uuid.uuid4().hex}"
-        entries = write_table(_ledger_entries(messages), f"{self._path}/ledger/{page}")
+        write_table(_ledger_entries(messages), f"{self._path}/ledger/{page}")
+        ends = (times.to_epoch(end("received_at")) for end in (F.min, F.max))
+        first, last = messages.agg(*ends).first()
+        if first is None:
+            return
+
+        # A page that ended before the increment began cannot hold any of it: usually every page.
+        overlapping = [name for name, until in pages.items() if until >= first]
         records = typed_feed(messages, keep=[*POSITION, "received_at"])
         new = materialize(
-            with_event_date(self._not_yet_merged(records, entries, pages))
+            with_event_date(self._not_in_ledger(records, overlapping))
             .groupBy(*INTERACTION_FIELDS, "event_date")
             .agg(F.count("*").alias("copies"), F.min("received_at").alias("first_seen_at"))
         )
@@ -89,33 +100,22 @@ class InteractionHistory:
             .groupBy(*INTERACTION_FIELDS, "event_date")
             .agg(F.sum("copies").alias("copies"), F.min("first_seen_at").alias("first_seen_at"))
         )
-        self._table.replace(merged, note=" ".join([*pages, page]))
+        self._table.replace(merged, note=json.dumps({**pages, page: last}))
 
-    def _not_yet_merged(self, records: DataFrame, entries: DataFrame, pages: list[str]) -> DataFrame:
+    def _not_in_ledger(self, records: DataFrame, pages: list[str]) -> DataFrame:
         if not pages:
             return records
-        ledger = self._spark.read.schema(entries.schema).parquet(
-            *(f"{self._path}/ledger/{page}" for page in pages)
-        )
-        # Blocks that ended before the increment began cannot hold any of it: usually all of them.
-        begin = entries.agg(F.min("first_received_at")).scalar()
-        overlap = ledger.where(F.col("last_received_at") >= begin).groupBy(*_BLOCK)
-        merged = overlap.agg(F.bit_or("bits").alias("bits"))
-        return lookup(_with_ledger_bit(records), merged, _BLOCK, "left").where(
-            "bits IS NULL OR bits & bit = 0"
-        )
+        ledger = self._spark.read.parquet(*(f"{self._path}/ledger/{page}" for page in pages))
+        merged = ledger.groupBy(*_BLOCK).agg(F.bit_or("bits").alias("bits"))
+        marked = lookup(_with_ledger_bit(records), merged, _BLOCK, "left")
+        return marked.where("bits IS NULL OR bits & bit = 0")
 
 
 def _ledger_entries(messages: DataFrame) -> DataFrame:
-    blocks = _with_ledger_bit(messages).groupBy(*_BLOCK)
-    return blocks.agg(
-        F.bit_or("bit").alias("bits"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-    )
+    return _with_ledger_bit(messages).groupBy(*_BLOCK).agg(F.bit_or("bit").alias("bits"))
 
 
 def _with_ledger_bit(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"block": F.shiftright("msg_offset", 6), "bit": F.expr("shiftleft(1L, int(msg_offset & 63))")}
+    return rows.selectExpr(
+        "*", "shiftright(msg_offset, 6) AS block", "shiftleft(1L, int(msg_offset & 63)) AS bit"
     )

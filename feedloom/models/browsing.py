@@ -30,4 +30,5 @@ def post_rank(interactions: DataFrame, iterations: int = 20) -> DataFrame:
 
 def post_embeddings(interactions: DataFrame, dimensions: int = 16) -> DataFrame:
     """A unit vector for each post, such that posts that are viewed together lie close."""
-    return diffusion_embeddings(post_moves(interactions), dimensions).toDF("post_id", "moves", "embedding")
+    embeddings = diffusion_embeddings(post_moves(interactions), dimensions)
+    return embeddings.toDF("post_id", "moves", "embedding")

@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feed.events import app_events
-from feedloom.feed.parameters import Param
 from feedloom.feed.interactions import having
+from feedloom.feed.parameters import Param
 from feedloom.functions.values import as_id
 from feedloom.operators.columns import settled
 from feedloom.operators.joins import RepeatedLookup, lookup
 from feedloom.sources.scratch import materialize
 
+_CELL = ("post_id", "pn")
+
 
 def listing_exposures(messages: DataFrame) -> DataFrame:
-    """The ``shows`` of each post on each listing page ``pn``, and the ``clicks``, at most as many."""
+    """Each post's ``shows`` on each listing page ``pn``, and its ``clicks``, at most as many."""
     events = app_events(messages, extra={"pn": Param("pn", group="dmch")})
-    numbered = events.select(*(as_id(F.col(name)).alias(name) for name in ("post_id", "pn")), "atype")
+    numbered = events.select(*(as_id(F.col(name)).alias(name) for name in _CELL), "atype")
+    shown, clicked = F.col("atype") == "show", F.col("atype") == "click"
     return (
-        having(settled(numbered, *numbered.columns), "post_id", "pn")
-        .where("atype IN ('show', 'click')")
-        .groupBy("post_id", "pn")
-        .agg(F.expr("count_if(atype = 'show') AS shows"), F.expr("count_if(atype = 'click') AS clicks"))
+        having(settled(numbered, *numbered.columns), *_CELL)
+        .where(shown | clicked)
+        .groupBy(*_CELL)
+        .agg(F.count_if(shown).alias("shows"), F.count_if(clicked).alias("clicks"))
         .where("shows > 0")
         .withColumn("clicks", F.least("clicks", "shows"))
     )

@@ -47,7 +47,8 @@ def recommend_from_markets(
         "user_id", "market", "count AS touched", f"(1 - {roaming}D) * count / length AS taste"
     )
     shelves = markets.unionByName(markets.withColumn("market", F.lit(_EVERYWHERE)))
-    return _best_new_posts(histories, tastes.unionByName(_no_tastes(histories)), shelves, roaming, places)
+    tastes = tastes.unionByName(_no_tastes(histories))
+    return _best_new_posts(histories, tastes, shelves, roaming, places)
 
 
 def recommend_popular(histories: DataFrame, places: int = 10) -> DataFrame:
@@ -70,8 +71,9 @@ def _best_new_posts(
     Within a market the score grows with popularity. So a user who has touched n of a market's posts
     finds their best new ones among its n + ``places`` most popular.
     """
+    shelves = shelves.withColumn("obscurity", -F.col("audience"))
     ranked = materialize(
-        Sequences.of(shelves.withColumn("obscurity", -F.col("audience")), ["market"], ["obscurity", "post_id"])
+        Sequences.of(shelves, ["market"], ["obscurity", "post_id"])
         .add(place=running_sum(F.lit(1)), volume=total("audience"))
         .rows.selectExpr(
             "market",
@@ -82,7 +84,9 @@ def _best_new_posts(
         )
     )
     last = f"touched + {places}"
-    wanted = tastes.selectExpr("*", f"explode(sequence(1, {last}, {_PLACES_PER_ROW})) AS first").selectExpr(
+    # In two steps, so that a crawler's places never form one huge array.
+    stretches = tastes.selectExpr("*", f"explode(sequence(1, {last}, {_PLACES_PER_ROW})) AS first")
+    wanted = stretches.selectExpr(
         "user_id",
         "market",
         "taste",
@@ -115,7 +119,8 @@ def hit_rates(histories: DataFrame, later: DataFrame, **recommendations: DataFra
     sources = known.selectExpr(*pair, "'later' AS source")
     for name, rows in {"history": histories, **recommendations}.items():
         sources = sources.unionByName(rows.select(*pair, F.lit(name).alias("source")))
-    flags = [F.bool_or(F.col("source") == name).alias(name) for name in ("later", "history", *recommendations)]
+    names = ("later", "history", *recommendations)
+    flags = [F.bool_or(F.col("source") == name).alias(name) for name in names]
     users = (
         sources.groupBy(*pair)
         .agg(*flags)

@@ -74,7 +74,9 @@ def _candidates(
     longer = prefixes.toDF("post_id", "other_id", "other_posts", "other_room", "other_signature")
     shorter = prefixes.where(_at_least("room", 2 * overlap, "posts"))
     # Each bit that only one signature has is a post that only one of the two has.
-    unshared = " + ".join(f"bit_count(signature.word{w} ^ other_signature.word{w})" for w in _SIGNATURE_WORDS)
+    unshared = " + ".join(
+        f"bit_count(signature.word{word} ^ other_signature.word{word})" for word in _SIGNATURE_WORDS
+    )
     return (
         lookup(longer, shorter, ["post_id"])
         .withColumn("both_sizes", F.expr("posts + other_posts"))

@@ -26,18 +26,23 @@ def similar_posts(
     The other users' posts are counted against each other in tiles of about ``tile`` by ``tile``, so
     no task gets more than that from one user.
     """
-    lengths = materialize(histories.groupBy("user_id").agg(F.count("*").alias("length")).where(f"length > {tile}"))
+    lengths = materialize(
+        histories.groupBy("user_id").agg(F.count("*").alias("length")).where(f"length > {tile}")
+    )
     longest = lengths.orderBy(F.desc("length"), "user_id").take(_MASK_BITS)
     masked = F.lit([user.user_id for user in longest]).cast("array<bigint>")
     flagged = histories.withColumn("place", F.array_position(masked, F.col("user_id")).cast("int"))
     posts = materialize(
-        flagged.groupBy("post_id").agg(
+        flagged.groupBy("post_id")
+        .agg(
             F.count("*").alias("audience"),
             F.expr("bit_or(IF(place > 0, shiftleft(1L, place - 1), 0L)) AS mask"),
         )
+        .where(F.col("audience") >= min_shared)
     )
 
-    pairs = _counted_pairs(flagged.where("place = 0").drop("place"), posts, lengths, tile, min_shared)
+    unmasked = flagged.where("place = 0").drop("place")
+    pairs = _counted_pairs(unmasked, posts, lengths, tile, min_shared)
     if len(longest) >= min_shared:
         pairs = (
             pairs.unionByName(_mask_pairs(posts, places, min_shared))
@@ -54,7 +59,7 @@ def similar_posts(
 
 
 def _most_similar_first() -> list:
-    """Orders a post's partners by shared² / audience, in two parts so that rounding splits no tie."""
+    """Orders partners by shared² / audience, in two parts so that rounding splits no tie."""
     return [
         F.expr("shared_users * shared_users DIV similar_audience").desc(),
         F.expr("shared_users * shared_users % similar_audience / similar_audience").desc(),
@@ -65,7 +70,7 @@ def _most_similar_first() -> list:
 def _counted_pairs(
     histories: DataFrame, posts: DataFrame, lengths: DataFrame, tile: int, min_shared: int
 ) -> DataFrame:
-    """The pairs that meet in one of the given histories, both ways round, with all shared users."""
+    """The pairs that meet in one of the given histories, in both orders, with all shared users."""
     tiled = (
         lookup(lookup(histories, posts, ["post_id"]), lengths, ["user_id"], "left")
         .withColumn("tiles", F.expr(f"coalesce(ceil(length / {tile}), 1)"))
@@ -129,7 +134,7 @@ def recommend_similar(
     ``similar``, and ``sources`` counts those posts.
     """
     on_offer = offered.selectExpr("post_id AS similar_post_id")
-    links = lookup(similar.select("post_id", "similar_post_id", "shared_users"), on_offer, ["similar_post_id"])
+    links = lookup(similar.drop("rank", "similarity"), on_offer, ["similar_post_id"])
     votes = lookup(histories, links, ["post_id"]).selectExpr(
         "user_id", "similar_post_id AS post_id", "shared_users"
     )

@@ -50,10 +50,11 @@ def apply_propensity(
 
 def _with_track_record(cases: DataFrame, rows: DataFrame, key: str, usual_rate: float) -> DataFrame:
     """Add the log of the key's applications per click before each case, relative to the usual."""
-    seconds = rows.groupBy(key, "event_time").agg(*label_counts()).withColumn("is_past", F.lit(True))
+    seconds = rows.groupBy(key, "event_time").agg(*label_counts(), F.lit(True).alias("is_past"))
     asked = cases.selectExpr("*", "0L AS clicks", "0L AS applies", "false AS is_past")
+    both = asked.unionByName(seconds, allowMissingColumns=True)
     # Within a second the cases sort first, so that they see nothing of that second.
-    timeline = Sequences.of(asked.unionByName(seconds, allowMissingColumns=True), [key], ["event_time", "is_past"])
+    timeline = Sequences.of(both, [key], ["event_time", "is_past"])
     counted = timeline.add(clicked=running_sum("clicks"), converted=running_sum("applies")).rows
     lift = (F.col("converted") / usual_rate + _PRIOR_CLICKS) / (F.col("clicked") + _PRIOR_CLICKS)
     return counted.where("NOT is_past").select(*cases.columns, F.log(lift).alias(f"{key}_lift"))
@@ -92,7 +93,7 @@ def _predict(training: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def prediction_quality(predictions: DataFrame) -> dict:
-    """The number of cases, the share that applied, the mean probability and the area under the ROC."""
+    """The number of cases, the share that applied, the mean probability and the ROC area."""
     labelled = predictions.withColumn("label", F.col("applied").cast("double"))
     quality = labelled.agg(
         F.count("*").alias("cases"),

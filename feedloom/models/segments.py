@@ -19,9 +19,9 @@ def user_segments(
 ) -> DataFrame:
     """Each user's k-means ``segment``, by the share of their posts in each category.
 
-    ``histories`` has distinct ``user_id`` and ``post_id``. Users with fewer than ``min_posts`` posts
-    of a known category are left out. ``distance`` is from the user's profile to the mean profile of
-    their segment.
+    ``histories`` has distinct ``user_id`` and ``post_id``. Users with fewer than ``min_posts``
+    posts of a known category are left out. ``distance`` is from the user's profile to the mean
+    profile of their segment.
     """
     profiles = materialize(_profiles(histories, posts).where(F.col("posts") >= min_posts))
     if profiles.isEmpty():

@@ -8,7 +8,7 @@ from feedloom.operators.joins import lookup
 from feedloom.operators.sequences import Sequences, previous, running_min, running_sum
 from feedloom.sources.offsets import GROUP_PARTITION, latest_commits
 from feedloom.sources.scratch import materialize
-from feedloom.sources.tables import PARTITION
+from feedloom.sources.tables import PARTITION, POSITION
 
 _BLOCK_LENGTH = 4096
 
@@ -20,6 +20,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     ``behind`` or ``caught_up``. Offsets have gaps, so messages are counted rather than subtracted.
     """
     saved = materialize(latest_commits(commits))
+    # The report has a row for every group in every partition, so each partition lists them all.
     groups = saved.agg(F.collect_set("group_id")).scalar()
     partitions = (
         messages.groupBy(*PARTITION)
@@ -82,14 +83,10 @@ def _backlog_at(messages: DataFrame, marks: DataFrame) -> DataFrame:
     from the partition's end. So no message is paired with every mark below it.
     """
     marks = marks.select(*PARTITION, "mark").distinct()
-    marks_per_block = marks.groupBy(*PARTITION, floor_to(F.col("mark"), _BLOCK_LENGTH).alias("block")).agg(
-        F.collect_list("mark").alias("marks")
-    )
+    blocks = marks.groupBy(*PARTITION, floor_to(F.col("mark"), _BLOCK_LENGTH).alias("block"))
+    marks_per_block = blocks.agg(F.collect_list("mark").alias("marks"))
     in_blocks = messages.select(
-        *PARTITION,
-        "msg_offset",
-        "received_at",
-        floor_to(F.col("msg_offset"), _BLOCK_LENGTH).alias("block"),
+        *POSITION, "received_at", floor_to(F.col("msg_offset"), _BLOCK_LENGTH).alias("block")
     )
     in_stretches = lookup(in_blocks, marks_per_block, [*PARTITION, "block"], "left").selectExpr(
         *PARTITION,

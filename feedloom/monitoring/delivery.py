@@ -34,7 +34,8 @@ def offset_gaps(messages: DataFrame, block_length: int = 65_536) -> DataFrame:
     )
     message = F.struct("msg_offset", "received_at")
     in_block = Window.partitionBy(*PARTITION, "block").orderBy("msg_offset")
-    within = rows.select(*PARTITION, message.alias("low"), F.lead(message).over(in_block).alias("high"))
+    higher = F.lead(message).over(in_block)
+    within = rows.select(*PARTITION, message.alias("low"), higher.alias("high"))
 
     blocks = rows.groupBy(*PARTITION, "block").agg(
         F.min("msg_offset").alias("msg_offset"),
@@ -44,7 +45,8 @@ def offset_gaps(messages: DataFrame, block_length: int = 65_536) -> DataFrame:
             F.max_by("received_at", "msg_offset").alias("received_at"),
         ).alias("low"),
     )
-    between = Sequences.of(blocks, PARTITION, ["block"]).add(high=following("msg_offset", "received_at"))
+    in_order = Sequences.of(blocks, PARTITION, ["block"])
+    between = in_order.add(high=following("msg_offset", "received_at"))
     return (
         within.unionByName(between.rows.select(*within.columns))
         .where("high.msg_offset - 1 > low.msg_offset")
@@ -65,7 +67,8 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
     Payloads are compared by their digests, so that they stay out of the shuffle.
     """
     judged = records.outcomes(messages.withColumn("payload", digest(F.col("value"))))
-    clicks, applies = (F.count_if(F.col("outcome") == label) for label in (records.CLICK, records.APPLY))
+    clicks = F.count_if(F.col("outcome") == records.CLICK)
+    applies = F.count_if(F.col("outcome") == records.APPLY)
     return (
         judged.where(records.is_record())
         .groupBy("payload")
@@ -103,16 +106,24 @@ def hourly_volume_alerts(
         .withColumn("span", span)
         .select("topic", F.explode("span").alias("hour"), F.lit(0).alias("messages"))
     )
-    hourly = counted.unionByName(silent).groupBy("topic", "hour").agg(F.sum("messages").alias("messages"))
+    hourly = (
+        counted.unionByName(silent)
+        .groupBy("topic", "hour")
+        .agg(F.sum("messages").alias("messages"))
+    )
 
     same_hour = Window.partitionBy("topic", F.pmod("hour", F.lit(times.DAY)))
     earlier = same_hour.orderBy("hour").rowsBetween(-days, -1)
-    median = F.when(F.count("*").over(earlier) >= min_days, F.percentile("messages", 0.5).over(earlier))
+    has_history = F.count("*").over(earlier) >= min_days
+    compared = hourly.select(
+        "topic",
+        times.to_timestamp(F.col("hour")).alias("hour_start"),
+        "messages",
+        F.when(has_history, F.percentile("messages", 0.5).over(earlier)).alias("baseline"),
+    )
     count, baseline = F.col("messages"), F.col("baseline")
-    alert = F.when(count < low * baseline, "low").when(count > high * baseline, "high").otherwise("none")
-    return hourly.select(
-        "topic", times.to_timestamp(F.col("hour")).alias("hour_start"), "messages", median.alias("baseline")
-    ).withColumn("alert", alert)
+    alert = F.when(count < low * baseline, "low").when(count > high * baseline, "high")
+    return compared.withColumn("alert", alert.otherwise("none"))
 
 
 def partition_load(messages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks on what the feed publishes: against the database, for delay, and for dominant values."""
+"""Checks on what the feed publishes: for losses, repeats, delay and dominant values."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from feedloom.feed.interactions import having, is_apply, typed_archive, typed_feed
 from feedloom.feed.records import APPLY
 from feedloom.functions import times
-from feedloom.functions.values import MISSING
+from feedloom.functions.values import MISSING, digest
+from feedloom.operators.joins import lookup
+from feedloom.operators.sequences import Sequences, running_sum
+from feedloom.sources.scratch import materialize
 
 # Summaries from the scan's tasks are merged in this many lanes first, and only then into one.
 _MERGE_LANES = 256
@@ -20,9 +23,9 @@ def apply_reconciliation(archive: DataFrame, applications: DataFrame) -> DataFra
     keys = ("user_id", "post_id", "create_at")
     # JSON spells the label either plainly or with an escape, so most clicks need no parsing.
     value = F.col("value")
-    maybe_applies = archive.where(value.contains(f'"{APPLY}"') | value.contains("\\") | value.contains("'"))
+    may_be_apply = value.contains(f'"{APPLY}"') | value.contains("\\") | value.contains("'")
     published = (
-        typed_archive(maybe_applies.distinct())
+        typed_archive(archive.where(may_be_apply).distinct())
         .where(is_apply())
         .selectExpr("user_id", "post_id", "event_time AS create_at", "false AS is_stored")
     )
@@ -41,11 +44,52 @@ def apply_reconciliation(archive: DataFrame, applications: DataFrame) -> DataFra
     return (
         having(stored.unionByName(published), *keys)
         .groupBy(*keys)
-        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("published"))
+        .agg(
+            F.count_if("is_stored").alias("stored"),
+            F.count_if(~F.col("is_stored")).alias("published"),
+        )
         .withColumn("outcome", outcome)
     )
 
 
+def republished_runs(archive: DataFrame, min_length: int = 3) -> DataFrame:
+    """The ranges of consecutive offsets in which every message had been published before.
+
+    A single repeat is usually a redelivered input. A run of them is a batch that was sent again
+    after a restart, and a consumer of the archive can skip it by its offsets.
+    """
+    place = ("published_at", "partition_id", "msg_offset")
+    messages = materialize(
+        having(archive, "value").select(*place, digest(F.col("value")).alias("payload"))
+    )
+    originals = (
+        messages.groupBy("payload")
+        .agg(F.min(F.struct(*place)).alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    repeats = (
+        lookup(messages, originals, ["payload"])
+        .where(F.struct(*place) != F.col("original"))
+        .select(*place, F.col("original.published_at").alias("original_at"))
+        .distinct()
+    )
+    # Within a run, the offset and the number of the repeat go up together.
+    return (
+        Sequences.of(repeats, ["partition_id"], ["msg_offset"])
+        .add(number=running_sum(F.lit(1)))
+        .rows.groupBy("partition_id", F.expr("msg_offset - number AS run"))
+        .agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count("*").alias("messages"),
+            F.min("original_at").alias("original_at"),
+            F.min("published_at").alias("republished_at"),
+        )
+        .where(F.col("messages") >= min_length)
+        .drop("run")
+    )
+
+
 def delay_quantiles(messages: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """How many seconds after the event its message arrives, per day of arrival and label.
 

@@ -1,25 +1,20 @@
-"""How well the apps log: missing fields, changing parameters and wrong clocks."""
+"""How well the apps log: missing fields and changing parameters."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.feed.events import EVENT_FIELDS, app_events, app_logs
-from feedloom.feed.parameters import Param, nested_param_rows
-from feedloom.functions import times
+from feedloom.feed.events import EVENT_FIELDS, RELEASE_PARAMS, app_events, app_logs
+from feedloom.feed.parameters import nested_param_rows
 from feedloom.functions.values import MISSING
-from feedloom.operators.columns import settled
-from feedloom.operators.joins import lookup
-from feedloom.operators.sequences import Sequences, running_sum
 from feedloom.sources.scratch import materialize
 
 
 def field_completeness(messages: DataFrame) -> DataFrame:
     """How often each event field is missing, per day of arrival, platform and app version."""
-    release = {name: Param(name) for name in ("platform", "app_ver")}
     complete = ~F.array_contains(F.array(*EVENT_FIELDS), MISSING)
     return (
-        app_events(messages, extra=release)
-        .groupBy(F.col("received_at").cast("date").alias("received_date"), *release)
+        app_events(messages, extra=RELEASE_PARAMS)
+        .groupBy(F.col("received_at").cast("date").alias("received_date"), *RELEASE_PARAMS)
         .agg(
             F.count("*").alias("events"),
             *(F.count_if(F.col(field) == MISSING).alias(f"no_{field}") for field in EVENT_FIELDS),
@@ -49,40 +44,3 @@ def param_catalog(messages: DataFrame) -> DataFrame:
             "is_gone": F.col("last_date") < catalog.agg(F.max("last_date")).scalar(),
         }
     )
-
-
-def device_clock_skew(messages: DataFrame, tolerance: int = 120, min_events: int = 5) -> DataFrame:
-    """The devices whose clocks are, in the exact median, over ``tolerance`` seconds off.
-
-    An event's skew is its time minus its arrival, so a positive skew means that the device is
-    ahead. Only devices with at least half of their events beyond the tolerance on one side can
-    qualify, so only their skews are sorted.
-    """
-    skew = F.col("skew")
-    offset = F.col("time").try_cast("bigint") - times.to_epoch(F.col("received_at"))
-    events = settled(app_events(messages).select("uuid", "time", "received_at"), "uuid", "time")
-    histogram = materialize(
-        events.where((F.col("uuid") != MISSING) & (F.col("time") != MISSING))
-        .groupBy("uuid", offset.alias("skew"))
-        .agg(F.count("*").alias("hits"))
-    )
-    ahead, behind = (F.sum(F.when(side, F.col("hits"))) for side in (skew > tolerance, skew < -tolerance))
-    suspects = (
-        histogram.groupBy("uuid")
-        .agg(F.sum("hits").alias("events"), F.greatest(ahead, behind).alias("beyond"))
-        .where(f"events >= {min_events} AND 2 * beyond >= events")
-        .drop("beyond")
-    )
-    ranked = Sequences.of(materialize(lookup(histogram, suspects, ["uuid"])), ["uuid"], ["skew"])
-    lower_middle = F.min(F.when(F.expr("2 * reached >= events"), skew))
-    upper_middle = F.min(F.when(F.expr("2 * reached > events"), skew))
-    return (
-        ranked.add(reached=running_sum("hits"))
-        .rows.groupBy("uuid", "events")
-        .agg(
-            ((lower_middle + upper_middle) / 2).alias("median_skew"),
-            F.min(skew).alias("min_skew"),
-            F.max(skew).alias("max_skew"),
-        )
-        .where(F.abs("median_skew") > tolerance)
-    )

@@ -10,9 +10,7 @@ from feedloom.operators.ranking import top_k
 from feedloom.sources.scratch import materialize
 
 
-def bipartite_communities(
-    edges: DataFrame, sweeps: int = 4, min_bond: float = 0.06
-) -> DataFrame:
+def bipartite_communities(edges: DataFrame, sweeps: int = 4, min_bond: float = 0.06) -> DataFrame:
     """Each ``item`` with its ``degree`` and ``community``, which is named by its least item.
 
     ``edges`` is a stored table of distinct pairs with the columns ``member`` and ``item``. The two
@@ -71,8 +69,9 @@ def _merge(
         .groupBy("label")
         .agg(F.sum("members").alias("members"), F.sum("items").alias("items"))
     )
+    item_labels = items.selectExpr("item", "label AS other")
     bonds = (
-        lookup(by_member.join(members.drop("degree")), items.selectExpr("item", "label AS other"), ["item"])
+        lookup(by_member.join(members.drop("degree")), item_labels, ["item"])
         .where("label != other")
         .selectExpr("stack(2, label, other, other, label) AS (label, other)")
         .groupBy("label", "other")

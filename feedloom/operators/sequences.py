@@ -120,11 +120,8 @@ class Sequences:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Order each key's rows by the ``order`` columns, ascending with nulls first."""
         keys, order = tuple(keys), tuple(order)
-        if is_small(rows):
-            return cls(rows, keys, order)
-        stored = rereadable(rows)
-        hot = HotKeys.of(stored, keys)
-        if not hot:
+        stored = rows if is_small(rows) else rereadable(rows)
+        if is_small(stored) or not (hot := HotKeys.of(stored, keys)):
             return cls(stored, keys, order)
         # Range partitioning cuts at sampled rows, so the slices are even however the values lie.
         # Storing them fixes each row's slice for all later reads and retries.

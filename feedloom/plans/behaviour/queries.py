@@ -4,7 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.analytics import audiences, conversion, devices, markets, users
+from feedloom.analytics import (
+    audiences,
+    conversion,
+    devices,
+    markets,
+    releases,
+    responses,
+    searches,
+    users,
+)
+from feedloom.feed.changes import change_records, typed_changes
 from feedloom.feed.events import app_events
 from feedloom.feed.interactions import archived_interactions, distinct_interactions, typed_feed
 from feedloom.functions.times import epoch_second
@@ -43,7 +53,7 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How devices move from page to page, and where they leave."""
-    return devices.page_transitions(app_events(read_table(spark, data_dir, "raw_messages")))
+    return devices.page_transitions(app_events(_messages(spark, data_dir)))
 
 
 def anonymous_click_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +73,7 @@ def apply_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listing page, the shown posts that are clicked and then applied to."""
-    messages = read_table(spark, data_dir, "raw_messages")
+    messages = _messages(spark, data_dir)
     return conversion.listing_funnel(typed_feed(messages, keep=["page", "atype"]))
 
 
@@ -89,6 +99,33 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.audience_overlap(_with_repeats(spark, data_dir), _posts(spark, data_dir))
 
 
+def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people search for, and how often the results are clicked."""
+    return searches.search_terms(_messages(spark, data_dir))
+
+
+def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's share of devices on each app version."""
+    return releases.release_adoption(_messages(spark, data_dir))
+
+
+def trial_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the devices in each arm of a trial click more than those in its control arm."""
+    return releases.trial_results(_messages(spark, data_dir))
+
+
+def response_curves(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 18)
+) -> DataFrame:
+    """The share of applications still unanswered after each hour, by kind of work."""
+    changes = typed_changes(change_records(_messages(spark, data_dir)))
+    return responses.response_curves(changes, _posts(spark, data_dir), epoch_second(as_of))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_messages")
+
+
 def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_interactions(read_table(spark, data_dir, "feed_archive"))
 

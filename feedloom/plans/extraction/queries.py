@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.feed import changes, events, lines, parameters, records, routes
-from feedloom.feed.events import EVENT_FIELDS, EVENT_PARAMS, HOME_PAGE
+from feedloom.feed.events import EVENT_FIELDS, EVENT_PARAMS, HOME_PAGE, RELEASE_PARAMS
 from feedloom.feed.parameters import Param
 from feedloom.jobs.event_files import Backfill, export_event_lines
 from feedloom.sources.scratch import scratch_folder
@@ -13,8 +13,7 @@ from feedloom.sources.tables import POSITION, read_table
 
 # Parameters that analysts often need and that an app event leaves out.
 FURTHER_PARAMS = {
-    "platform": Param("platform"),
-    "app_ver": Param("app_ver"),
+    **RELEASE_PARAMS,
     "kw": Param("kw"),
     "device_token": Param("device_token"),
     "pn": Param("pn", group="dmch"),

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.feed import records
+from feedloom.feed import records, salvage
 from feedloom.feed.events import HOME_PAGE
 from feedloom.feed.records import RECORD_SCHEMA, FeedRules
 from feedloom.jobs import publishing
@@ -54,6 +54,11 @@ def feed_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     return publishing.quarantine(read_table(spark, data_dir, "raw_messages"), path, strict)
 
 
+def salvaged_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks that can be recovered from the cut-off app logs in the quarantine."""
+    return salvage.salvaged_clicks(feed_rejects(spark, data_dir))
+
+
 def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's messages and rejects, whether it passed the gate, and what it published."""
     gate = QualityGate(spark, scratch_folder(spark, "gate"))

@@ -32,8 +32,9 @@ def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed records with their posts' details, and whether each post was open."""
-    posts, path = read_table(spark, data_dir, "job_posts"), scratch_folder(spark, "enriched")
-    replay(spark, data_dir, partial(copies.start_enriched_feed, posts=posts, path=path))
+    posts = partial(read_table, spark, data_dir, "job_posts")
+    path = scratch_folder(spark, "enriched")
+    replay(spark, data_dir, partial(copies.start_enriched_feed, read_posts=posts, path=path))
     return read_output(spark, path, copies.ENRICHED_SCHEMA, "parquet")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.feed import changes
 from feedloom.feed.records import feed_records
-from feedloom.monitoring import consumers, delivery, feed_quality, logging_quality
+from feedloom.monitoring import consumers, delivery, device_clocks, feed_quality, logging_quality
 from feedloom.sources.tables import POSITION, read_table
 
 
@@ -57,7 +57,12 @@ def param_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices whose clocks are usually more than two minutes off."""
-    return logging_quality.device_clock_skew(_messages(spark, data_dir))
+    return device_clocks.wrong_clocks(device_clocks.event_skews(_messages(spark, data_dir)))
+
+
+def corrected_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of devices with wrong clocks, with the time at which they likely happened."""
+    return device_clocks.corrected_times(device_clocks.event_skews(_messages(spark, data_dir)))
 
 
 def false_applies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +78,11 @@ def apply_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def republished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset ranges of the archived feed that only repeat earlier messages."""
+    return feed_quality.republished_runs(read_table(spark, data_dir, "feed_archive"))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how late clicks and applications arrive each day."""
     return feed_quality.delay_quantiles(_messages(spark, data_dir))

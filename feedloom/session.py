@@ -18,7 +18,9 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for one machine, sized for tables of megabytes rather than terabytes."""
     small_data = {
         "spark.ui.enabled": "false",

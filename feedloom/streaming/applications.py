@@ -40,7 +40,7 @@ class ApplicationCounts:
         return start_batches(typed_changes(change_records(messages)), schedule, self._apply)
 
     def _apply(self, changes: DataFrame, batch: Batch) -> None:
-        """The counts are saved first, so a second attempt still finds the states before the batch."""
+        """The counts are saved first, so a second attempt still finds the earlier states."""
         if self._applications.note == batch.name:
             return
         effective = materialize(self._applications.effective(changes))

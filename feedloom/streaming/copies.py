@@ -1,5 +1,7 @@
 """Live copies of the topics and of the feed: unchanged, without redeliveries, or enriched."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,14 +79,17 @@ def with_post_details(records: DataFrame, posts: DataFrame) -> DataFrame:
 def start_enriched_feed(
     messages: DataFrame,
     schedule: Schedule,
-    posts: DataFrame,
+    read_posts: Callable[[], DataFrame],
     path: str,
     rules: FeedRules = FeedRules(),
 ) -> StreamingQuery:
-    """Append every feed record to a Parquet folder, with the details of its post."""
+    """Append every feed record to a Parquet folder, with the details of its post.
+
+    ``read_posts`` is called for each batch, so that new and closed posts show without a restart.
+    """
 
     def publish(records: DataFrame, batch: Batch) -> None:
-        append_once(with_post_details(records, posts), path, batch)
+        append_once(with_post_details(records, read_posts()), path, batch)
 
     records = feed_records(messages, rules, [*POSITION, "received_at"])
     return start_batches(records, schedule, publish, cache=False)
