@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from feedloom.cli import streams, updates
-from feedloom.feed.records import FeedRules
+from feedloom.cli import streams, tables
+from feedloom.cli.rules import add_rule_options, rules_in
 from feedloom.jobs.publishing import publish_feed
 from feedloom.plans.catalog import AREAS, all_queries, queries_in
 from feedloom.session import build_session, local_session
@@ -25,10 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn stored messages into the feed, written to a new folder as JSON lines."""
-    rules = FeedRules(
-        options.zone, options.click_page, options.true_inserts_only, options.fail_on_reject
-    )
-    publish_feed(read_messages(spark, options.input, options.format), options.output, rules)
+    messages = read_messages(spark, options.input, options.format)
+    publish_feed(messages, options.output, rules_in(options))
 
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,22 +60,31 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("input", help="a table of messages, or a folder of text files")
     batch.add_argument("output", help="a folder that does not exist yet")
     batch.add_argument("--format", choices=["parquet", "text"], default="parquet")
-    batch.add_argument("--zone", default="UTC", help="the time zone of the devices' clocks")
-    batch.add_argument("--click-page", help="keep only real clicks on a post on this page")
-    batch.add_argument("--true-inserts-only", action="store_true", help="test the action itself")
-    batch.add_argument("--fail-on-reject", action="store_true", help="fail on any bad message")
+    add_rule_options(batch)
 
     stream = command("stream", streams.run_feed)
     live = command("live", streams.run_live_job, streams.JOBS)
     for each in (stream, live):
         each.add_argument("properties", help="the feed's properties file")
         each.add_argument("--drain", action="store_true", help="end once the input is used up")
-    live.add_argument("output", help="the job's folder, which also holds its checkpoint")
+    live.add_argument("output", help="a folder for the job's output/ and checkpoint/")
     live.add_argument("--tables", help="the folder of job_posts and applications, where needed")
 
-    update = command("update", updates.run_update, updates.JOBS)
+    stop = command("stop", streams.run_stop)
+    stop.add_argument("checkpoint", help="the checkpoint folder of the running job")
+
+    update = command("update", tables.run_update, tables.UPDATES)
     update.add_argument("table", help="the folder of the table to create or update")
     update.add_argument("tables", help="the folder of the input tables with the new rows")
+    add_rule_options(update)
+
+    export = command("export", tables.run_export)
+    export.add_argument("kind", choices=list(tables.EXPORTS))
+    export.add_argument("table", help="the folder of the stored table")
+    export.add_argument("output", help="a folder that does not exist yet")
+
+    unused = command("unused", tables.run_unused)
+    unused.add_argument("table", help="the folder of the stored table")
 
     query = command("query", run_query)
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see: list")

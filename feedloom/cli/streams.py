@@ -1,8 +1,6 @@
 """The commands that run until they are told to stop."""
 
 import argparse
-import signal
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,14 +14,16 @@ from feedloom.sources.topics import FolderTopics
 from feedloom.streaming import conversions, copies
 from feedloom.streaming.applications import ApplicationCounts
 from feedloom.streaming.posts import PostCounts, TrendingPosts
-from feedloom.streaming.running import Schedule, running
+from feedloom.streaming.running import Schedule
 from feedloom.streaming.settings import FeedSettings, start_configured_feed
+from feedloom.streaming.stopping import request_stop, run_until_stopped
 from feedloom.streaming.visitors import DeviceSessions, RecentPosts
 
 
 def run_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the live feed that a properties file describes."""
-    run_until_signalled(lambda: start_configured_feed(spark, _settings(spark, options)))
+    settings = _settings(spark, options)
+    run_until_stopped(spark, settings.schedule, partial(start_configured_feed, spark, settings))
 
 
 def run_live_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -37,23 +37,12 @@ def run_live_job(spark: SparkSession, options: argparse.Namespace) -> None:
         output=f"{options.output}/output",
         tables=options.tables,
     )
-    run_until_signalled(lambda: JOBS[options.job](job))
-
-
-def run_until_signalled(start: Callable[[], StreamingQuery]) -> None:
-    """Run a query until it ends or fails. On SIGINT or SIGTERM, stop after the current batch."""
-    asked_to_stop = threading.Event()
-    handlers = {
-        number: signal.signal(number, lambda *_: asked_to_stop.set())
-        for number in (signal.SIGINT, signal.SIGTERM)
-    }
-    try:
-        with running(start()) as query:
-            while not asked_to_stop.is_set() and not query.awaitTermination(1):
-                pass
-    finally:
-        for number, handler in handlers.items():
-            signal.signal(number, handler)
+    run_until_stopped(spark, job.schedule, partial(JOBS[options.job], job))
+
+
+def run_stop(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ask a running feed or live job to stop after its current batch."""
+    request_stop(spark, options.checkpoint)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from feedloom.feed.interactions import (
     typed_feed,
     with_event_date,
 )
+from feedloom.feed.records import FeedRules
 from feedloom.functions import times
 from feedloom.operators.joins import lookup
 from feedloom.sources.folders import Folder, read_output, write_table
@@ -68,7 +69,7 @@ class InteractionHistory:
         )
         self._table.replace(with_event_date(rows))
 
-    def merge(self, messages: DataFrame) -> None:
+    def merge(self, messages: DataFrame, rules: FeedRules = FeedRules()) -> None:
         """Merge the feed records of raw messages, rewriting only the dates that they fall on.
 
         The increment's page of the ledger is written first, but counts only once the table's note
@@ -85,7 +86,7 @@ class InteractionHistory:
 
         # A page that ended before the increment began cannot hold any of it: usually every page.
         overlapping = [name for name, until in pages.items() if until >= first]
-        records = typed_feed(messages, keep=[*POSITION, "received_at"])
+        records = typed_feed(messages, rules, [*POSITION, "received_at"])
         new = materialize(
             with_event_date(self._not_in_ledger(records, overlapping))
             .groupBy(*INTERACTION_FIELDS, "event_date")

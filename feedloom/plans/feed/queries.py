@@ -20,8 +20,9 @@ from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import read_table, small_table, table_path
 from feedloom.sources.topics import FolderTopics, partitions_in
 from feedloom.streaming import feed
-from feedloom.streaming.running import Schedule, running
+from feedloom.streaming.running import Schedule
 from feedloom.streaming.settings import FOLDER_PREFIX, FeedSettings, start_configured_feed
+from feedloom.streaming.stopping import running
 
 _APP_TOPIC = "app_log"
 _CHANGE_TOPIC = "db_change"

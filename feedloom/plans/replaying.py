@@ -10,7 +10,8 @@ from feedloom.operators.sizes import tasks_for
 from feedloom.sources.replay import Replay, in_any_order, in_order
 from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import read_table, table_path
-from feedloom.streaming.running import Schedule, running
+from feedloom.streaming.running import Schedule
+from feedloom.streaming.stopping import running
 
 Start = Callable[[DataFrame, Schedule], StreamingQuery]
 Finish = Callable[[SparkSession, StreamingQuery, Schedule], None]

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedloom.session import session_settings
 from feedloom.sources.tables import small_table
 
 
@@ -61,7 +62,7 @@ class Folder:
         finally:
             self._files.delete(child._path, True)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if not self.exists():
             return []
@@ -117,9 +118,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_routed_lines(lines: DataFrame, folder: Folder, routes: Sequence[str]) -> None:
     """Write each ``value`` as a text line to the subfolder that its ``route`` names.
 
-    One pass over the input fills all subfolders, so nothing is parsed twice or cached.
+    One pass over the input fills all subfolders, so nothing is parsed twice or cached. With a file
+    open for each route, Spark need not sort the lines by route either.
     """
-    lines.select("route", "value").write.partitionBy("route").text(folder.path)
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(routes) + 1)}
+    with session_settings(lines.sparkSession, open_files):
+        lines.select("route", "value").write.partitionBy("route").text(folder.path)
     for route in routes:
         written = folder / f"route={route}"
         if written.exists():

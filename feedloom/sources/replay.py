@@ -16,6 +16,8 @@ from feedloom.sources.folders import Folder
 from feedloom.sources.scratch import short_lived_folder
 from feedloom.sources.topics import read_messages, stream_messages
 
+_MIN_MESSAGES_PER_FILE = 2000
+
 
 @dataclass
 class Replay:
@@ -92,7 +94,8 @@ def in_order(messages: DataFrame, portions: int | Sequence[datetime]) -> Iterato
         (
             messages.withColumn("portion", portion)
             .write.partitionBy("portion")
-            .option("maxRecordsPerFile", max(per_file, 2000))
+            .option("maxRecordsPerFile", max(per_file, _MIN_MESSAGES_PER_FILE))
+            .option("parquet.enable.dictionary#value", "false")
             .parquet(waiting.path)
         )
         moves = [(waiting / name, released / name.replace("=", "-")) for name in names]

@@ -10,7 +10,7 @@ have applied already.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,16 +26,43 @@ _MANIFEST = "_manifest.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """The old versions, or dates of them, that the tables at or just below a path no longer use."""
+    root = Folder(spark, path)
+    tables = [root] if root.names(_VERSION) else [root / name for name in root.names()]
+    return [f"{table.path}/{part}" for table in tables for part in _unused_parts(table)]
+
+
+def _unused_parts(table: Folder) -> Iterator[str]:
+    newest, manifest = _newest_manifest(table)
+    used = set(manifest["parts"])
+    used_versions = {part.split("/")[0] for part in used}
+    for name in (f"{_VERSION}{old}" for old in _versions(table) if old < newest):
+        if name not in used_versions:
+            yield name
+        elif name not in used:
+            dates = (f"{name}/{date}" for date in (table / name).names() if "=" in date)
+            yield from (part for part in dates if part not in used)
+
+
+def _versions(table: Folder) -> list[int]:
+    return sorted(int(name.removeprefix(_VERSION)) for name in table.names(_VERSION))
+
+
+def _newest_manifest(table: Folder) -> tuple[int, dict]:
+    version = max(_versions(table), default=0)
+    if version == 0:
+        return version, {"parts": [], "note": None}
+    return version, json.loads(table.read_text(f"{_VERSION}{version}/{_MANIFEST}"))
+
+
 class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._version = max(self._versions(), default=0)
-        self._manifest = {"parts": [], "note": None}
-        if self.exists():
-            self._manifest = json.loads(self._folder(self._version).read_text(_MANIFEST))
+        self._version, self._manifest = _newest_manifest(self._root)
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -46,24 +73,6 @@ class _VersionedTable:
         """The note of the latest update."""
         return self._manifest["note"]
 
-    def unused_paths(self) -> list[str]:
-        """The folders of older versions, or of their dates, that the current table does not use."""
-        parts = set(self._manifest["parts"])
-        used_versions = {part.split("/")[0] for part in parts}
-        unused = []
-        for name in (f"{_VERSION}{old}" for old in self._versions() if old < self._version):
-            if name not in used_versions:
-                unused.append(name)
-            else:
-                unused += (f"{name}/{day}" for day in (self._root / name).names("") if "=" in day)
-        return [f"{self._root.path}/{part}" for part in unused if part not in parts]
-
-    def _versions(self) -> list[int]:
-        return sorted(int(name.removeprefix(_VERSION)) for name in self._root.names(_VERSION))
-
-    def _folder(self, version: int) -> Folder:
-        return self._root / f"{_VERSION}{version}"
-
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         """The rows of some folders, with the ``version`` that wrote each."""
         schema = f"{self._schema}, version bigint"
@@ -81,7 +90,7 @@ class _VersionedTable:
             manifest["parts"] = write(staging, f"{_VERSION}{version}")
             staging.write_text(_MANIFEST, json.dumps(manifest))
 
-        self._folder(version).publish(fill)
+        (self._root / f"{_VERSION}{version}").publish(fill)
         self._version, self._manifest = version, manifest
 
 

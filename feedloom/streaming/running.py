@@ -1,9 +1,8 @@
-"""Starting and stopping streaming queries."""
+"""Starting streaming queries."""
 
 import json
-import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,8 @@ _LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -106,52 +107,26 @@ def append_once(rows: DataFrame, path: str, batch: Batch) -> None:
     folder.publish_once(lambda staging: rows.write.parquet(staging.path))
 
 
-def stop_when_idle(query: StreamingQuery, patience: float = 60) -> None:
-    """Stop once the batch under way is done, or after ``patience`` seconds.
-
-    A batch that is cut short is not lost: the next start runs it again.
-    """
-    deadline = time.monotonic() + patience
-    while query.isActive and time.monotonic() < deadline:
-        status = query.status
-        if not (status["isTriggerActive"] and status["isDataAvailable"]):
-            break
-        time.sleep(0.05)
-    query.stop()
-
-
-@contextmanager
-def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop the query at the end of a ``with`` block, without cutting a batch short."""
-    try:
-        yield query
-    finally:
-        stop_when_idle(query)
-
-
 def _start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) -> StreamingQuery:
     if schedule.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(schedule.interval * 1000)} milliseconds")
 
-    settings = {
-        key: value
-        for key, value in _defaults(spark, schedule).items()
-        if spark.conf.get(key, None) is None
-    }
-    if schedule.shuffle_tasks:
-        settings["spark.sql.shuffle.partitions"] = str(schedule.shuffle_tasks)
     # A query copies the session's settings as it starts, so the session gets its own back at once.
-    with session_settings(spark, settings):
+    with _STARTING, session_settings(spark, _settings(spark, schedule)):
         return writer.option("checkpointLocation", schedule.checkpoint).start()
 
 
-def _defaults(spark: SparkSession, schedule: Schedule) -> dict[str, str]:
+def _settings(spark: SparkSession, schedule: Schedule) -> dict[str, str]:
+    """What the schedule asks for, and the defaults that the session does not override."""
     # Watermarks here trail by a day, so state can wait for the next batch that has data.
     defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if spark.conf.get(_STATE_STORE, None) is None:
         defaults |= _ROCKSDB_DEFAULTS
     if Folder(spark, schedule.checkpoint).uri.startswith("file:"):
         defaults |= _LOCAL_DISK_DEFAULTS
-    return defaults
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if schedule.shuffle_tasks:
+        settings["spark.sql.shuffle.partitions"] = str(schedule.shuffle_tasks)
+    return settings

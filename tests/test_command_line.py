@@ -1,11 +1,12 @@
 """The commands, run in this process. The messages are made up."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from feedloom.cli import updates
 from feedloom.cli.main import main
+from feedloom.cli.tables import UPDATES
 from feedloom.functions.times import HOUR
-from feedloom.jobs.applications import ApplicationTable
 from feedloom.jobs.publishing import published_records
 from feedloom.plans.catalog import all_queries
 from feedloom.plans.statements import statement
@@ -54,11 +55,21 @@ def test_stream_and_live(spark, topics, tmp_path):
     assert rows_of(recent.read()) == [(7, 1, 9, MONDAY, "apply")]
 
 
-def test_update(spark, awkward_tables, tmp_path):
-    for job in updates.JOBS:
-        main(["update", job, str(tmp_path / job.rpartition("-")[2]), awkward_tables])
-    merged = ApplicationTable(spark, str(tmp_path / "applications")).read()
-    assert_matches_sql(merged, awkward_tables, statement("applications_merge"))
+def test_update_and_export(spark, awkward_tables, tmp_path):
+    for job in ("load-applications", "merge-applications"):
+        main(["update", job, f"{tmp_path}/stored", awkward_tables])
+    main(["export", "applications", f"{tmp_path}/stored", f"{tmp_path}/plain"])
+    exported = spark.read.parquet(f"{tmp_path}/plain")
+    assert_matches_sql(exported, awkward_tables, statement("applications_merge"))
+
+
+def test_every_update_writes_its_table(spark, awkward_tables, tmp_path):
+    def update(job: str) -> None:
+        main(["update", job, str(tmp_path / job), awkward_tables])
+        assert any((tmp_path / job).rglob("part-*"))
+
+    with ThreadPoolExecutor(4) as threads:
+        list(threads.map(update, UPDATES))
 
 
 def test_query(spark, awkward_tables, tmp_path):

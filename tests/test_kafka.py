@@ -21,7 +21,8 @@ from pyspark.sql.datasource import (
 from feedloom.sources.kafka import BrokerOffsets, KafkaTopics, from_kafka_records
 from feedloom.sources.tables import small_table
 from feedloom.streaming import feed
-from feedloom.streaming.running import Schedule, running
+from feedloom.streaming.running import Schedule
+from feedloom.streaming.stopping import running
 from tests.building import MONDAY, app_log, messages, rows_of
 
 KAFKA_SCHEMA = (

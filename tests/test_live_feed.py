@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from feedloom.cli.streams import run_until_signalled
+from feedloom.cli.main import main
 from feedloom.feed.records import FeedRules
 from feedloom.plans.feed import queries
 from feedloom.sources.folders import read_output
@@ -16,6 +16,7 @@ from feedloom.sources.offsets import OffsetStore, start_offsets
 from feedloom.streaming import feed
 from feedloom.streaming.running import Schedule
 from feedloom.streaming.settings import FeedSettings, parse_properties, start_configured_feed
+from feedloom.streaming.stopping import request_stop, run_until_stopped
 from tests.building import app_log, change, messages, rows_of
 from tests.test_live_jobs import forget_last_commit
 
@@ -115,20 +116,29 @@ def test_a_consumer_moves_back_only_with_its_first_position(spark, tmp_path):
         assert store.saved("group") == {PARTITION: expected}
 
 
-def test_a_stop_request_lets_the_current_batch_finish(spark, settings):
+@pytest.mark.parametrize("by_signal", [True, False])
+def test_a_stop_request_lets_the_current_batch_finish(spark, settings, by_signal):
     def ask_to_stop(*_):
-        signal.raise_signal(signal.SIGTERM)
+        if by_signal:
+            signal.raise_signal(signal.SIGTERM)
+        else:
+            request_stop(spark, settings.schedule.checkpoint)
 
     deliver(spark, settings, "app_log", app_log(user=1))
     stream = settings.topics.subscribe(spark, settings.sources)
     outputs = [ask_to_stop, feed.publish_to(settings.topics, settings.target)]
     schedule = replace(settings.schedule, interval=0.1)
-    run_until_signalled(lambda: feed.start_feed(stream, schedule, outputs))
+    run_until_stopped(spark, schedule, lambda: feed.start_feed(stream, schedule, outputs))
     assert published_users(spark, settings) == ["1"]
     assert Path(schedule.checkpoint, "commits", "0").exists()
     assert not spark.streams.active
 
 
+def test_a_stop_request_needs_a_checkpoint(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["stop", str(tmp_path)])
+
+
 def test_the_preview_prints_ten_whole_records(spark, tmp_path, capsys):
     logs = [app_log("深" * 500, user) for user in range(12)]
     messages(spark, None, *logs).write.parquet(str(tmp_path / "raw_messages.parquet"))

@@ -15,7 +15,8 @@ from feedloom.sources.tables import read_table
 from feedloom.streaming import conversions, copies
 from feedloom.streaming.applications import ApplicationCounts
 from feedloom.streaming.posts import PostCounts, TrendingPosts
-from feedloom.streaming.running import Schedule, running
+from feedloom.streaming.running import Schedule
+from feedloom.streaming.stopping import running
 from feedloom.streaming.visitors import DeviceSessions, RecentPosts
 from tests.building import MONDAY, app_log, messages, moment, rows_of
 from tests.comparing import assert_matches_sql

@@ -1,14 +1,13 @@
 """Folders and updatable tables: an update shows whole or not at all, and destroys nothing."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedloom.sources.folders import Folder
 from feedloom.sources.scratch import CHECKPOINT_SETTING, materialize, short_lived_folder
-from feedloom.sources.stored import DatedTable, KeyedTable
+from feedloom.sources.stored import DatedTable, KeyedTable, unused_paths
 from feedloom.sources.tables import small_table
 from tests.building import rows_of
 
@@ -57,15 +56,16 @@ def test_upserts_deletes_and_folding(spark, tmp_path):
         table.upsert(small_table(spark, rows, KEYED))
         assert rows_of(table.read()) == expected
     assert rows_of(table.read(small_table(spark, [(None, 0), (2, 0)], KEYED))) == [(None, 4)]
-    assert [Path(path).name for path in table.unused_paths()] == ["version=1", "version=2"]
+    assert unused_paths(spark, str(tmp_path)) == [f"{tmp_path}/version={n}" for n in (1, 2)]
 
 
 def test_unused_paths_hold_nothing_of_the_current_table(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path), DATED, "day")
+    path = f"{tmp_path}/table"
+    table = DatedTable(spark, path, DATED, "day")
     for rows in ([(1, FIRST), (2, SECOND)], [(3, FIRST)], [(4, FIRST)]):
         table.replace(small_table(spark, rows, DATED))
-    unused = [str(Path(path).relative_to(tmp_path)) for path in table.unused_paths()]
-    assert unused == [f"version=1/day={FIRST}", "version=2"]
+    expected = [f"{path}/version=1/day={FIRST}", f"{path}/version=2"]
+    assert unused_paths(spark, path) == unused_paths(spark, str(tmp_path)) == expected
 
 
 def test_publishing_once_keeps_the_first_attempt(spark, tmp_path):
