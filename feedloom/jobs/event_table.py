@@ -27,7 +27,7 @@ class EventTable:
     )
 
     def __init__(self, spark: SparkSession, path: str, zone: str = "UTC") -> None:
-        self._table = DatedTable(spark, path, self._SCHEMA, "received_date")
+        self._table = DatedTable(spark, path, self._SCHEMA, "received_date", in_date_order=True)
         self._zone = zone
 
     def read(self) -> DataFrame:

@@ -31,7 +31,7 @@ class QualityGate:
     ) -> None:
         def by_date(name: str, schema: str) -> DatedTable:
             schema = f"{schema}, {_HOUR} timestamp_ntz, {_DATE} date"
-            return DatedTable(spark, f"{path}/{name}", schema, _DATE)
+            return DatedTable(spark, f"{path}/{name}", schema, _DATE, in_date_order=True)
 
         self._published = by_date("published", records.RECORD_SCHEMA)
         self._held = by_date("held", MESSAGE_SCHEMA)

@@ -88,9 +88,9 @@ class InteractionHistory:
         overlapping = [name for name, until in pages.items() if until >= first]
         records = typed_feed(messages, rules, [*POSITION, "received_at"])
         new = materialize(
-            with_event_date(self._not_in_ledger(records, overlapping))
-            .groupBy(*INTERACTION_FIELDS, "event_date")
-            .agg(F.count("*").alias("copies"), F.min("received_at").alias("first_seen_at"))
+            with_event_date(self._not_in_ledger(records, overlapping)).selectExpr(
+                *INTERACTION_FIELDS, "event_date", "1L AS copies", "received_at AS first_seen_at"
+            )
         )
         dates = self._table.dates_in(new)
         if not dates:

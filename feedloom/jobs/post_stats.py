@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.feed.interactions import (
     INTERACTION_SCHEMA,
-    distinct_interactions,
+    archived_interactions,
     having,
     label_counts,
 )
@@ -37,7 +37,7 @@ class DailyPostStats:
 
     def update(self, archive: DataFrame) -> None:
         """Take in published feed messages, however late. Repeating an update changes no figure."""
-        new = materialize(having(distinct_interactions(archive), "post_id", "event_time"))
+        new = materialize(having(archived_interactions(archive), "post_id", "event_time"))
         dates = self._interactions.dates_in(new)
         if not dates:
             return

@@ -1,10 +1,11 @@
 """Posts with similar audiences, exactly, and the recommendations that follow from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import lookup
 from feedloom.operators.ranking import top_k
+from feedloom.operators.sizes import shuffle_tasks
 from feedloom.sources.scratch import materialize
 
 # The most users that get a bit in a post's mask.
@@ -30,22 +31,27 @@ def similar_posts(
         histories.groupBy("user_id").agg(F.count("*").alias("length")).where(f"length > {tile}")
     )
     longest = lengths.orderBy(F.desc("length"), "user_id").take(_MASK_BITS)
-    masked = F.lit([user.user_id for user in longest]).cast("array<bigint>")
-    flagged = histories.withColumn("place", F.array_position(masked, F.col("user_id")).cast("int"))
+    long_users = F.lit([user.user_id for user in longest]).cast("array<bigint>")
+    placed = histories.withColumn("place", F.array_position(long_users, F.col("user_id")))
     posts = materialize(
-        flagged.groupBy("post_id")
+        placed.groupBy("post_id")
         .agg(
             F.count("*").alias("audience"),
-            F.expr("bit_or(IF(place > 0, shiftleft(1L, place - 1), 0L)) AS mask"),
+            F.expr("bit_or(IF(place > 0, shiftleft(1L, int(place) - 1), 0L)) AS mask"),
         )
         .where(F.col("audience") >= min_shared)
     )
+    masked = _worth_masking(posts, [user.length for user in longest], places)
+    posts = posts.withColumn("mask", _lowest_bits(masked))
 
-    unmasked = flagged.where("place = 0").drop("place")
+    unmasked = placed.where(~F.col("place").between(1, masked)).drop("place")
     pairs = _counted_pairs(unmasked, posts, lengths, tile, min_shared)
-    if len(longest) >= min_shared:
+    if masked >= min_shared:
+        # A count by masks alone is exact for a pair that met nowhere else, and otherwise too low.
         pairs = (
-            pairs.unionByName(_mask_pairs(posts, places, min_shared))
+            top_k(pairs, ["post_id"], _most_similar_first(), places)
+            .drop("rank")
+            .unionByName(_mask_pairs(posts, places, min_shared))
             .groupBy("post_id", "audience", "similar_post_id", "similar_audience")
             .agg(F.max("shared_users").alias("shared_users"))
         )
@@ -58,7 +64,36 @@ def similar_posts(
     )
 
 
-def _most_similar_first() -> list:
+def _worth_masking(posts: DataFrame, lengths: list[int], places: int) -> int:
+    """How many of the longest histories to mask. The choice changes the work, not the result.
+
+    Each masked history saves its pairs, but makes for more different masks to compare.
+    """
+    if len(lengths) <= 1:
+        return len(lengths)
+    choices = range(1, len(lengths) + 1)
+    narrowed = F.posexplode(F.array(*map(_lowest_bits, choices))).alias("choice", "mask")
+    different = dict(
+        posts.select("mask")
+        .distinct()
+        .select(narrowed)
+        .groupBy("choice")
+        .agg(F.approx_count_distinct("mask"))
+        .collect()
+    )
+
+    def work(masked: int) -> int:
+        comparisons = (places + 1) * different.get(masked - 1, 0) ** 2
+        return comparisons + sum(length**2 for length in lengths[masked:])
+
+    return min(choices, key=work)
+
+
+def _lowest_bits(count: int) -> Column:
+    return F.expr(f"mask & {2**count - 1}L")
+
+
+def _most_similar_first() -> list[Column]:
     """Orders partners by shared² / audience, in two parts so that rounding splits no tie."""
     return [
         F.expr("shared_users * shared_users DIV similar_audience").desc(),
@@ -108,10 +143,12 @@ def _mask_pairs(posts: DataFrame, places: int, min_shared: int) -> DataFrame:
     """
     eligible = posts.where(F.bit_count("mask") >= min_shared)
     bits = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1))")
-    masks = eligible.select("mask").distinct().withColumn("bit", bits)
+    # The masks are few bytes but much work, so they are not left to be merged into one task.
+    tasks = shuffle_tasks(posts.sparkSession)
+    masks = eligible.select("mask").distinct().repartition(tasks, "mask")
     smallest = top_k(eligible, ["mask"], ["audience", "post_id"], places + 1).select(*_OWN, bits)
     met = (
-        lookup(masks, smallest.toDF(*_OTHER, "bit"), ["bit"])
+        lookup(masks.withColumn("bit", bits), smallest.toDF(*_OTHER, "bit"), ["bit"])
         # Two masks meet at every bit they share; only the lowest counts.
         .where("mask & similar_mask & (shiftleft(1L, bit) - 1) = 0")
         .withColumn("shared_users", F.expr("bigint(bit_count(mask & similar_mask))"))

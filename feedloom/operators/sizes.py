@@ -20,10 +20,14 @@ def tasks_for(rows: DataFrame) -> int:
     return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, by_size))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def is_stored(rows: DataFrame) -> bool:

@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.sizes import is_stored, shuffle_tasks
+from feedloom.operators.sizes import broadcast_limit, is_stored, shuffle_tasks
 from feedloom.sources.scratch import materialize
 
 # How many sampled rows stand for one task's share of a table. A key that fills half a task is
 # then seen about 500 times, so it is not missed by chance.
 _SAMPLED_ROWS_PER_TASK = 1000
 
+_USUAL_ROW_BYTES = 64
+
 
 def rereadable(rows: DataFrame) -> DataFrame:
     """The rows as a stored table, written now unless they are one already."""
@@ -41,7 +43,8 @@ class HotKeys:
     """The keys that each hold more than half of one task's share of a table.
 
     There are fewer of them than twice the number of tasks, whatever the size of the table. They
-    only steer how rows are spread, so a wrong guess costs time and never changes a result.
+    only steer how rows are spread, so a wrong guess costs time and never changes a result. A key
+    with no more data than every task may get as a broadcast is not worth splitting, and not hot.
 
     Attributes:
         keys: The names of the key columns.
@@ -58,17 +61,19 @@ class HotKeys:
         """Find the hot keys from a sample. ``rows`` is read twice, so make it ``rereadable``."""
         tasks = shuffle_tasks(rows.sparkSession)
         total = rows.count()
-        sampled = min(total, tasks * _SAMPLED_ROWS_PER_TASK)
-        half_a_task = max(1.0, sampled / tasks / 2)
+        bearable = max(total / tasks / 2, broadcast_limit(rows.sparkSession) / _USUAL_ROW_BYTES, 1)
+        if total <= bearable:
+            return cls(tuple(keys), (), 1)
+        fraction = min(1.0, tasks * _SAMPLED_ROWS_PER_TASK / total)
         hot = (
-            rows.sample(fraction=sampled / max(total, 1), seed=0)
+            rows.sample(fraction=fraction, seed=0)
             .groupBy(F.xxhash64(*keys).alias("hash"))
-            .agg(F.count("*").alias("rows"))
-            .where(F.col("rows") > half_a_task)
+            .agg((F.count("*") / fraction).alias("rows"))
+            .where(F.col("rows") > bearable)
             .collect()
         )
         biggest = max((key.rows for key in hot), default=1)
-        return cls(tuple(keys), tuple(key.hash for key in hot), math.ceil(biggest / half_a_task))
+        return cls(tuple(keys), tuple(key.hash for key in hot), math.ceil(biggest / bearable))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

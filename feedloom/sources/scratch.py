@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from feedloom.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_table_scope: ContextVar[ExitStack | None] = ContextVar("table_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that every executor can reach. It lasts as long as the application."""
@@ -20,15 +24,27 @@ def short_lived_folder(spark: SparkSession, purpose: str) -> AbstractContextMana
     return _shared_root(spark).temporary(purpose)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Let the tables that ``materialize`` writes within a ``with`` block go away after it."""
+    with ExitStack() as scope:
+        scope.callback(_table_scope.reset, _table_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, and return them as a scan of a written table.
 
     This cuts the lineage of iterative jobs and lets several branches share one computation. Unlike
     a cache, the table survives lost executors and tells the optimizer its true size.
     """
-    path = scratch_folder(rows.sparkSession, "table")
+    spark, scope = rows.sparkSession, _table_scope.get()
+    if scope is None:
+        path = scratch_folder(spark, "table")
+    else:
+        path = scope.enter_context(short_lived_folder(spark, "table")).path
     rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> Folder:

@@ -98,11 +98,23 @@ class DatedTable(_VersionedTable):
     """A table divided by a date column. An update rewrites only the dates that it touches.
 
     Dates are passed as ISO texts, with ``None`` for the rows that have no date.
+
+    Args:
+        in_date_order: Whether rows come roughly by date, as with a date of arrival. If not, they
+            are shuffled so that a small date becomes one file and a big one is split over tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        date_column: str,
+        in_date_order: bool = False,
+    ) -> None:
         super().__init__(spark, path, schema)
         self._date_column = date_column
+        self._in_date_order = in_date_order
 
     def dates(self) -> set[str | None]:
         """The dates that the table has rows for."""
@@ -123,11 +135,12 @@ class DatedTable(_VersionedTable):
         self, rows: DataFrame, dates: Iterable[str | None] = (), note: str | None = None
     ) -> None:
         """Make ``rows`` the whole content of their own dates and of the given ``dates``."""
+        rows = rows.select(*self._columns)
+        if not self._in_date_order:
+            rows = rows.hint("rebalance", self._date_column)
 
         def write(staging: Folder, version: str) -> list[str]:
-            # Rebalancing gathers small dates into one file each and splits big ones over tasks.
-            balanced = rows.select(*self._columns).hint("rebalance", self._date_column)
-            balanced.write.partitionBy(self._date_column).parquet(staging.path)
+            rows.write.partitionBy(self._date_column).parquet(staging.path)
             written = [f"{version}/{name}" for name in staging.names(f"{self._date_column}=")]
             gone = {*dates, *map(self._date_of, written)}
             return written + [p for p in self._manifest["parts"] if self._date_of(p) not in gone]

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedloom.session import session_settings
 from feedloom.sources.folders import Folder
+from feedloom.sources.scratch import short_lived_tables
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -85,7 +86,8 @@ def start_batches(
         spark = batch.sparkSession
         stream = json.loads(Folder(spark, schedule.checkpoint).read_text("metadata"))["id"]
         try:
-            handle(batch.persist() if cache else batch, Batch(stream, number))
+            with short_lived_tables():
+                handle(batch.persist() if cache else batch, Batch(stream, number))
         finally:
             batch.unpersist()
 

@@ -45,9 +45,13 @@ def table_of(spark, pairs):
     return materialize(small_table(spark, pairs, "user_id bigint, post_id bigint"))
 
 
-@pytest.mark.parametrize("users", [3, 30, 240], ids=["one crawler", "a few", "more than bits"])
-def test_similar_posts_count_crawlers_in_full(spark, users):
-    pairs = made_up_histories(users, posts=60, longest=35)
+@pytest.mark.parametrize(
+    "users, longest",
+    [(3, 35), (30, 35), (240, 35), (240, 60)],
+    ids=["one crawler", "a few", "more than bits", "each sees everything"],
+)
+def test_similar_posts_count_crawlers_in_full(spark, users, longest):
+    pairs = made_up_histories(users, posts=60, longest=longest)
     audiences = grouped((post, user) for user, post in pairs)
     expected = []
     for post, own in audiences.items():

@@ -41,7 +41,11 @@ def biggest_task(rows):
     return max(Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist()).values())
 
 
-def test_hot_keys_are_found(skewed):
+def test_a_key_that_one_task_can_bear_is_not_hot(skewed):
+    assert not HotKeys.of(skewed, ["key"])
+
+
+def test_hot_keys_are_found(skewed, nothing_is_small):
     hot = HotKeys.of(skewed, ["key"])
     assert rows_of(skewed.where(hot.matches()).select("key").distinct()) == [(None,), (0,)]
     assert not HotKeys.of(skewed, ["id"])

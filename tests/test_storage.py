@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.sources.folders import Folder
-from feedloom.sources.scratch import CHECKPOINT_SETTING, materialize, short_lived_folder
+from feedloom.sources.scratch import CHECKPOINT_SETTING, materialize, short_lived_tables
 from feedloom.sources.stored import DatedTable, KeyedTable, unused_paths
 from feedloom.sources.tables import small_table
 from tests.building import rows_of
@@ -81,7 +81,9 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
-def test_a_short_lived_folder_goes_away(spark):
-    with short_lived_folder(spark, "test") as folder:
-        folder.write_text("file", "text")
-    assert not folder.exists()
+def test_only_the_tables_of_a_block_go_away_after_it(spark):
+    with short_lived_tables():
+        inside = materialize(spark.range(1).coalesce(1))
+    outside = materialize(spark.range(1).coalesce(1))
+    assert not Folder(spark, *inside.inputFiles()).exists()
+    assert Folder(spark, *outside.inputFiles()).exists()
