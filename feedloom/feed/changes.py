@@ -14,7 +14,7 @@ from feedloom.sources.tables import POSITION
 ACTION_MEMBER = "__action"
 ROW_MEMBERS = ("id", "user_id", "post_id", "status", "create_at", "modify_at", "note")
 
-# The operations that change a row, in the order in which they apply within one second.
+# The operations that change a row.
 ACTIONS = ("insert", "update", "delete")
 
 # The columns of ``typed_changes`` that put the changes of one application in order.
@@ -35,28 +35,29 @@ def change_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def is_true_insert(action: Column) -> Column:
-    """Whether the action itself is an insert, in any case; false where it is null."""
-    return F.lower(action).eqNullSafe("insert")
+def is_action(action: Column, *names: str) -> Column:
+    """Whether an action is one of the named ones, in any ASCII case; false where it is null."""
+    return action.isNotNull() & action.rlike(rf"(?i)^({'|'.join(names)})\z")
 
 
 def false_applies(messages: DataFrame) -> DataFrame:
     """The change records that pass for applications only because they mention an insert."""
-    return change_records(routes.insert_messages(messages)).where(~is_true_insert(F.col("action")))
+    applies = change_records(routes.insert_messages(messages))
+    return applies.where(~is_action(F.col("action"), "insert"))
 
 
 def is_usable_change() -> Column:
     """Whether a change record has a known action and a numeric id; never null."""
-    known = F.lower("action").isin(*ACTIONS) & as_id(F.col("id")).isNotNull()
-    return F.coalesce(known, F.lit(False))
+    return is_action(F.col("action"), *ACTIONS) & as_id(F.col("id")).isNotNull()
 
 
 def typed_changes(records: DataFrame) -> DataFrame:
     """The usable change records as typed application rows, with their kind and their order.
 
-    A change took place at its ``modify_at``, or else when its message was received.
+    A change took place at its ``modify_at``, or else when its message was received. Within one
+    second, an insert comes before an update, and that before a delete.
     """
-    action = F.lower("action")
+    inserted, deleted = (is_action(F.col("action"), name) for name in ("insert", "delete"))
     modify_at = as_id(F.col("modify_at"))
     return records.where(is_usable_change()).select(
         *(as_id(F.col(name)).alias(name) for name in ("id", "user_id", "post_id")),
@@ -64,10 +65,10 @@ def typed_changes(records: DataFrame) -> DataFrame:
         as_event_time("create_at").alias("create_at"),
         modify_at.alias("modify_at"),
         "note",
-        (action == "insert").alias("inserted"),
-        (action == "delete").alias("deleted"),
+        inserted.alias("inserted"),
+        deleted.alias("deleted"),
         F.coalesce(modify_at, times.to_epoch(F.col("received_at"))).alias("changed_at"),
-        F.array_position(F.lit(list(ACTIONS)), action).alias("action_order"),
+        F.when(inserted, 1).when(deleted, 3).otherwise(2).alias("action_order"),
         "received_at",
         *POSITION,
     )

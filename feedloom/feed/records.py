@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feed import routes
-from feedloom.feed.changes import ACTION_MEMBER, change_records, is_true_insert
+from feedloom.feed.changes import ACTION_MEMBER, change_records, is_action
 from feedloom.feed.events import (
     BODY_MEMBER,
     app_events,
@@ -110,7 +110,7 @@ def _verdicts(rules: FeedRules) -> Column:
     whole, has_body = payloads.is_object(parsed), parsed[BODY_MEMBER].isNotNull()
     is_click, is_apply = app_log & whole & has_body, insert & whole
     if rules.true_inserts_only:
-        is_apply &= is_true_insert(parsed[ACTION_MEMBER])
+        is_apply &= is_action(parsed[ACTION_MEMBER], "insert")
 
     null_message, bad_json, no_request_body = REJECT_REASONS
     reason = (
@@ -176,7 +176,7 @@ def apply_records(
     """The applies of ``feed_records``, from a scan that parses no app log."""
     inserts = change_records(routes.insert_messages(messages))
     if rules.true_inserts_only:
-        inserts = inserts.where(is_true_insert(F.col("action")))
+        inserts = inserts.where(is_action(F.col("action"), "insert"))
     fields = {field: F.col(member) for field, member in _APPLY_MEMBERS.items()}
     fields |= {"uuid": F.lit(MISSING), "click_or_apply": F.lit(APPLY)}
     return inserts.withColumns(fields).select(*keep, *RECORD_FIELDS)

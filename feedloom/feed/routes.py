@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The texts whose presence in a payload marks an app log, a change record and an insert.
+# The texts whose presence in a payload marks an app log and a change record.
 APP_LOG_MARKER = "request_body"
 CHANGE_MARKER = "__action"
-INSERT_MARKER = "INSERT"
+
+# Any text that contains INSERT once it is upper-cased, with the few letters beyond ASCII for which
+# that holds. Spark's own upper() spends seconds on loading Unicode tables in every new JVM.
+INSERT_PATTERN = "[Iiıﬁﬃ][Nn][Ssſ][Ee][Rr][Ttẗ]"
 
 
 def is_app_log(value: Column) -> Column:
@@ -21,7 +24,7 @@ def is_change(value: Column) -> Column:
 
 def mentions_insert(value: Column) -> Column:
     """Whether a payload takes the change-record route and says "insert" anywhere, in any case."""
-    return is_change(value) & F.upper(value).contains(INSERT_MARKER)
+    return is_change(value) & value.rlike(INSERT_PATTERN)
 
 
 def route(value: Column) -> Column:

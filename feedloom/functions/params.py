@@ -60,7 +60,7 @@ def scalar(value: str) -> str:
 
 def as_text(name: str, value: str) -> str:
     """A token read as one parameter: its scalar, its fields as JSON, or the missing marker."""
-    fields = last_of_each_name(pieces(f"concat({literal(name + '=')}, rare)", "@"))
+    fields = last_of_each_name(f"split(trim(TRAILING '@' FROM {literal(name + '=')} || rare), '@')")
     entry = f"({name_of('field')}, {or_missing(value_of('field'))})"
     as_json = f"to_json(map_from_entries(transform({fields}, field -> {entry})))"
     rare = f"IF({is_group('rare')}, {as_json}, {or_missing(scalar('rare'))})"
@@ -82,16 +82,12 @@ def search_field(fields: str, name: str) -> str:
 
 
 def last_of_each_name(entries: str) -> str:
-    """The tokens or fields that no later one of the same name replaces, in their order.
+    """The tokens or fields that no later one of the same name replaces, in order of name.
 
     Sorting brings equal names together, so a body with thousands of entries costs n log n.
     """
     name = name_of("entry")
     numbered = f"transform({entries}, (entry, place) -> struct({name} AS name, place, entry))"
-    winners = bind(
-        f"sort_array({numbered})",
-        "by_name",
-        "filter(by_name, (item, i) -> NOT item.name <=> get(by_name, i + 1).name)",
-    )
-    by_place = f"transform({winners}, item -> struct(item.place AS place, item.entry AS entry))"
-    return f"sort_array({by_place}).entry"
+    is_last = "NOT item.name <=> get(by_name, i + 1).name"
+    winners = f"filter(by_name, (item, i) -> {is_last}).entry"
+    return bind(f"sort_array({numbered})", "by_name", winners)

@@ -25,7 +25,7 @@ class ApplicationTable:
     """
 
     _SCHEMA = (
-        f"{SCHEMAS['applications']}, deleted boolean, changed_at bigint, action_order bigint,"
+        f"{SCHEMAS['applications']}, deleted boolean, changed_at bigint, action_order int,"
         " received_at timestamp_ntz, topic string, partition_id bigint, msg_offset bigint"
     )
     _UNUSABLE_SCHEMA = "topic string, partition_id bigint, msg_offset bigint, value string"

@@ -6,7 +6,7 @@ WITH entries AS (
     SELECT topic, partition_id, msg_offset, param, bool_or(field IS NULL) AS is_scalar,
            coalesce(
                any_value(value) FILTER (field IS NULL),
-               '{' || string_agg(to_json(field) || ':' || to_json(value), ',' ORDER BY field != param, field) || '}'
+               '{' || string_agg(to_json(field) || ':' || to_json(value), ',' ORDER BY field) || '}'
            ) AS text
     FROM entries
     GROUP BY ALL

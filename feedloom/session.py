@@ -27,7 +27,11 @@ def local_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.buffer.pageSize": "4m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Let the session's streams and queries share the code that Spark has compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return build_session(master=f"local[{cores}]", settings={**small_data, **(settings or {})})
 

@@ -2,11 +2,13 @@
 
 import json
 import re
+import sys
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 
-from feedloom.feed import events, lines, records
+from feedloom.feed import events, lines, records, routes
 from feedloom.feed.events import EVENT_FIELDS, HOME_PAGE
 from feedloom.feed.interactions import having, typed_feed
 from feedloom.feed.records import FeedRules
@@ -96,6 +98,18 @@ def test_the_two_filters_are_separate(spark, rules, kept):
     assert [offset for (offset,) in rows_of(found, "msg_offset")] == kept
 
 
+def test_an_insert_is_whatever_upper_cases_to_one(spark):
+    letters = [sign for sign in map(chr, range(sys.maxunicode)) if set(sign.upper()) & {*"INSERT"}]
+    words = [
+        f"{'insert'[:start]}{sign}{'insert'[end:]}"
+        for sign in [*letters, "İ"]
+        for start, end in combinations(range(7), 2)
+    ]
+    found = routes.insert_messages(messages(spark, *(f"__action {word}" for word in words)))
+    expected = [(offset,) for offset, word in enumerate(words) if "INSERT" in word.upper()]
+    assert rows_of(found, "msg_offset") == expected
+
+
 def test_the_batch_job_writes_json_lines_without_null_members(spark, tmp_path):
     device = 'q"uote\ttab\nline 深😀\\'
     output = str(tmp_path / "feed")
