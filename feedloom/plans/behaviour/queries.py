@@ -16,124 +16,109 @@ from feedloom.analytics import (
 )
 from feedloom.feed.changes import change_records, typed_changes
 from feedloom.feed.events import app_events
-from feedloom.feed.interactions import archived_interactions, distinct_interactions, typed_feed
+from feedloom.feed.interactions import typed_feed
 from feedloom.functions.times import epoch_second
+from feedloom.plans.inputs import interactions, job_posts, raw_messages
 from feedloom.sources.folders import write_table
 from feedloom.sources.scratch import scratch_folder
-from feedloom.sources.tables import read_table
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity and favourite kind of work."""
-    return users.user_profiles(_interactions(spark, data_dir), _posts(spark, data_dir))
+    return users.user_profiles(interactions(spark, data_dir), job_posts(spark, data_dir))
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly, four-weekly and new users, and applicants, for every day."""
-    return users.active_users(_with_repeats(spark, data_dir))
+    return users.active_users(interactions(spark, data_dir, repeats_matter=False))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's new users that comes back in each later week."""
-    return users.retention_cohorts(_with_repeats(spark, data_dir))
+    return users.retention_cohorts(interactions(spark, data_dir, repeats_matter=False))
 
 
 def user_post_scores(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 4)
 ) -> DataFrame:
     """The written table of each user's interest in each post; recent activity counts more."""
-    scores = users.user_post_scores(_interactions(spark, data_dir), epoch_second(as_of))
+    scores = users.user_post_scores(interactions(spark, data_dir), epoch_second(as_of))
     return write_table(scores, f"{scratch_folder(spark, 'scores')}/user_post_scores")
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's visits, which thirty idle minutes separate."""
-    return devices.device_sessions(_interactions(spark, data_dir))
+    return devices.device_sessions(interactions(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How devices move from page to page, and where they leave."""
-    return devices.page_transitions(app_events(_messages(spark, data_dir)))
+    return devices.page_transitions(app_events(raw_messages(spark, data_dir)))
 
 
 def anonymous_click_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely user behind each signed-out click."""
-    return devices.anonymous_click_owners(_interactions(spark, data_dir))
+    return devices.anonymous_click_owners(interactions(spark, data_dir))
 
 
 def crawler_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that click faster than a person could."""
-    return devices.crawler_devices(_interactions(spark, data_dir))
+    return devices.crawler_devices(interactions(spark, data_dir))
 
 
 def apply_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application with the click, and so the device, that led to it."""
-    return conversion.apply_attribution(_interactions(spark, data_dir))
+    return conversion.apply_attribution(interactions(spark, data_dir))
 
 
 def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listing page, the shown posts that are clicked and then applied to."""
-    messages = _messages(spark, data_dir)
-    return conversion.listing_funnel(typed_feed(messages, keep=["page", "atype"]))
+    records = typed_feed(raw_messages(spark, data_dir), keep=["page", "atype"])
+    return conversion.listing_funnel(records)
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, applications and audience by city and category, with subtotals and a total."""
-    return markets.market_rollup(_interactions(spark, data_dir), _posts(spark, data_dir))
+    return markets.market_rollup(interactions(spark, data_dir), job_posts(spark, data_dir))
 
 
 def top_posts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's ten most wanted posts of each week."""
-    return markets.top_posts_by_city(_with_repeats(spark, data_dir), _posts(spark, data_dir))
+    rows = interactions(spark, data_dir, repeats_matter=False)
+    return markets.top_posts_by_city(rows, job_posts(spark, data_dir))
 
 
 def approx_post_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that each post reached per week and overall, from stored daily sketches."""
     reach = audiences.PostReach(spark, scratch_folder(spark, "reach"))
-    reach.add(_with_repeats(spark, data_dir))
+    reach.add(interactions(spark, data_dir, repeats_matter=False))
     return reach.weekly()
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many users each two kinds of work have in common."""
-    return audiences.audience_overlap(_with_repeats(spark, data_dir), _posts(spark, data_dir))
+    rows = interactions(spark, data_dir, repeats_matter=False)
+    return audiences.audience_overlap(rows, job_posts(spark, data_dir))
 
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people search for, and how often the results are clicked."""
-    return searches.search_terms(_messages(spark, data_dir))
+    return searches.search_terms(raw_messages(spark, data_dir))
 
 
 def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of devices on each app version."""
-    return releases.release_adoption(_messages(spark, data_dir))
+    return releases.release_adoption(raw_messages(spark, data_dir))
 
 
 def trial_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the devices in each arm of a trial click more than those in its control arm."""
-    return releases.trial_results(_messages(spark, data_dir))
+    return releases.trial_results(raw_messages(spark, data_dir))
 
 
 def response_curves(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 18)
 ) -> DataFrame:
     """The share of applications still unanswered after each hour, by kind of work."""
-    changes = typed_changes(change_records(_messages(spark, data_dir)))
-    return responses.response_curves(changes, _posts(spark, data_dir), epoch_second(as_of))
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_messages")
-
-
-def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_interactions(read_table(spark, data_dir, "feed_archive"))
-
-
-def _with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the reports that repeats cannot change, and that so save the shuffle of removing them."""
-    return archived_interactions(read_table(spark, data_dir, "feed_archive"))
-
-
-def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "job_posts")
+    changes = typed_changes(change_records(raw_messages(spark, data_dir)))
+    return responses.response_curves(changes, job_posts(spark, data_dir), epoch_second(as_of))

@@ -8,6 +8,7 @@ from feedloom.feed import changes, events, lines, parameters, records, routes
 from feedloom.feed.events import EVENT_FIELDS, EVENT_PARAMS, HOME_PAGE, RELEASE_PARAMS
 from feedloom.feed.parameters import Param
 from feedloom.jobs.event_files import Backfill, export_event_lines
+from feedloom.plans.inputs import raw_messages
 from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import POSITION, read_table
 
@@ -25,22 +26,22 @@ FURTHER_PARAMS = {
 
 def route_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the app-log route, unparsed."""
-    return routes.app_log_messages(_messages(spark, data_dir)).select(*POSITION, "value")
+    return routes.app_log_messages(raw_messages(spark, data_dir)).select(*POSITION, "value")
 
 
 def route_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the change-record route, unparsed."""
-    return routes.change_messages(_messages(spark, data_dir)).select(*POSITION, "value")
+    return routes.change_messages(raw_messages(spark, data_dir)).select(*POSITION, "value")
 
 
 def filter_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the change-record route that mention an insert, unparsed."""
-    return routes.insert_messages(_messages(spark, data_dir)).select(*POSITION, "value")
+    return routes.insert_messages(raw_messages(spark, data_dir)).select(*POSITION, "value")
 
 
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device, user, time, page, post and action of every app log."""
-    extracted = events.app_events(_messages(spark, data_dir))
+    extracted = events.app_events(raw_messages(spark, data_dir))
     return extracted.select(*POSITION, "received_at", *EVENT_FIELDS)
 
 
@@ -80,22 +81,22 @@ def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every change record as text, and whether the feed takes it for an apply."""
-    return changes.change_records(_messages(spark, data_dir)).drop("msg_key", "value")
+    return changes.change_records(raw_messages(spark, data_dir)).drop("msg_key", "value")
 
 
 def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click half of the feed."""
-    return records.click_records(_messages(spark, data_dir))
+    return records.click_records(raw_messages(spark, data_dir))
 
 
 def apply_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apply half of the feed."""
-    return records.apply_records(_messages(spark, data_dir))
+    return records.apply_records(raw_messages(spark, data_dir))
 
 
 def union_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both halves of the feed together, each from a scan of its own."""
-    messages = _messages(spark, data_dir)
+    messages = raw_messages(spark, data_dir)
     return records.union_of_routes(messages, messages)
 
 
@@ -117,9 +118,5 @@ def event_lines_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.messages()
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_messages")
-
-
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.app_logs(_messages(spark, data_dir))
+    return events.app_logs(raw_messages(spark, data_dir))

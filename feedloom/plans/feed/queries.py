@@ -12,7 +12,8 @@ from feedloom.feed.events import HOME_PAGE
 from feedloom.feed.records import RECORD_SCHEMA, FeedRules
 from feedloom.jobs import publishing
 from feedloom.jobs.gate import QualityGate
-from feedloom.plans.replaying import raw_messages, replay
+from feedloom.plans.inputs import raw_messages
+from feedloom.plans.replaying import batched_messages, replay
 from feedloom.sources.folders import Folder, read_output
 from feedloom.sources.offsets import GROUP_PARTITION, OffsetStore, start_offsets, unread
 from feedloom.sources.replay import catch_up, in_order, in_place
@@ -34,7 +35,7 @@ def interaction_feed(
 ) -> DataFrame:
     """Who clicked or applied to which post, and when: the batch feed's JSON lines, read back."""
     path = f"{scratch_folder(spark, 'feed')}/output"
-    publishing.publish_feed(read_table(spark, data_dir, "raw_messages"), path, rules)
+    publishing.publish_feed(raw_messages(spark, data_dir), path, rules)
     return publishing.published_records(spark, path)
 
 
@@ -46,13 +47,13 @@ def strict_interaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact JSON texts that the feed publishes."""
-    return records.as_messages(records.feed_records(read_table(spark, data_dir, "raw_messages")))
+    return records.as_messages(records.feed_records(raw_messages(spark, data_dir)))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The quarantined messages with their reasons. With ``strict``, any of them is an error."""
     path = f"{scratch_folder(spark, 'rejects')}/quarantine"
-    return publishing.quarantine(read_table(spark, data_dir, "raw_messages"), path, strict)
+    return publishing.quarantine(raw_messages(spark, data_dir), path, strict)
 
 
 def salvaged_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def salvaged_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's messages and rejects, whether it passed the gate, and what it published."""
     gate = QualityGate(spark, scratch_folder(spark, "gate"))
-    gate.run(read_table(spark, data_dir, "raw_messages"))
+    gate.run(raw_messages(spark, data_dir))
     return gate.report()
 
 
@@ -71,7 +72,7 @@ def interaction_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the live feed publishes, one column per member."""
     work = Folder(spark, scratch_folder(spark, "live-feed"))
     target = f"{work.path}/{_TARGET_TOPIC}"
-    with raw_messages(spark, data_dir) as source:
+    with batched_messages(spark, data_dir) as source:
         # One stored table holds both topics.
         topics = {
             "kafka.broker.list": FOLDER_PREFIX,
@@ -95,7 +96,7 @@ def broker_feed(spark: SparkSession, data_dir: str, properties: str | None = Non
         settings = FeedSettings.read(spark, properties)
     else:
         work = Folder(spark, scratch_folder(spark, "topics"))
-        messages = read_table(spark, data_dir, "raw_messages")
+        messages = raw_messages(spark, data_dir)
         is_change = F.col("topic") == _CHANGE_TOPIC
         messages.where(is_change).write.parquet(f"{work.path}/{_CHANGE_TOPIC}")
         messages.where(~is_change).write.parquet(f"{work.path}/{_APP_TOPIC}")
@@ -122,7 +123,7 @@ def interaction_feed_restart(
     """
     schedule = Schedule(scratch_folder(spark, "checkpoint"))
     path = scratch_folder(spark, "feed")
-    with in_order(read_table(spark, data_dir, "raw_messages"), [stop_at]) as source:
+    with in_order(raw_messages(spark, data_dir), [stop_at]) as source:
         for run in (1, 2, 3):
             source.release()
             outputs = [feed.publish_traced(path, run)]
@@ -134,7 +135,7 @@ def feed_from_saved_offsets(
     spark: SparkSession, data_dir: str, group: str = "feed_main"
 ) -> DataFrame:
     """What the live feed publishes when it starts from a group's saved offsets."""
-    partitions = partitions_in(read_table(spark, data_dir, "raw_messages"))
+    partitions = partitions_in(raw_messages(spark, data_dir))
     offsets = start_offsets(_offset_store(spark, data_dir).saved(group), partitions)
     messages = unread(in_place(spark, table_path(data_dir, "raw_messages")).stream(), offsets)
     schedule, path = Schedule(scratch_folder(spark, "checkpoint")), scratch_folder(spark, "feed")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.feed.records import RECORD_SCHEMA
+from feedloom.plans.inputs import job_posts
 from feedloom.plans.replaying import replay
 from feedloom.sources.folders import read_appended, read_output
 from feedloom.sources.scratch import scratch_folder
@@ -32,7 +33,7 @@ def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed records with their posts' details, and whether each post was open."""
-    posts = partial(read_table, spark, data_dir, "job_posts")
+    posts = partial(job_posts, spark, data_dir)
     path = scratch_folder(spark, "enriched")
     replay(spark, data_dir, partial(copies.start_enriched_feed, read_posts=posts, path=path))
     return read_output(spark, path, copies.ENRICHED_SCHEMA, "parquet")

@@ -6,12 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.feed.interactions import (
-    archived_interactions,
-    distinct_interactions,
-    having,
-    user_posts,
-)
+from feedloom.feed.interactions import having, user_posts
 from feedloom.functions.times import epoch_second, timestamp_literal
 from feedloom.models import (
     browsing,
@@ -23,8 +18,8 @@ from feedloom.models import (
     propensity,
     segments,
 )
+from feedloom.plans.inputs import interactions, job_posts, raw_messages
 from feedloom.sources.scratch import materialize
-from feedloom.sources.tables import read_table
 
 
 def similar_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +32,7 @@ def post_recommendations(
 ) -> DataFrame:
     """For each user, ten posts similar to their history that have not closed by ``as_of``."""
     histories, closed_at = _histories(spark, data_dir), F.col("closed_at")
-    posts = read_table(spark, data_dir, "job_posts")
+    posts = job_posts(spark, data_dir)
     still_open = posts.where(closed_at.isNull() | (closed_at > timestamp_literal(as_of)))
     return neighbours.recommend_similar(histories, neighbours.similar_posts(histories), still_open)
 
@@ -49,17 +44,17 @@ def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of devices and accounts that were ever used together."""
-    return identity.identity_clusters(_interactions(spark, data_dir))
+    return identity.identity_clusters(interactions(spark, data_dir, repeats_matter=False))
 
 
 def post_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's PageRank over the moves that users make from post to post."""
-    return browsing.post_rank(_interactions(spark, data_dir))
+    return browsing.post_rank(interactions(spark, data_dir, repeats_matter=False))
 
 
 def post_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen numbers per post, such that posts that are viewed together lie close."""
-    return browsing.post_embeddings(_interactions(spark, data_dir))
+    return browsing.post_embeddings(interactions(spark, data_dir, repeats_matter=False))
 
 
 def post_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +64,7 @@ def post_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's appeal and each listing page's attention."""
-    exposures = click_model.listing_exposures(read_table(spark, data_dir, "raw_messages"))
+    exposures = click_model.listing_exposures(raw_messages(spark, data_dir))
     return click_model.position_bias(exposures)
 
 
@@ -81,8 +76,9 @@ def learned_recommendations(
     Prints their hit rate on the later interactions, next to that of the most popular posts.
     """
     earlier = F.col("event_time") < epoch_second(train_until)
+    rows = interactions(spark, data_dir, repeats_matter=False)
     pairs = materialize(
-        having(_interactions(spark, data_dir), "user_id", "post_id", "event_time")
+        having(rows, "user_id", "post_id", "event_time")
         .groupBy("user_id", "post_id")
         .agg(F.max(earlier).alias("is_earlier"))
     )
@@ -102,27 +98,20 @@ def apply_propensity(
 
     Prints how good these predictions turned out to be.
     """
-    posts = read_table(spark, data_dir, "job_posts")
-    interactions = distinct_interactions(read_table(spark, data_dir, "feed_archive"))
-    predictions = materialize(
-        propensity.apply_propensity(interactions, posts, epoch_second(predict_from))
-    )
+    rows, posts = interactions(spark, data_dir), job_posts(spark, data_dir)
+    predictions = materialize(propensity.apply_propensity(rows, posts, epoch_second(predict_from)))
     _report("apply propensity", propensity.prediction_quality(predictions))
     return predictions
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of users, by the kinds of work that they look at."""
-    posts = read_table(spark, data_dir, "job_posts")
-    return segments.user_segments(user_posts(_interactions(spark, data_dir)), posts)
-
-
-def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_interactions(read_table(spark, data_dir, "feed_archive"))
+    histories = user_posts(interactions(spark, data_dir, repeats_matter=False))
+    return segments.user_segments(histories, job_posts(spark, data_dir))
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(user_posts(_interactions(spark, data_dir)))
+    return materialize(user_posts(interactions(spark, data_dir, repeats_matter=False)))
 
 
 def _report(subject: str, figures: dict) -> None:

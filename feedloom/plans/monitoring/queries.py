@@ -5,69 +5,70 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.feed import changes
 from feedloom.feed.records import feed_records
 from feedloom.monitoring import consumers, delivery, device_clocks, feed_quality, logging_quality
+from feedloom.plans.inputs import raw_messages
 from feedloom.sources.tables import POSITION, read_table
 
 
 def message_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each topic and day take each route, both, or neither."""
-    return delivery.message_routes(_messages(spark, data_dir))
+    return delivery.message_routes(raw_messages(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that never arrived."""
-    return delivery.offset_gaps(_messages(spark, data_dir))
+    return delivery.offset_gaps(raw_messages(spark, data_dir))
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads that came more than once, and the surplus feed records that they cause."""
-    return delivery.redelivered_messages(_messages(spark, data_dir))
+    return delivery.redelivered_messages(raw_messages(spark, data_dir))
 
 
 def hourly_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly volume, marked where it stalls or floods."""
-    return delivery.hourly_volume_alerts(_messages(spark, data_dir))
+    return delivery.hourly_volume_alerts(raw_messages(spark, data_dir))
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly messages spread over the partitions, and which key causes it."""
-    return delivery.partition_load(_messages(spark, data_dir))
+    return delivery.partition_load(raw_messages(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition."""
     commits = read_table(spark, data_dir, "offset_commits")
-    return consumers.consumer_lag(_messages(spark, data_dir), commits)
+    return consumers.consumer_lag(raw_messages(spark, data_dir), commits)
 
 
 def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits that moved a group backwards, and how many messages they would repeat."""
     commits = read_table(spark, data_dir, "offset_commits")
-    return consumers.offset_rewinds(_messages(spark, data_dir), commits)
+    return consumers.offset_rewinds(raw_messages(spark, data_dir), commits)
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each event field is missing, per day, platform and app version."""
-    return logging_quality.field_completeness(_messages(spark, data_dir))
+    return logging_quality.field_completeness(raw_messages(spark, data_dir))
 
 
 def param_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters and group fields that the apps send, and which are new or gone."""
-    return logging_quality.param_catalog(_messages(spark, data_dir))
+    return logging_quality.param_catalog(raw_messages(spark, data_dir))
 
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices whose clocks are usually more than two minutes off."""
-    return device_clocks.wrong_clocks(device_clocks.event_skews(_messages(spark, data_dir)))
+    return device_clocks.wrong_clocks(device_clocks.event_skews(raw_messages(spark, data_dir)))
 
 
 def corrected_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of devices with wrong clocks, with the time at which they likely happened."""
-    return device_clocks.corrected_times(device_clocks.event_skews(_messages(spark, data_dir)))
+    return device_clocks.corrected_times(device_clocks.event_skews(raw_messages(spark, data_dir)))
 
 
 def false_applies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages published as applications although their action is no insert."""
-    found = changes.false_applies(_messages(spark, data_dir))
+    found = changes.false_applies(raw_messages(spark, data_dir))
     return found.selectExpr(*POSITION, "action", "user_id", "post_id", "create_at AS time")
 
 
@@ -85,13 +86,9 @@ def republished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how late clicks and applications arrive each day."""
-    return feed_quality.delay_quantiles(_messages(spark, data_dir))
+    return feed_quality.delay_quantiles(raw_messages(spark, data_dir))
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices, users and posts that dominate the feed, with estimated counts."""
-    return feed_quality.heavy_hitters(feed_records(_messages(spark, data_dir)))
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_messages")
+    return feed_quality.heavy_hitters(feed_records(raw_messages(spark, data_dir)))

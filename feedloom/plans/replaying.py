@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.sizes import tasks_for
+from feedloom.plans.inputs import raw_messages
 from feedloom.sources.replay import Replay, in_any_order, in_order
 from feedloom.sources.scratch import scratch_folder
-from feedloom.sources.tables import read_table, table_path
+from feedloom.sources.tables import table_path
 from feedloom.streaming.running import Schedule
 from feedloom.streaming.stopping import running
 
@@ -19,12 +20,12 @@ Finish = Callable[[SparkSession, StreamingQuery, Schedule], None]
 BATCHES = 3
 
 
-def raw_messages(
+def batched_messages(
     spark: SparkSession, data_dir: str, ordered: bool = False
 ) -> AbstractContextManager[Replay]:
     """All raw messages in several batches; with ``ordered``, in order of arrival."""
     if ordered:
-        return in_order(read_table(spark, data_dir, "raw_messages"), BATCHES)
+        return in_order(raw_messages(spark, data_dir), BATCHES)
     return in_any_order(spark, table_path(data_dir, "raw_messages"), BATCHES)
 
 
@@ -39,10 +40,10 @@ def replay(
     schedule = Schedule(
         scratch_folder(spark, "checkpoint"),
         interval=0,
-        shuffle_tasks=tasks_for(read_table(spark, data_dir, "raw_messages")),
+        shuffle_tasks=tasks_for(raw_messages(spark, data_dir)),
     )
     with (
-        raw_messages(spark, data_dir, ordered) as source,
+        batched_messages(spark, data_dir, ordered) as source,
         running(start(source.stream(), schedule)) as query,
     ):
         source.feed(query)

@@ -10,6 +10,7 @@ from feedloom.jobs.applications import ApplicationTable, status_history
 from feedloom.jobs.event_table import EventTable
 from feedloom.jobs.history import InteractionHistory
 from feedloom.jobs.post_stats import DailyPostStats
+from feedloom.plans.inputs import raw_messages
 from feedloom.sources.folders import write_table
 from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import read_table
@@ -25,7 +26,7 @@ def interaction_history_merge(
 ) -> DataFrame:
     """The archived interactions after the raw messages before and from ``cut`` are merged in."""
     history = _archived_history(spark, data_dir)
-    for increment in _split(read_table(spark, data_dir, "raw_messages"), "received_at", cut):
+    for increment in _split(raw_messages(spark, data_dir), "received_at", cut):
         history.merge(increment)
     return history.read()
 
@@ -43,7 +44,7 @@ def post_daily_stats(
 def decoded_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored app events after their URL-encoded times have been repaired."""
     table = EventTable(spark, scratch_folder(spark, "events"))
-    table.store(read_table(spark, data_dir, "raw_messages"))
+    table.store(raw_messages(spark, data_dir))
     table.repair_encoded_times()
     return table.read()
 
@@ -52,14 +53,14 @@ def applications_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current applications: the snapshot after all inserts, updates and deletes."""
     table = ApplicationTable(spark, scratch_folder(spark, "applications"))
     table.load(read_table(spark, data_dir, "applications"))
-    table.merge(read_table(spark, data_dir, "raw_messages"))
+    table.merge(raw_messages(spark, data_dir))
     return table.read()
 
 
 def application_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's statuses, each with the period in which it held."""
     history = status_history(
-        read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "raw_messages")
+        read_table(spark, data_dir, "applications"), raw_messages(spark, data_dir)
     )
     return write_table(history, f"{scratch_folder(spark, 'applications')}/status_history")
 

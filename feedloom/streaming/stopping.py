@@ -20,12 +20,9 @@ _REQUESTS = "stop_requests"
 
 
 def stop_when_idle(query: StreamingQuery, patience: float = 60) -> None:
-    """Stop as soon as no batch is under way, or after ``patience`` seconds without a pause."""
-    deadline = time.monotonic() + patience
-    while query.isActive and time.monotonic() < deadline:
-        status = query.status
-        if not (status["isTriggerActive"] and status["isDataAvailable"]):
-            break
+    """Stop once the batch that is under way has ended, or after ``patience`` seconds."""
+    deadline, finished = time.monotonic() + patience, _last_finished(query)
+    while _is_busy(query) and _last_finished(query) == finished and time.monotonic() < deadline:
         time.sleep(0.05)
     query.stop()
 
@@ -59,6 +56,16 @@ def request_stop(spark: SparkSession, checkpoint: str) -> None:
     (folder / _REQUESTS).write_text(uuid.uuid4().hex, "")
 
 
+def _is_busy(query: StreamingQuery) -> bool:
+    status = query.status
+    return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
+
+
+def _last_finished(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return None if progress is None else progress.timestamp
+
+
 @contextmanager
 def _caught(*numbers: signal.Signals) -> Iterator[threading.Event]:
     signalled = threading.Event()

@@ -55,12 +55,12 @@ def test_stream_and_live(spark, topics, tmp_path):
     assert rows_of(recent.read()) == [(7, 1, 9, MONDAY, "apply")]
 
 
-def test_update_and_export(spark, awkward_tables, tmp_path):
-    for job in ("load-applications", "merge-applications"):
-        main(["update", job, f"{tmp_path}/stored", awkward_tables])
-    main(["export", "applications", f"{tmp_path}/stored", f"{tmp_path}/plain"])
-    exported = spark.read.parquet(f"{tmp_path}/plain")
-    assert_matches_sql(exported, awkward_tables, statement("applications_merge"))
+def test_a_report_over_an_exported_history(spark, awkward_tables, tmp_path):
+    main(["update", "load-history", f"{tmp_path}/stored", awkward_tables])
+    main(["export", "history", f"{tmp_path}/stored", f"{tmp_path}/interaction_history.parquet"])
+    main(["query", "device_sessions", str(tmp_path), "--output", f"{tmp_path}/sessions"])
+    written = spark.read.parquet(f"{tmp_path}/sessions")
+    assert_matches_sql(written, awkward_tables, statement("device_sessions"))
 
 
 def test_every_update_writes_its_table(spark, awkward_tables, tmp_path):
@@ -70,9 +70,3 @@ def test_every_update_writes_its_table(spark, awkward_tables, tmp_path):
 
     with ThreadPoolExecutor(4) as threads:
         list(threads.map(update, UPDATES))
-
-
-def test_query(spark, awkward_tables, tmp_path):
-    main(["query", "message_routes", awkward_tables, "--output", f"{tmp_path}/routes"])
-    written = spark.read.parquet(f"{tmp_path}/routes")
-    assert_matches_sql(written, awkward_tables, statement("message_routes"))
