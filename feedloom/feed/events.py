@@ -68,11 +68,18 @@ def without_missing(events: DataFrame, *fields: str) -> DataFrame:
     return settled(events, *fields).where(~F.array_contains(F.array(*fields), MISSING))
 
 
+def may_be_real_click(body: Column) -> Column:
+    """A cheap test that every real click passes, and that spares most other logs their parsing."""
+    return body.contains("atype=click")
+
+
 def is_qualified_click(page: str) -> Column:
     """Whether an app event is a real click on a post on the given page."""
     return (F.col("page") == page) & (F.col("atype") == "click") & (F.col("post_id") != MISSING)
 
 
-def qualified_clicks(events: DataFrame, page: str = HOME_PAGE) -> DataFrame:
-    """The app events that are real clicks on a post on the given page."""
+def qualified_clicks(messages: DataFrame, page: str = HOME_PAGE, zone: str = "UTC") -> DataFrame:
+    """Those of ``app_events`` that are real clicks on a post on the given page."""
+    logs = app_logs(messages).where(may_be_real_click(F.col("body")))
+    events = with_event_fields(logs, zone).drop("body")
     return settled(events, "page", "atype", "post_id").where(is_qualified_click(page))

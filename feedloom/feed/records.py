@@ -12,6 +12,7 @@ from feedloom.feed.events import (
     BODY_MEMBER,
     app_events,
     is_qualified_click,
+    may_be_real_click,
     qualified_clicks,
     with_event_fields,
 )
@@ -86,14 +87,8 @@ def outcomes(messages: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
         )
     )
     is_click, is_apply = outcome == CLICK, outcome == APPLY
-    extracted = with_event_fields(judged, rules.zone)
-    if rules.click_page is not None:
-        unqualified = is_click & ~is_qualified_click(rules.click_page)
-        tightened = extracted.withColumn("outcome", F.when(unqualified, IGNORED).otherwise(outcome))
-        extracted = settled(tightened, "outcome")
-
     of_apply = {"uuid": F.lit(MISSING)} | {name: F.col(f"_apply_{name}") for name in _APPLY_MEMBERS}
-    return extracted.select(
+    return _with_events(judged, rules).select(
         *messages.columns,
         "outcome",
         *(
@@ -104,6 +99,18 @@ def outcomes(messages: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
     )
 
 
+def _with_events(judged: DataFrame, rules: FeedRules) -> DataFrame:
+    """Add the event fields, and let the clicks that the rules do not want be ignored."""
+    if rules.click_page is None:
+        return with_event_fields(judged, rules.zone)
+    body, outcome = F.col("body"), F.col("outcome")
+    promising = judged.withColumn("body", F.when(may_be_real_click(body), body))
+    unwanted = (outcome == CLICK) & ~is_qualified_click(rules.click_page)
+    events = with_event_fields(promising, rules.zone)
+    tightened = events.withColumn("outcome", F.when(unwanted, IGNORED).otherwise(outcome))
+    return settled(tightened, "outcome")
+
+
 def _verdicts(rules: FeedRules) -> Column:
     """A message's click, its apply and its other outcome, each null where it has none."""
     parsed, app_log, insert = F.col("_members"), F.col("_app_log"), F.col("_insert")
@@ -164,9 +171,10 @@ def click_records(
     messages: DataFrame, rules: FeedRules = FeedRules(), keep: Sequence[str] = ()
 ) -> DataFrame:
     """The clicks of ``feed_records``, from a scan that the app-log route's test is pushed into."""
-    events = app_events(messages, rules.zone)
-    if rules.click_page is not None:
-        events = qualified_clicks(events, rules.click_page)
+    if rules.click_page is None:
+        events = app_events(messages, rules.zone)
+    else:
+        events = qualified_clicks(messages, rules.click_page, rules.zone)
     return events.withColumn("click_or_apply", F.lit(CLICK)).select(*keep, *RECORD_FIELDS)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.models.recommending import best_new_posts
 from feedloom.operators.communities import bipartite_communities
 from feedloom.operators.joins import lookup, with_group_total
-from feedloom.operators.ranking import top_k
 from feedloom.operators.sequences import Sequences, running_sum, total
 from feedloom.sources.scratch import materialize
 
@@ -32,101 +32,73 @@ def post_communities(histories: DataFrame) -> DataFrame:
     )
 
 
-def recommend_from_markets(
-    histories: DataFrame, places: int = 10, roaming: float = 0.25
-) -> DataFrame:
-    """For each user, the new posts that they are most likely to touch next.
+class MarketRecommender:
+    """Learns the markets and their posts' popularity from the users' histories.
 
     A user's taste is the share of their history in each market. The model has them pick a market
-    by taste and then a post of it by popularity, or with the chance ``roaming`` any post by
-    popularity. ``score`` is the resulting probability.
-    """
-    markets = materialize(post_markets(histories))
-    touched = lookup(histories, markets, ["post_id"]).groupBy("user_id", "market").count()
-    tastes = with_group_total(touched, ["user_id"], "count", "length").selectExpr(
-        "user_id", "market", "count AS touched", f"(1 - {roaming}D) * count / length AS taste"
-    )
-    shelves = markets.unionByName(markets.withColumn("market", F.lit(_EVERYWHERE)))
-    tastes = tastes.unionByName(_no_tastes(histories))
-    return _best_new_posts(histories, tastes, shelves, roaming, places)
+    by taste and then a post of it by popularity, or now and then any post by popularity.
 
+    Args:
+        histories: A stored table of distinct ``user_id`` and ``post_id``.
+    """
 
-def recommend_popular(histories: DataFrame, places: int = 10) -> DataFrame:
-    """For each user, the new posts with the most users: the yardstick for other recommenders."""
-    audiences = histories.groupBy("post_id").agg(F.count("*").alias("audience"))
-    shelf = audiences.withColumn("market", F.lit(_EVERYWHERE).cast("bigint"))
-    return _best_new_posts(histories, _no_tastes(histories), shelf, 1.0, places)
-
+    def __init__(self, histories: DataFrame) -> None:
+        self._histories = histories
+        self._markets = materialize(post_markets(histories))
+        self._rankings = materialize(_rankings(self._markets, histories.count()))
 
-def _no_tastes(histories: DataFrame) -> DataFrame:
-    lengths = histories.groupBy("user_id").agg(F.count("*").alias("touched"))
-    return lengths.selectExpr("user_id", f"{_EVERYWHERE}L AS market", "touched", "0D AS taste")
+    def recommend(self, places: int = 10, roaming: float = 0.25) -> DataFrame:
+        """For each user, the new posts that they are most likely to touch next.
 
+        ``score`` is that probability, and ``roaming`` the chance of a pick that ignores taste.
+        """
+        in_markets = lookup(self._histories, self._markets, ["post_id"])
+        touched = in_markets.groupBy("user_id", "market").agg(F.count("*").alias("touched"))
+        tastes = with_group_total(touched, ["user_id"], "touched", "length").selectExpr(
+            *touched.columns, f"(1 - {roaming}D) * touched / length AS taste"
+        )
+        return self._best_new_posts(tastes.unionByName(self._no_tastes()), roaming, places)
+
+    def most_popular(self, places: int = 10) -> DataFrame:
+        """For each user, the new posts with the most users: the yardstick for a recommender."""
+        return self._best_new_posts(self._no_tastes(), 1.0, places)
+
+    def _no_tastes(self) -> DataFrame:
+        lengths = self._histories.groupBy("user_id").agg(F.count("*").alias("touched"))
+        return lengths.selectExpr("user_id", f"{_EVERYWHERE}L AS market", "touched", "0D AS taste")
+
+    def _best_new_posts(self, tastes: DataFrame, roaming: float, places: int) -> DataFrame:
+        """The exact top of all posts for each user, without scoring all posts.
+
+        Within a market the score grows with popularity. So a user who has touched n of a market's
+        posts finds their best new ones among its n + ``places`` most popular.
+        """
+        last = f"touched + {places}"
+        # In two steps, so that a crawler's places never form one huge array.
+        wanted = tastes.selectExpr(
+            "*", f"explode(sequence(1, {last}, {_PLACES_PER_ROW})) AS first"
+        ).selectExpr(
+            *tastes.columns,
+            f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) AS place",
+        )
+        scored = lookup(wanted, self._rankings, ["market", "place"]).selectExpr(
+            "user_id", "post_id", f"taste * local_share + {roaming}D * overall_share AS score"
+        )
+        return best_new_posts(scored, self._histories, places, F.max("score").alias("score"))
 
-def _best_new_posts(
-    histories: DataFrame, tastes: DataFrame, shelves: DataFrame, roaming: float, places: int
-) -> DataFrame:
-    """The exact top of all posts for each user, without scoring all posts.
 
-    Within a market the score grows with popularity. So a user who has touched n of a market's posts
-    finds their best new ones among its n + ``places`` most popular.
-    """
-    shelves = shelves.withColumn("obscurity", -F.col("audience"))
-    ranked = materialize(
-        Sequences.of(shelves, ["market"], ["obscurity", "post_id"])
+def _rankings(markets: DataFrame, all_touches: int) -> DataFrame:
+    """The posts of each market, and of all together, by popularity and with their shares of it."""
+    listed = markets.unionByName(markets.withColumn("market", F.lit(_EVERYWHERE)))
+    listed = listed.withColumn("obscurity", -F.col("audience"))
+    return (
+        Sequences.of(listed, ["market"], ["obscurity", "post_id"])
         .add(place=running_sum(F.lit(1)), volume=total("audience"))
         .rows.selectExpr(
             "market",
             "place",
             "post_id",
             "audience / volume AS local_share",
-            f"audience / {max(histories.count(), 1)} AS overall_share",
+            f"audience / {max(all_touches, 1)} AS overall_share",
         )
     )
-    last = f"touched + {places}"
-    # In two steps, so that a crawler's places never form one huge array.
-    stretches = tastes.selectExpr("*", f"explode(sequence(1, {last}, {_PLACES_PER_ROW})) AS first")
-    wanted = stretches.selectExpr(
-        "user_id",
-        "market",
-        "taste",
-        f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) AS place",
-    )
-    scored = lookup(wanted, ranked, ["market", "place"]).selectExpr(
-        "user_id", "post_id", f"taste * local_share + {roaming}D * overall_share AS score"
-    )
-    # The history joins in as rows without a score, which marks its posts in the same aggregation.
-    candidates = (
-        scored.unionByName(histories, allowMissingColumns=True)
-        .groupBy("user_id", "post_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("in_history"))
-        .where("NOT in_history")
-    )
-    best = top_k(candidates, ["user_id"], [F.desc("score"), "post_id"], places)
-    return best.select("user_id", "rank", "post_id", "score")
-
-
-def hit_rates(histories: DataFrame, later: DataFrame, **recommendations: DataFrame) -> dict:
-    """How well each named set of recommendations foresees the ``later`` pairs of user and post.
-
-    Test users are the known users who later touch a known post that is new to them. A hit is a test
-    user who later touches a recommended post.
-    """
-    known = later
-    for column in ("user_id", "post_id"):
-        known = lookup(known, histories.select(column).distinct(), [column], "left_semi")
-    pair = ["user_id", "post_id"]
-    sources = known.selectExpr(*pair, "'later' AS source")
-    for name, rows in {"history": histories, **recommendations}.items():
-        sources = sources.unionByName(rows.select(*pair, F.lit(name).alias("source")))
-    names = ("later", "history", *recommendations)
-    flags = [F.bool_or(F.col("source") == name).alias(name) for name in names]
-    users = (
-        sources.groupBy(*pair)
-        .agg(*flags)
-        .where("later AND NOT history")
-        .groupBy("user_id")
-        .agg(*(F.bool_or(name).alias(name) for name in recommendations))
-    )
-    rates = (F.avg(F.col(name).cast("int")).alias(f"{name}_hit_rate") for name in recommendations)
-    return users.agg(F.count("*").alias("test_users"), *rates).first().asDict()

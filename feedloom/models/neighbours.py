@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.models.recommending import best_new_posts
 from feedloom.operators.joins import lookup
 from feedloom.operators.ranking import top_k
 from feedloom.operators.sizes import shuffle_tasks
@@ -175,16 +176,5 @@ def recommend_similar(
     votes = lookup(histories, links, ["post_id"]).selectExpr(
         "user_id", "similar_post_id AS post_id", "shared_users"
     )
-    # The history joins in as rows without a vote, which marks its posts in the same aggregation.
-    candidates = (
-        votes.unionByName(histories, allowMissingColumns=True)
-        .groupBy("user_id", "post_id")
-        .agg(
-            F.sum("shared_users").alias("score"),
-            F.count("shared_users").alias("sources"),
-            F.bool_or(F.isnull("shared_users")).alias("in_history"),
-        )
-        .where("NOT in_history")
-    )
-    ranked = top_k(candidates, ["user_id"], [F.desc("score"), "post_id"], places)
-    return ranked.select("user_id", "rank", "post_id", "score", "sources")
+    totals = F.sum("shared_users").alias("score"), F.count("shared_users").alias("sources")
+    return best_new_posts(votes, histories, places, *totals)

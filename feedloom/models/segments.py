@@ -2,70 +2,72 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feed.interactions import having
 from feedloom.operators.joins import lookup
 from feedloom.sources.scratch import materialize
-from feedloom.sources.tables import small_table
-
-# A profile has one number per category, so the categories must be a list of modest length.
-_MAX_CATEGORIES = 2000
 
 
 def user_segments(
-    histories: DataFrame, posts: DataFrame, segments: int = 8, min_posts: int = 3, seed: int = 0
+    histories: DataFrame,
+    posts: DataFrame,
+    segments: int = 8,
+    min_posts: int = 3,
+    max_axes: int = 64,
+    seed: int = 0,
 ) -> DataFrame:
-    """Each user's k-means ``segment``, by the share of their posts in each category.
+    """Each user's k-means ``segment``, by their profile: the share of their posts in each category.
 
     ``histories`` has distinct ``user_id`` and ``post_id``. Users with fewer than ``min_posts``
-    posts of a known category are left out. ``distance`` is from the user's profile to the mean
-    profile of their segment.
+    posts of a known category are left out. If there are more than ``max_axes`` categories, k-means
+    sees the rarest as one. ``distance``, from the user's profile to the mean profile of their
+    segment, is always exact.
     """
-    profiles = materialize(_profiles(histories, posts).where(F.col("posts") >= min_posts))
-    if profiles.isEmpty():
-        schema = "user_id bigint, posts bigint, segment int, distance double"
-        return small_table(histories.sparkSession, [], schema)
+    categorized = having(posts, "category").select("post_id", "category")
+    counts = materialize(
+        lookup(histories, categorized, ["post_id"]).groupBy("user_id", "category").count()
+    )
+    users = materialize(_profiles(counts, max_axes).where(F.col("posts") >= min_posts))
+    if users.isEmpty():
+        return _with_distances(users.withColumn("segment", F.lit(0)), counts)
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    points = users.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
-    assigned = model.transform(points).drop("features")
-    centres = (
-        assigned.select("segment", F.posexplode("profile").alias("axis", "share"))
-        .groupBy("segment", "axis")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("segment")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "share")))["share"].alias("centre"))
-    )
-    squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    # There is one centre per segment.
-    return assigned.join(F.broadcast(centres), "segment").selectExpr(
-        "user_id",
-        "posts",
-        "segment",
-        f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)) AS distance",
-    )
+    return _with_distances(model.transform(points), counts)
 
 
-def _profiles(histories: DataFrame, posts: DataFrame) -> DataFrame:
-    categorized = having(posts, "category").select("post_id", "category")
-    found = categorized.select("category").distinct().take(_MAX_CATEGORIES + 1)
-    if len(found) > _MAX_CATEGORIES:
-        raise ValueError(f"profiles need at most {_MAX_CATEGORIES} categories")
-    categories = F.lit(sorted(row.category for row in found)).cast("array<string>")
+def _profiles(counts: DataFrame, max_axes: int) -> DataFrame:
+    totals = counts.groupBy("category").agg(F.sum("count").alias("total"))
+    most_used = totals.orderBy(F.desc("total"), "category").take(max_axes - 1)
+    common = [row.category for row in most_used]
+    # All other categories are not found in the list, and so share axis 0.
+    axis = F.array_position(F.lit(common).cast("array<string>"), F.col("category"))
+    shares = (f"sum(IF(axis = {n}, count, 0)) / sum(count)" for n in range(len(common) + 1))
+    return (
+        counts.withColumn("axis", axis)
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("posts"), F.expr(f"array({', '.join(shares)}) AS profile"))
+    )
 
-    def share(category: Column) -> Column:
-        return F.zeroifnull(F.col("counts")[category]) / F.col("posts")
 
+def _with_distances(users: DataFrame, counts: DataFrame) -> DataFrame:
+    """Expands |profile - centre|², so that a user needs rows only for their own categories."""
+    users = materialize(users.select("user_id", "posts", "segment"))
+    shares = lookup(counts, users, ["user_id"]).withColumn("share", F.expr("count / posts"))
+    sums = materialize(shares.groupBy("segment", "category").agg(F.sum("share").alias("sum")))
+    # Both broadcasts have one row per segment.
+    sizes = users.groupBy("segment").agg(F.count("*").alias("size"))
+    lengths = sums.groupBy("segment").agg(F.expr("sum(sum * sum) AS squares"))
     return (
-        lookup(histories, categorized, ["post_id"])
-        .groupBy("user_id", "category")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("posts"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
+        lookup(shares, sums, ["segment", "category"])
+        .groupBy(*users.columns)
+        .agg(F.expr("sum(share * share) AS own"), F.expr("sum(share * sum) AS shared"))
+        .join(F.broadcast(sizes), "segment")
+        .join(F.broadcast(lengths), "segment")
+        .selectExpr(
+            *users.columns,
+            "sqrt(greatest(own - 2 * shared / size + squares / size / size, 0)) AS distance",
         )
-        .select("user_id", "posts", F.transform(categories, share).alias("profile"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import RepeatedLookup, lookup
 from feedloom.sources.scratch import materialize
+from feedloom.sources.tables import small_table
 
 # A longer chain of steps would cost more in planning than it saves in writing.
 _STEPS_PER_WRITE = 5
@@ -72,15 +73,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         nodes.where("weight_out = 0").selectExpr("node", f"{_EVERYONE}L", f"{1 / count}D")
     )
     # The common score flows along all links. An empty link keeps the extra node in every step.
-    common = (
-        links.union(links.limit(1).selectExpr("node", f"{_EVERYONE}L", "0D"))
-        .groupBy(F.lit(_EVERYONE).alias("node"), "target")
-        .sum("share")
-    )
+    spark = edges.sparkSession
+    empty = small_table(spark, [(_EVERYONE, _EVERYONE, 0.0)], links.schema.toDDL())
+    common = links.union(empty).groupBy(F.lit(_EVERYONE).alias("node"), "target").sum("share")
     jump = f"IF(target = {_EVERYONE}, {(1 - damping) / count}D, 0D)"
     received = F.expr(f"{damping}D * sum(share * own) + {jump} AS own")
 
-    scores = nodes.limit(1).selectExpr(f"{_EVERYONE}L AS node", f"{1 / count}D AS own")
+    scores = small_table(spark, [(_EVERYONE, 1 / count)], "node bigint, own double")
     with RepeatedLookup(materialize(links.union(common)), ["node"]) as by_source:
         for step in range(1, iterations + 1):
             flows = by_source.join(scores, sized_like=nodes)

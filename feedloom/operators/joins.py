@@ -68,8 +68,8 @@ class RepeatedLookup:
 def _salt(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys]:
     stored = rereadable(facts)
     hot = HotKeys.of(stored, keys)
-    # A hash of the row rather than a random number, so that a retried task salts alike.
-    lane = F.pmod(F.xxhash64(*stored.columns), F.lit(hot.lanes)).cast("int")
+    # By the row's place in its files: a retried task salts alike, and even equal rows part ways.
+    lane = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(hot.lanes))
     return stored.withColumn(_LANE, F.when(hot.matches(), lane).otherwise(0)), hot
 
 

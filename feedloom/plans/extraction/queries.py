@@ -12,6 +12,8 @@ from feedloom.plans.inputs import raw_messages
 from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import POSITION, read_table
 
+_EVENT_COLUMNS = (*POSITION, "received_at", *EVENT_FIELDS)
+
 # Parameters that analysts often need and that an app event leaves out.
 FURTHER_PARAMS = {
     **RELEASE_PARAMS,
@@ -41,13 +43,12 @@ def filter_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device, user, time, page, post and action of every app log."""
-    extracted = events.app_events(raw_messages(spark, data_dir))
-    return extracted.select(*POSITION, "received_at", *EVENT_FIELDS)
+    return events.app_events(raw_messages(spark, data_dir)).select(*_EVENT_COLUMNS)
 
 
 def qualified_clicks(spark: SparkSession, data_dir: str, page: str = HOME_PAGE) -> DataFrame:
     """The app events that are real clicks on a post on one page."""
-    return events.qualified_clicks(app_events(spark, data_dir), page)
+    return events.qualified_clicks(raw_messages(spark, data_dir), page).select(*_EVENT_COLUMNS)
 
 
 def nested_params(spark: SparkSession, data_dir: str) -> DataFrame:

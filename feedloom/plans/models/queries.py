@@ -18,6 +18,7 @@ from feedloom.models import (
     propensity,
     segments,
 )
+from feedloom.models.recommending import hit_rates
 from feedloom.plans.inputs import interactions, job_posts, raw_messages
 from feedloom.sources.scratch import materialize
 
@@ -83,10 +84,9 @@ def learned_recommendations(
         .agg(F.max(earlier).alias("is_earlier"))
     )
     histories = pairs.where("is_earlier").drop("is_earlier")
-    learned = materialize(job_markets.recommend_from_markets(histories))
-    popular = job_markets.recommend_popular(histories)
-    later = pairs.where("NOT is_earlier")
-    rates = job_markets.hit_rates(histories, later, learned=learned, popular=popular)
+    recommender = job_markets.MarketRecommender(histories)
+    learned, popular = materialize(recommender.recommend()), recommender.most_popular()
+    rates = hit_rates(histories, pairs.where("NOT is_earlier"), learned=learned, popular=popular)
     _report("recommendations", rates)
     return learned
 

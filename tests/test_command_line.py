@@ -1,6 +1,7 @@
 """The commands, run in this process. The messages are made up."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -25,9 +26,11 @@ def topics(tmp_path):
     return str(tmp_path / "topics")
 
 
-def test_list(capsys):
+def test_the_list_and_the_readme_name_every_query(capsys):
     main(["list"])
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert set(all_queries()) <= set(readme.split("`"))
 
 
 def test_batch(spark, topics, tmp_path):

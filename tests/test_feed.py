@@ -160,7 +160,7 @@ def test_safe_event_lines_read_back_unchanged(spark, awkward_tables):
         records.feed_records,
         lambda raw: records.feed_records(raw, FeedRules(click_page=HOME_PAGE)),
         lambda raw: having(typed_feed(raw), "user_id", "post_id", "event_time"),
-        lambda raw: events.qualified_clicks(events.app_events(raw)).select(*EVENT_FIELDS),
+        lambda raw: events.qualified_clicks(raw).select(*EVENT_FIELDS),
     ],
     ids=["feed", "strict", "typed", "qualified"],
 )

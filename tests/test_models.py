@@ -11,7 +11,7 @@ import pytest
 
 from feedloom.feed.interactions import distinct_interactions
 from feedloom.functions.times import DAY, WEEK
-from feedloom.models import job_markets, lookalikes, neighbours, propensity
+from feedloom.models import job_markets, lookalikes, neighbours, propensity, segments
 from feedloom.plans.models import queries
 from feedloom.sources.scratch import materialize
 from feedloom.sources.tables import read_table, small_table
@@ -161,7 +161,7 @@ def test_learned_recommendations_beat_the_most_popular_posts(spark, large_tables
 
 def test_a_user_with_few_new_posts_left_gets_them_all(spark):
     pairs = made_up_histories(30, posts=14, longest=9) | {(99, post) for post in range(14)}
-    found = job_markets.recommend_from_markets(table_of(spark, pairs))
+    found = job_markets.MarketRecommender(table_of(spark, pairs)).recommend()
     recommended = grouped(rows_of(found, "user_id", "post_id"))
     for user, posts in grouped(pairs).items():
         assert len(recommended.get(user, set()) - posts) == min(10, 14 - len(posts))
@@ -215,3 +215,14 @@ def test_segments_are_tight_and_each_user_is_nearest_to_their_own(spark, large_t
     assert np.allclose(distances[np.arange(len(found)), found.segment], found.distance, atol=1e-9)
     assert np.mean(distances.argmin(axis=1) == found.segment) >= 0.95
     assert (found.distance**2).sum() <= 0.65 * ((profiles - profiles.mean()) ** 2).sum().sum()
+
+
+def test_distances_are_exact_with_more_categories_than_axes(spark):
+    pairs = made_up_histories(60, posts=20, longest=6)
+    posts = spark.range(20).selectExpr("id AS post_id", "string(id) AS category")
+    found = segments.user_segments(table_of(spark, pairs), posts, 3, min_posts=1, max_axes=4)
+    found = found.toPandas().set_index("user_id").sort_index()
+
+    profiles = pd.crosstab(*map(pd.Series, zip(*pairs)), normalize="index")
+    centres = profiles.groupby(found.segment).transform("mean")
+    assert np.allclose(np.linalg.norm(profiles - centres, axis=1), found.distance, atol=1e-7)

@@ -58,8 +58,9 @@ def test_lookup_equals_a_join(spark, skewed, either_size, how):
     assert_same_rows(lookup(skewed, per_key, ["key"], how), skewed.join(per_key, "key", how))
 
 
-def test_lookup_spreads_hot_keys(spark, skewed, sixteen_tasks):
-    joined = lookup(skewed, spark.range(100).selectExpr("id AS key", "1 AS one"), ["key"], "left")
+def test_lookup_spreads_even_the_equal_rows_of_a_hot_key(spark, skewed, sixteen_tasks):
+    per_key = spark.range(100).selectExpr("id AS key", "1 AS one")
+    joined = lookup(skewed.select("key"), per_key, ["key"], "left")
     assert "Broadcast" not in physical_plan(joined)
     assert biggest_task(joined) < ROWS / 5
 
