@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from feedloom.cli import streams, tables
 from feedloom.cli.rules import add_rule_options, rules_in
+from feedloom.jobs.event_files import read_event_files
 from feedloom.jobs.publishing import publish_feed
 from feedloom.plans.catalog import AREAS, all_queries, queries_in
 from feedloom.session import build_session, local_session
@@ -29,6 +30,11 @@ def run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_feed(messages, options.output, rules_in(options))
 
 
+def run_lines(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn a folder of tab-separated event files into the input table event_lines."""
+    write_table(read_event_files(spark, options.input), options.output)
+
+
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = all_queries()[options.name](spark, options.tables)
@@ -62,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--format", choices=["parquet", "text"], default="parquet")
     add_rule_options(batch)
 
+    lines = command("lines", run_lines)
+    lines.add_argument("input", help="a folder of text files")
+    lines.add_argument("output", help="a folder that does not exist yet")
+
     stream = command("stream", streams.run_feed)
     live = command("live", streams.run_live_job, streams.JOBS)
     for each in (stream, live):

@@ -8,6 +8,7 @@ from feedloom.feed.events import EVENT_FIELDS
 from feedloom.feed.records import CLICK, RECORD_FIELDS, RECORD_SCHEMA
 from feedloom.functions import payloads
 from feedloom.operators.joins import lookup
+from feedloom.operators.sequences import Sequences, running_sum
 from feedloom.sources.folders import Folder, write_routed_lines
 from feedloom.sources.scratch import materialize
 from feedloom.sources.tables import POSITION, SCHEMAS, small_table
@@ -31,6 +32,21 @@ def export_event_lines(events: DataFrame, path: str) -> DataFrame:
     return rendered.select(*POSITION, "line", "safe")
 
 
+def read_event_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of text files as ``file_name``, ``line_no`` from 1, and ``line``.
+
+    A big file is read and numbered by several tasks.
+    """
+    unnumbered = spark.read.text(path).select(
+        "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    files = Sequences.of(materialize(unnumbered), ["file_name"], ["block", "place"])
+    return files.add(line_no=running_sum(F.lit(1))).rows.select("file_name", "line_no", "line")
+
+
 class Backfill:
     """Publishes old event files as click messages, each file once.
 

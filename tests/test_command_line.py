@@ -11,6 +11,8 @@ from feedloom.functions.times import HOUR
 from feedloom.jobs.publishing import published_records
 from feedloom.plans.catalog import all_queries
 from feedloom.plans.statements import statement
+from feedloom.session import session_settings
+from feedloom.sources.tables import read_table
 from feedloom.sources.topics import FolderTopics
 from feedloom.streaming.visitors import RecentPosts
 from tests.building import MONDAY, app_log, change, rows_of
@@ -40,6 +42,18 @@ def test_batch(spark, topics, tmp_path):
     assert rows_of(written) == [("d", "7", "9", "click", str(MONDAY - 8 * HOUR))]
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, nothing_is_small):
+    files = {"big.tsv": [f'深"\t{number}\t' for number in range(3000)], "small.tsv": ["a", "", "b"]}
+    (tmp_path / "files").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "files" / name).write_text("\n".join(lines), "utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
+        main(["lines", f"{tmp_path}/files", f"{tmp_path}/event_lines.parquet"])
+
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert rows_of(read_table(spark, str(tmp_path), "event_lines")) == expected
+
+
 def test_stream_and_live(spark, topics, tmp_path):
     properties = tmp_path / "feed.properties"
     properties.write_text(

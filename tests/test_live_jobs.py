@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from feedloom.cli.streams import JOBS, LiveJob
-from feedloom.feed.records import RECORD_SCHEMA, FeedRules
+from feedloom.feed.records import RECORD_SCHEMA, FeedRules, feed_records
 from feedloom.functions.times import DAY, WEEK
 from feedloom.plans.statements import statement
 from feedloom.sources.folders import read_appended, read_output
-from feedloom.sources.replay import catch_up, in_order
-from feedloom.sources.tables import read_table
+from feedloom.sources.replay import catch_up, in_order, in_place
+from feedloom.sources.tables import read_table, table_path
+from feedloom.sources.topics import read_messages
 from feedloom.streaming import conversions, copies
 from feedloom.streaming.applications import ApplicationCounts
 from feedloom.streaming.posts import PostCounts, TrendingPosts
@@ -92,6 +93,16 @@ def test_a_time_in_the_future_is_set_aside_and_costs_no_other_record(spark, tmp_
     assert rows_of(set_aside) == [(None,), (MONDAY - 1,), (MONDAY + 500 * WEEK,)]
 
 
+def test_landed_messages_can_be_replayed(spark, awkward_tables, tmp_path):
+    source = table_path(awkward_tables, "raw_messages")
+    for store in (f"{tmp_path}/landed", f"{tmp_path}/landed-again"):
+        stream = in_place(spark, source).stream()
+        copies.start_landing(stream, Schedule(f"{store}-checkpoint"), store).awaitTermination()
+        source = store
+    replayed = feed_records(read_messages(spark, source))
+    assert_matches_sql(replayed, awkward_tables, statement("interaction_feed"))
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     with in_order(messages(spark, app_log()), 1) as source:
