@@ -13,6 +13,7 @@ from feedloom.plans.catalog import AREAS, all_queries, queries_in
 from feedloom.session import build_session, local_session
 from feedloom.sources.folders import write_table
 from feedloom.sources.topics import read_messages
+from feedloom.streaming.timeliness import Timeliness
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -79,6 +80,12 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--drain", action="store_true", help="end once the input is used up")
     live.add_argument("output", help="a folder for the job's output/ and checkpoint/")
     live.add_argument("--tables", help="the folder of job_posts and applications, where needed")
+    live.add_argument(
+        "--disorder",
+        type=int,
+        default=Timeliness.disorder,
+        help="for jobs with a watermark: the seconds that one partition may be read behind another",
+    )
 
     stop = command("stop", streams.run_stop)
     stop.add_argument("checkpoint", help="the checkpoint folder of the running job")

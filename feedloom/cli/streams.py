@@ -17,6 +17,7 @@ from feedloom.streaming.posts import PostCounts, TrendingPosts
 from feedloom.streaming.running import Schedule
 from feedloom.streaming.settings import FeedSettings, start_configured_feed
 from feedloom.streaming.stopping import request_stop, run_until_stopped
+from feedloom.streaming.timeliness import Timeliness
 from feedloom.streaming.visitors import DeviceSessions, RecentPosts
 
 
@@ -36,6 +37,7 @@ def run_live_job(spark: SparkSession, options: argparse.Namespace) -> None:
         rules=settings.rules,
         output=f"{options.output}/output",
         tables=options.tables,
+        timeliness=Timeliness(disorder=options.disorder),
     )
     run_until_stopped(spark, job.schedule, partial(JOBS[options.job], job))
 
@@ -55,6 +57,7 @@ class LiveJob:
     rules: FeedRules
     output: str
     tables: str | None = None
+    timeliness: Timeliness = Timeliness()
 
     def landing(self) -> StreamingQuery:
         """Store every message unchanged, by topic and day."""
@@ -100,13 +103,13 @@ class LiveJob:
     def click_apply_pairs(self) -> StreamingQuery:
         """Pair each application with the clicks of the hour before."""
         return conversions.start_click_apply_pairs(
-            self.messages, self.schedule, self.output, self.rules
+            self.messages, self.schedule, self.output, self.rules, timeliness=self.timeliness
         )
 
     def abandoned_clicks(self) -> StreamingQuery:
         """Write the clicks that no application follows within an hour."""
         return conversions.start_abandoned_clicks(
-            self.messages, self.schedule, self.output, self.rules
+            self.messages, self.schedule, self.output, self.rules, timeliness=self.timeliness
         )
 
     def _table(self, name: str) -> DataFrame:

@@ -115,6 +115,22 @@ def kafka_classes():
     return session, kafka.clients.admin.AdminClient.create.return_value
 
 
+def test_a_partition_without_a_commit_has_no_saved_offset(kafka_classes):
+    session, admin = kafka_classes
+    first, second = (
+        MagicMock(**{"topic.return_value": "a", "partition.return_value": number})
+        for number in range(2)
+    )
+    described = {"a": MagicMock(**{"partitions.return_value": [first, second]})}
+    committed = {first: MagicMock(**{"offset.return_value": 0}), second: None}
+    admin.describeTopics().allTopicNames().get.return_value = described
+    admin.listConsumerGroupOffsets().partitionsToOffsetAndMetadata().get.return_value = committed
+
+    topics = KafkaTopics("broker.test:9092", "group")
+    assert topics.partitions(session, ["a"]) == {("a", 0), ("a", 1)}
+    assert BrokerOffsets(session, topics).saved("group") == {("a", 0): 0}
+
+
 def test_a_commit_names_the_offset_after_the_batch(spark, kafka_classes):
     session, admin = kafka_classes
     offsets = BrokerOffsets(session, KafkaTopics("broker.test:9092", "group"))

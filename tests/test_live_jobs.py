@@ -79,6 +79,19 @@ def test_a_crash_and_a_restart_change_nothing(spark, awkward_tables, tmp_path, n
     assert_matches_sql(read(spark, output), awkward_tables, statement(result))
 
 
+@pytest.mark.parametrize("name", ["click-apply-pairs", "abandoned-clicks"])
+def test_watermarks_evict_state_and_drop_no_record(spark, awkward_tables, tmp_path, name):
+    schedule = Schedule(f"{tmp_path}/checkpoint", interval=0)
+    with in_order(read_table(spark, awkward_tables, "raw_messages"), 3) as source:
+        job = LiveJob(spark, source.stream(), schedule, FeedRules(), f"{tmp_path}/output")
+        with running(JOBS[name](job)) as query:
+            source.feed(query)
+
+    batches = [batch.stateOperators for batch in query.recentProgress if batch.numInputRows]
+    assert not any(state.numRowsDroppedByWatermark for states in batches for state in states)
+    assert batches[-1] and all(state.numRowsRemoved for state in batches[-1])
+
+
 def test_a_time_in_the_future_is_set_aside_and_costs_no_other_record(spark, tmp_path):
     first = messages(spark, app_log(time=MONDAY + 500 * WEEK), app_log(time="never"), app_log())
     late = messages(spark, app_log(), app_log(time=MONDAY - 1), received=MONDAY + DAY)
