@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import RepeatedLookup, lookup
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_step, release
 from feedloom.sources.tables import small_table
 
 # A longer chain of steps would cost more in planning than it saves in writing.
@@ -28,7 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _all_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            before, edges = edges, materialize_step(step, edges)
+            release(before)
     return edges.toDF("node", "root")
 
 

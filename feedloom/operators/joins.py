@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.values import floor_to
-from feedloom.operators.sizes import is_small, shuffle_tasks
+from feedloom.operators.sizes import is_small, is_stored, shuffle_tasks, splits_skewed_joins
 from feedloom.operators.skew import HotKeys, rereadable
-from feedloom.sources.scratch import materialize
 
 _LANE = "_lane"
 
@@ -19,16 +18,23 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a table that has far fewer rows for each key, usually one.
 
-    A small ``per_key`` is broadcast. Otherwise the facts of hot keys are salted over several
-    tasks, and only those keys' rows of ``per_key`` are copied. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``; the keys must have the same types on both sides.
+    A small ``per_key`` is broadcast. Otherwise the hot keys of stored facts, which a sample of the
+    key columns reveals cheaply, are salted over several tasks. Facts that have yet to be computed
+    are computed once and never written; adaptive execution splits their hot keys.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the keys must have the same
+    types on both sides.
     """
     if not is_small(per_key):
-        # Estimates ignore filters and grouping. Written down, the table shows its true size.
-        per_key = materialize(per_key)
+        # Estimates ignore grouping. Written down, the table shows its true size.
+        per_key = rereadable(per_key)
     if is_small(per_key):
         return facts.join(F.broadcast(per_key), list(keys), how)
-    return _join_salted(*_salt(facts, keys), per_key, how)
+    if is_stored(facts) or not splits_skewed_joins(facts.sparkSession):
+        return _join_salted(*_salt(facts, keys), per_key, how)
+    # Spark splits no join whose partitioning a later step relies on. An extra key rules that out.
+    left, right = (side.withColumn(_LANE, F.hash(*keys) % 2) for side in (facts, per_key))
+    return left.join(right, [*keys, _LANE], how).drop(_LANE)
 
 
 class RepeatedLookup:

@@ -25,6 +25,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether the session lets adaptive execution split the oversized tasks of a join."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's limit for broadcasts."""
     return _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

@@ -6,8 +6,7 @@ there is ever overwritten or removed.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,23 +44,6 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
-    def create_temporary(self, prefix: str) -> "Folder":
-        """Make a new folder inside this one, which goes away when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child.create()
-        self._files.deleteOnExit(child._path)
-        return child
-
-    @contextmanager
-    def temporary(self, prefix: str) -> Iterator["Folder"]:
-        """Make a new folder inside this one, which goes away after the ``with`` block."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child.create()
-        try:
-            yield child
-        finally:
-            self._files.delete(child._path, True)
-
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if not self.exists():
@@ -108,6 +90,26 @@ class Folder:
             self.publish(write)
 
 
+class TemporaryFolder(Folder):
+    """A new folder inside ``parent``. It goes away on ``remove``, or when the application ends."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table, and return that table."""
     spark = rows.sparkSession

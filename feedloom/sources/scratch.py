@@ -1,27 +1,33 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.sources.folders import Folder
+from feedloom.session import session_settings
+from feedloom.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that led to it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _table_scope: ContextVar[ExitStack | None] = ContextVar("table_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that every executor can reach. It lasts as long as the application."""
-    return _shared_root(spark).create_temporary(purpose).path
+    return short_lived_folder(spark, purpose).path
 
 
-def short_lived_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Folder]:
+def short_lived_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """Like ``scratch_folder``, but it lasts only as long as a ``with`` block."""
-    return _shared_root(spark).temporary(purpose)
+    return TemporaryFolder(_shared_root(spark), purpose)
 
 
 @contextmanager
@@ -38,13 +44,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage of iterative jobs and lets several branches share one computation. Unlike
     a cache, the table survives lost executors and tells the optimizer its true size.
     """
-    spark, scope = rows.sparkSession, _table_scope.get()
-    if scope is None:
-        path = scratch_folder(spark, "table")
-    else:
-        path = scope.enter_context(short_lived_folder(spark, "table")).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _table_scope.get())
+
+
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """``materialize`` what ``step`` returns, and remove the tables that it wrote on the way."""
+    scope = _table_scope.get()
+    with short_lived_tables():
+        return _write(step(*arguments), scope)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def _write(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = short_lived_folder(spark, "table")
+    if scope is not None:
+        scope.enter_context(folder)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
 
 
 def _shared_root(spark: SparkSession) -> Folder:
