@@ -1,54 +1,57 @@
 """Segments of users who look at the same kinds of work."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom.feed.interactions import having
 from feedloom.operators.joins import lookup
+from feedloom.operators.sequences import Sequences, running_sum
 from feedloom.sources.scratch import materialize
 
 
 def user_segments(
-    histories: DataFrame,
-    posts: DataFrame,
-    segments: int = 8,
-    min_posts: int = 3,
-    max_axes: int = 64,
-    seed: int = 0,
+    histories: DataFrame, posts: DataFrame, segments: int = 8, min_posts: int = 3, seed: int = 0
 ) -> DataFrame:
     """Each user's k-means ``segment``, by their profile: the share of their posts in each category.
 
     ``histories`` has distinct ``user_id`` and ``post_id``. Users with fewer than ``min_posts``
-    posts of a known category are left out. If there are more than ``max_axes`` categories, k-means
-    sees the rarest as one. ``distance``, from the user's profile to the mean profile of their
-    segment, is always exact.
+    posts of a known category are left out. ``distance`` is that from the user's profile to the mean
+    profile of their segment. Every category is an axis of its own, and profiles are sparse.
     """
     categorized = having(posts, "category").select("post_id", "category")
     counts = materialize(
         lookup(histories, categorized, ["post_id"]).groupBy("user_id", "category").count()
     )
-    users = materialize(_profiles(counts, max_axes).where(F.col("posts") >= min_posts))
+    users = materialize(_profiles(counts).where(F.col("posts") >= min_posts))
     if users.isEmpty():
         return _with_distances(users.withColumn("segment", F.lit(0)), counts)
 
-    points = users.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
-    return _with_distances(model.transform(points), counts)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(users)
+    return _with_distances(model.transform(users), counts)
 
 
-def _profiles(counts: DataFrame, max_axes: int) -> DataFrame:
-    totals = counts.groupBy("category").agg(F.sum("count").alias("total"))
-    most_used = totals.orderBy(F.desc("total"), "category").take(max_axes - 1)
-    common = [row.category for row in most_used]
-    # All other categories are not found in the list, and so share axis 0.
-    axis = F.array_position(F.lit(common).cast("array<string>"), F.col("category"))
-    shares = (f"sum(IF(axis = {n}, count, 0)) / sum(count)" for n in range(len(common) + 1))
+def _profiles(counts: DataFrame) -> DataFrame:
+    categories = counts.selectExpr("category", "0 AS whole").distinct()
+    numbered = Sequences.of(categories, ["whole"], ["category"]).add(place=running_sum(F.lit(1)))
+    axes = materialize(numbered.rows.selectExpr("category", "int(place - 1) AS axis"))
+    # SQL has no constructor for sparse vectors, but it reads them from their fields as JSON.
+    fields = f"""named_struct(
+        'type', 0, 'size', {axes.count()}, 'indices', entries.axis,
+        'values', transform(entries.count, count -> count / posts)
+    )"""
+    written = F.expr(f"to_json(map('it', {fields}))")
+    vector = F.from_json(written, StructType().add("it", VectorUDT()))
     return (
-        counts.withColumn("axis", axis)
+        lookup(counts, axes, ["category"])
         .groupBy("user_id")
-        .agg(F.sum("count").alias("posts"), F.expr(f"array({', '.join(shares)}) AS profile"))
+        .agg(
+            F.sum("count").alias("posts"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries"),
+        )
+        .select("user_id", "posts", vector["it"].alias("features"))
     )
 
 
