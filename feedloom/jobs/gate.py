@@ -11,11 +11,17 @@ from feedloom.functions import times
 from feedloom.operators.joins import lookup
 from feedloom.sources.scratch import materialize
 from feedloom.sources.stored import DatedTable, KeyedTable
-from feedloom.sources.tables import MESSAGE_SCHEMA
+from feedloom.sources.tables import MESSAGE_FIELDS, MESSAGE_SCHEMA, PARTITION
 
 _HOUR = "hour_start"
 _DATE = "received_date"
 
+# Whether an hour's messages span, in every partition, those of an earlier run.
+_COVERS_EARLIER = """forall(earlier, old -> exists(extents, new ->
+    new.topic <=> old.topic AND new.partition_id <=> old.partition_id AND new.size >= old.size
+    AND (new.first > old.first OR new.last < old.last) IS NOT TRUE
+))"""
+
 
 class QualityGate:
     """Judges each clock hour of ``received_at`` as a whole, before any of it is published.
@@ -24,7 +30,11 @@ class QualityGate:
         tolerance: The greatest share of rejected messages with which an hour passes.
     """
 
-    _VERDICT_SCHEMA = f"{_HOUR} timestamp_ntz, messages bigint, rejects bigint, passed boolean"
+    _VERDICT_SCHEMA = (
+        f"{_HOUR} timestamp_ntz, messages bigint, rejects bigint, passed boolean, digest bigint,"
+        " extents array<struct<"
+        "topic: string, partition_id: bigint, first: bigint, last: bigint, size: bigint>>"
+    )
 
     def __init__(
         self, spark: SparkSession, path: str, tolerance: Fraction = Fraction(5, 100)
@@ -38,11 +48,15 @@ class QualityGate:
         self._verdicts = KeyedTable(spark, f"{path}/verdicts", self._VERDICT_SCHEMA, [_HOUR])
         self._tolerance = tolerance
 
-    def run(self, messages: DataFrame, rules: FeedRules = FeedRules()) -> None:
+    def run(
+        self, messages: DataFrame, rules: FeedRules = FeedRules(), shrink: bool = False
+    ) -> None:
         """Publish the records of the hours that pass, and hold all messages of those that fail.
 
-        Pass whole hours. An hour whose counts equal those of an earlier run is left as it is; one
-        that has changed, say because its messages were repaired, replaces what was stored for it.
+        Pass whole hours. An hour with the same messages and rules as in an earlier run is left as
+        it is; any other replaces what was stored for it. If an hour lacks messages that it had
+        before, nothing is written and ``ValueError`` is raised, unless ``shrink`` says that they
+        were taken out on purpose.
         """
         received = F.col("received_at")
         hourly = messages.withColumns(
@@ -53,8 +67,11 @@ class QualityGate:
                 _HOUR, _DATE, "outcome", "uuid", "user_id", "post_id", "time"
             )
         )
-        known = self._verdicts.read()
-        fresh = materialize(self._judge(hourly, judged).join(known, known.columns, "left_anti"))
+        known = self._verdicts.read().selectExpr(_HOUR, "digest AS known", "extents AS earlier")
+        verdicts = self._judge(hourly, judged, rules).join(known, _HOUR, "left")
+        fresh = materialize(verdicts.where("NOT digest <=> known"))
+        if not shrink and (partial := fresh.where(f"NOT {_COVERS_EARLIER}").select(_HOUR).first()):
+            raise ValueError(f"the hour from {partial[0]} lacks earlier messages: pass it whole")
         dates = self._published.dates_in(fresh)
         if not dates:
             return
@@ -69,16 +86,22 @@ class QualityGate:
             table.replace(other_hours.unionByName(these_hours), dates)
         self._verdicts.upsert(fresh)
 
-    def _judge(self, hourly: DataFrame, judged: DataFrame) -> DataFrame:
-        arrived = hourly.selectExpr(_HOUR, _DATE, "false AS reject")
-        rejected = judged.where(records.is_reject()).selectExpr(_HOUR, _DATE, "true AS reject")
-        allowed, out_of = self._tolerance.as_integer_ratio()
-        return (
-            arrived.unionByName(rejected)
-            .groupBy(_HOUR, _DATE)
-            .agg(F.expr("count_if(NOT reject) AS messages"), F.expr("count_if(reject) AS rejects"))
-            .withColumn("passed", F.col("rejects") * out_of <= F.col("messages") * allowed)
+    def _judge(self, hourly: DataFrame, judged: DataFrame, rules: FeedRules) -> DataFrame:
+        extents = hourly.groupBy(_HOUR, _DATE, *PARTITION).agg(
+            F.min("msg_offset").alias("first"),
+            F.max("msg_offset").alias("last"),
+            F.count("*").alias("size"),
+            F.sum(F.xxhash64(*MESSAGE_FIELDS).cast("decimal(20,0)")).alias("digest"),
         )
+        arrived = extents.groupBy(_HOUR, _DATE).agg(
+            F.sum("size").alias("messages"),
+            F.xxhash64(F.sum("digest"), F.lit(f"{rules} {self._tolerance}")).alias("digest"),
+            F.collect_list(F.struct(*PARTITION, "first", "last", "size")).alias("extents"),
+        )
+        rejected = judged.groupBy(_HOUR).agg(F.count_if(records.is_reject()).alias("rejects"))
+        allowed, out_of = self._tolerance.as_integer_ratio()
+        passed = F.col("rejects") * out_of <= F.col("messages") * allowed
+        return arrived.join(rejected, _HOUR).withColumn("passed", passed)
 
     def published(self) -> DataFrame:
         """The feed records of the hours that passed."""
@@ -91,4 +114,5 @@ class QualityGate:
     def report(self) -> DataFrame:
         """Each hour's verdict, and how many of its records the written output holds."""
         found = self.published().groupBy(_HOUR).agg(F.count("*").alias("published"))
-        return self._verdicts.read().join(found, _HOUR, "left").fillna({"published": 0})
+        verdicts = self._verdicts.read().drop("digest", "extents")
+        return verdicts.join(found, _HOUR, "left").fillna({"published": 0})

@@ -121,11 +121,27 @@ def test_the_gate_holds_a_bad_hour_until_it_is_mended(spark, tmp_path):
         assert rows_of(gate.report(), "passed", "published") == [(False, 0), (True, 19)]
         assert rows_of(gate.held(), *just_fails.columns) == rows_of(just_fails)
 
-    gate.run(gate.held().where("value IS NOT NULL"))
+    gate.run(gate.held().where("value IS NOT NULL"), shrink=True)
     assert rows_of(gate.report(), "passed", "published") == [(True, 18), (True, 19)]
     assert gate.held().isEmpty()
 
 
+def test_the_gate_takes_a_corrected_hour_and_refuses_a_partial_one(spark, tmp_path):
+    gate, late = QualityGate(spark, str(tmp_path)), messages(spark, app_log(), first_offset=3)
+    for users in ("123", "456"):
+        hour = messages(spark, *(app_log(user=user) for user in users))
+        gate.run(hour)
+    with pytest.raises(ValueError, match="pass it whole"):
+        gate.run(late)
+    assert rows_of(gate.published(), "user_id") == list(zip("456"))
+
+    gate.run(hour.union(late))
+    files = gate.published().inputFiles()
+    gate.run(late.union(hour))
+    assert rows_of(gate.published(), "user_id") == list(zip("4567"))
+    assert gate.published().inputFiles() == files
+
+
 def test_a_backfill_loads_each_file_once(spark, tmp_path):
     old = [("old", 1, "d\t7\t1\t/p\t9\tview\t"), ("old", 2, "cut\toff")]
     new = [("new", 1, "d\t7\t1\t/p\t9\tview")]
