@@ -9,7 +9,7 @@ from feedloom.feed.parameters import Param
 from feedloom.functions.values import as_id
 from feedloom.operators.columns import settled
 from feedloom.operators.joins import RepeatedLookup, lookup
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, release
 
 _CELL = ("post_id", "pn")
 
@@ -42,7 +42,10 @@ def position_bias(exposures: DataFrame, iterations: int = 10) -> DataFrame:
         for _ in range(iterations - 1):
             appeal = weights.where("kind = 'post'").selectExpr("id AS post_id", "weight AS appeal")
             attention = weights.where("kind = 'pn'").selectExpr("id AS pn", "weight AS attention")
-            weights = materialize(_reweighed(lookup(by_post.join(appeal), attention, ["pn"])))
+            joined = lookup(by_post.join(appeal), attention, ["pn"])
+            before, weights = weights, materialize(_reweighed(joined))
+            release(before)
+    release(exposures)
     return weights
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import RepeatedLookup, lookup
 from feedloom.operators.ranking import top_k
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_step, release
 
 
-def bipartite_communities(edges: DataFrame, sweeps: int = 4, min_bond: float = 0.06) -> DataFrame:
+def bipartite_communities(
+    edges: DataFrame, min_bond: float = 0.06, tolerance: float = 0.005
+) -> DataFrame:
     """Each ``item`` with its ``degree`` and ``community``, which is named by its least item.
 
     ``edges`` is a stored table of distinct pairs with the columns ``member`` and ``item``. The two
@@ -21,41 +23,68 @@ def bipartite_communities(edges: DataFrame, sweeps: int = 4, min_bond: float = 0
     Single nodes cannot leave a fragment in which they hold each other. So between sweeps, the
     members of a community go over to a bigger one if the excess edges between the two make up
     ``min_bond`` of its own. That share does not depend on the size of the graph.
+
+    The sweeps end once at most ``tolerance`` of the items move in one, or once they return to an
+    earlier state and would only go round in circles.
     """
     total = edges.count()
-    members = materialize(_seeds(edges, total))
+    edges = materialize_step(_with_degrees, edges)
     with RepeatedLookup(edges, ["member"]) as by_member, RepeatedLookup(edges, ["item"]) as by_item:
-        items = materialize(_move(by_member, members, _degrees(edges, "item"), total))
-        for _ in range(sweeps - 1):
-            members = materialize(_move(by_item, items, members, total))
+
+        def sweep(items: DataFrame) -> DataFrame:
+            members = materialize(_move(by_item, items, "member", total))
             members = materialize(_merge(by_member, members, items, total, min_bond))
-            items = materialize(_move(by_member, members, items, total))
+            return _move(by_member, members, "item", total)
+
+        seeds = materialize(_seeds(edges, total))
+        items, states = materialize_step(_move, by_member, seeds, "item", total), set()
+        release(seeds)
+        while True:
+            before, items = items, materialize_step(sweep, items)
+            moved, state = _progress(before, items)
+            release(before)
+            if moved <= tolerance or state in states:
+                break
+            states.add(state)
+    release(edges)
     names = items.groupBy("label").agg(F.min("item").alias("community"))
     return lookup(items, names, ["label"]).select("item", "degree", "community")
 
 
-def _degrees(edges: DataFrame, side: str) -> DataFrame:
-    return edges.groupBy(side).agg(F.count("*").alias("degree"))
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    weighed = edges
+    for side in ("item", "member"):
+        degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        weighed = lookup(weighed, degrees, [side])
+    return weighed
 
 
 def _seeds(edges: DataFrame, total: int) -> DataFrame:
     """Label each member with its best-known item, leaving aside those known all over the graph."""
-    renown = F.expr(f"struct(IF(degree > {math.isqrt(total)}, 0, degree), item)")
-    return (
-        lookup(edges, _degrees(edges, "item"), ["item"])
-        .groupBy("member")
-        .agg(F.count("*").alias("degree"), F.max_by("item", renown).alias("label"))
+    renown = F.expr(f"struct(IF(item_degree > {math.isqrt(total)}, 0, item_degree), item)")
+    return edges.groupBy("member").agg(
+        F.count("*").alias("degree"), F.max_by("item", renown).alias("label")
     )
 
 
-def _move(edges: RepeatedLookup, fixed: DataFrame, moving: DataFrame, total: int) -> DataFrame:
+def _progress(before: DataFrame, after: DataFrame) -> tuple[float, int | None]:
+    """The share of the items that have moved, and a hash of where they all are now."""
+    both = after.join(before.selectExpr("item", "label AS earlier"), "item")
+    return both.selectExpr(
+        "zeroifnull(avg(int(label != earlier)))", "bit_xor(xxhash64(item, label))"
+    ).first()
+
+
+def _move(edges: RepeatedLookup, fixed: DataFrame, node: str, total: int) -> DataFrame:
     """New labels for one side, given the other's. A side has its node, ``degree`` and ``label``."""
-    node = moving.columns[0]
-    votes = edges.join(fixed.drop("degree")).groupBy(node, "label").agg(F.count("*").alias("edges"))
+    votes = (
+        edges.join(fixed.drop("degree"))
+        .groupBy(node, F.col(f"{node}_degree").alias("degree"), "label")
+        .agg(F.count("*").alias("edges"))
+    )
     volumes = fixed.groupBy("label").agg(F.sum("degree").alias("volume"))
-    weighed = lookup(lookup(votes, volumes, ["label"]), moving.select(node, "degree"), [node])
     excess = F.expr(f"edges - degree * (volume / {total})")
-    best = top_k(weighed, [node], [excess.desc(), F.xxhash64("label")], 1)
+    best = top_k(lookup(votes, volumes, ["label"]), [node], [excess.desc(), F.xxhash64("label")], 1)
     return best.select(node, "degree", "label")
 
 

@@ -82,12 +82,15 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     received = F.expr(f"{damping}D * sum(share * own) + {jump} AS own")
 
     scores = small_table(spark, [(_EVERYONE, 1 / count)], "node bigint, own double")
+    written = []
     with RepeatedLookup(materialize(links.union(common)), ["node"]) as by_source:
         for step in range(1, iterations + 1):
             flows = by_source.join(scores, sized_like=nodes)
             scores = flows.groupBy("target").agg(received).toDF("node", "own")
             if step % _STEPS_PER_WRITE == 0 or step == iterations:
                 scores = materialize(scores)
+                release(*written)
+                written = [scores]
     alike = scores.where(F.col("node") == _EVERYONE).select("own").scalar()
     ranked = nodes.join(scores, "node", "left")
     return ranked.select(*nodes.columns, (F.zeroifnull("own") + alike).alias("score"))
@@ -135,5 +138,6 @@ def diffusion_embeddings(
     with RepeatedLookup(materialize(pulls), ["node"]) as by_source:
         for _ in range(iterations):
             pulled = by_source.join(points).groupBy(F.col("target").alias("node"))
-            points = normalized(pulled.agg(*sums))
+            before, points = points, normalized(pulled.agg(*sums))
+            release(before)
     return nodes.join(points.select("node", F.array(*axes).alias("embedding")), "node")
