@@ -5,13 +5,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.joins import lookup
+from feedloom.operators.joins import lookup, tiled_join
 from feedloom.operators.sequences import Sequences, running_sum
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_step
 
 # A history's signature has one of 256 bits set for each of its posts.
 _SIGNATURE_WORDS = range(4)
 
+# A history of at most this many posts is found by pairs of its posts, of which it has few.
+_SHORT_HISTORY = 16
+
 
 def lookalike_users(
     histories: DataFrame, threshold: Fraction = Fraction(2, 5), min_posts: int = 5
@@ -21,13 +24,13 @@ def lookalike_users(
     ``histories`` is a stored table of distinct ``user_id`` and ``post_id``; users with fewer than
     ``min_posts`` are not considered. The result is exact. It uses the prefix and position filters
     of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008): with posts
-    ordered from rare to popular, similar users must meet at one of their rarer posts. The most
-    popular posts come last in every history, so nobody is ever paired through them.
+    ordered from rare to popular, similar users must meet at one of their rarer posts. A short
+    history may hold only popular posts, so it meets only those that share two of them.
     """
     users = materialize(_signatures(histories).where(F.col("posts") >= min_posts))
-    candidates = _candidates(histories, users, threshold, min_posts)
+    candidates = materialize_step(_candidates, histories, users, threshold, min_posts)
     shared = (
-        lookup(histories, candidates, ["user_id"])
+        tiled_join(histories, candidates, "user_id")
         .join(histories.selectExpr("user_id AS other_id", "post_id"), ["other_id", "post_id"])
         .groupBy("user_id", "other_id", "both_sizes")
         .agg(F.count("*").alias("shared_posts"))
@@ -63,22 +66,24 @@ def _candidates(
     audiences = histories.groupBy("post_id").agg(F.count("*").alias("audience"))
     rows = materialize(lookup(lookup(histories, users, ["user_id"]), audiences, ["post_id"]))
     # ``room`` is the most that two users can share if this is their rarest common post.
+    ranked = Sequences.of(rows, ["user_id"], ["audience", "post_id"]).backwards()
+    ranked = ranked.add(room=running_sum(F.lit(1))).rows
+    short = _SHORT_HISTORY if 2 * min_posts * overlap > 1 else 0
     prefixes = materialize(
-        Sequences.of(rows, ["user_id"], ["audience", "post_id"])
-        .backwards()
-        .add(room=running_sum(F.lit(1)))
-        .rows.where(_at_least("room", threshold, "posts"))
+        _meeting_points(ranked, short, threshold)
+        .where(_at_least("room", threshold, "posts"))
         .where(_at_least("room", overlap, f"posts + {min_posts}"))
-        .select("post_id", "user_id", "posts", "room", "signature")
     )
-    longer = prefixes.toDF("post_id", "other_id", "other_posts", "other_room", "other_signature")
-    shorter = prefixes.where(_at_least("room", 2 * overlap, "posts"))
+    longer = prefixes.drop("is_home").toDF(
+        "point", "other_id", "other_posts", "other_signature", "other_room"
+    )
+    shorter = prefixes.where("is_home").where(_at_least("room", 2 * overlap, "posts"))
     # Each bit that only one signature has is a post that only one of the two has.
     unshared = " + ".join(
         f"bit_count(signature.word{word} ^ other_signature.word{word})" for word in _SIGNATURE_WORDS
     )
     return (
-        lookup(longer, shorter, ["post_id"])
+        tiled_join(longer, shorter, "point")
         .withColumn("both_sizes", F.expr("posts + other_posts"))
         .where("posts < other_posts OR posts = other_posts AND user_id < other_id")
         .where(_at_least("least(room, other_room)", overlap, "both_sizes"))
@@ -88,6 +93,29 @@ def _candidates(
     )
 
 
+def _meeting_points(ranked: DataFrame, short: int, threshold: Fraction) -> DataFrame:
+    """The posts, or pairs of posts, at which users can first meet.
+
+    The shorter history decides which kind of point it is; that kind ``is_home`` for it.
+    """
+    user = ("user_id", "posts", "signature")
+    singles = ranked.where(f"posts > {short}").selectExpr(
+        "xxhash64(post_id) AS point", *user, "room", "true AS is_home"
+    )
+    pairs = (
+        ranked.where(_at_least(str(short), threshold, "posts"))
+        .groupBy(*user)
+        .agg(F.collect_list(F.struct("post_id", "room")).alias("entries"))
+        .withColumn("first", F.explode("entries"))
+        .withColumn("second", F.explode("entries"))
+        .where("first.room > second.room")
+        .selectExpr(
+            "xxhash64(first.post_id, second.post_id)", *user, "second.room + 1", f"posts <= {short}"
+        )
+    )
+    return singles.union(pairs)
+
+
 def _at_least(amount: str, share: Fraction, whole: str) -> str:
     """The SQL condition ``amount >= share * whole``, in whole numbers."""
     return f"({amount}) * {share.denominator} >= ({whole}) * {share.numerator}"

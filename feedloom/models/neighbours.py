@@ -1,6 +1,10 @@
 """Posts with similar audiences, exactly, and the recommendations that follow from them."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedloom.models.recommending import best_new_posts
@@ -9,8 +13,14 @@ from feedloom.operators.ranking import top_k
 from feedloom.operators.sizes import shuffle_tasks
 from feedloom.sources.scratch import materialize
 
-# The most users that get a bit in a post's mask.
-_MASK_BITS = 63
+# The most users that get a bit in a post's mask, which is a struct of 64-bit words.
+_MASK_BITS = 512
+
+# So many comparisons of masks cost about as much as one pair of posts in a join.
+_COMPARISONS_PER_PAIR = 64
+
+# The masks that a task compares with as many others.
+_MASKS_PER_BLOCK = 2048
 
 _OWN = ("post_id", "audience", "mask")
 _OTHER = ("similar_post_id", "similar_audience", "similar_mask")
@@ -34,25 +44,26 @@ def similar_posts(
     longest = lengths.orderBy(F.desc("length"), "user_id").take(_MASK_BITS)
     long_users = F.lit([user.user_id for user in longest]).cast("array<bigint>")
     placed = histories.withColumn("place", F.array_position(long_users, F.col("user_id")))
+    words = (
+        f"bit_or(IF(ceil(place / 64) = {word + 1}, shiftleft(1L, int(place) - 1), 0L)) AS w{word}"
+        for word in _words(len(longest))
+    )
     posts = materialize(
         placed.groupBy("post_id")
-        .agg(
-            F.count("*").alias("audience"),
-            F.expr("bit_or(IF(place > 0, shiftleft(1L, int(place) - 1), 0L)) AS mask"),
-        )
+        .agg(F.count("*").alias("audience"), F.expr(f"struct({', '.join(words)}) AS mask"))
         .where(F.col("audience") >= min_shared)
     )
     masked = _worth_masking(posts, [user.length for user in longest], places)
     posts = posts.withColumn("mask", _lowest_bits(masked))
 
     unmasked = placed.where(~F.col("place").between(1, masked)).drop("place")
-    pairs = _counted_pairs(unmasked, posts, lengths, tile, min_shared)
+    pairs = _counted_pairs(unmasked, posts, lengths, masked, tile, min_shared)
     if masked >= min_shared:
         # A count by masks alone is exact for a pair that met nowhere else, and otherwise too low.
         pairs = (
             top_k(pairs, ["post_id"], _most_similar_first(), places)
             .drop("rank")
-            .unionByName(_mask_pairs(posts, places, min_shared))
+            .unionByName(_mask_pairs(posts, masked, places, min_shared))
             .groupBy("post_id", "audience", "similar_post_id", "similar_audience")
             .agg(F.max("shared_users").alias("shared_users"))
         )
@@ -72,26 +83,28 @@ def _worth_masking(posts: DataFrame, lengths: list[int], places: int) -> int:
     """
     if len(lengths) <= 1:
         return len(lengths)
-    choices = range(1, len(lengths) + 1)
-    narrowed = F.posexplode(F.array(*map(_lowest_bits, choices))).alias("choice", "mask")
-    different = dict(
-        posts.select("mask")
-        .distinct()
-        .select(narrowed)
-        .groupBy("choice")
-        .agg(F.approx_count_distinct("mask"))
-        .collect()
-    )
+    choices = sorted({min(2**power, len(lengths)) for power in range(_MASK_BITS.bit_length())})
+    counts = (F.approx_count_distinct(F.xxhash64(_lowest_bits(masked))) for masked in choices)
+    different = dict(zip(choices, posts.agg(*counts).first()))
 
-    def work(masked: int) -> int:
-        comparisons = (places + 1) * different.get(masked - 1, 0) ** 2
-        return comparisons + sum(length**2 for length in lengths[masked:])
+    def work(masked: int) -> float:
+        comparisons = (places + 1) * different[masked] ** 2
+        return comparisons / _COMPARISONS_PER_PAIR + sum(length**2 for length in lengths[masked:])
 
     return min(choices, key=work)
 
 
+def _words(bits: int) -> range:
+    return range(max(1, math.ceil(bits / 64)))
+
+
 def _lowest_bits(count: int) -> Column:
-    return F.expr(f"mask & {2**count - 1}L")
+    kept = (2 ** (count - 64 * w) - 1 if count < 64 * (w + 1) else -1 for w in _words(count))
+    return F.struct(*(F.expr(f"mask.w{w} & {bits}L AS w{w}") for w, bits in enumerate(kept)))
+
+
+def _shared_bits(masked: int, other: str) -> str:
+    return " + ".join(f"bit_count(mask.w{word} & {other}.w{word})" for word in _words(masked))
 
 
 def _most_similar_first() -> list[Column]:
@@ -104,25 +117,36 @@ def _most_similar_first() -> list[Column]:
 
 
 def _counted_pairs(
-    histories: DataFrame, posts: DataFrame, lengths: DataFrame, tile: int, min_shared: int
+    histories: DataFrame,
+    posts: DataFrame,
+    lengths: DataFrame,
+    masked: int,
+    tile: int,
+    min_shared: int,
 ) -> DataFrame:
     """The pairs that meet in one of the given histories, in both orders, with all shared users."""
     tiled = (
         lookup(lookup(histories, posts, ["post_id"]), lengths, ["user_id"], "left")
         .withColumn("tiles", F.expr(f"coalesce(ceil(length / {tile}), 1)"))
+        .withColumn("own", F.expr("pmod(xxhash64(post_id), tiles)"))
+        .withColumn("any", F.expr("explode(sequence(0, tiles - 1))"))
+        # Two tiles of a history meet only once, whichever of them a post comes from.
         .selectExpr(
             "user_id",
-            "pmod(xxhash64(post_id), tiles) AS own_tile",
-            "explode(sequence(0, tiles - 1)) AS any_tile",
+            "least(own, any) * tiles + greatest(own, any) AS meeting",
+            "int(sign(own - any)) AS side",
             *_OWN,
         )
     )
     return (
-        tiled.toDF("user_id", "row", "column", *_OWN)
-        .join(tiled.toDF("user_id", "column", "row", *_OTHER), ["user_id", "row", "column"])
-        .where("post_id < similar_post_id")
+        tiled.join(
+            tiled.withColumn("side", -F.col("side")).toDF("user_id", "meeting", "side", *_OTHER),
+            ["user_id", "meeting", "side"],
+        )
+        .where("side > 0 OR side = 0 AND post_id < similar_post_id")
+        .select(*_lower_post_first())
         .groupBy(*_OWN, *_OTHER)
-        .agg(F.expr("count(*) + bit_count(mask & similar_mask) AS shared_users"))
+        .agg(F.expr(f"count(*) + {_shared_bits(masked, 'similar_mask')} AS shared_users"))
         .where(F.col("shared_users") >= min_shared)
         .selectExpr(
             """stack(
@@ -135,32 +159,61 @@ def _counted_pairs(
     )
 
 
-def _mask_pairs(posts: DataFrame, places: int, min_shared: int) -> DataFrame:
+def _lower_post_first() -> list[Column]:
+    swaps = zip(_OWN + _OTHER, _OTHER + _OWN)
+    return [F.expr(f"IF(post_id < similar_post_id, {a}, {b}) AS {a}") for a, b in swaps]
+
+
+def _mask_pairs(posts: DataFrame, masked: int, places: int, min_shared: int) -> DataFrame:
     """Each post's best partners by masked users alone.
 
     Among posts with the same mask, the ones with the smallest audiences are the most similar to
     any other. So it is enough to compare each different mask with a few posts of each other one.
     One more than ``places`` is kept, since a post may find itself among them.
     """
-    eligible = posts.where(F.bit_count("mask") >= min_shared)
-    bits = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1))")
-    # The masks are few bytes but much work, so they are not left to be merged into one task.
-    tasks = shuffle_tasks(posts.sparkSession)
-    masks = eligible.select("mask").distinct().repartition(tasks, "mask")
-    smallest = top_k(eligible, ["mask"], ["audience", "post_id"], places + 1).select(*_OWN, bits)
-    met = (
-        lookup(masks.withColumn("bit", bits), smallest.toDF(*_OTHER, "bit"), ["bit"])
-        # Two masks meet at every bit they share; only the lowest counts.
-        .where("mask & similar_mask & (shiftleft(1L, bit) - 1) = 0")
-        .withColumn("shared_users", F.expr("bigint(bit_count(mask & similar_mask))"))
-        .where(F.col("shared_users") >= min_shared)
-    )
-    best = top_k(met, ["mask"], _most_similar_first(), places + 1)
-    return (
-        lookup(eligible, best.drop("bit", "similar_mask", "rank"), ["mask"])
-        .where("post_id != similar_post_id")
-        .drop("mask")
+    eligible = posts.where(f"{_shared_bits(masked, 'mask')} >= {min_shared}")
+    smallest = materialize(top_k(eligible, ["mask"], ["audience", "post_id"], places + 1))
+    blocks = max(1, math.ceil(smallest.count() / _MASKS_PER_BLOCK))
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+        # New aliases keep Spark from mixing up the columns of two sides that share a source.
+        dealt = rows.selectExpr(
+            *(f"{name} AS {name}" for name in _OWN),
+            f"pmod(xxhash64(post_id), {blocks}) AS {own}",
+            f"explode(sequence(0L, {blocks - 1}L)) AS {other}",
+        )
+        # The masks are few bytes but much work, so they are not left to be merged into one task.
+        spread = dealt.repartition(shuffle_tasks(posts.sparkSession), "row", "column")
+        return spread.groupBy("row", "column")
+
+    def best_in_block(masks: pa.Table, others: pa.Table) -> pa.Table:
+        def bits(rows: pa.Table) -> np.ndarray:
+            words = np.column_stack([word.to_numpy() for word in rows["mask"].flatten()])
+            return np.unpackbits(words.view(np.uint8), axis=1).astype(np.float32)
+
+        others = others.sort_by("post_id")
+        shared = (bits(masks) @ bits(others).T).astype(np.int64)
+        shared[shared < min_shared] = 0
+        # The counts are so small that different quotients are different doubles.
+        order = np.argsort(-(shared**2) / others["audience"].to_numpy(), axis=1, kind="stable")
+        rows, ranks = np.nonzero(np.take_along_axis(shared, order[:, : places + 1], axis=1))
+        partners = order[rows, ranks]
+        found = {
+            "mask": masks["mask"].take(rows),
+            "similar_post_id": others["post_id"].take(partners),
+            "similar_audience": others["audience"].take(partners),
+            "shared_users": shared[rows, partners],
+        }
+        return pa.table(found)
+
+    schema = (
+        f"mask {dict(smallest.dtypes)['mask']}, similar_post_id bigint, similar_audience bigint,"
+        " shared_users bigint"
     )
+    masks = in_blocks(smallest.where("rank = 1"), "row", "column")
+    met = masks.cogroup(in_blocks(smallest, "column", "row")).applyInArrow(best_in_block, schema)
+    best = top_k(met, ["mask"], _most_similar_first(), places + 1).drop("rank")
+    return lookup(eligible, best, ["mask"]).where("post_id != similar_post_id").drop("mask")
 
 
 def recommend_similar(

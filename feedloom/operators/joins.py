@@ -85,6 +85,32 @@ def _join_salted(salted: DataFrame, hot: HotKeys, per_key: DataFrame, how: str)
     return salted.join(copies, [*hot.keys, _LANE], how).drop(_LANE)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1024) -> DataFrame:
+    """The inner join of two stored tables that can both have many rows for one key.
+
+    What such a key costs is its pairs and not its rows. So its pairs are cut into tiles of about
+    ``tile`` by ``tile``, which go to different tasks.
+    """
+    sides = left.selectExpr(key, "true AS _left").union(right.selectExpr(key, "false"))
+    grids = sides.groupBy(key).agg(
+        F.expr(f"ceil(count_if(_left) / {tile}) AS _rows"),
+        F.expr(f"ceil(count_if(NOT _left) / {tile}) AS _columns"),
+    )
+    grids = rereadable(grids.where("_rows * _columns > 1"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return lookup(side, grids, [key], "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({own}s, 1)")).alias(own),
+            F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"),
+        )
+
+    pairs = tiled(left, "_row", "_column").join(
+        tiled(right, "_column", "_row"), [key, "_row", "_column"]
+    )
+    return pairs.drop("_row", "_column")
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the sum of ``column`` over each row's key, without bringing a key's rows together."""
     stored = rereadable(rows)

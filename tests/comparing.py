@@ -4,10 +4,12 @@ import contextlib
 import io
 import json
 import math
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.plans.statements import with_includes
 from feedloom.sources.tables import SCHEMAS
@@ -56,6 +58,31 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def row_counts(spark: SparkSession) -> Iterator[Callable[[str], int]]:
+    """Yields a count of the rows put out, within the block, by plan nodes that match a pattern."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_list(store.executionsList())}
+
+    def count(pattern: str) -> int:
+        total = 0
+        for execution in executions() - earlier:
+            listed = str(store.executionMetrics(execution))
+            values = dict(re.findall(r"(\d+) -> ([\d,]*\d)", listed))
+            for node in as_list(store.planGraph(execution).allNodes()):
+                if re.search(pattern, node.name()):
+                    for metric in re.findall(r"number of output rows,(\d+)", str(node.metrics())):
+                        total += int(values.get(metric, "0").replace(",", ""))
+        return total
+
+    earlier = executions()
+    yield count
+
+
 def _in_order(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(

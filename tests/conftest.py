@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedloom.session import local_session, session_settings
+from feedloom.sources import scratch
+from feedloom.sources.folders import Folder
 from tests import awkward
 
 
@@ -31,13 +33,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tables() -> str:
     """Tables of some ten thousand messages."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     """Tables that are big enough to judge a learned model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +62,23 @@ def either_size(request: pytest.FixtureRequest) -> None:
     """Runs a test once on each of the two paths."""
     if request.param == "large":
         request.getfixturevalue("nothing_is_small")
+
+
+@pytest.fixture
+def scratch_tables(monkeypatch: pytest.MonkeyPatch) -> list[tuple[list[str], Folder]]:
+    """The columns and the folder of each scratch table that is written during a test."""
+    written, write = [], scratch._write
+
+    def noting(rows, scope):
+        table = write(rows, scope)
+        written.append((table.columns, scratch._table_folders[table]))
+        return table
+
+    monkeypatch.setattr(scratch, "_write", noting)
+    return written
+
+
+def _data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -11,12 +11,13 @@ import pytest
 
 from feedloom.feed.interactions import distinct_interactions
 from feedloom.functions.times import DAY, WEEK
-from feedloom.models import job_markets, lookalikes, neighbours, propensity, segments
+from feedloom.models import click_model, job_markets, lookalikes, neighbours, propensity, segments
+from feedloom.operators.joins import tiled_join
 from feedloom.plans.models import queries
 from feedloom.sources.scratch import materialize
 from feedloom.sources.tables import read_table, small_table
 from tests.building import MONDAY, rows_of
-from tests.comparing import assert_same_rows, exact_rows
+from tests.comparing import assert_same_rows, exact_rows, row_counts
 from tests.test_operators import dense_page_rank
 
 CUT = MONDAY - WEEK
@@ -45,37 +46,72 @@ def table_of(spark, pairs):
     return materialize(small_table(spark, pairs, "user_id bigint, post_id bigint"))
 
 
+def most_similar_posts(pairs, places):
+    audiences = grouped((post, user) for user, post in pairs)
+    for post, own in audiences.items():
+        shared = {other: len(own & theirs) for other, theirs in audiences.items() if other != post}
+        partners = sorted(
+            (-Fraction(users**2, len(audiences[other])), other, users)
+            for other, users in shared.items()
+            if users >= 2
+        )
+        yield from ((post, rank, *found[1:]) for rank, found in enumerate(partners[:places], 1))
+
+
+def similar_users(pairs):
+    histories = {user: posts for user, posts in grouped(pairs).items() if len(posts) >= 5}
+    for (a, own), (b, theirs) in combinations(sorted(histories.items()), 2):
+        if len(shared := own & theirs) > 1 and 5 * len(shared) >= 2 * len(own | theirs):
+            yield a, b, len(shared), len(shared) / len(own | theirs)
+
+
 @pytest.mark.parametrize(
     "users, longest",
-    [(3, 35), (30, 35), (240, 35), (240, 60)],
+    [(3, 35), (30, 35), (1800, 35), (240, 60)],
     ids=["one crawler", "a few", "more than bits", "each sees everything"],
 )
 def test_similar_posts_count_crawlers_in_full(spark, users, longest):
     pairs = made_up_histories(users, posts=60, longest=longest)
-    audiences = grouped((post, user) for user, post in pairs)
-    expected = []
-    for post, own in audiences.items():
-        partners = sorted(
-            (-Fraction(len(own & theirs) ** 2, len(theirs)), other, len(own & theirs))
-            for other, theirs in audiences.items()
-            if other != post and len(own & theirs) >= 2
-        )
-        expected += [(post, rank, *found[1:]) for rank, found in enumerate(partners[:4], 1)]
     found = neighbours.similar_posts(table_of(spark, pairs), places=4, tile=8)
-    assert_same_rows(found.drop("similarity"), expected)
+    assert_same_rows(found.drop("similarity"), most_similar_posts(pairs, 4))
+
+
+def test_two_hundred_long_and_different_histories_are_not_paired(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MASKS_PER_BLOCK", 200)
+    pairs = made_up_histories(600, posts=500, longest=300)
+    with row_counts(spark) as rows_from:
+        found = neighbours.similar_posts(table_of(spark, pairs))
+        assert_same_rows(found.drop("similarity"), most_similar_posts(pairs, 10))
+        assert 0 < rows_from("Join") < len(pairs)
 
 
 def test_lookalikes_equal_comparing_all_pairs(spark, either_size):
     pairs = made_up_histories(150, posts=16, longest=7)
     pairs |= {(user, post) for user in range(200, 220) for post in range(user % 2, 6)}
     pairs |= {(user, post) for user in (300, 301) for post in range(user - 300, 900)}
-    histories = {user: posts for user, posts in grouped(pairs).items() if len(posts) >= 5}
-    expected = [
-        (a, b, len(own & theirs), len(own & theirs) / len(own | theirs))
-        for (a, own), (b, theirs) in combinations(sorted(histories.items()), 2)
-        if 5 * len(own & theirs) >= 2 * len(own | theirs)
-    ]
-    assert_same_rows(lookalikes.lookalike_users(table_of(spark, pairs)), expected)
+    pairs |= {(400 + size, post) for size in (15, 16, 17, 40, 41, 42) for post in range(size)}
+    assert_same_rows(lookalikes.lookalike_users(table_of(spark, pairs)), similar_users(pairs))
+
+
+def test_users_with_only_popular_posts_are_not_paired_through_one(spark, monkeypatch):
+    meetings = []
+
+    def counting(left, right, key):
+        meetings.append(left.join(right, key).count())
+        return tiled_join(left, right, key)
+
+    monkeypatch.setattr(lookalikes, "tiled_join", counting)
+    dice = random.Random(0)
+    pairs = {(user, post) for user in range(2000) for post in dice.sample(range(200), 6)}
+    assert_same_rows(lookalikes.lookalike_users(table_of(spark, pairs)), similar_users(pairs))
+    assert sum(meetings) < 3 * len(pairs)
+
+
+def test_a_loop_writes_its_input_once_and_keeps_one_round(spark, nothing_is_small, scratch_tables):
+    cells = spark.range(40).selectExpr("id", "id % 3", "5L", "1L")
+    click_model.position_bias(cells.toDF("post_id", "pn", "shows", "clicks"), iterations=4)
+    assert sum("clicks" in columns for columns, _ in scratch_tables) == 1
+    assert [folder.exists() for _, folder in scratch_tables] == [False] * 4 + [True]
 
 
 def test_post_rank(spark, awkward_tables):
@@ -217,12 +253,16 @@ def test_segments_are_tight_and_each_user_is_nearest_to_their_own(spark, large_t
     assert (found.distance**2).sum() <= 0.65 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
-def test_distances_are_exact_with_more_categories_than_axes(spark):
-    pairs = made_up_histories(60, posts=20, longest=6)
-    posts = spark.range(20).selectExpr("id AS post_id", "string(id) AS category")
-    found = segments.user_segments(table_of(spark, pairs), posts, 3, min_posts=1, max_axes=4)
+def test_segments_use_every_one_of_many_categories(spark):
+    dice = random.Random(0)
+    tastes = {user: range(user % 8 * 25, user % 8 * 25 + 25) for user in range(600)}
+    pairs = {(user, post) for user, taste in tastes.items() for post in dice.sample(taste, 12)}
+    posts = spark.range(200).selectExpr("id AS post_id", "string(id) AS category")
+    found = segments.user_segments(table_of(spark, pairs), posts)
     found = found.toPandas().set_index("user_id").sort_index()
 
     profiles = pd.crosstab(*map(pd.Series, zip(*pairs)), normalize="index")
-    centres = profiles.groupby(found.segment).transform("mean")
-    assert np.allclose(np.linalg.norm(profiles - centres, axis=1), found.distance, atol=1e-7)
+    centres = profiles.groupby(found.segment).mean().to_numpy()
+    distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres, axis=2)
+    assert np.allclose(distances[np.arange(len(found)), found.segment], found.distance, atol=1e-7)
+    assert np.mean(distances.argmin(axis=1) == found.segment) >= 0.95
