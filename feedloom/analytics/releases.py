@@ -1,5 +1,7 @@
 """How changes to the app fare: the spread of new versions, and the results of trials."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from feedloom.sources.tables import POSITION
 # An app in a trial sends, for example, ``trial=banner@arm=a``.
 _TRIAL_PARAMS = {"trial": Param("trial", group="trial"), "arm": Param("arm", group="trial")}
 
+# What a trial's control arm is usually called.
+CONTROL_NAMES = ("control", "a")
+
 
 def release_adoption(messages: DataFrame) -> DataFrame:
     """The devices on each app version per day, and their ``share`` of the platform's devices.
@@ -32,12 +37,13 @@ def release_adoption(messages: DataFrame) -> DataFrame:
     return totals.selectExpr(*versions.columns, "devices / all_devices AS share")
 
 
-def trial_results(messages: DataFrame) -> DataFrame:
+def trial_results(messages: DataFrame, control: Sequence[str] = CONTROL_NAMES) -> DataFrame:
     """For each arm of each trial, the share of its devices that clicked, against the control arm.
 
-    The control is the arm whose name sorts first. Devices are what a trial assigns, so each counts
-    once however much it does, and one that was seen in several arms is left out. ``z_score`` is
-    that of the pooled two-proportion test; beyond about 2, chance is an unlikely explanation.
+    The control is the first of the names in ``control`` that the trial has as an arm; without one,
+    nothing is compared. Devices are what a trial assigns, so each counts once however much it does,
+    and one that was seen in several arms is left out. ``z_score`` is that of the pooled
+    two-proportion test; beyond about 2, chance is an unlikely explanation.
     """
     events = without_missing(app_events(messages, extra=_TRIAL_PARAMS), "uuid", *_TRIAL_PARAMS)
     arms = materialize(
@@ -50,13 +56,16 @@ def trial_results(messages: DataFrame) -> DataFrame:
         .groupBy("trial", "arm")
         .agg(F.count("*").alias("devices"), F.count_if("clicked").alias("clickers"))
     )
-    controls = top_k(arms, ["trial"], ["arm"], 1).select("trial", F.struct("*").alias("control"))
+    names = [control] if isinstance(control, str) else list(control)
+    preference = F.array_position(F.lit(names), F.col("arm"))
+    controls = top_k(arms.where(preference > 0), ["trial"], [preference], 1)
+    controls = controls.select("trial", F.struct("*").alias("control"))
 
     lift = F.expr("clickers / devices - control.clickers / control.devices")
     pooled = F.expr("(clickers + control.clickers) / (devices + control.devices)")
     spread = F.sqrt(pooled * (1 - pooled) * F.expr("1 / devices + 1 / control.devices"))
     is_treated = F.expr("arm != control.arm")
-    return lookup(arms, controls, ["trial"]).select(
+    return lookup(arms, controls, ["trial"], "left").select(
         *arms.columns,
         F.expr("clickers / devices AS click_rate"),
         F.when(is_treated, lift).alias("lift"),

@@ -16,16 +16,17 @@ def response_curves(changes: DataFrame, posts: DataFrame, as_of: int) -> DataFra
     ``changes`` are typed changes, and ``as_of`` is the epoch second up to which they are complete.
     An average over the answered applications would flatter slow employers. So this is the
     Kaplan-Meier estimate, in which one that is withdrawn or still open counts for as long as it
-    was seen to wait.
+    was seen to wait. Only an update can be an answer.
     """
     time, deleted = F.col("changed_at"), F.col("deleted")
+    is_answer = ~F.col("inserted") & ~deleted & (F.col("status") != UNANSWERED)
     applications = (
         changes.where(time < as_of)
         .groupBy("id")
         .agg(
             F.min(F.when(F.col("inserted"), F.col("post_id"))).alias("post_id"),
             F.min(F.when(F.col("inserted"), time)).alias("sent_at"),
-            F.min(F.when(~deleted & (F.col("status") != UNANSWERED), time)).alias("answered_at"),
+            F.min(F.when(is_answer, time)).alias("answered_at"),
             F.min(F.when(deleted, time)).alias("withdrawn_at"),
         )
         .where("sent_at IS NOT NULL")

@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 from feedloom.feed.events import app_events, without_missing
 from feedloom.feed.parameters import Param
 from feedloom.functions.values import as_device, url_decoded
+from feedloom.operators.columns import settled
 
 
 def search_terms(messages: DataFrame) -> DataFrame:
     """Each search term's events and devices, and its clicks per post shown.
 
     Some apps URL-encode the words and others do not. Decoding them, where that is possible, and
-    folding case and blanks brings the ``spellings`` of one term together.
+    folding case and blanks brings the ``spellings`` of one term together. A single ``+`` between
+    two words is an encoded blank; any other is itself, as in ``c++``. Blank searches are left out.
     """
     searches = without_missing(app_events(messages, extra={"words": Param("kw")}), "words")
-    words = F.coalesce(url_decoded(F.col("words")), "words")
+    spaced = F.regexp_replace("words", r"(?<=[^+ ])\+(?=[^+ ])", " ")
+    words = F.coalesce(url_decoded(F.regexp_replace(spaced, r"\+", "%2B")), spaced)
     term = F.lower(F.trim(F.regexp_replace(words, r"[ \t\r\n]+", " ")))
     return (
-        searches.groupBy(term.alias("term"))
+        settled(searches.withColumn("term", term), "term")
+        .where("term != ''")
+        .groupBy("term")
         .agg(
             F.count_distinct("words").alias("spellings"),
             F.count("*").alias("events"),

@@ -1,6 +1,7 @@
 """The commands and their arguments."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
@@ -38,7 +39,11 @@ def run_lines(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[options.name](spark, options.tables)
+    query = all_queries()[options.name]
+    if options.history and "history" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} does not read interactions: leave out --history")
+    source = {"history": options.history} if options.history else {}
+    result = query(spark, options.tables, **source)
     if options.output:
         write_table(result, options.output)
     else:
@@ -84,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         "--disorder",
         type=int,
         default=Timeliness.disorder,
-        help="for jobs with a watermark: the seconds that one partition may be read behind another",
+        help="for jobs with a watermark: the seconds by which a partition may be out of order",
     )
 
     stop = command("stop", streams.run_stop)
@@ -106,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", run_query)
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see: list")
     query.add_argument("tables", help="the folder of the input tables")
+    query.add_argument("--history", help="read an exported history instead of the archived feed")
     query.add_argument("--output", help="write a new Parquet table instead of showing some rows")
 
     commands.add_parser("list", help="List the ready-made queries.")

@@ -1,5 +1,9 @@
-"""Reports on users, devices and markets."""
+"""Reports on users, devices and markets.
 
+Where a query takes a ``history``, it reads that export in place of the archived feed.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,32 +27,35 @@ from feedloom.sources.folders import write_table
 from feedloom.sources.scratch import scratch_folder
 
 
-def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profiles(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each user's activity and favourite kind of work."""
-    return users.user_profiles(interactions(spark, data_dir), job_posts(spark, data_dir))
+    return users.user_profiles(interactions(spark, data_dir, history), job_posts(spark, data_dir))
 
 
-def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_users(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Daily, weekly, four-weekly and new users, and applicants, for every day."""
-    return users.active_users(interactions(spark, data_dir, repeats_matter=False))
+    return users.active_users(interactions(spark, data_dir, history, repeats_matter=False))
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_cohorts(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The share of each week's new users that comes back in each later week."""
-    return users.retention_cohorts(interactions(spark, data_dir, repeats_matter=False))
+    return users.retention_cohorts(interactions(spark, data_dir, history, repeats_matter=False))
 
 
 def user_post_scores(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 4)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = datetime(2024, 3, 4),
+    history: str | None = None,
 ) -> DataFrame:
     """The written table of each user's interest in each post; recent activity counts more."""
-    scores = users.user_post_scores(interactions(spark, data_dir), epoch_second(as_of))
+    scores = users.user_post_scores(interactions(spark, data_dir, history), epoch_second(as_of))
     return write_table(scores, f"{scratch_folder(spark, 'scores')}/user_post_scores")
 
 
-def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_sessions(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each device's visits, which thirty idle minutes separate."""
-    return devices.device_sessions(interactions(spark, data_dir))
+    return devices.device_sessions(interactions(spark, data_dir, history))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +63,21 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.page_transitions(app_events(raw_messages(spark, data_dir)))
 
 
-def anonymous_click_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymous_click_owners(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """The likely user behind each signed-out click."""
-    return devices.anonymous_click_owners(interactions(spark, data_dir))
+    return devices.anonymous_click_owners(interactions(spark, data_dir, history))
 
 
-def crawler_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawler_devices(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The devices that click faster than a person could."""
-    return devices.crawler_devices(interactions(spark, data_dir))
+    return devices.crawler_devices(interactions(spark, data_dir, history))
 
 
-def apply_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_attribution(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each application with the click, and so the device, that led to it."""
-    return conversion.apply_attribution(interactions(spark, data_dir))
+    return conversion.apply_attribution(interactions(spark, data_dir, history))
 
 
 def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,27 +86,29 @@ def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.listing_funnel(records)
 
 
-def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_rollup(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Clicks, applications and audience by city and category, with subtotals and a total."""
-    return markets.market_rollup(interactions(spark, data_dir), job_posts(spark, data_dir))
+    return markets.market_rollup(interactions(spark, data_dir, history), job_posts(spark, data_dir))
 
 
-def top_posts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_posts_by_city(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each city's ten most wanted posts of each week."""
-    rows = interactions(spark, data_dir, repeats_matter=False)
+    rows = interactions(spark, data_dir, history, repeats_matter=False)
     return markets.top_posts_by_city(rows, job_posts(spark, data_dir))
 
 
-def approx_post_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_post_reach(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The devices that each post reached per week and overall, from stored daily sketches."""
     reach = audiences.PostReach(spark, scratch_folder(spark, "reach"))
-    reach.add(interactions(spark, data_dir, repeats_matter=False))
+    reach.add(interactions(spark, data_dir, history, repeats_matter=False))
     return reach.weekly()
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(
+    spark: SparkSession, data_dir: str, history: str | None = None
+) -> DataFrame:
     """Estimates of how many users each two kinds of work have in common."""
-    rows = interactions(spark, data_dir, repeats_matter=False)
+    rows = interactions(spark, data_dir, history, repeats_matter=False)
     return audiences.audience_overlap(rows, job_posts(spark, data_dir))
 
 
@@ -111,9 +122,11 @@ def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.release_adoption(raw_messages(spark, data_dir))
 
 
-def trial_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_results(
+    spark: SparkSession, data_dir: str, control: Sequence[str] = releases.CONTROL_NAMES
+) -> DataFrame:
     """Whether the devices in each arm of a trial click more than those in its control arm."""
-    return releases.trial_results(raw_messages(spark, data_dir))
+    return releases.trial_results(raw_messages(spark, data_dir), control)
 
 
 def response_curves(

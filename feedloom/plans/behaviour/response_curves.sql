@@ -1,7 +1,7 @@
 WITH lives AS (
     SELECT min(post_id) FILTER (action = 'insert') AS post_id,
            min(changed_at) FILTER (action = 'insert') AS sent_at,
-           min(changed_at) FILTER (action != 'delete' AND status != 'sent') AS answered_at,
+           min(changed_at) FILTER (action = 'update' AND status != 'sent') AS answered_at,
            least(answered_at, min(changed_at) FILTER (action = 'delete'), as_of) AS ended_at
     FROM (SELECT *, epoch(TIMESTAMP '2024-03-18')::BIGINT AS as_of FROM {{ordered_changes}})
     WHERE changed_at < as_of

@@ -21,8 +21,9 @@ WITH fields AS (
     SELECT a.*, a.click_rate - c.click_rate AS lift, 1 / a.devices + 1 / c.devices AS weight,
            (a.clickers + c.clickers) / (a.devices + c.devices) AS pooled
     FROM arms a
-    LEFT JOIN (FROM arms QUALIFY arm = min(arm) OVER (PARTITION BY trial)) c
-        ON a.trial = c.trial AND a.arm != c.arm
+    LEFT JOIN (
+        FROM arms WHERE arm IN ('control', 'a') QUALIFY arm = max(arm) OVER (PARTITION BY trial)
+    ) c ON a.trial = c.trial AND a.arm != c.arm
 )
 SELECT * EXCLUDE (weight, pooled), lift / nullif(sqrt(pooled * (1 - pooled) * weight), 0) AS z_score
 FROM compared

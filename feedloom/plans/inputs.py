@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.feed.interactions import archived_interactions, distinct_interactions
-from feedloom.sources.folders import Folder
-from feedloom.sources.tables import read_table, table_path
+from feedloom.feed.interactions import (
+    INTERACTION_SCHEMA,
+    archived_interactions,
+    distinct_interactions,
+)
+from feedloom.sources.tables import read_table
 
 
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,12 +20,14 @@ def job_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_posts")
 
 
-def interactions(spark: SparkSession, data_dir: str, repeats_matter: bool = True) -> DataFrame:
-    """The typed interactions: an exported history if the folder has one, else the archived feed.
+def interactions(
+    spark: SparkSession, data_dir: str, history: str | None, repeats_matter: bool = True
+) -> DataFrame:
+    """The typed interactions of the archived feed, or of an exported ``history`` if one is named.
 
     A query whose result no repeat can change is spared the shuffle that removes them.
     """
-    if Folder(spark, table_path(data_dir, "interaction_history")).exists():
-        return read_table(spark, data_dir, "interaction_history")
+    if history:
+        return spark.read.schema(f"{INTERACTION_SCHEMA}, event_date date").parquet(history)
     archive = read_table(spark, data_dir, "feed_archive")
     return distinct_interactions(archive) if repeats_matter else archived_interactions(archive)

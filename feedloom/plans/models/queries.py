@@ -1,4 +1,7 @@
-"""Recommendations, clusters and predictions."""
+"""Recommendations, clusters and predictions.
+
+Where a query takes a ``history``, it reads that export in place of the archived feed.
+"""
 
 import json
 from datetime import datetime
@@ -23,44 +26,47 @@ from feedloom.plans.inputs import interactions, job_posts, raw_messages
 from feedloom.sources.scratch import materialize
 
 
-def similar_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_posts(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """For each post, the ten posts whose audiences are most like its own."""
-    return neighbours.similar_posts(_histories(spark, data_dir))
+    return neighbours.similar_posts(_histories(spark, data_dir, history))
 
 
 def post_recommendations(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 4)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = datetime(2024, 3, 4),
+    history: str | None = None,
 ) -> DataFrame:
     """For each user, ten posts similar to their history that have not closed by ``as_of``."""
-    histories, closed_at = _histories(spark, data_dir), F.col("closed_at")
+    histories, closed_at = _histories(spark, data_dir, history), F.col("closed_at")
     posts = job_posts(spark, data_dir)
     still_open = posts.where(closed_at.isNull() | (closed_at > timestamp_literal(as_of)))
     return neighbours.recommend_similar(histories, neighbours.similar_posts(histories), still_open)
 
 
-def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalike_users(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The pairs of users who have at least two fifths of their posts in common."""
-    return lookalikes.lookalike_users(_histories(spark, data_dir))
+    return lookalikes.lookalike_users(_histories(spark, data_dir, history))
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """The clusters of devices and accounts that were ever used together."""
-    return identity.identity_clusters(interactions(spark, data_dir, repeats_matter=False))
+    return identity.identity_clusters(interactions(spark, data_dir, history, repeats_matter=False))
 
 
-def post_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_rank(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each post's PageRank over the moves that users make from post to post."""
-    return browsing.post_rank(interactions(spark, data_dir, repeats_matter=False))
+    return browsing.post_rank(interactions(spark, data_dir, history, repeats_matter=False))
 
 
-def post_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_embeddings(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Sixteen numbers per post, such that posts that are viewed together lie close."""
-    return browsing.post_embeddings(interactions(spark, data_dir, repeats_matter=False))
+    return browsing.post_embeddings(interactions(spark, data_dir, history, repeats_matter=False))
 
 
-def post_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_communities(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Each post's local job market: the community of posts that the same users touch."""
-    return job_markets.post_communities(_histories(spark, data_dir))
+    return job_markets.post_communities(_histories(spark, data_dir, history))
 
 
 def position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +76,17 @@ def position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_recommendations(
-    spark: SparkSession, data_dir: str, train_until: datetime = datetime(2024, 2, 26)
+    spark: SparkSession,
+    data_dir: str,
+    train_until: datetime = datetime(2024, 2, 26),
+    history: str | None = None,
 ) -> DataFrame:
     """Ten new posts per user, learned from the interactions before ``train_until``.
 
     Prints their hit rate on the later interactions, next to that of the most popular posts.
     """
     earlier = F.col("event_time") < epoch_second(train_until)
-    rows = interactions(spark, data_dir, repeats_matter=False)
+    rows = interactions(spark, data_dir, history, repeats_matter=False)
     pairs = materialize(
         having(rows, "user_id", "post_id", "event_time")
         .groupBy("user_id", "post_id")
@@ -92,26 +101,29 @@ def learned_recommendations(
 
 
 def apply_propensity(
-    spark: SparkSession, data_dir: str, predict_from: datetime = datetime(2024, 2, 26)
+    spark: SparkSession,
+    data_dir: str,
+    predict_from: datetime = datetime(2024, 2, 26),
+    history: str | None = None,
 ) -> DataFrame:
     """The chance of an application within a day, for each first click from ``predict_from`` on.
 
     Prints how good these predictions turned out to be.
     """
-    rows, posts = interactions(spark, data_dir), job_posts(spark, data_dir)
+    rows, posts = interactions(spark, data_dir, history), job_posts(spark, data_dir)
     predictions = materialize(propensity.apply_propensity(rows, posts, epoch_second(predict_from)))
     _report("apply propensity", propensity.prediction_quality(predictions))
     return predictions
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Eight segments of users, by the kinds of work that they look at."""
-    histories = user_posts(interactions(spark, data_dir, repeats_matter=False))
+    histories = user_posts(interactions(spark, data_dir, history, repeats_matter=False))
     return segments.user_segments(histories, job_posts(spark, data_dir))
 
 
-def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(user_posts(interactions(spark, data_dir, repeats_matter=False)))
+def _histories(spark: SparkSession, data_dir: str, history: str | None) -> DataFrame:
+    return materialize(user_posts(interactions(spark, data_dir, history, repeats_matter=False)))
 
 
 def _report(subject: str, figures: dict) -> None:

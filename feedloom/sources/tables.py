@@ -36,10 +36,6 @@ SCHEMAS = {
         " hourly_wage decimal(8,2), tags array<string>, published_at timestamp_ntz,"
         " closed_at timestamp_ntz"
     ),
-    "interaction_history": (
-        "uuid string, user_id bigint, post_id bigint, click_or_apply string, event_time bigint,"
-        " event_date date"
-    ),
 }
 
 

@@ -15,7 +15,7 @@ from feedloom.session import session_settings
 from feedloom.sources.tables import read_table
 from feedloom.sources.topics import FolderTopics
 from feedloom.streaming.visitors import RecentPosts
-from tests.building import MONDAY, app_log, change, rows_of
+from tests.building import MONDAY, app_log, archive, change, feed_message, interactions, rows_of
 from tests.comparing import assert_matches_sql
 from tests.test_live_feed import EXAMPLE
 
@@ -74,12 +74,20 @@ def test_stream_and_live(spark, topics, tmp_path):
 
 def test_a_report_over_an_exported_history(spark, awkward_tables, tmp_path):
     main(["update", "load-history", f"{tmp_path}/stored", awkward_tables])
-    main(["export", "history", f"{tmp_path}/stored", f"{tmp_path}/interaction_history.parquet"])
-    main(["query", "device_sessions", str(tmp_path), "--output", f"{tmp_path}/sessions"])
+    main(["export", "history", f"{tmp_path}/stored", f"{tmp_path}/export"])
+    options = ["--history", f"{tmp_path}/export", "--output", f"{tmp_path}/sessions"]
+    main(["query", "device_sessions", str(tmp_path), *options])
     written = spark.read.parquet(f"{tmp_path}/sessions")
     assert_matches_sql(written, awkward_tables, statement("device_sessions"))
 
 
+def test_an_export_that_nobody_names_changes_no_query(spark, tmp_path):
+    archive(spark, feed_message("archived")).write.parquet(f"{tmp_path}/feed_archive.parquet")
+    stale = interactions(spark, [("exported", 7, 9, "click", MONDAY)])
+    stale.write.parquet(f"{tmp_path}/interaction_history.parquet")
+    assert rows_of(all_queries()["device_sessions"](spark, tmp_path), "uuid") == [("archived",)]
+
+
 def test_every_update_writes_its_table(spark, awkward_tables, tmp_path):
     def update(job: str) -> None:
         main(["update", job, str(tmp_path / job), awkward_tables])
