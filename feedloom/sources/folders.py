@@ -1,8 +1,8 @@
 """Folders on any Hadoop file system, and output that appears whole or not at all.
 
 Output is written under a hidden name and then renamed. Like Spark's streaming checkpoints, this
-needs a file system whose renames are atomic, and one writer per folder. Nothing that is already
-there is ever overwritten or removed.
+needs a file system whose renames are atomic, and one writer per folder. Nothing is ever
+overwritten, and a run can remove only the folders that it has made itself.
 """
 
 import uuid
@@ -51,6 +51,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._files.open((self / name)._path)
@@ -72,7 +76,7 @@ class Folder:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
-    def publish(self, write: Callable[["Folder"], None]) -> None:
+    def publish(self, write: Callable[["Folder"], None]) -> "OwnFolder":
         """Let ``write`` fill a new hidden folder, and then give that folder this path."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
@@ -83,6 +87,7 @@ class Folder:
         except Exception:
             self._files.delete(staging._path, True)
             raise
+        return OwnFolder(self.spark, self.path)
 
     def publish_once(self, write: Callable[["Folder"], None]) -> None:
         """Like ``publish``, but do nothing if an earlier attempt has succeeded."""
@@ -90,7 +95,16 @@ class Folder:
             self.publish(write)
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A folder that this run has made."""
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder inside ``parent``. It goes away on ``remove``, or when the application ends."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
@@ -104,11 +118,6 @@ class TemporaryFolder(Folder):
     def __exit__(self, *_) -> None:
         self.remove()
 
-    def remove(self) -> None:
-        """Remove the folder with all that it holds."""
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table, and return that table."""

@@ -2,8 +2,9 @@
 
 Plain Parquet has no ``MERGE``, and overwriting a partition in place loses it if the job dies
 halfway. So each update goes to a new folder, ``version=<n>``, together with a small manifest that
-says which folders make up the table from then on. Readers follow the newest manifest. Old versions
-are left alone; ``unused_paths`` lists what a retention job may remove.
+says which folders make up the table from then on. Readers follow the newest manifest. A job removes
+the versions that it wrote itself some updates after the table last used them. Those of earlier runs
+are left alone; ``unused_paths`` lists them for a retention job.
 
 An update can carry a *note*, which is saved with it. Jobs use it to recognise an input that they
 have applied already.
@@ -12,11 +13,11 @@ have applied already.
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.sources.folders import Folder
+from feedloom.sources.folders import Folder, OwnFolder
 from feedloom.sources.tables import small_table
 
 _VERSION = "version="
@@ -25,6 +26,15 @@ _MANIFEST = "_manifest.json"
 # The name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A version stays for this many updates after its last use, so that running readers can finish.
+_GRACE_UPDATES = 32
+
+# Up to this many wanted keys are named to the scan one by one, and more as their range.
+_LISTED_KEYS = 256
+
+# A scan skips whole pages of a sorted file, so this is about what looking up one key costs in it.
+_PAGE_ROWS = 1000
+
 
 def unused_paths(spark: SparkSession, path: str) -> list[str]:
     """The old versions, or dates of them, that the tables at or just below a path no longer use."""
@@ -63,6 +73,8 @@ class _VersionedTable:
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._version, self._manifest = _newest_manifest(self._root)
+        # The versions that this object has written, each with the last version that used it.
+        self._written: dict[str, tuple[OwnFolder, int]] = {}
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -84,14 +96,24 @@ class _VersionedTable:
     def _commit(self, write: Callable[[Folder, str], list[str]], note: str | None) -> None:
         """Add a version. ``write`` gets its folder and name, and returns the table's new parts."""
         version = self._version + 1
-        manifest = {"note": note}
+        name, manifest = f"{_VERSION}{version}", {"note": note}
 
         def fill(staging: Folder) -> None:
-            manifest["parts"] = write(staging, f"{_VERSION}{version}")
+            manifest["parts"] = write(staging, name)
             staging.write_text(_MANIFEST, json.dumps(manifest))
 
-        (self._root / f"{_VERSION}{version}").publish(fill)
+        self._written[name] = (self._root / name).publish(fill), version
         self._version, self._manifest = version, manifest
+        self._retire_own_versions()
+
+    def _retire_own_versions(self) -> None:
+        used = {part.split("/")[0] for part in self._manifest["parts"]}
+        for name, (folder, last_use) in list(self._written.items()):
+            if name in used:
+                self._written[name] = folder, self._version
+            elif self._version - last_use > _GRACE_UPDATES:
+                folder.remove()
+                del self._written[name]
 
 
 class DatedTable(_VersionedTable):
@@ -156,9 +178,12 @@ class DatedTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """A table with one row per key, for updates that touch few keys spread all over it.
 
-    An upsert writes only its own rows, and readers take each key's newest row. Once there are
-    ``max_layers`` such layers, the next upsert folds them into one. Null is a key like any other.
-    A row for which the SQL condition ``deleted_when`` holds deletes its key.
+    An upsert writes only its own rows, sorted by key, and readers take each key's newest row. Once
+    there are ``max_layers`` such layers, the next upsert folds the newest of them. It stops at one
+    that is much larger than those together, so a row is rewritten a logarithmic number of times.
+
+    Null is a key like any other. A row for which the SQL condition ``deleted_when`` holds deletes
+    its key.
     """
 
     def __init__(
@@ -175,31 +200,63 @@ class KeyedTable(_VersionedTable):
         self._alive = f"NOT ({deleted_when})"
         self._max_layers = max_layers
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or only of those that occur in ``keys_of``."""
+    def read(self, keys_of: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or only some of them. Both limits reach the scan.
+
+        Args:
+            keys_of: Rows with the wanted values of some or all of the key columns.
+            where: A condition that, once it holds for a key's row, holds for all its later ones.
+        """
         layers = self._manifest["parts"]
-        rows = self._scan(layers)
-        if keys_of is not None:
-            wanted = keys_of.select(F.struct(*self._keys).alias("_wanted")).distinct()
-            rows = rows.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "left_semi")
+        rows = self._scan(layers) if where is None else self._scan(layers).where(where)
+        if layers and keys_of is not None:
+            keys = [key for key in self._keys if key in keys_of.columns]
+            rows = _with_keys(rows, keys_of.select(*keys).distinct())
         return self._current(self._newest(rows) if len(layers) > 1 else rows)
 
     def upsert(self, rows: DataFrame, note: str | None = None) -> None:
         """Replace or add the given rows, of which no two may have the same key."""
         rows, layers = rows.select(*self._columns), self._manifest["parts"]
         if len(layers) >= self._max_layers:
+            kept = self._unfolded(layers)
             on_top = rows.withColumn("version", F.lit(self._version + 1))
-            rows, layers = self._current(self._newest(on_top.unionByName(self._scan(layers)))), []
+            folded = self._newest(on_top.unionByName(self._scan(layers[kept:])))
+            # Deletions must stay for as long as there is a layer below them.
+            rows = folded.select(*self._columns) if kept else self._current(folded)
+            layers = layers[:kept]
 
         def write(staging: Folder, version: str) -> list[str]:
-            rows.write.parquet(staging.path)
+            writer = rows.sortWithinPartitions(*self._keys).write
+            writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(staging.path)
             return [*layers, version]
 
         self._commit(write, note)
 
+    def _unfolded(self, layers: Sequence[str]) -> int:
+        """How many of the oldest layers a fold leaves as they are."""
+        sizes, kept = [(self._root / layer).size() for layer in layers], len(layers) - 1
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        return kept
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("version")))
         return rows.withColumn("_age", age).where("_age = 1")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return rows.where(self._alive).select(*self._columns)
+
+
+def _with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that have one of the wanted keys, after literal bounds that prune the scan."""
+    keys, listed = wanted.columns, wanted.take(_LISTED_KEYS + 1)
+    if len(listed) <= _LISTED_KEYS:
+        bounds = {key: F.col(key).isin({row[key] for row in listed} - {None}) for key in keys}
+        wanted = small_table(rows.sparkSession, listed, wanted.schema.toDDL())
+    else:
+        ends = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+        bounds = {key: F.col(key).between(*own) for key, own in zip(keys, ends)}
+    for key, bound in bounds.items():
+        rows = rows.where(bound | F.isnull(key))
+    packed = wanted.select(F.struct(*keys).alias("_wanted"))
+    return rows.join(packed, F.struct(*keys) == F.col("_wanted"), "left_semi")

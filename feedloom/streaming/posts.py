@@ -1,6 +1,6 @@
 """Live tables about posts: hourly counts and what is trending."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,27 +10,25 @@ from feedloom.functions import times
 from feedloom.functions.times import HOUR
 from feedloom.functions.values import floor_to
 from feedloom.operators.ranking import top_k
-from feedloom.sources.folders import Folder
-from feedloom.sources.stored import DatedTable
+from feedloom.sources.scratch import materialize
+from feedloom.sources.stored import KeyedTable
 from feedloom.sources.tables import POSITION
 from feedloom.streaming.running import Batch, Schedule, append_once, start_batches
 from feedloom.streaming.timeliness import Timeliness
 
-# Sightings lie in folders named after the last hour that they hold.
-_UNTIL = "until-"
-
 
 class PostCounts:
     """Clicks and applications per post and hour of event time, kept in a stored table."""
 
-    _SCHEMA = "post_id bigint, window_start bigint, clicks bigint, applies bigint, window_date date"
+    _SCHEMA = "post_id bigint, window_start bigint, clicks bigint, applies bigint"
+    _KEYS = ("window_start", "post_id")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = DatedTable(spark, path, self._SCHEMA, "window_date")
+        self._table = KeyedTable(spark, path, self._SCHEMA, self._KEYS)
 
     def read(self) -> DataFrame:
         """The current counts; ``window_start`` is the hour's beginning in epoch seconds."""
-        return self._table.read().drop("window_date")
+        return self._table.read()
 
     def start(
         self,
@@ -43,7 +41,7 @@ class PostCounts:
         """Add each batch's timely records to the counts, and append the others to a side folder.
 
         The table is the only state, so both outputs come from one read of the topics and no
-        watermark can drop a record. A batch rewrites only the days of its timely records.
+        watermark can drop a record. A batch looks up and writes only the counts that it changes.
         """
 
         def handle(records: DataFrame, batch: Batch) -> None:
@@ -55,36 +53,39 @@ class PostCounts:
         return start_batches(having(typed_feed(messages, rules, keep), "post_id"), schedule, handle)
 
     def _add(self, records: DataFrame, batch: Batch) -> None:
-        time, keys = F.col("event_time"), ("post_id", "window_start", "window_date")
-        hourly = records.withColumns(
-            {"window_start": floor_to(time, HOUR), "window_date": times.to_date(time)}
-        )
+        hourly = records.withColumn("window_start", floor_to(F.col("event_time"), HOUR))
         counts = (
-            self._table.read(self._table.dates_in(hourly))
-            .unionByName(hourly.groupBy(*keys).agg(*label_counts()))
-            .groupBy(*keys)
+            self._table.read(keys_of=hourly)
+            .unionByName(hourly.groupBy(*self._KEYS).agg(*label_counts()))
+            .groupBy(*self._KEYS)
             .agg(F.sum("clicks").alias("clicks"), F.sum("applies").alias("applies"))
         )
-        self._table.replace(counts, note=batch.name)
+        self._table.upsert(counts, batch.name)
 
 
 class TrendingPosts:
     """The posts clicked by the most devices, per sliding window of arrival time.
 
-    Spark's state would hold every click once for each of its windows. Here a batch stores which
-    device saw which post in which hour, and the windows that it touches are ranked again from that.
+    Three stored tables say which device saw which post in which hour, how many devices each post
+    has in each window, and which posts lead. A batch touches only its own keys in each. Since
+    counts only grow, the new leaders are among the old ones and the posts that the batch raised.
 
     Args:
         hours: The length of a window. A new one starts at every full hour.
         places: The length of a ranking.
     """
 
-    _SCHEMA = "hour bigint, rank int, post_id bigint, devices bigint, window_date date"
+    _COUNT = ("hour", "post_id")
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 6, places: int = 10) -> None:
-        self._rankings = DatedTable(spark, f"{path}/rankings", self._SCHEMA, "window_date")
-        self._sightings = Folder(spark, f"{path}/sightings")
-        self._length = hours * HOUR
+        def table(name: str, columns: str, *keys: str) -> KeyedTable:
+            schema = f"hour bigint, post_id bigint, {columns}"
+            return KeyedTable(spark, f"{path}/{name}", schema, keys)
+
+        self._sightings = table("sightings", "uuid string", *self._COUNT, "uuid")
+        self._counts = table("counts", "devices bigint", *self._COUNT)
+        self._rankings = table("rankings", "devices bigint, rank int", "hour", "rank")
+        self._reach = (hours - 1) * HOUR
         self._places = places
 
     def read(self) -> DataFrame:
@@ -102,37 +103,34 @@ class TrendingPosts:
         return start_batches(sightings, schedule, self._update)
 
     def _update(self, sightings: DataFrame, batch: Batch) -> None:
+        """Each table is written before those it is derived from, so a batch can be run again."""
         first, last = sightings.agg(F.min("hour"), F.max("hour")).first()
-        if first is None:
+        if first is None or self._sightings.note == batch.name:
             return
-        append_once(sightings.distinct(), f"{self._sightings.path}/{_UNTIL}{last}", batch)
-
-        earliest = first - self._length + HOUR
-        is_touched = F.col("hour").between(earliest, last)
-        recent = [
-            f"{self._sightings.path}/{name}"
-            for name in self._sightings.names(_UNTIL)
-            if int(name.removeprefix(_UNTIL)) >= earliest
-        ]
-        reader = sightings.sparkSession.read.schema(sightings.schema)
-        stored = reader.parquet(*recent, recursiveFileLookup=True).where(F.col("hour") >= earliest)
-        counts = self._devices_per_window(stored).where(is_touched)
-        ranked = top_k(counts, ["hour"], [F.desc("devices"), "post_id"], self._places)
-
-        days = (day for day in self._rankings.dates() if day >= times.iso_date(earliest))
-        untouched = self._rankings.read(days).where(~is_touched)
-        self._rankings.replace(
-            untouched.unionByName(ranked.withColumn("window_date", times.to_date(F.col("hour"))))
-        )
-
-    def _devices_per_window(self, sightings: DataFrame) -> DataFrame:
-        """A sighting counts in those of its windows that begin after the device's previous one."""
-        # A device and a post have at most one row per hour and batch.
-        previous = F.lag("hour").over(Window.partitionBy("post_id", "uuid").orderBy("hour"))
+        if self._counts.note != batch.name:
+            nearby = F.col("hour").between(first - self._reach, last + self._reach)
+            known = self._sightings.read(keys_of=sightings.drop("hour"), where=nearby)
+            gains = materialize(self._gains(sightings, known))
+            totals = self._counts.read(keys_of=gains).unionByName(gains).groupBy(*self._COUNT)
+            counts = materialize(totals.agg(F.sum("devices").alias("devices")))
+            self._rank(counts)
+            self._counts.upsert(counts, batch.name)
+        self._sightings.upsert(sightings.distinct(), batch.name)
+
+    def _gains(self, sightings: DataFrame, known: DataFrame) -> DataFrame:
+        """For each window and post, the devices that it has now and did not have before."""
         return (
-            sightings.withColumn("since", F.greatest(previous, F.col("hour") - self._length) + HOUR)
-            .where("since <= hour")
-            .selectExpr("post_id", f"explode(sequence(since, hour, {HOUR})) AS hour")
-            .groupBy("hour", "post_id")
+            sightings.withColumn("known", F.lit(False))
+            .unionByName(known.withColumn("known", F.lit(True)))
+            .withColumn("hour", F.expr(f"explode(sequence(hour - {self._reach}, hour, {HOUR}))"))
+            .groupBy(*self._COUNT, "uuid")
+            .agg(F.max("known").alias("known"))
+            .where("NOT known")
+            .groupBy(*self._COUNT)
             .agg(F.count("*").alias("devices"))
         )
+
+    def _rank(self, counts: DataFrame) -> None:
+        leaders = self._rankings.read(keys_of=counts).drop("rank").unionByName(counts)
+        rivals = leaders.groupBy(*self._COUNT).agg(F.max("devices").alias("devices"))
+        self._rankings.upsert(top_k(rivals, ["hour"], [F.desc("devices"), "post_id"], self._places))

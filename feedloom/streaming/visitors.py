@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.analytics.devices import SESSION_GAP
 from feedloom.feed.interactions import having, is_apply, is_click, typed_feed
 from feedloom.feed.records import APPLY, CLICK, FeedRules
-from feedloom.functions import times
 from feedloom.functions.values import floor_to
 from feedloom.operators.ranking import top_k
-from feedloom.sources.stored import DatedTable, KeyedTable
+from feedloom.sources.stored import KeyedTable
 from feedloom.streaming.running import Batch, Schedule, start_batches
 from feedloom.streaming.timeliness import Timeliness
 
@@ -19,24 +18,22 @@ class DeviceSessions:
     """Each device's visits, kept in a stored table that also holds the open ones.
 
     Spark's ``session_window`` would show a visit only once the watermark has passed it, which is a
-    day later. Here each batch is merged into the stored visits that end late enough to meet it.
+    day later. Here each batch is merged into those of its devices' stored visits that end late
+    enough to meet it, and writes no others.
 
     Args:
         gap: The idle seconds that end a visit.
     """
 
-    _SCHEMA = (
-        "uuid string, start_time bigint, end_time bigint, clicks bigint, post_clicks bigint,"
-        " end_date date"
-    )
+    _SCHEMA = "uuid string, start_time bigint, end_time bigint, clicks bigint, post_clicks bigint"
 
     def __init__(self, spark: SparkSession, path: str, gap: int = SESSION_GAP) -> None:
-        self._table = DatedTable(spark, path, self._SCHEMA, "end_date")
+        self._table = KeyedTable(spark, path, self._SCHEMA, ["uuid", "start_time"], "clicks = 0")
         self._gap = gap
 
     def read(self) -> DataFrame:
         """The current visits."""
-        return self._table.read().drop("end_date")
+        return self._table.read()
 
     def start(
         self,
@@ -56,7 +53,6 @@ class DeviceSessions:
         (earliest,) = clicks.agg(F.min("event_time")).first()
         if earliest is None:
             return
-        days = {day for day in self._table.dates() if day >= times.iso_date(earliest - self._gap)}
 
         # Clicks in one period of ``gap`` seconds always share a visit. Merging those first leaves
         # even the busiest device with a few dozen pieces a day.
@@ -67,11 +63,13 @@ class DeviceSessions:
             F.count("*").alias("clicks"),
             F.count("post_id").alias("post_clicks"),
         )
-        stored = self._table.read(days).drop("end_date")
-        visits = self._joined(stored.unionByName(pieces.drop("period")))
-        self._table.replace(visits, days, batch.name)
+        stored = self._table.read(keys_of=clicks, where=F.col("end_time") > earliest - self._gap)
+        marked = stored.withColumn("stored_start", F.col("start_time"))
+        visits = self._joined(marked.unionByName(pieces.drop("period"), allowMissingColumns=True))
+        self._table.upsert(visits, batch.name)
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
+        """The visits, and a row without clicks for each stored one that is now part of another."""
         in_order = Window.partitionBy("uuid").orderBy("start_time")
         reach = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
@@ -83,8 +81,11 @@ class DeviceSessions:
                 F.max("end_time").alias("end_time"),
                 F.sum("clicks").alias("clicks"),
                 F.sum("post_clicks").alias("post_clicks"),
+                F.collect_list("stored_start").alias("stored_starts"),
             )
-            .withColumn("end_date", times.to_date(F.col("end_time")))
+            .withColumn("key", F.expr("explode(array_union(array(start_time), stored_starts))"))
+            .withColumn("clicks", F.expr("IF(key = start_time, clicks, 0)"))
+            .withColumn("start_time", F.col("key"))
         )
 
 

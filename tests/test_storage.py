@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.sources import stored
 from feedloom.sources.folders import Folder
 from feedloom.sources.scratch import CHECKPOINT_SETTING, materialize, short_lived_tables
 from feedloom.sources.stored import DatedTable, KeyedTable, unused_paths
@@ -59,6 +60,22 @@ def test_upserts_deletes_and_folding(spark, tmp_path):
     assert unused_paths(spark, str(tmp_path)) == [f"{tmp_path}/version={n}" for n in (1, 2)]
 
 
+def test_folds_spare_a_large_layer_and_only_own_versions_are_retired(spark, tmp_path, monkeypatch):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), KEYED, ["key"], "number = 0", max_layers=3)
+
+    monkeypatch.setattr(stored, "_GRACE_UPDATES", 1)
+    opened().upsert(spark.range(50_000).selectExpr("int(id) AS key", "1 AS number"))
+    opened().upsert(small_table(spark, [(0, 0)], KEYED))
+    table = opened()
+    for key in range(1, 9):
+        table.upsert(small_table(spark, [(key, 0)], KEYED))
+
+    assert rows_of(table.read().agg(F.min("key"), F.count("*"))) == [(9, 49_991)]
+    assert any("version=1/" in file for file in table.read().inputFiles())
+    assert (tmp_path / "version=2").exists() and len(list(tmp_path.iterdir())) <= 5
+
+
 def test_unused_paths_hold_nothing_of_the_current_table(spark, tmp_path):
     path = f"{tmp_path}/table"
     table = DatedTable(spark, path, DATED, "day")
