@@ -5,7 +5,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.feed import records, salvage
 from feedloom.feed.events import HOME_PAGE
@@ -16,8 +15,8 @@ from feedloom.plans.inputs import raw_messages
 from feedloom.plans.replaying import batched_messages, replay
 from feedloom.sources.folders import Folder, read_output
 from feedloom.sources.offsets import GROUP_PARTITION, OffsetStore, start_offsets, unread
-from feedloom.sources.replay import catch_up, in_order, in_place
-from feedloom.sources.scratch import scratch_folder
+from feedloom.sources.replay import held_back, in_place
+from feedloom.sources.scratch import materialize, scratch_folder
 from feedloom.sources.tables import read_table, small_table, table_path
 from feedloom.sources.topics import FolderTopics, partitions_in
 from feedloom.streaming import feed
@@ -25,8 +24,6 @@ from feedloom.streaming.running import Schedule
 from feedloom.streaming.settings import FOLDER_PREFIX, FeedSettings, start_configured_feed
 from feedloom.streaming.stopping import running
 
-_APP_TOPIC = "app_log"
-_CHANGE_TOPIC = "db_change"
 _TARGET_TOPIC = "interactions"
 
 
@@ -79,33 +76,13 @@ def interaction_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             "kafka.source.topic.appevlog": source.pattern,
             "kafka.source.topic.binlog": source.pattern,
             "kafka.target.topic": target,
-            "feed.batch.limit": source.files_per_batch or "",
+            "feed.batch.bytes": source.bytes_per_batch or "",
         }
         with running(start_configured_feed(spark, _configure(work, topics))) as query:
             source.feed(query)
     return read_output(spark, target, RECORD_SCHEMA, "json")
 
 
-def broker_feed(spark: SparkSession, data_dir: str, properties: str | None = None) -> DataFrame:
-    """The target topic's messages, once a consumer group has drained both source topics.
-
-    ``properties`` is a settings file that names a Kafka cluster. Without it there is no broker:
-    the stored messages are laid out as two topic folders, which stand in for one.
-    """
-    if properties:
-        settings = FeedSettings.read(spark, properties)
-    else:
-        work = Folder(spark, scratch_folder(spark, "topics"))
-        messages = raw_messages(spark, data_dir)
-        is_change = F.col("topic") == _CHANGE_TOPIC
-        messages.where(is_change).write.parquet(f"{work.path}/{_CHANGE_TOPIC}")
-        messages.where(~is_change).write.parquet(f"{work.path}/{_APP_TOPIC}")
-        settings = _configure(work, {"feed.offsets.path": f"{work.path}/offsets"})
-    with running(start_configured_feed(spark, settings)) as query:
-        catch_up(query)
-    return settings.topics.published(spark, settings.target)
-
-
 def feed_preview(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The records that the live feed prints on the console when all messages are one batch."""
     source, preview = in_place(spark, table_path(data_dir, "raw_messages")), feed.Preview(limit)
@@ -123,11 +100,9 @@ def interaction_feed_restart(
     """
     schedule = Schedule(scratch_folder(spark, "checkpoint"))
     path = scratch_folder(spark, "feed")
-    with in_order(raw_messages(spark, data_dir), [stop_at]) as source:
-        for run in (1, 2, 3):
-            source.release()
-            outputs = [feed.publish_traced(path, run)]
-            feed.start_feed(source.stream(), schedule, outputs).awaitTermination()
+    for run in (1, 2, 3):
+        messages = held_back(spark, table_path(data_dir, "raw_messages"), stop_at, released=run > 1)
+        feed.start_feed(messages, schedule, [feed.publish_traced(path, run)]).awaitTermination()
     return read_output(spark, path, feed.TRACED_SCHEMA, "parquet")
 
 
@@ -148,7 +123,7 @@ def feed_commit_offsets(
 ) -> DataFrame:
     """The offset store before and after a group has run the live feed over all messages."""
     store = _offset_store(spark, data_dir)
-    before = store.positions().withColumnRenamed("next_offset", "previous_offset")
+    before = materialize(store.positions()).withColumnRenamed("next_offset", "previous_offset")
     topics = FolderTopics(scratch_folder(spark, "topics"))
     outputs = [feed.publish_to(topics, _TARGET_TOPIC), feed.save_offsets(store, group)]
     replay(spark, data_dir, partial(feed.start_feed, outputs=outputs))
@@ -161,18 +136,14 @@ def _offset_store(spark: SparkSession, data_dir: str) -> OffsetStore:
     return store
 
 
-def _configure(work: Folder, overrides: Mapping[str, object]) -> FeedSettings:
+def _configure(work: Folder, topics: Mapping[str, object]) -> FeedSettings:
     """Write the properties file of a feed that keeps everything in one folder, and read it."""
     properties = {
         "streaming.checkpoint.path": f"{work.path}/checkpoint",
         "streaming.interval": 0,
-        "kafka.broker.list": f"{FOLDER_PREFIX}{work.path}",
         "kafka.consumer.groupId": "feed_main",
-        "kafka.source.topic.appevlog": _APP_TOPIC,
-        "kafka.source.topic.binlog": _CHANGE_TOPIC,
         "auto.offset.reset.config": "earliest",
-        "kafka.target.topic": _TARGET_TOPIC,
-        **overrides,
+        **topics,
     }
     name = "feed.properties"
     work.write_text(name, "".join(f"{key}={value}\n" for key, value in properties.items()))

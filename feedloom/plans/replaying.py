@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.sizes import tasks_for
 from feedloom.plans.inputs import raw_messages
-from feedloom.sources.replay import Replay, in_any_order, in_order
+from feedloom.sources.replay import Replay, in_batches
 from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import table_path
 from feedloom.streaming.running import Schedule
@@ -17,16 +17,14 @@ from feedloom.streaming.stopping import running
 Start = Callable[[DataFrame, Schedule], StreamingQuery]
 Finish = Callable[[SparkSession, StreamingQuery, Schedule], None]
 
-BATCHES = 3
+MIN_BATCHES = 3
 
 
 def batched_messages(
     spark: SparkSession, data_dir: str, ordered: bool = False
 ) -> AbstractContextManager[Replay]:
     """All raw messages in several batches; with ``ordered``, in order of arrival."""
-    if ordered:
-        return in_order(raw_messages(spark, data_dir), BATCHES)
-    return in_any_order(spark, table_path(data_dir, "raw_messages"), BATCHES)
+    return in_batches(spark, table_path(data_dir, "raw_messages"), MIN_BATCHES, ordered)
 
 
 def replay(

@@ -23,7 +23,7 @@ class KafkaTopics:
     Attributes:
         brokers: The bootstrap servers.
         group: The consumer group that the brokers see.
-        start: Where to begin without a checkpoint or saved offsets: ``earliest`` or ``latest``.
+        start: Where a job that uses no group's offsets begins: ``earliest`` or ``latest``.
         batch_limit: The most messages to take into one batch; the rest wait for the next.
         client: Further settings for Kafka's clients, such as ``security.protocol``.
         connector: The name of the Spark data source that speaks to the brokers.
@@ -42,15 +42,26 @@ class KafkaTopics:
             described = admin.describeTopics(list(topics)).allTopicNames().get()
             return {(name, p.partition()) for name in topics for p in described[name].partitions()}
 
+    def expired(self, spark: SparkSession, offsets: Offsets) -> Offsets:
+        """The oldest offset that the brokers still hold, where it lies beyond the given one."""
+        kafka = spark._jvm.org.apache.kafka
+        oldest = kafka.clients.admin.OffsetSpec.earliest()
+        asked = {kafka.common.TopicPartition(*partition): oldest for partition in offsets}
+        with closing(self.admin(spark)) as admin:
+            found = admin.listOffsets(asked).all().get()
+            kept = {(p.topic(), p.partition()): at.offset() for p, at in found.items()}
+        return {partition: at for partition, at in kept.items() if at > offsets[partition]}
+
     def subscribe(
         self, spark: SparkSession, topics: Sequence[str], offsets: Offsets | None = None
     ) -> DataFrame:
-        """The topics as one stream, beginning at the given offsets if there are any."""
+        """The topics as one stream, from the given offsets; if those are empty, from the first."""
+        start = self.start if offsets is None else "earliest"
         options = {
             **self._client_options(),
             "kafka.group.id": self.group,
             "subscribe": ",".join(topics),
-            "startingOffsets": _offsets_json(offsets) if offsets else self.start,
+            "startingOffsets": _offsets_json(offsets) if offsets else start,
             "maxRecordsPerPartition": _MESSAGES_PER_TASK,
         }
         if self.batch_limit:

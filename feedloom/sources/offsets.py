@@ -1,5 +1,7 @@
 """The positions that consumer groups have saved, from which a feed can start without checkpoint."""
 
+import math
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ Partition = tuple[str, int]
 # One group's next offset in each partition. The broker's layout bounds it, not the traffic.
 Offsets = dict[Partition, int]
 
+# A scan is told the least offset in each of at most this many groups of a topic's partitions.
+_SCAN_BOUNDS = 16
+
 
 class GroupOffsets(Protocol):
     """Where groups keep their positions: an ``OffsetStore`` or ``kafka.BrokerOffsets``."""
@@ -85,8 +90,17 @@ def as_offsets(positions: DataFrame) -> Offsets:
     return {(topic, partition): offset for topic, partition, offset in rows}
 
 
+def as_positions(spark: SparkSession, offsets: Offsets) -> DataFrame:
+    """The reverse of ``as_offsets``."""
+    rows = ((*partition, offset) for partition, offset in offsets.items())
+    return small_table(spark, rows, "topic string, partition_id bigint, next_offset bigint")
+
+
 def start_offsets(saved: Offsets, partitions: set[Partition]) -> Offsets:
-    """The saved positions in the given partitions; none at all unless each of them has one."""
+    """The saved positions in the given partitions.
+
+    Unless each of them has one there are none at all, which means the beginning of every partition.
+    """
     return {key: saved[key] for key in partitions} if partitions <= saved.keys() else {}
 
 
@@ -94,11 +108,14 @@ def unread(messages: DataFrame, offsets: Offsets | None) -> DataFrame:
     """The messages at or above their partition's offset; all of a partition that has none."""
     if not offsets:
         return messages
-    starts = small_table(
-        messages.sparkSession,
-        ((*partition, offset) for partition, offset in offsets.items()),
-        "topic string, partition_id bigint, next_offset bigint",
-    )
+    # Literal bounds reach the scan, so it skips what has been consumed. The join decides exactly.
+    for topic in sorted({topic for topic, _ in offsets}):
+        own = sorted((at, number) for (name, number), at in offsets.items() if name == topic)
+        for group in batched(own, math.ceil(len(own) / _SCAN_BOUNDS)):
+            positions, numbers = zip(*group)
+            elsewhere = (F.col("topic") != topic) | ~F.col("partition_id").isin(*numbers)
+            messages = messages.where(elsewhere | (F.col("msg_offset") >= positions[0]))
+    starts = as_positions(messages.sparkSession, offsets)
     # There is one row per partition of the topics.
     return (
         messages.join(F.broadcast(starts), list(PARTITION), "left")

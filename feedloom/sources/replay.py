@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ from feedloom.sources.topics import read_messages, stream_messages
 
 _MIN_MESSAGES_PER_FILE = 2000
 
+# A batch gives each core at most this many stored bytes, so that it fits in the cache.
+_BATCH_BYTES_PER_CORE = 64 * 2**20
+
+# Readers skip the files whose names begin like this, so the pattern matches nothing.
+_NO_FILES = "_none"
+
 
 @dataclass
 class Replay:
@@ -25,18 +32,18 @@ class Replay:
 
     Attributes:
         pattern: The files that the stream watches.
-        files_per_batch: The most files to take into one batch.
+        bytes_per_batch: The most stored bytes to take into one batch.
         waiting: The portions that the stream cannot see yet: where each is, and where it goes.
     """
 
     spark: SparkSession
     pattern: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
     waiting: list[tuple[Folder, Folder]] = field(default_factory=list)
 
     def stream(self) -> DataFrame:
         """The stream of the released messages."""
-        return stream_messages(self.spark, self.pattern, files_per_batch=self.files_per_batch)
+        return stream_messages(self.spark, self.pattern, bytes_per_batch=self.bytes_per_batch)
 
     def release(self) -> None:
         """Let the stream see the next portion, if any is left. A batch sees all of it or none."""
@@ -52,20 +59,47 @@ class Replay:
             catch_up(query)
 
 
-def in_place(spark: SparkSession, path: str, files_per_batch: int | None = None) -> Replay:
+def in_place(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> Replay:
     """A Parquet table of messages, streamed from its own files."""
     # A stream insists on a folder or a pattern, so a single file is named by a pattern.
     pattern = re.sub(r"(.)$", r"[\1]", path) if Folder(spark, path).is_file() else path
-    return Replay(spark, pattern, files_per_batch)
+    return Replay(spark, pattern, bytes_per_batch)
+
 
+def in_batches(
+    spark: SparkSession, path: str, min_batches: int, ordered: bool = False
+) -> AbstractContextManager[Replay]:
+    """A Parquet table of messages in batches of bounded bytes; if ``ordered``, by ``received_at``.
 
-def in_any_order(spark: SparkSession, path: str, batches: int) -> AbstractContextManager[Replay]:
-    """A Parquet table of messages in about ``batches`` batches, copied only if it has few files."""
-    messages = read_messages(spark, path)
-    files = len(messages.inputFiles())
-    if files < batches:
-        return in_order(messages, batches)
-    return nullcontext(in_place(spark, path, math.ceil(files / batches)))
+    A stream takes whole files, the oldest first. The table is streamed in place unless that cannot
+    give such batches: if a file is far larger than one, or the files are not in the wanted order.
+    """
+    messages, received = read_messages(spark, path), times.to_epoch(F.col("received_at"))
+    # One row per file, of which the stream holds a list as well.
+    files = (
+        messages.select("_metadata.*", received.alias("received"))
+        .groupBy("file_modification_time", "file_path", "file_size")
+        .agg(F.min("received").alias("first"), F.max("received").alias("last"))
+        .collect()
+    )
+    total = sum(file.file_size for file in files)
+    most = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = max(min_batches, math.ceil(total / most))
+    fits = all(file.file_size <= 2 * total / batches for file in files)
+    is_ordered = all(a[0] < b[0] and a.last <= b.first for a, b in pairwise(sorted(files)))
+    if fits and (is_ordered or not ordered):
+        return nullcontext(in_place(spark, path, math.ceil(total / batches)))
+    return in_order(messages, batches)
+
+
+def held_back(spark: SparkSession, path: str, cut: datetime, released: bool) -> DataFrame:
+    """A table streamed in place, whose messages from ``cut`` on show only if they are ``released``.
+
+    Both streams have the same sources, so one can continue from the other's checkpoint.
+    """
+    source, is_early = in_place(spark, path), F.col("received_at") < times.timestamp_literal(cut)
+    later = stream_messages(spark, source.pattern, names=None if released else _NO_FILES)
+    return source.stream().where(is_early).union(later.where(~is_early))
 
 
 @contextmanager

@@ -24,10 +24,13 @@ class Topics(Protocol):
     def partitions(self, spark: SparkSession, topics: Sequence[str]) -> set[Partition]:
         """Every partition of the topics."""
 
+    def expired(self, spark: SparkSession, offsets: Offsets) -> Offsets:
+        """The oldest offset that is still held, where messages from the given one on are gone."""
+
     def subscribe(
         self, spark: SparkSession, topics: Sequence[str], offsets: Offsets | None = None
     ) -> DataFrame:
-        """The topics as one stream, beginning at the given offsets if there are any."""
+        """The topics as one stream, from the given offsets; if those are empty, from the first."""
 
     def publish(self, values: DataFrame, topic: str, batch: str) -> None:
         """Add each ``value`` of a named batch to a topic, as a message without a key."""
@@ -44,25 +47,29 @@ class FolderTopics:
         root: The folder that holds the topics. If it is empty, a topic's name is its whole path.
         file_format: How the input topics are stored; see ``read_messages``.
         batch_limit: The most files of a topic to take into one batch; the rest wait for the next.
+        batch_bytes: The same in stored bytes, for use instead of ``batch_limit``.
     """
 
     root: str
     file_format: str = "parquet"
     batch_limit: int | None = None
+    batch_bytes: int | None = None
 
     def partitions(self, spark: SparkSession, topics: Sequence[str]) -> set[Partition]:
         """Every partition that has messages."""
         stored = (read_messages(spark, self.path(topic), self.file_format) for topic in topics)
         return partitions_in(reduce(DataFrame.unionByName, stored))
 
+    def expired(self, spark: SparkSession, offsets: Offsets) -> Offsets:
+        """Nothing, since folders drop no messages."""
+        return {}
+
     def subscribe(
         self, spark: SparkSession, topics: Sequence[str], offsets: Offsets | None = None
     ) -> DataFrame:
-        """The topics as one stream, beginning at the given offsets if there are any."""
-        streams = (
-            stream_messages(spark, self.path(topic), self.file_format, self.batch_limit)
-            for topic in topics
-        )
+        """The topics as one stream, from the given offsets; if those are empty, from the first."""
+        options = self.file_format, self.batch_limit, self.batch_bytes
+        streams = (stream_messages(spark, self.path(topic), *options) for topic in topics)
         return unread(reduce(DataFrame.unionByName, streams), offsets)
 
     def publish(self, values: DataFrame, topic: str, batch: str) -> None:
@@ -95,12 +102,23 @@ def read_messages(spark: SparkSession, path: str, file_format: str = "parquet")
 
 
 def stream_messages(
-    spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+    names: str | None = None,
 ) -> DataFrame:
-    """Like ``read_messages``, but as a stream that also takes the files that are added later."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Like ``read_messages``, but as a stream that also takes the files that are added later.
+
+    If ``names`` is given, it sees only the files whose names match that pattern.
+    """
+    options = {
+        "maxFilesPerTrigger": files_per_batch,
+        "maxBytesPerTrigger": bytes_per_batch,
+        "pathGlobFilter": names,
+    }
+    reader = spark.readStream.options(**{key: value for key, value in options.items() if value})
     return _load(reader, path, file_format)
 
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.feed.records import FeedRules
 from feedloom.sources.folders import Folder
 from feedloom.sources.kafka import BrokerOffsets, KafkaTopics
-from feedloom.sources.offsets import GroupOffsets, OffsetStore, start_offsets
+from feedloom.sources.offsets import GroupOffsets, Offsets, OffsetStore, start_offsets
 from feedloom.sources.topics import FolderTopics, Topics
 from feedloom.streaming import feed
 from feedloom.streaming.running import Schedule
@@ -114,17 +115,15 @@ def start_configured_feed(spark: SparkSession, settings: FeedSettings) -> Stream
     """Start the live feed.
 
     It continues from its checkpoint if there is one. Otherwise it begins at the group's saved
-    offsets if every partition has one, and otherwise at the configured start position.
+    offsets if every partition has one, and otherwise at the beginning of every partition. If the
+    brokers have dropped messages that the group has not read, it raises ``ValueError``.
     """
     topics, sources, group = settings.topics, settings.sources, settings.group
     outputs = [feed.publish_to(topics, settings.target), feed.quarantine_in(settings.quarantine)]
     offsets = None
     if store := settings.group_offsets(spark):
-        offsets = feed.pinned_start(
-            spark,
-            settings.schedule,
-            lambda: start_offsets(store.saved(group), topics.partitions(spark, sources)),
-        )
+        look_up = partial(_resumable_offsets, spark, settings, store)
+        offsets = feed.pinned_start(spark, settings.schedule, look_up)
         outputs.append(feed.save_offsets(store, group))
     if settings.preview:
         outputs.append(feed.Preview(settings.preview))
@@ -132,6 +131,14 @@ def start_configured_feed(spark: SparkSession, settings: FeedSettings) -> Stream
     return feed.start_feed(messages, settings.schedule, outputs, settings.rules)
 
 
+def _resumable_offsets(spark: SparkSession, settings: FeedSettings, store: GroupOffsets) -> Offsets:
+    topics, group = settings.topics, settings.group
+    offsets = start_offsets(store.saved(group), topics.partitions(spark, settings.sources))
+    if offsets and (oldest := topics.expired(spark, offsets)):
+        raise ValueError(f"offsets of group {group} have expired; move them to at least {oldest}")
+    return offsets
+
+
 def _topics(brokers: str, group: str, start: str, values: Mapping[str, str]) -> Topics:
     batch_limit = int(values.get("feed.batch.limit") or 0) or None
     if not brokers.startswith(FOLDER_PREFIX):
@@ -146,7 +153,9 @@ def _topics(brokers: str, group: str, start: str, values: Mapping[str, str]) ->
     file_format = values.get("feed.folder.format") or "parquet"
     if file_format == "text" and values.get("feed.offsets.path"):
         raise ValueError("lines of text have no offsets to save")
-    return FolderTopics(brokers.removeprefix(FOLDER_PREFIX), file_format, batch_limit)
+    batch_bytes = int(values.get("feed.batch.bytes") or 0) or None
+    files = None if batch_bytes else batch_limit
+    return FolderTopics(brokers.removeprefix(FOLDER_PREFIX), file_format, files, batch_bytes)
 
 
 def _flag(values: Mapping[str, str], key: str) -> bool:

@@ -19,10 +19,10 @@ from feedloom.streaming.running import Schedule
 _REQUESTS = "stop_requests"
 
 
-def stop_when_idle(query: StreamingQuery, patience: float = 60) -> None:
-    """Stop once the batch that is under way has ended, or after ``patience`` seconds."""
-    deadline, finished = time.monotonic() + patience, _last_finished(query)
-    while _is_busy(query) and _last_finished(query) == finished and time.monotonic() < deadline:
+def stop_when_idle(query: StreamingQuery) -> None:
+    """Stop once the batch that is under way has ended, however long that takes."""
+    finished = _last_finished(query)
+    while _is_busy(query) and _last_finished(query) == finished:
         time.sleep(0.05)
     query.stop()
 

@@ -22,6 +22,7 @@ from feedloom.sources.kafka import BrokerOffsets, KafkaTopics, from_kafka_record
 from feedloom.sources.tables import small_table
 from feedloom.streaming import feed
 from feedloom.streaming.running import Schedule
+from feedloom.streaming.settings import FeedSettings, start_configured_feed
 from feedloom.streaming.stopping import running
 from tests.building import MONDAY, app_log, messages, rows_of
 
@@ -84,11 +85,39 @@ def test_records_become_messages(spark):
     ]
 
 
-def test_the_feed_subscribes_under_its_group_and_publishes_without_keys(spark, tmp_path):
+@pytest.fixture
+def topics(spark, tmp_path):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(Connector)
     client = {"notes": str(tmp_path)}
-    topics = KafkaTopics("broker.test:9092", "group", "latest", 1000, client, Connector.name())
+    return KafkaTopics("broker.test:9092", "group", "latest", 1000, client, Connector.name())
+
+
+@pytest.fixture
+def settings(topics, tmp_path, monkeypatch):
+    """A feed over two partitions, whose group keeps its offsets in a table."""
+    monkeypatch.setattr(KafkaTopics, "partitions", lambda *_: {("app_log", 0), ("b", 0)})
+    schedule, places = Schedule(f"{tmp_path}/checkpoint", 0), (f"{tmp_path}/{n}" for n in "qo")
+    return FeedSettings(topics, ("app_log", "b"), "target", "group", schedule, *places)
+
+
+def test_incomplete_offsets_start_from_the_beginning_even_under_latest(spark, settings, tmp_path):
+    settings.group_offsets(spark).save("group", messages(spark, ""), "earlier")
+    with running(start_configured_feed(spark, settings)) as query:
+        query.processAllAvailable()
+    assert json.loads((tmp_path / "reader").read_text())["startingoffsets"] == "earliest"
+
+
+def test_an_expired_offset_is_reported_before_it_is_pinned(spark, settings, tmp_path, monkeypatch):
+    both = messages(spark, "").union(messages(spark, "").replace("app_log", "b"))
+    settings.group_offsets(spark).save("group", both, "earlier")
+    monkeypatch.setattr(KafkaTopics, "expired", lambda *_: {("b", 0): 40})
+    with pytest.raises(ValueError, match="expired.*40"):
+        start_configured_feed(spark, settings)
+    assert not (tmp_path / "checkpoint" / "start").exists()
+
+
+def test_the_feed_subscribes_under_its_group_and_publishes_without_keys(spark, topics, tmp_path):
     stream = topics.subscribe(spark, ["a", "b"], {("a", 3): 5, ("b", 0): 0})
     schedule = Schedule(str(tmp_path / "checkpoint"), interval=0)
     with running(feed.start_feed(stream, schedule, [feed.publish_to(topics, "target")])) as query:
@@ -131,6 +160,15 @@ def test_a_partition_without_a_commit_has_no_saved_offset(kafka_classes):
     assert BrokerOffsets(session, topics).saved("group") == {("a", 0): 0}
 
 
+@pytest.mark.parametrize("saved, expected", [(39, {("a", 0): 40}), (40, {})])
+def test_an_offset_before_the_oldest_kept_one_has_expired(kafka_classes, saved, expected):
+    session, admin = kafka_classes
+    partition = MagicMock(**{"topic.return_value": "a", "partition.return_value": 0})
+    oldest = MagicMock(**{"offset.return_value": 40})
+    admin.listOffsets().all().get.return_value = {partition: oldest}
+    assert KafkaTopics("broker.test:9092", "group").expired(session, {("a", 0): saved}) == expected
+
+
 def test_a_commit_names_the_offset_after_the_batch(spark, kafka_classes):
     session, admin = kafka_classes
     offsets = BrokerOffsets(session, KafkaTopics("broker.test:9092", "group"))

@@ -4,20 +4,24 @@ import json
 import signal
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
 from feedloom.cli.main import main
 from feedloom.feed.records import FeedRules
 from feedloom.plans.feed import queries
+from feedloom.session import session_settings
 from feedloom.sources.folders import read_output
 from feedloom.sources.kafka import KafkaTopics
-from feedloom.sources.offsets import OffsetStore, start_offsets
-from feedloom.streaming import feed
+from feedloom.sources.offsets import OffsetStore, start_offsets, unread
+from feedloom.sources.tables import read_table
+from feedloom.streaming import feed, stopping
 from feedloom.streaming.running import Schedule
 from feedloom.streaming.settings import FeedSettings, parse_properties, start_configured_feed
 from feedloom.streaming.stopping import request_stop, run_until_stopped
 from tests.building import app_log, change, messages, rows_of
+from tests.comparing import physical_plan
 from tests.test_live_jobs import forget_last_commit
 
 EXAMPLE = Path(__file__).parents[1] / "conf" / "feed.properties"
@@ -81,6 +85,12 @@ def test_saved_offsets_count_only_if_every_partition_has_one():
     assert start_offsets(saved, {("a", 0), ("b", 0)}) == {}
 
 
+def test_saved_offsets_reach_the_scan(spark, awkward_tables):
+    rest = unread(read_table(spark, awkward_tables, "raw_messages"), {PARTITION: 4321})
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(msg_offset,4321)" in physical_plan(rest)
+
+
 def test_a_start_from_saved_offsets_a_crash_and_a_restart(spark, settings):
     OffsetStore(spark, settings.offset_store).save(settings.group, messages(spark, ""), "earlier")
     deliver(spark, settings, "app_log", app_log(user=1), app_log(user=2), None)
@@ -134,6 +144,19 @@ def test_a_stop_request_lets_the_current_batch_finish(spark, settings, by_signal
     assert not spark.streams.active
 
 
+def test_a_stop_waits_however_long_the_batch_takes(monkeypatch):
+    query, waited = MagicMock(lastProgress=None), []
+
+    def an_hour_passes(_):
+        waited.append(3600)
+        query.lastProgress = MagicMock() if len(waited) == 48 else None
+
+    slow_time = MagicMock(sleep=an_hour_passes, monotonic=lambda: sum(waited))
+    monkeypatch.setattr(stopping, "time", slow_time)
+    stopping.stop_when_idle(query)
+    assert len(waited) == 48 and query.stop.called
+
+
 def test_a_stop_request_needs_a_checkpoint(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["stop", str(tmp_path)])
