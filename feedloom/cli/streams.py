@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.feed.records import FeedRules
+from feedloom.sources.offsets import Partition
 from feedloom.sources.tables import read_table
 from feedloom.sources.topics import FolderTopics
 from feedloom.streaming import conversions, copies
@@ -38,6 +39,7 @@ def run_live_job(spark: SparkSession, options: argparse.Namespace) -> None:
         output=f"{options.output}/output",
         tables=options.tables,
         timeliness=Timeliness(disorder=options.disorder),
+        partitions=partial(settings.topics.partitions, spark, settings.sources),
     )
     run_until_stopped(spark, job.schedule, partial(JOBS[options.job], job))
 
@@ -58,6 +60,7 @@ class LiveJob:
     output: str
     tables: str | None = None
     timeliness: Timeliness = Timeliness()
+    partitions: Callable[[], set[Partition]] = set
 
     def landing(self) -> StreamingQuery:
         """Store every message unchanged, by topic and day."""
@@ -102,15 +105,15 @@ class LiveJob:
 
     def click_apply_pairs(self) -> StreamingQuery:
         """Pair each application with the clicks of the hour before."""
-        return conversions.start_click_apply_pairs(
-            self.messages, self.schedule, self.output, self.rules, timeliness=self.timeliness
-        )
+        return self._with_watermark(conversions.start_click_apply_pairs)
 
     def abandoned_clicks(self) -> StreamingQuery:
         """Write the clicks that no application follows within an hour."""
-        return conversions.start_abandoned_clicks(
-            self.messages, self.schedule, self.output, self.rules, timeliness=self.timeliness
-        )
+        return self._with_watermark(conversions.start_abandoned_clicks)
+
+    def _with_watermark(self, start: Callable[..., StreamingQuery]) -> StreamingQuery:
+        waiting = {"timeliness": self.timeliness, "partitions": self.partitions()}
+        return start(self.messages, self.schedule, self.output, self.rules, **waiting)
 
     def _table(self, name: str) -> DataFrame:
         if not self.tables:

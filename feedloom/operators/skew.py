@@ -1,10 +1,9 @@
-"""Keys that are too big for one task: finding them, and thinning out their copies."""
+"""Finding the keys that are too big for one task."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +22,6 @@ def rereadable(rows: DataFrame) -> DataFrame:
     return rows if is_stored(rows) else materialize(rows)
 
 
-def without_close_copies(rows: DataFrame) -> DataFrame:
-    """The rows, less the copies within each few thousand of a task. Nothing is shuffled.
-
-    In a stream, ``dropDuplicates`` has no step before its shuffle, so one task would get all
-    copies of a row. This is that step.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that each hold more than half of one task's share of a table.

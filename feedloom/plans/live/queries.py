@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.feed.records import RECORD_SCHEMA
-from feedloom.plans.inputs import job_posts
+from feedloom.plans.inputs import job_posts, raw_messages
 from feedloom.plans.replaying import replay
 from feedloom.sources.folders import read_appended, read_output
 from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import read_table
-from feedloom.sources.topics import FolderTopics
+from feedloom.sources.topics import FolderTopics, partitions_in
 from feedloom.streaming import conversions, copies
 from feedloom.streaming.applications import ApplicationCounts
 from feedloom.streaming.posts import PostCounts, TrendingPosts
@@ -79,13 +79,16 @@ def stream_application_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_click_apply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application paired with the user's clicks on its post in the hour before."""
     path = scratch_folder(spark, "pairs")
-    replay(spark, data_dir, partial(conversions.start_click_apply_pairs, path=path), ordered=True)
-    return read_appended(spark, path, conversions.PAIR_SCHEMA)
+    partitions = partitions_in(raw_messages(spark, data_dir))
+    start = partial(conversions.start_click_apply_pairs, path=path, partitions=partitions)
+    replay(spark, data_dir, start, ordered=True)
+    return read_output(spark, path, conversions.PAIR_SCHEMA, "parquet")
 
 
 def stream_abandoned_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that no application followed within an hour."""
     path = scratch_folder(spark, "abandoned")
-    start = partial(conversions.start_abandoned_clicks, path=path)
+    partitions = partitions_in(raw_messages(spark, data_dir))
+    start = partial(conversions.start_abandoned_clicks, path=path, partitions=partitions)
     replay(spark, data_dir, start, ordered=True, finish=conversions.end_input)
-    return read_appended(spark, path, conversions.ABANDONED_SCHEMA)
+    return read_output(spark, path, conversions.ABANDONED_SCHEMA, "parquet")

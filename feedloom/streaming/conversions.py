@@ -1,18 +1,22 @@
-"""Live matching of clicks with the applications that follow them, or fail to."""
+"""Live matching of clicks with the applications that follow them, or fail to.
 
-from pyspark.sql import DataFrame, SparkSession
+Nothing is joined. A window spans two periods of ``within`` seconds, and gathers one user's clicks
+on one post in its first period with the applications in both. Records are merged by the second
+before they are shuffled, so neither a busy user nor many copies of a message burden a task.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.feed.interactions import having, is_apply, is_click, typed, typed_feed
-from feedloom.feed.records import FeedRules, apply_records, click_records
-from feedloom.functions.clocks import LATEST_EVENT_TIME
+from feedloom.feed.interactions import having, is_apply, is_click, typed_feed
+from feedloom.feed.records import FeedRules
 from feedloom.functions.times import HOUR
-from feedloom.functions.values import floor_to
-from feedloom.operators.skew import without_close_copies
-from feedloom.sources.folders import Folder
-from feedloom.sources.replay import catch_up
-from feedloom.streaming.running import Schedule, start_appending
+from feedloom.sources.offsets import Partition
+from feedloom.streaming.clock import ArrivalClock
+from feedloom.streaming.running import Batch, Schedule, append_once
 from feedloom.streaming.timeliness import Timeliness
 
 PAIR_SCHEMA = (
@@ -20,8 +24,6 @@ PAIR_SCHEMA = (
 )
 ABANDONED_SCHEMA = "user_id bigint, post_id bigint, click_time bigint"
 
-_END_OF_TIME = 2 * LATEST_EVENT_TIME
-
 
 def start_click_apply_pairs(
     messages: DataFrame,
@@ -30,40 +32,38 @@ def start_click_apply_pairs(
     rules: FeedRules = FeedRules(),
     within: int = HOUR,
     timeliness: Timeliness = Timeliness(),
+    partitions: Collection[Partition] = (),
 ) -> StreamingQuery:
     """Append each pair of a click and an application up to ``within`` seconds later, once.
 
-    A pair is written as soon as its second half arrives, whichever that is. Both sides are reduced
-    to one row per second, and the period of the click is part of the join key, so a row meets at
-    most ``within`` others however busy its user and post are.
+    A pair is written as soon as its second half arrives, whichever that is. Records wait for a
+    partner until the slowest of the ``partitions`` can bring none any more.
     """
-
-    def moments(side: DataFrame, name: str) -> DataFrame:
-        timely = having(typed(side), "user_id", "post_id").where(timeliness.holds())
-        thinned = without_close_copies(timely.select("user_id", "post_id", "event_time"))
-        stamped = timeliness.watermarked(thinned, F.col("event_time"), name)
-        return stamped.drop("event_time").dropDuplicates()
-
-    keep = ["received_at"]
-    click_time, apply_time = F.unix_seconds("clicked_at"), F.unix_seconds("applied_at")
-    clicks = moments(click_records(messages, rules, keep), "clicked_at")
-    applies = moments(apply_records(messages, rules, keep), "applied_at")
-    period = floor_to(apply_time, within)
-    pairs = clicks.withColumn("period", floor_to(click_time, within)).alias("c").join(
-        applies.withColumn("period", F.explode(F.array(period, period - within))).alias("a"),
-        F.expr(
-            f"""c.user_id = a.user_id AND c.post_id = a.post_id AND c.period = a.period
-            AND applied_at >= clicked_at AND applied_at <= clicked_at + INTERVAL {within} SECONDS"""
-        ),
+    clock = ArrivalClock(messages.sparkSession, schedule, timeliness, partitions)
+    records = _timely_records(clock.watching(messages), rules, timeliness)
+    # In a stream this is the time of the batch, which a repeated attempt at it keeps.
+    records = records.withColumn("batch", F.current_timestamp())
+    sighting = F.struct("event_time", "batch")
+    windows = _windows(clock.watermarked(records), within).agg(
+        F.max("batch").alias("latest"),
+        F.collect_set(F.when(is_click(), sighting)).alias("clicks"),
+        F.collect_set(F.when(is_apply(), sighting)).alias("applies"),
     )
-    output = pairs.select(
-        "c.user_id",
-        "c.post_id",
-        click_time.alias("click_time"),
-        apply_time.alias("apply_time"),
-        (apply_time - click_time).alias("seconds_to_apply"),
+
+    def new(side: str) -> str:
+        return f"array_except({side}.event_time, filter({side}, x -> x.batch < latest).event_time)"
+
+    partners = "IF(array_contains(new_clicks, click_time), all_applies, new_applies)"
+    pairs = (
+        windows.where("size(applies) > 0")
+        .selectExpr("*", f"{new('clicks')} AS new_clicks", f"{new('applies')} AS new_applies")
+        .withColumn("all_applies", F.array_distinct("applies.event_time"))
+        .withColumn("click_time", F.explode(F.array_distinct("clicks.event_time")))
+        .selectExpr("user_id", "post_id", "click_time", f"explode({partners}) AS apply_time")
+        .withColumn("seconds_to_apply", F.expr("apply_time - click_time"))
+        .where(F.col("seconds_to_apply").between(0, within))
     )
-    return start_appending(output, schedule, path)
+    return _start(clock, pairs, "update", path)
 
 
 def start_abandoned_clicks(
@@ -73,60 +73,58 @@ def start_abandoned_clicks(
     rules: FeedRules = FeedRules(),
     within: int = HOUR,
     timeliness: Timeliness = Timeliness(),
+    partitions: Collection[Partition] = (),
 ) -> StreamingQuery:
     """Append each real click that no application follows within ``within`` seconds, once.
 
-    A click waits until no timely application can cancel it any more, or for ``end_input``.
-
-    Nothing is joined. A window spans two periods of ``within`` seconds, and keeps the seconds
-    clicked in its first period, the last application of that period and the first of the second.
-    Those two decide all of the window's clicks.
+    A click waits until the slowest of the ``partitions`` can bring no timely application for it
+    any more, or for ``end_input``. The last application of a window's first period and the first
+    of its second decide all of the window's clicks.
     """
-    feed = having(typed_feed(messages, rules, ["received_at", "atype"]), "user_id", "post_id")
-    used = feed.where(timeliness.holds() & (is_apply() | (F.col("atype") == "click")))
-    ended = used.unionByName(_end_marks(messages.sparkSession, schedule), allowMissingColumns=True)
-
-    time = F.col("event_time")
-    window = F.window("moment", f"{2 * within} seconds", f"{within} seconds").alias("window")
-    in_first_period = time < F.unix_seconds("window.start") + within
-    windows = (
-        timeliness.watermarked(ended, time, "moment")
-        .select(window, "user_id", "post_id", "click_or_apply", "event_time")
-        .where(in_first_period | is_apply())
-        .groupBy("window", "user_id", "post_id")
-        .agg(
-            F.collect_set(F.when(is_click(), time)).alias("click_times"),
-            F.max(F.when(is_apply() & in_first_period, time)).alias("last_apply"),
-            F.min(F.when(is_apply() & ~in_first_period, time)).alias("next_apply"),
-        )
+    clock = ArrivalClock(messages.sparkSession, schedule, timeliness, partitions)
+    records = _timely_records(clock.watching(messages), rules, timeliness)
+    used = records.where(is_apply() | (F.col("atype") == "click"))
+    time, is_early = F.col("event_time"), _in_first_period(within)
+    windows = _windows(clock.watermarked(used), within).agg(
+        F.collect_set(F.when(is_click(), time)).alias("click_times"),
+        F.max(F.when(is_apply() & is_early, time)).alias("last_apply"),
+        F.min(F.when(is_apply() & ~is_early, time)).alias("next_apply"),
     )
     abandoned = (
         windows.withColumn("click_time", F.explode("click_times"))
         .where(f"(last_apply >= click_time OR next_apply <= click_time + {within}) IS NOT TRUE")
         .select("user_id", "post_id", "click_time")
     )
-    return start_appending(abandoned, schedule, path)
+    return _start(clock, abandoned, "append", path)
 
 
 def end_input(spark: SparkSession, query: StreamingQuery, schedule: Schedule) -> None:
     """Tell a running ``start_abandoned_clicks`` that no more messages will come, and wait.
 
-    This decides all clicks. One mark moves the job's watermark past all time, and the batch of a
-    second one empties the state. The checkpoint is of no further use then.
+    This decides all clicks. The checkpoint is of no further use then.
     """
-    catch_up(query)
-    for name in ("first", "second"):
-        mark = _end_folder(spark, schedule) / name
-        mark.publish_once(lambda staging: staging.write_text("mark", str(_END_OF_TIME)))
-        catch_up(query)
+    ArrivalClock(spark, schedule).run_out(query)
 
 
-def _end_marks(spark: SparkSession, schedule: Schedule) -> DataFrame:
-    marks = spark.readStream.text(_end_folder(spark, schedule).path, recursiveFileLookup=True)
-    return marks.selectExpr("bigint(value) AS event_time")
+def _timely_records(messages: DataFrame, rules: FeedRules, timeliness: Timeliness) -> DataFrame:
+    feed = having(typed_feed(messages, rules, ["received_at", "atype"]), "user_id", "post_id")
+    return feed.where(timeliness.holds())
+
+
+def _in_first_period(within: int) -> Column:
+    return F.col("event_time") < F.unix_seconds("window.start") + within
+
+
+def _windows(records: DataFrame, within: int) -> GroupedData:
+    window = F.window("moment", f"{2 * within} seconds", f"{within} seconds").alias("window")
+    windowed = records.select(window, *records.drop("moment").columns)
+    return windowed.where(_in_first_period(within) | is_apply()).groupBy(
+        "window", "user_id", "post_id"
+    )
+
 
+def _start(clock: ArrivalClock, results: DataFrame, output_mode: str, path: str) -> StreamingQuery:
+    def append(rows: DataFrame, batch: Batch) -> None:
+        append_once(rows, path, batch)
 
-def _end_folder(spark: SparkSession, schedule: Schedule) -> Folder:
-    folder = Folder(spark, schedule.checkpoint) / "end_of_input"
-    folder.create()
-    return folder
+    return clock.start(results, output_mode, append)

@@ -2,7 +2,7 @@
 
 import json
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +76,12 @@ def start_batches(
     handle: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
     cache: bool = True,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` for each batch. Progress is saved only after it has returned.
 
-    With ``cache``, all uses of the batch share one read and one parse.
+    With ``cache``, all uses of the batch share one read and one parse. ``settings`` hold for this
+    query in place of the session's.
     """
 
     def run(batch: DataFrame, number: int) -> None:
@@ -92,7 +94,7 @@ def start_batches(
             batch.unpersist()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(run)
-    return _start(rows.sparkSession, writer, schedule)
+    return _start(rows.sparkSession, writer, schedule, settings or {})
 
 
 def start_appending(
@@ -100,7 +102,7 @@ def start_appending(
 ) -> StreamingQuery:
     """Append the rows to a Parquet folder, each exactly once, with Spark's own file sink."""
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return _start(rows.sparkSession, writer, schedule)
+    return _start(rows.sparkSession, writer, schedule, {})
 
 
 def append_once(rows: DataFrame, path: str, batch: Batch) -> None:
@@ -109,14 +111,16 @@ def append_once(rows: DataFrame, path: str, batch: Batch) -> None:
     folder.publish_once(lambda staging: rows.write.parquet(staging.path))
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, schedule: Schedule, settings: Mapping[str, str]
+) -> StreamingQuery:
     if schedule.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(schedule.interval * 1000)} milliseconds")
 
     # A query copies the session's settings as it starts, so the session gets its own back at once.
-    with _STARTING, session_settings(spark, _settings(spark, schedule)):
+    with _STARTING, session_settings(spark, {**_settings(spark, schedule), **settings}):
         return writer.option("checkpointLocation", schedule.checkpoint).start()
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import DAY, HOUR, MINUTE, to_epoch
@@ -15,7 +15,7 @@ class Timeliness:
     Attributes:
         late: How long after the event its message may arrive.
         early: How far the device's clock may be ahead.
-        disorder: How far the stream may read one partition behind another, by ``received_at``.
+        disorder: How far ``received_at`` may step back within one partition.
     """
 
     late: int = DAY
@@ -30,15 +30,6 @@ class Timeliness:
         """Whether a record is not from the future, however old it is."""
         return _lead() <= self.early
 
-    def watermarked(self, timely: DataFrame, seconds: Column, name: str) -> DataFrame:
-        """Add a timestamp with a watermark that no timely record can fall behind.
-
-        Only timely records may be passed, so that a wrong clock never moves the watermark.
-        """
-        delay = self.late + self.early + self.disorder
-        stamped = timely.withColumn(name, F.timestamp_seconds(seconds))
-        return stamped.withWatermark(name, f"{delay} seconds")
-
 
 def _lead() -> Column:
     return F.col("event_time") - to_epoch(F.col("received_at"))

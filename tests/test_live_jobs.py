@@ -4,23 +4,24 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.cli.streams import JOBS, LiveJob
 from feedloom.feed.records import RECORD_SCHEMA, FeedRules, feed_records
 from feedloom.functions.times import DAY, WEEK
 from feedloom.plans.statements import statement
 from feedloom.sources.folders import read_appended, read_output
-from feedloom.sources.replay import catch_up, in_order, in_place
+from feedloom.sources.replay import catch_up, in_batches, in_order, in_place
 from feedloom.sources.tables import read_table, table_path
-from feedloom.sources.topics import read_messages
+from feedloom.sources.topics import read_messages, stream_messages
 from feedloom.streaming import conversions, copies
 from feedloom.streaming.applications import ApplicationCounts
 from feedloom.streaming.posts import PostCounts, TrendingPosts
 from feedloom.streaming.running import Schedule
 from feedloom.streaming.stopping import running
 from feedloom.streaming.visitors import DeviceSessions, RecentPosts
-from tests.building import MONDAY, app_log, messages, moment, rows_of
-from tests.comparing import assert_matches_sql
+from tests.building import MONDAY, app_log, change, messages, moment, rows_of
+from tests.comparing import assert_matches_sql, row_counts
 
 
 def stored(table):
@@ -31,7 +32,7 @@ def appended(schema):
     return lambda spark, path: read_appended(spark, path, schema)
 
 
-def published(schema, file_format):
+def published(schema, file_format="parquet"):
     return lambda spark, path: read_output(spark, path, schema, file_format)
 
 
@@ -39,14 +40,14 @@ def published(schema, file_format):
 RESULTS = {
     "landing": ("raw_message_landing", appended(copies.LANDED_SCHEMA)),
     "deduplicated-feed": ("stream_dedup_feed", published(RECORD_SCHEMA, "json")),
-    "enriched-feed": ("stream_enriched_feed", published(copies.ENRICHED_SCHEMA, "parquet")),
+    "enriched-feed": ("stream_enriched_feed", published(copies.ENRICHED_SCHEMA)),
     "post-counts": ("stream_post_counts", stored(PostCounts)),
     "trending-posts": ("stream_trending_posts", stored(TrendingPosts)),
     "device-sessions": ("stream_device_sessions", stored(DeviceSessions)),
     "recent-posts": ("stream_user_recent_posts", stored(RecentPosts)),
     "application-counts": ("stream_application_counts", stored(ApplicationCounts)),
-    "click-apply-pairs": ("stream_click_apply_pairs", appended(conversions.PAIR_SCHEMA)),
-    "abandoned-clicks": ("stream_abandoned_clicks", appended(conversions.ABANDONED_SCHEMA)),
+    "click-apply-pairs": ("stream_click_apply_pairs", published(conversions.PAIR_SCHEMA)),
+    "abandoned-clicks": ("stream_abandoned_clicks", published(conversions.ABANDONED_SCHEMA)),
 }
 
 
@@ -92,6 +93,90 @@ def test_watermarks_evict_state_and_drop_no_record(spark, awkward_tables, tmp_pa
     assert batches[-1] and all(state.numRowsRemoved for state in batches[-1])
 
 
+def live_job(spark, tmp_path, **options):
+    """A job over an empty folder, and a function that hands a running query one more batch."""
+    (tmp_path / "in").mkdir()
+
+    def deliver(query, batch):
+        batch.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        catch_up(query)
+
+    stream, schedule = stream_messages(spark, f"{tmp_path}/in"), Schedule(f"{tmp_path}/state", 0, 1)
+    return LiveJob(spark, stream, schedule, FeedRules(), f"{tmp_path}/out", **options), deliver
+
+
+def of_changes(batch):
+    return batch.withColumn("topic", F.lit("db_change"))
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [("click-apply-pairs", (7, 9, MONDAY, MONDAY + 60, 60)), ("abandoned-clicks", (8, 9, MONDAY))],
+)
+def test_an_apply_from_a_partition_days_behind_still_counts(spark, tmp_path, name, expected):
+    job, deliver = live_job(spark, tmp_path, partitions=lambda: {("app_log", 0), ("db_change", 0)})
+    later = MONDAY + 3 * DAY
+    newest = messages(spark, app_log(user=1, time=later), received=later)
+    apply = messages(spark, change(create_at=MONDAY + 60), received=MONDAY + 60)
+    with running(JOBS[name](job)) as query:
+        deliver(query, messages(spark, app_log(), app_log(user=8)).union(newest))
+        for batch in (newest, newest, of_changes(apply.union(newest)), newest, newest):
+            deliver(query, batch)
+    assert rows_of(RESULTS[name][1](spark, job.output)) == [expected]
+
+
+def test_a_record_behind_the_clock_fails_the_job(spark, tmp_path):
+    job, deliver = live_job(spark, tmp_path, partitions=lambda: {("app_log", 0)})
+    newest = messages(spark, "heartbeat", received=MONDAY + 3 * DAY)
+    with pytest.raises(Exception, match="dropped rec"), running(job.click_apply_pairs()) as query:
+        for batch in (newest, newest, newest, of_changes(messages(spark, change())), newest):
+            deliver(query, batch)
+
+
+@pytest.mark.parametrize(
+    "name, keys",
+    [
+        ("post-counts", 1),
+        ("trending-posts", 7),
+        ("device-sessions", 1),
+        ("recent-posts", 1),
+        ("application-counts", 2),
+    ],
+)
+def test_a_tiny_batch_reads_one_page_per_key_and_writes_little(
+    spark, awkward_tables, tmp_path, name, keys
+):
+    def touching(numbers):
+        logs = (app_log(f"d{n}", n, n) for n in numbers)
+        return messages(spark, *logs, *(change(id=n, user_id=n, post_id=n) for n in numbers))
+
+    job, deliver = live_job(spark, tmp_path, tables=awkward_tables)
+    with running(JOBS[name](job)) as query:
+        deliver(query, touching(range(100, 30_100, 2)))
+        with row_counts(spark) as rows_from:
+            deliver(query, touching([7777]))
+            assert 0 < rows_from("Scan parquet") < 1100 * keys
+            assert 0 < rows_from("InsertInto") < 12 * keys
+
+
+def test_enrichment_copies_neither_the_posts_nor_the_batch(
+    spark, awkward_tables, tmp_path, nothing_is_small, scratch_tables
+):
+    job, deliver = live_job(spark, tmp_path, tables=awkward_tables)
+    with running(job.enriched_feed()) as query:
+        deliver(query, messages(spark, app_log()))
+    assert RESULTS["enriched-feed"][1](spark, job.output).count() == 1 and not scratch_tables
+
+
+@pytest.mark.parametrize("days, copied", [((0, 1, 2), False), ((1, 0, 2), True)])
+def test_a_table_in_time_order_is_streamed_in_place(spark, tmp_path, days, copied):
+    for day in days:
+        arrived = messages(spark, app_log(), received=MONDAY + day * DAY)
+        arrived.write.mode("append").parquet(str(tmp_path))
+    with in_batches(spark, str(tmp_path), min_batches=3, ordered=True) as source:
+        assert (source.pattern != str(tmp_path)) == copied == (source.bytes_per_batch is None)
+
+
 def test_a_time_in_the_future_is_set_aside_and_costs_no_other_record(spark, tmp_path):
     first = messages(spark, app_log(time=MONDAY + 500 * WEEK), app_log(time="never"), app_log())
     late = messages(spark, app_log(), app_log(time=MONDAY - 1), received=MONDAY + DAY)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import graphs, sequences
 from feedloom.operators.communities import bipartite_communities
-from feedloom.operators.joins import lookup, with_follow_up
+from feedloom.operators.joins import lookup, tiled_join, with_follow_up
 from feedloom.operators.ranking import top_k
 from feedloom.operators.sequences import Sequences
-from feedloom.operators.skew import HotKeys, without_close_copies
+from feedloom.operators.skew import HotKeys
 from feedloom.session import session_settings
 from feedloom.sources.scratch import materialize
 from feedloom.sources.tables import small_table
@@ -102,10 +102,27 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
     assert "Partial" in physical_plan(best).partition("Exchange")[2]
 
 
-def test_close_copies_go_without_a_shuffle(skewed):
-    keys = skewed.select("key").coalesce(1)
-    assert_same_rows(without_close_copies(keys), keys.distinct())
-    assert "Exchange" not in physical_plan(without_close_copies(keys))
+def test_lookup_writes_neither_computed_facts_nor_a_stored_table(
+    spark, skewed, nothing_is_small, scratch_tables
+):
+    facts, per_key = skewed.repartition(16), skewed.selectExpr("id AS key", "value AS detail")
+    tiny_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, tiny_tasks):
+        totals = lookup(facts, per_key, ["key"]).groupBy("key").agg(F.count("id"), F.max("value"))
+        assert (0, ROWS // 2) in [row[:2] for row in totals.collect()]
+    assert "skew=true" in physical_plan(totals) and not scratch_tables
+
+
+def test_a_tiled_join_spreads_the_pairs_of_a_key(skewed, sixteen_tasks):
+    left, right = skewed.where("id < 400"), skewed.where("id < 300").toDF("key", "other", "more")
+    pairs = tiled_join(left, right, "key", tile=20)
+    assert_same_rows(pairs, left.join(right, "key"))
+    assert biggest_task(pairs) < 200 * 150 / 4
 
 
 def test_follow_ups_include_both_ends(spark):
