@@ -136,6 +136,11 @@ def chunks(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa
         yield batch[start:end]
 
 
+def text_chunks(texts: pa.Array) -> list[pa.Array]:
+    """The texts in ``chunks``; one empty chunk if there are none."""
+    return [chunk["text"] for chunk in chunks(pa.record_batch({"text": texts}))] or [texts]
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
         return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + 8

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedloom.llm.batches import chunks
-from feedloom.llm.ragged import Ragged, offsets_of, run_offsets
+from feedloom.llm.batches import text_chunks
+from feedloom.llm.ragged import Ragged, run_offsets
 from feedloom.llm.words import (
     BYTE_MASKS,
     SCATTER,
@@ -59,15 +59,10 @@ class Terms:
     @classmethod
     def of(cls, texts: pa.Array) -> "Terms":
         """The words of whole texts; a null text has none."""
-        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for chunk in chunks(pa.record_batch({"text": texts})):
-            lowered = Ragged.of_bytes(pc.utf8_lower(valid_strings(chunk["text"])))
-            words = Words.of(lowered, _IN_WORD.of_bytes(lowered.values).view(bool))
-            heads = eight_bytes(lowered.values)[words.starts.values]
-            heads &= BYTE_MASKS[np.minimum(words.lengths, 8)]
-            parts.append((words.hashes.values, words.hashes.lengths, heads))
-        hashes, lengths, heads = map(np.concatenate, zip(*parts))
-        return cls(Ragged(hashes, offsets_of(lengths)), heads)
+        lowered = Ragged.of_bytes(pc.utf8_lower(valid_strings(texts)))
+        words = Words.of(lowered, _IN_WORD.of_bytes(lowered.values).view(bool))
+        heads = eight_bytes(lowered.values)[words.starts.values]
+        return cls(words.hashes, heads & BYTE_MASKS[np.minimum(words.lengths, 8)])
 
     def kinds(self) -> Iterator[np.ndarray]:
         """Each word's term as a whole, and then as a stem of each length; 0 if it is too short."""
@@ -111,20 +106,17 @@ class Lexicons:
 class TermMiner:
     """Finds the terms that set apart the texts of a sample that have label 1."""
 
-    def __init__(self, terms: Terms) -> None:
-        words = terms.words
-        self._is_original = _originals(words)
-        # For each kind of term: the terms, and the term, text and dwelling of each sighting.
-        self._kinds = []
-        for kind in terms.kinds():
-            encoded = pa.array(kind).dictionary_encode()
-            pairs = encoded.indices.to_numpy().astype(np.int64) * len(words)
-            pairs += np.repeat(np.arange(len(words), dtype=np.int32), words.lengths)
-            pairs = np.sort(pairs[kind != 0])
-            runs = run_offsets(pairs)
-            numbers, texts = np.array(divmod(pairs[runs[:-1]], len(words)), np.int32)
-            is_dwelling = dwells(np.diff(runs), words.lengths[texts])
-            self._kinds.append((encoded.dictionary.to_numpy(), numbers, texts, is_dwelling))
+    def __init__(self, texts: pa.Array) -> None:
+        sightings, minima, seen = [[] for _ in range(1 + len(_STEM_BYTES))], [], 0
+        for terms in map(Terms.of, text_chunks(texts)):
+            for own, kind in zip(sightings, terms.kinds()):
+                own.append(_sightings(terms.words, kind, seen))
+            minima.append(_least_windows(terms.words))
+            seen += len(terms.words)
+        # Near copies would make every rare word of theirs look telling, so most are left out.
+        firsts = [np.unique(row, return_index=True)[1] for row in np.hstack(minima)]
+        self._is_original = np.bincount(np.concatenate(firsts), minlength=seen) == len(firsts)
+        self._kinds = [_recurring(sightings.pop(0)) for _ in range(len(sightings))]
 
     def mine(self, labels: np.ndarray, most: int = 192) -> tuple[np.ndarray, np.ndarray]:
         """The ``most`` telling words and stems. Texts with other labels than 0 and 1 are not used.
@@ -148,16 +140,33 @@ def _slots(terms: np.ndarray) -> np.ndarray:
     return ((terms * SCATTER) >> (64 - _FILTER_BITS)).view(np.int64)
 
 
-def _originals(words: Ragged) -> np.ndarray:
-    """Leaves out most near copies, which would make every rare word of theirs look telling."""
-    windows = window_hashes(words, 5)
+def _sightings(words: Ragged, kind: np.ndarray, first_text: int) -> tuple[np.ndarray, ...]:
+    """Each term of each text once: the term, the text's number, and whether it dwells on it."""
+    encoded = pa.array(kind).dictionary_encode()
+    pairs = np.sort((encoded.indices.to_numpy().astype(np.int64) << 32 | words.owners)[kind != 0])
+    runs = run_offsets(pairs)
+    numbers, texts = pairs[runs[:-1]] >> 32, pairs[runs[:-1]].astype(np.int32)
+    is_dwelling = dwells(np.diff(runs), words.lengths[texts])
+    return encoded.dictionary.to_numpy()[numbers], first_text + texts, is_dwelling
+
+
+def _recurring(sightings: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """The terms that enough texts have, and their sightings with each term as its place there."""
+    terms, texts, is_dwelling = map(np.concatenate, zip(*sightings))
+    names, counts = np.unique(terms, return_counts=True)
+    names = names[counts >= _LEAST_TEXTS]
+    numbers = pc.index_in(terms, pa.array(names)).fill_null(-1).to_numpy()
+    return names, *(column[numbers >= 0] for column in (numbers, texts, is_dwelling))
+
+
+def _least_windows(words: Ragged, orders: int = 3) -> np.ndarray:
+    """Each text's least five-word window in some hashed orders. Near copies tend to share them."""
+    windows, minima = window_hashes(words, 5), np.zeros((orders, len(words)), np.uint64)
     filled, hashes = np.flatnonzero(windows.lengths), windows.values
-    firsts = np.zeros(len(words), int)
-    for _ in range(rounds := 3):
+    for row in minima:
         hashes = mix(hashes)
-        minima = np.minimum.reduceat(hashes, windows.offsets[filled])
-        firsts[filled[np.unique(minima, return_index=True)[1]]] += 1
-    return firsts == rounds
+        row[filled] = np.minimum.reduceat(hashes, windows.offsets[filled])
+    return minima
 
 
 def _strengths(zeros: np.ndarray, ones: np.ndarray, all_zeros: int, all_ones: int) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedloom.llm.batches import Columns, annotate, where_text
+from feedloom.llm.batches import Columns, annotate, text_chunks, where_text
 from feedloom.llm.label_model import UNLABELLED, LabelModel, sigmoid
 from feedloom.llm.lexicons import Lexicons, TermMiner, Terms
 from feedloom.llm.samples import Sample, SampleBound, binary_labels, draw_sample, labelled_sizes
@@ -55,16 +55,15 @@ class ToxicityModel:
         """
         candidates = labelled_sizes(docs, labels, "toxic", "left").fillna({"label": UNLABELLED})
         sample = draw_sample(docs, candidates, bound)
-        terms = Terms.of(sample.texts)
-        miner = TermMiner(terms)
+        miner, parts = TermMiner(sample.texts), text_chunks(sample.texts)
         voters = Voters(*miner.mine(sample.labels))
         label_model = _fit_label_model(docs, labels, voters)
 
-        posterior = label_model.posterior(voters.votes(sample.texts, terms))
+        posterior = label_model.posterior(np.vstack([voters.votes(texts) for texts in parts]))
         chances = np.where(sample.labels == UNLABELLED, posterior, sample.labels)
         lexicons = Lexicons([abuse_terms(), *miner.mine(np.rint(chances))])
-        weights = _logistic_regression(_features(lexicons, terms), chances, sample.weights)
-        return cls(label_model, lexicons, weights)
+        features = np.vstack([_features(lexicons, texts) for texts in parts])
+        return cls(label_model, lexicons, _logistic_regression(features, chances, sample.weights))
 
     def score(self, docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Add each ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on.
@@ -85,12 +84,12 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        return sigmoid((_features(self.lexicons, Terms.of(texts)) * self.weights).sum(axis=1))
+        return sigmoid((_features(self.lexicons, texts) * self.weights).sum(axis=1))
 
 
 def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> LabelModel:
     def vote(texts: pa.Array) -> Columns:
-        return [voters.votes(texts, Terms.of(texts)) @ _VOTER_BITS]
+        return [voters.votes(texts) @ _VOTER_BITS]
 
     tally = (
         annotate(docs, ["text"], vote, "votes bigint", ["doc_id"])
@@ -106,12 +105,13 @@ def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> Labe
     return LabelModel.fit((votes[:, None] & _VOTER_BITS) > 0, counts, known, sides)
 
 
-def _features(lexicons: Lexicons, terms: Terms) -> np.ndarray:
+def _features(lexicons: Lexicons, texts: pa.Array) -> np.ndarray:
     """A constant; whether, and how densely, each lexicon occurs; and how much each term does."""
-    hits, texts, places = lexicons.find(terms)
+    terms = Terms.of(texts)
+    hits, rows, places = lexicons.find(terms)
     size = np.maximum(terms.words.lengths / _USUAL_WORDS, 1)[:, None]
     counts = np.zeros((len(size), len(lexicons.terms)), np.float32)
-    np.add.at(counts, (texts, places), 1)
+    np.add.at(counts, (rows, places), 1)
     columns = (
         np.ones_like(size),
         hits > 0,

@@ -52,8 +52,9 @@ class Voters:
         fixed = [listed([words]) for words in (*_ABUSE.values(), _COURTESY)]
         self._lexicons = Lexicons([*fixed, mined_words, mined_stems])
 
-    def votes(self, texts: pa.Array, terms: Terms) -> np.ndarray:
+    def votes(self, texts: pa.Array) -> np.ndarray:
         """For each text, which of the voters fire."""
+        terms = Terms.of(texts)
         *abuse, courtesy, words, stems = self._lexicons.find(terms)[0].T
         size, strings = terms.words.lengths, valid_strings(texts)
         phrases = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import queries
 from feedloom.llm.label_model import UNLABELLED, LabelModel
-from feedloom.llm.lexicons import TermMiner, Terms, listed
+from feedloom.llm.lexicons import TermMiner, listed
 from feedloom.llm.tables import read_corpus_table
 from feedloom.llm.toxicity import ToxicityModel
 from feedloom.llm.toxicity_voters import SIDES, Voters
@@ -68,7 +68,7 @@ def test_stems_are_mined_but_not_the_words_of_near_copies():
     abusive = [f"{prose(n, 40)} Zorgl{n} zorgl{n}x" for n in range(30)]
     copies = [f"{prose(999, 200)} rarity {n}" for n in range(30)]
     texts = pa.array([*abusive, *copies, *(prose(n) for n in range(100, 400))])
-    words, stems = TermMiner(Terms.of(texts)).mine(np.arange(len(texts)) < 60)
+    words, stems = TermMiner(texts).mine(np.arange(len(texts)) < 60)
     assert int.from_bytes(b"zorgl", "little") in stems and listed(["rarity"])[0] not in words
 
 
@@ -83,8 +83,7 @@ def test_stems_are_mined_but_not_the_words_of_near_copies():
     ],
 )
 def test_the_fixed_voters(text, expected):
-    texts = pa.array([text])
-    (votes,) = Voters(listed([]), listed([])).votes(texts, Terms.of(texts))
+    (votes,) = Voters(listed([]), listed([])).votes(pa.array([text]))
     assert {name for name, fired in zip(SIDES, votes) if fired} == expected
 
 
