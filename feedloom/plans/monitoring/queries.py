@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.feed import changes
 from feedloom.feed.records import feed_records
-from feedloom.monitoring import consumers, delivery, device_clocks, feed_quality, logging_quality
+from feedloom.monitoring import (
+    change_log,
+    consumers,
+    delivery,
+    device_clocks,
+    feed_quality,
+    logging_quality,
+)
 from feedloom.plans.inputs import raw_messages
 from feedloom.sources.tables import POSITION, read_table
 
@@ -79,6 +86,12 @@ def apply_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes without an insert, and the old row images that arrived after newer ones."""
+    typed = changes.typed_changes(changes.change_records(raw_messages(spark, data_dir)))
+    return change_log.audit_changes(typed, read_table(spark, data_dir, "applications"))
+
+
 def republished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges of the archived feed that only repeat earlier messages."""
     return feed_quality.republished_runs(read_table(spark, data_dir, "feed_archive"))

@@ -10,6 +10,7 @@ WITH records AS (
     WHERE lower(c.action) IN ('insert', 'update', 'delete') AND regexp_full_match(c.id, '\d{1,18}')
 )
 SELECT id, user_id, post_id, status, event_time AS create_at, modify_at, note, action,
+       received_at, topic, partition_id, msg_offset,
        coalesce(modify_at, floor(epoch(received_at))::BIGINT) AS changed_at,
        row_number() OVER (
            PARTITION BY id
