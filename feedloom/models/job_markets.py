@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.models.recommending import best_new_posts
+from feedloom.models.recommending import best_new_posts, with_places
 from feedloom.operators.communities import bipartite_communities
 from feedloom.operators.joins import lookup, with_group_total
 from feedloom.operators.sequences import Sequences, running_sum, total
@@ -12,8 +12,6 @@ from feedloom.sources.scratch import materialize
 # The market that holds every post. Real markets are named after a post, so none is negative.
 _EVERYWHERE = -1
 
-_PLACES_PER_ROW = 4096
-
 
 def post_markets(histories: DataFrame) -> DataFrame:
     """Each ``post_id`` with its ``audience`` and its ``market``, named after its lowest post.
@@ -73,14 +71,7 @@ class MarketRecommender:
         Within a market the score grows with popularity. So a user who has touched n of a market's
         posts finds their best new ones among its n + ``places`` most popular.
         """
-        last = f"touched + {places}"
-        # In two steps, so that a crawler's places never form one huge array.
-        wanted = tastes.selectExpr(
-            "*", f"explode(sequence(1, {last}, {_PLACES_PER_ROW})) AS first"
-        ).selectExpr(
-            *tastes.columns,
-            f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) AS place",
-        )
+        wanted = with_places(tastes, f"touched + {places}")
         scored = lookup(wanted, self._rankings, ["market", "place"]).selectExpr(
             "user_id", "post_id", f"taste * local_share + {roaming}D * overall_share AS score"
         )

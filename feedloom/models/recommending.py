@@ -1,13 +1,18 @@
 """What all recommenders share: turning votes into lists, and judging the lists afterwards."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import lookup
 from feedloom.operators.ranking import top_k
+from feedloom.operators.sequences import Sequences, running_sum
 
 _PAIR = ("user_id", "post_id")
 
+_PLACES_PER_ROW = 4096
+
 
 def best_new_posts(
     votes: DataFrame, histories: DataFrame, places: int, *totals: Column
@@ -29,6 +34,64 @@ def best_new_posts(
     return ranked.select("user_id", "rank", *candidates.drop("user_id").columns)
 
 
+def with_places(rows: DataFrame, last: str) -> DataFrame:
+    """Each row once for every ``place`` from 1 to the SQL expression ``last``."""
+    # In two steps, so that a crawler's places never form one huge array.
+    blocks = rows.selectExpr("*", f"explode(sequence(1, {last}, {_PLACES_PER_ROW})) AS first")
+    places = f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) AS place"
+    return blocks.selectExpr(*rows.columns, places)
+
+
+def recommend_popular(histories: DataFrame, offered: DataFrame, places: int = 10) -> DataFrame:
+    """For each user, the ``offered`` posts with the most users that are not in their history.
+
+    Someone who has touched n posts finds these among the n + ``places`` most popular.
+    """
+    audiences = histories.groupBy("post_id").agg(F.expr("-count(*) AS obscurity"))
+    listed = audiences.join(offered, "post_id", "left_semi").withColumn("whole", F.lit(0))
+    ranked = Sequences.of(listed, ["whole"], ["obscurity", "post_id"])
+    wanted = with_places(histories.groupBy("user_id").count(), f"count + {places}")
+    votes = lookup(wanted, ranked.add(place=running_sum(F.lit(1))).rows, ["place"])
+    return best_new_posts(votes, histories, places, F.expr("-min(obscurity) AS score"))
+
+
+def backtest(
+    histories: DataFrame, later: DataFrame, places: int = 10, **recommendations: DataFrame
+) -> DataFrame:
+    """How well each named ``method`` foresees the ``later`` clicks, and the later applications.
+
+    ``later`` is a stored table of distinct ``user_id``, ``post_id`` and ``click_or_apply``. A known
+    user's targets are their later posts outside their history. Over the ``users`` with targets,
+    this gives the different ``posts`` in their lists, and their mean hit rate, recall and nDCG.
+    """
+    targets = later.join(histories, list(_PAIR), "left_anti")
+    ideal = f"aggregate(sequence(1, least(targets, {places})), 0D, (s, n) -> s + 1 / log2(n + 1))"
+    tested = (
+        targets.groupBy("user_id", "click_or_apply")
+        .agg(F.count("*").alias("targets"))
+        .join(histories.select("user_id").distinct(), "user_id")
+        .withColumn("ideal", F.expr(ideal))
+        .withColumn("method", F.explode(F.lit(list(recommendations))))
+    )
+    lists = (
+        rows.select(*_PAIR, "rank", F.lit(name).alias("method"))
+        for name, rows in recommendations.items()
+    )
+    users = F.count_distinct("user_id")
+    return (
+        tested.join(reduce(DataFrame.union, lists), ["user_id", "method"], "left")
+        .join(targets.withColumn("hit", F.lit(1)), [*_PAIR, "click_or_apply"], "left")
+        .groupBy("method", "click_or_apply")
+        .agg(
+            users.alias("users"),
+            F.count_distinct("post_id").alias("posts"),
+            (F.expr("count(DISTINCT user_id, hit)") / users).alias("hit_rate"),
+            (F.expr("zeroifnull(sum(hit / targets))") / users).alias("recall"),
+            (F.expr("zeroifnull(sum(hit / log2(rank + 1) / ideal))") / users).alias("ndcg"),
+        )
+    )
+
+
 def hit_rates(histories: DataFrame, later: DataFrame, **recommendations: DataFrame) -> dict:
     """How well each named set of recommendations foresees the ``later`` pairs of user and post.
 

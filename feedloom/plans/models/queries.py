@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.feed.interactions import having, user_posts
+from feedloom.feed.interactions import having, typed_feed, user_posts
 from feedloom.functions.times import epoch_second, timestamp_literal
 from feedloom.models import (
     browsing,
@@ -18,10 +18,11 @@ from feedloom.models import (
     job_markets,
     lookalikes,
     neighbours,
+    notifications,
     propensity,
     segments,
 )
-from feedloom.models.recommending import hit_rates
+from feedloom.models.recommending import backtest, hit_rates, recommend_popular
 from feedloom.plans.inputs import interactions, job_posts, raw_messages
 from feedloom.sources.scratch import materialize
 
@@ -38,10 +39,42 @@ def post_recommendations(
     history: str | None = None,
 ) -> DataFrame:
     """For each user, ten posts similar to their history that have not closed by ``as_of``."""
-    histories, closed_at = _histories(spark, data_dir, history), F.col("closed_at")
+    histories, offered = _histories(spark, data_dir, history), _open_posts(spark, data_dir, as_of)
+    return neighbours.recommend_similar(histories, neighbours.similar_posts(histories), offered)
+
+
+def recommendation_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = datetime(2024, 3, 4),
+    history: str | None = None,
+) -> DataFrame:
+    """How well similar posts, and popular ones, foresee what users do in the raw messages."""
+    histories, offered = _histories(spark, data_dir, history), _open_posts(spark, data_dir, as_of)
+    similar = neighbours.recommend_similar(histories, neighbours.similar_posts(histories), offered)
+    records = having(typed_feed(raw_messages(spark, data_dir)), "user_id", "post_id")
+    later = materialize(records.select("user_id", "post_id", "click_or_apply").distinct())
+    popular = recommend_popular(histories, offered)
+    return backtest(histories, later, similar=similar, popular=popular)
+
+
+def new_post_audiences(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = datetime(2024, 3, 4),
+    history: str | None = None,
+) -> DataFrame:
+    """Fifty users to notify about each post that was published from ``since`` on.
+
+    Prints how many of them touch the post in the raw messages, next to the most active users.
+    """
+    rows = materialize(interactions(spark, data_dir, history, repeats_matter=False))
     posts = job_posts(spark, data_dir)
-    still_open = posts.where(closed_at.isNull() | (closed_at > timestamp_literal(as_of)))
-    return neighbours.recommend_similar(histories, neighbours.similar_posts(histories), still_open)
+    new = posts.where(F.col("published_at") >= timestamp_literal(since))
+    audiences = materialize(notifications.new_post_audiences(rows, posts, new, epoch_second(since)))
+    later = materialize(user_posts(typed_feed(raw_messages(spark, data_dir))))
+    _report("audiences", notifications.audience_hits(audiences, user_posts(rows), later))
+    return audiences
 
 
 def lookalike_users(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
@@ -126,5 +159,10 @@ def _histories(spark: SparkSession, data_dir: str, history: str | None) -> DataF
     return materialize(user_posts(interactions(spark, data_dir, history, repeats_matter=False)))
 
 
+def _open_posts(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    is_open = F.isnull("closed_at") | (F.col("closed_at") > timestamp_literal(as_of))
+    return job_posts(spark, data_dir).where(is_open)
+
+
 def _report(subject: str, figures: dict) -> None:
     print(f"quality of {subject}: {json.dumps(figures)}", flush=True)

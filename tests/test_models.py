@@ -195,6 +195,23 @@ def test_learned_recommendations_beat_the_most_popular_posts(spark, large_tables
     assert all(f'"{name}": {rate}' in report for name, rate in rates.items())
 
 
+def test_audiences_of_new_posts_beat_the_most_active_users(spark, large_tables, capsys):
+    found = queries.new_post_audiences(spark, large_tables).collect()
+    assert sorted(found) == sorted(found, key=lambda row: (row.post_id, -row.score, row.user_id))
+    audiences = grouped((row.post_id, row.user_id) for row in found)
+    new = "SELECT post_id, 50 FROM job_posts WHERE published_at >= '2024-03-04'"
+    sizes = [(post, len(users)) for post, users in audiences.items()]
+    assert_same_rows(sizes, exact_rows(large_tables, new))
+
+    later = set(exact_rows(large_tables, "SELECT post_id, user_id FROM {{typed_feed}}"))
+    longest = "SELECT user_id FROM {{user_histories}} GROUP BY 1 ORDER BY -count(*), 1 LIMIT 50"
+    active = [user for (user,) in exact_rows(large_tables, longest)]
+    hits = sum((row.post_id, row.user_id) in later for row in found)
+    yardstick = sum((post, user) in later for post in audiences for user in active)
+    assert hits >= 2 * yardstick
+    assert f'"hits": {hits}, "most_active_hits": {yardstick}' in capsys.readouterr().out
+
+
 def test_a_user_with_few_new_posts_left_gets_them_all(spark):
     pairs = made_up_histories(30, posts=14, longest=9) | {(99, post) for post in range(14)}
     found = job_markets.MarketRecommender(table_of(spark, pairs)).recommend()
