@@ -5,21 +5,32 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.feed import records, salvage
 from feedloom.feed.events import HOME_PAGE
 from feedloom.feed.records import RECORD_SCHEMA, FeedRules
+from feedloom.functions.times import timestamp_literal
 from feedloom.jobs import publishing
 from feedloom.jobs.gate import QualityGate
 from feedloom.plans.inputs import raw_messages
 from feedloom.plans.replaying import batched_messages, replay
 from feedloom.sources.folders import Folder, read_output
-from feedloom.sources.offsets import GROUP_PARTITION, OffsetStore, start_offsets, unread
-from feedloom.sources.replay import held_back, in_place
+from feedloom.sources.offsets import (
+    GROUP_PARTITION,
+    OffsetStore,
+    as_offsets,
+    below,
+    positions_after,
+    start_offsets,
+    unread,
+)
+from feedloom.sources.replay import batch_bytes, held_back, in_place
 from feedloom.sources.scratch import materialize, scratch_folder
 from feedloom.sources.tables import read_table, small_table, table_path
 from feedloom.sources.topics import FolderTopics, partitions_in
 from feedloom.streaming import feed
+from feedloom.streaming.handover import Deployments
 from feedloom.streaming.running import Schedule
 from feedloom.streaming.settings import FOLDER_PREFIX, FeedSettings, start_configured_feed
 from feedloom.streaming.stopping import running
@@ -130,6 +141,25 @@ def feed_commit_offsets(
     return before.join(store.positions(), list(GROUP_PARTITION), "right")
 
 
+def feed_handover(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "feed_shadow",
+    hand_over_at: datetime = datetime(2024, 3, 11),
+) -> DataFrame:
+    """What two deployments read and publish when the second has only the first's saved offsets.
+
+    The first sees each partition as far as it had come before ``hand_over_at``, the second all.
+    """
+    messages, store = raw_messages(spark, data_dir), _offset_store(spark, data_dir)
+    stream = in_place(spark, table_path(data_dir, "raw_messages"), batch_bytes(spark)).stream()
+    earlier = messages.where(F.col("received_at") < timestamp_literal(hand_over_at))
+    ends, path = as_offsets(positions_after(earlier)), scratch_folder(spark, "handover")
+    deployments = Deployments(spark, path, store, group, partitions_in(messages))
+    first = deployments.run(1, below(stream, ends), below(messages, ends))
+    return first.union(deployments.run(2, stream, messages))
+
+
 def _offset_store(spark: SparkSession, data_dir: str) -> OffsetStore:
     store = OffsetStore(spark, scratch_folder(spark, "offsets"))
     store.load(read_table(spark, data_dir, "offset_commits"))

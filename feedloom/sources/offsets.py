@@ -122,3 +122,10 @@ def unread(messages: DataFrame, offsets: Offsets | None) -> DataFrame:
         .where("next_offset IS NULL OR msg_offset >= next_offset")
         .select(*messages.columns)
     )
+
+
+def below(messages: DataFrame, offsets: Offsets) -> DataFrame:
+    """The messages below their partition's offset; none of a partition that has none."""
+    ends = F.broadcast(as_positions(messages.sparkSession, offsets))
+    earlier = messages.join(ends, list(PARTITION)).where("msg_offset < next_offset")
+    return earlier.select(*messages.columns)

@@ -59,6 +59,11 @@ class Replay:
             catch_up(query)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most stored bytes that a batch should take on this cluster."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def in_place(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> Replay:
     """A Parquet table of messages, streamed from its own files."""
     # A stream insists on a folder or a pattern, so a single file is named by a pattern.
@@ -83,8 +88,7 @@ def in_batches(
         .collect()
     )
     total = sum(file.file_size for file in files)
-    most = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    batches = max(min_batches, math.ceil(total / most))
+    batches = max(min_batches, math.ceil(total / batch_bytes(spark)))
     fits = all(file.file_size <= 2 * total / batches for file in files)
     is_ordered = all(a[0] < b[0] and a.last <= b.first for a, b in pairwise(sorted(files)))
     if fits and (is_ordered or not ordered):

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.feed import records
 from feedloom.feed.records import FeedRules
 from feedloom.sources.folders import Folder
-from feedloom.sources.offsets import GroupOffsets, Offsets
-from feedloom.sources.tables import POSITION
+from feedloom.sources.offsets import GroupOffsets, Offsets, as_positions
+from feedloom.sources.tables import PARTITION, POSITION
 from feedloom.sources.topics import Topics
 from feedloom.streaming.running import Batch, Schedule, append_once, start_batches
 
@@ -77,10 +77,19 @@ def quarantine_in(path: str) -> Output:
     return output
 
 
-def save_offsets(store: GroupOffsets, group: str) -> Output:
-    """Save the group's position after the batch. Put it after the outputs that publish."""
+def save_offsets(
+    store: GroupOffsets, group: str, beginning: Callable[[], Offsets] | None = None
+) -> Output:
+    """Save the group's position after the batch. Put it after the outputs that publish.
+
+    With the first batch, idle partitions get the positions at which the stream has its
+    ``beginning``. Otherwise a later start would find the offsets incomplete and repeat everything.
+    """
 
     def output(rows: DataFrame, batch: Batch) -> None:
+        if beginning and batch.number == 0:
+            starts = as_positions(rows.sparkSession, beginning())
+            rows = rows.select(*POSITION).union(starts.selectExpr(*PARTITION, "next_offset - 1"))
         store.save(group, rows, consumer=batch.stream)
 
     return output

@@ -124,7 +124,8 @@ def start_configured_feed(spark: SparkSession, settings: FeedSettings) -> Stream
     if store := settings.group_offsets(spark):
         look_up = partial(_resumable_offsets, spark, settings, store)
         offsets = feed.pinned_start(spark, settings.schedule, look_up)
-        outputs.append(feed.save_offsets(store, group))
+        beginning = None if offsets else partial(_first_offsets, spark, settings)
+        outputs.append(feed.save_offsets(store, group, beginning))
     if settings.preview:
         outputs.append(feed.Preview(settings.preview))
     messages = topics.subscribe(spark, sources, offsets)
@@ -139,6 +140,11 @@ def _resumable_offsets(spark: SparkSession, settings: FeedSettings, store: Group
     return offsets
 
 
+def _first_offsets(spark: SparkSession, settings: FeedSettings) -> Offsets:
+    zeros = dict.fromkeys(settings.topics.partitions(spark, settings.sources), 0)
+    return zeros | settings.topics.expired(spark, zeros)
+
+
 def _topics(brokers: str, group: str, start: str, values: Mapping[str, str]) -> Topics:
     batch_limit = int(values.get("feed.batch.limit") or 0) or None
     if not brokers.startswith(FOLDER_PREFIX):

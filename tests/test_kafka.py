@@ -95,8 +95,9 @@ def topics(spark, tmp_path):
 
 @pytest.fixture
 def settings(topics, tmp_path, monkeypatch):
-    """A feed over two partitions, whose group keeps its offsets in a table."""
+    """A feed over two partitions, of which one is idle and begins at offset 40."""
     monkeypatch.setattr(KafkaTopics, "partitions", lambda *_: {("app_log", 0), ("b", 0)})
+    monkeypatch.setattr(KafkaTopics, "expired", lambda *_: {("app_log", 0): 40})
     schedule, places = Schedule(f"{tmp_path}/checkpoint", 0), (f"{tmp_path}/{n}" for n in "qo")
     return FeedSettings(topics, ("app_log", "b"), "target", "group", schedule, *places)
 
@@ -106,12 +107,13 @@ def test_incomplete_offsets_start_from_the_beginning_even_under_latest(spark, se
     with running(start_configured_feed(spark, settings)) as query:
         query.processAllAvailable()
     assert json.loads((tmp_path / "reader").read_text())["startingoffsets"] == "earliest"
+    saved = settings.group_offsets(spark).saved("group")
+    assert (saved["app_log", 0], saved["b", 0]) == (40, 7)
 
 
-def test_an_expired_offset_is_reported_before_it_is_pinned(spark, settings, tmp_path, monkeypatch):
+def test_an_expired_offset_is_reported_before_it_is_pinned(spark, settings, tmp_path):
     both = messages(spark, "").union(messages(spark, "").replace("app_log", "b"))
     settings.group_offsets(spark).save("group", both, "earlier")
-    monkeypatch.setattr(KafkaTopics, "expired", lambda *_: {("b", 0): 40})
     with pytest.raises(ValueError, match="expired.*40"):
         start_configured_feed(spark, settings)
     assert not (tmp_path / "checkpoint" / "start").exists()

@@ -1,7 +1,7 @@
 """The reports on a handful of made-up rows, against results that were worked out by hand."""
 
 from datetime import date
-from math import sqrt
+from math import log2, sqrt
 
 import pyarrow.parquet as pq
 import pytest
@@ -275,3 +275,33 @@ def test_apply_reconciliation(report):
     expected = [(1, 1, 1, "matched"), (2, 0, 1, "not_stored"), (3, 1, 2, "repeated")]
     expected += [(4, 1, 0, "before_archive"), (5, 1, 0, "lost")]
     assert_same_rows(found.drop("post_id", "create_at"), expected)
+
+
+def test_change_log_audit(report):
+    logs = sent(change("delete", modify_at=30), change("update", id=2, modify_at=30))
+    late = [change(modify_at=10), change("delete", modify_at=20)]
+    late.append(change("update", id=2, modify_at=5))
+    together = [change("update", id=3, modify_at=2), change(id=3, modify_at=1)]
+    logs += sent(*late, *together, at=T + 1, first=2)
+    expected = [(2, "revives", 1, "insert", 10, 30), (3, "stale", 1, "delete", 20, 30)]
+    expected += [(4, "stale", 2, "update", 5, 30), (4, "no_insert", 2, "update", 5, None)]
+    found = report("change_log_audit", raw_messages=logs, applications=[])
+    assert_same_rows(found, [(*HERE, *finding) for finding in expected])
+
+
+def test_a_handover_with_an_idle_partition_repeats_nothing(report):
+    idle = ("db_change", 0)
+    logs = sent(app_log(), None, first=5) + sent(app_log(), at=T + WEEK, first=9)
+    logs += sent(change(), at=T + WEEK, first=3, partition=idle)
+    found = report("feed_handover", raw_messages=logs, offset_commits=commits("feed_shadow", 6))
+    first = [(1, *HERE, 0, 7, 2, 1, 0), (1, *idle, 0, 0, 0, 0, 0)]
+    assert_same_rows(found, [*first, (2, *HERE, 7, 10, 1, 1, 0), (2, *idle, 0, 4, 1, 0, 1)])
+
+
+def test_recommendation_backtest(report):
+    rows = archived(*(click(user=user, post=post) for user, post in [(1, 1), (2, 2), (3, 3)]))
+    logs = sent(*(app_log(user=user, post=post) for user in (1, 99) for post in (1, 3, 404)))
+    offer = posts(*((post, "a", "x") for post in (1, 2, 3)))
+    found = report("recommendation_backtest", feed_archive=rows, job_posts=offer, raw_messages=logs)
+    popular = ("popular", "click", 1, 2, 1.0, 0.5, 1 / (log2(3) + 1))
+    assert_same_rows(found, [popular, ("similar", "click", 1, 0, 0.0, 0.0, 0.0)])
