@@ -1,7 +1,6 @@
 """Removing the passages that occur more than once in a corpus."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from feedloom.llm.batches import Columns, annotate, text_chunks, where_text
 from feedloom.llm.label_model import UNLABELLED, LabelModel, sigmoid
 from feedloom.llm.lexicons import Lexicons, TermMiner, Terms
-from feedloom.llm.samples import Sample, SampleBound, binary_labels, draw_sample, labelled_sizes
+from feedloom.llm.samples import SampleBound, binary_labels, draw_sample, labelled_sizes
 from feedloom.llm.toxicity_voters import SIDES, Voters, abuse_terms
 
 _TOXIC_FROM = 0.5
