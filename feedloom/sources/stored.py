@@ -29,7 +29,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A version stays for this many updates after its last use, so that running readers can finish.
 _GRACE_UPDATES = 32
 
-# Up to this many wanted keys are named to the scan one by one, and more as their range.
+# Up to about this many wanted keys are named to the scan one by one, and more as their range.
 _LISTED_KEYS = 256
 
 # A scan skips whole pages of a sorted file, so this is about what looking up one key costs in it.
@@ -211,7 +211,7 @@ class KeyedTable(_VersionedTable):
         rows = self._scan(layers) if where is None else self._scan(layers).where(where)
         if layers and keys_of is not None:
             keys = [key for key in self._keys if key in keys_of.columns]
-            rows = _with_keys(rows, keys_of.select(*keys).distinct())
+            rows = _with_keys(rows, keys_of.select(*keys))
         return self._current(self._newest(rows) if len(layers) > 1 else rows)
 
     def upsert(self, rows: DataFrame, note: str | None = None) -> None:
@@ -249,12 +249,15 @@ class KeyedTable(_VersionedTable):
 
 def _with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that have one of the wanted keys, after literal bounds that prune the scan."""
-    keys, listed = wanted.columns, wanted.take(_LISTED_KEYS + 1)
-    if len(listed) <= _LISTED_KEYS:
+    keys = wanted.columns
+    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
+    count, *ends = wanted.agg(F.approx_count_distinct(F.xxhash64(*keys)), *ranges).first()
+    wanted = wanted.distinct()
+    if count <= _LISTED_KEYS:
+        listed = wanted.collect()
         bounds = {key: F.col(key).isin({row[key] for row in listed} - {None}) for key in keys}
         wanted = small_table(rows.sparkSession, listed, wanted.schema.toDDL())
     else:
-        ends = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
         bounds = {key: F.col(key).between(*own) for key, own in zip(keys, ends)}
     for key, bound in bounds.items():
         rows = rows.where(bound | F.isnull(key))
