@@ -18,9 +18,14 @@ from feedloom.sources.scratch import materialize
 # have the same ``tile``, and within one call the first array names only one row of each tile.
 LinkTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_LINK = ("doc_id", "root")
+
 # About this many members of a split group go into all of its blocks.
 _SCOUTS = 12
 
+# A split group is scattered if its strays fill more than this many blocks.
+_FEW_SQUADS = 2
+
 _LINKS_PER_CONTRACTION = 2**20
 
 
@@ -29,6 +34,7 @@ def components_within_groups(
     details: DataFrame,
     test_for: Callable[[pa.RecordBatch], LinkTest],
     block_weight: int,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Each linked ``node`` with the least ``root`` that it reaches; roots have no row.
 
@@ -36,7 +42,7 @@ def components_within_groups(
     returns one row per member, and it never tests two members that it knows to be connected.
 
     A group that outweighs a block is split. A few scouts go into all of its blocks, which connects
-    the bulk of a group of copies in linear work. Only the members that this leaves outside of the
+    the bulk of a group of copies in linear work. Only the strays that this leaves outside of the
     group's largest part are then tested against the other blocks.
 
     Args:
@@ -44,6 +50,8 @@ def components_within_groups(
         details: For each ``doc_id``, the columns that the test reads.
         test_for: Makes the test for a chunk of details.
         block_weight: The weight of the members that a task holds at once.
+        link_scattered: Takes over the groups with so many strays that testing them would be
+            quadratic. It gets each member's ``group``, ``weight`` and details, and returns links.
     """
     size, weight = F.count("*"), F.sum("weight")
     blocks = F.least(size, F.greatest(F.ceil(weight / block_weight), F.lit(1)))
@@ -51,7 +59,7 @@ def components_within_groups(
     sizes = materialize(sizes.where("size > 1"))
     draw = F.xxhash64("doc_id", "group")
     placed = (
-        lookup(members.drop("weight"), sizes, ["group"])
+        lookup(members, sizes, ["group"])
         .withColumn("block", F.pmod(draw, F.col("blocks")))
         .withColumn("scout", (F.col("blocks") > 1) & (F.pmod(F.hash(draw), "size") < _SCOUTS))
         .join(details, "doc_id")
@@ -63,8 +71,16 @@ def components_within_groups(
     placed = materialize(placed)
     parts = materialize(resolve(_own_blocks(placed)))
     split = placed.where("blocks > 1 AND NOT scout")
-    strays = materialize(split.join(_outside_largest_part(parts), ["group", "doc_id"], "left_semi"))
-    return _components(parts.unionByName(resolve(_across_blocks(strays, split))))
+    outside = split.join(_outside_largest_part(parts), ["group", "doc_id"], "left_semi")
+    strays = materialize(outside.select("group", "doc_id", "blocks", "size"))
+    squads = strays.groupBy("group").agg(F.expr("ceil(count(*) * max(blocks / size)) AS squads"))
+    squads = materialize(squads)
+
+    links, scattered = parts.select(*_LINK), squads.where(F.col("squads") > _FEW_SQUADS)
+    if link_scattered and not scattered.isEmpty():
+        links = links.union(link_scattered(lookup(placed, scattered, ["group"], "left_semi")))
+        squads = squads.where(F.col("squads") <= _FEW_SQUADS)
+    return _components(links.union(resolve(_across_blocks(split, strays, squads)).select(*_LINK)))
 
 
 def _own_blocks(placed: DataFrame) -> DataFrame:
@@ -81,20 +97,16 @@ def _outside_largest_part(parts: DataFrame) -> DataFrame:
     return lookup(parts, largest, ["group", "root"], "left_anti")
 
 
-def _across_blocks(strays: DataFrame, split: DataFrame) -> DataFrame:
+def _across_blocks(split: DataFrame, strays: DataFrame, squads: DataFrame) -> DataFrame:
     """A tile for each block of a group and each squad, which is a block's worth of its strays."""
-    squads = strays.groupBy("group").agg(F.expr("ceil(count(*) * max(blocks / size)) AS squads"))
+    split = lookup(split, squads, ["group"])
     visitors = (
-        lookup(strays, squads, ["group"])
+        split.join(strays, ["group", "doc_id"], "left_semi")
         .withColumn("squad", F.pmod(F.xxhash64("doc_id"), "squads"))
         .withColumn("block", F.explode(_all_of("blocks")))
         .withColumn("probes", F.lit(True))
     )
-    hosts = (
-        lookup(split, squads, ["group"])
-        .withColumn("squad", F.explode(_all_of("squads")))
-        .withColumn("probes", F.lit(False))
-    )
+    hosts = split.withColumns({"squad": F.explode(_all_of("squads")), "probes": F.lit(False)})
     tile = F.xxhash64("group", "block", "squad")
     return visitors.unionByName(hosts).withColumns({"tile": tile, "late": ~F.col("probes")})
 
@@ -145,7 +157,7 @@ def _least_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def _components(parts: DataFrame) -> DataFrame:
-    links = parts.where("doc_id != root").select("doc_id", "root").distinct()
+    links = parts.where("doc_id != root").select(*_LINK).distinct()
     return connected_components(map_batches(links, _contracted, links.schema))
 
 

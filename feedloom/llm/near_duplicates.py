@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.batches import Columns, annotate, named
+from feedloom.llm.batches import Columns, annotate, map_chunks, named
 from feedloom.llm.linking import LinkTest, components_within_groups
 from feedloom.llm.minhash import MinHash
 from feedloom.llm.ragged import Ragged
+from feedloom.llm.rare_shingles import groups_by_rare_shingles
 from feedloom.llm.words import mix
 from feedloom.operators.joins import lookup
 from feedloom.sources.scratch import materialize, materialize_step
@@ -37,7 +38,9 @@ def near_duplicates(
     3. Only the texts of families are fetched, and links are confirmed on their full sets.
 
     No bucket or family is capped: one with more than ``block_documents`` signatures or
-    ``block_bytes`` of text is split over tasks, which changes the work and not the result.
+    ``block_bytes`` of text is split over tasks, which changes the work and not the result. If
+    its texts only share a template, they are regrouped by their rarest shingles, which loses no
+    link and spares comparing each of them with all others.
 
     A text that is null or has no word has no shingles and is a component of its own. Rows without
     ``doc_id`` are left out, and a repeated row gives a repeated result. Other columns are ignored.
@@ -89,18 +92,39 @@ def _set_roots(
 
     buckets = sets.selectExpr("explode(bands) AS group", "doc_id", "1 AS weight")
     signatures, estimate = sets.select("doc_id", "signature"), partial(_estimate_test, minhash)
-    families = components_within_groups(buckets, signatures, estimate, block_documents)
+    families = components_within_groups(buckets, signatures, estimate, block_documents, _all_linked)
 
     relatives = (
         families.selectExpr("root AS group", "explode(array(node, root)) AS doc_id")
         .distinct()
         .join(sets.selectExpr("doc_id", "n_bytes AS weight"), "doc_id")
     )
-    links = components_within_groups(relatives, texts, partial(_exact_test, minhash), block_bytes)
+    exact, regroup = partial(_exact_test, minhash), partial(_regrouped_links, minhash, block_bytes)
+    links = components_within_groups(relatives, texts, exact, block_bytes, regroup)
     linked = sets.join(links.toDF("doc_id", "root"), "doc_id", "left")
     return linked.select(*_SET, F.coalesce("root", "doc_id").alias("root"))
 
 
+def _all_linked(members: DataFrame) -> DataFrame:
+    """Makes a family of each whole bucket, and so leaves its links to the test on full sets."""
+    roots = members.groupBy("group").agg(F.min("doc_id").alias("root"))
+    return lookup(members, roots, ["group"]).select("doc_id", "root")
+
+
+def _regrouped_links(minhash: MinHash, block_bytes: int, members: DataFrame) -> DataFrame:
+    def list_shingles(chunk: pa.RecordBatch) -> Columns:
+        sets = minhash.shingle_sets(Ragged.of_bytes(chunk["text"]))
+        signed = Ragged(sets.values.view(np.int64), sets.offsets)
+        return chunk["doc_id"], sets.lengths, signed.to_lists()
+
+    texts = members.select("doc_id", "text")
+    sets = map_chunks(texts, list_shingles, "doc_id bigint, size bigint, shingles array<bigint>")
+    shingles = sets.selectExpr("doc_id", "size", "explode(shingles) AS shingle")
+    groups = materialize_step(groups_by_rare_shingles, shingles, minhash.threshold)
+    weighed = groups.join(members.select("doc_id", "weight"), "doc_id")
+    return components_within_groups(weighed, texts, partial(_exact_test, minhash), block_bytes)
+
+
 def _estimate_test(minhash: MinHash, chunk: pa.RecordBatch) -> LinkTest:
     packed = Ragged.of_bytes(chunk["signature"]).values.view(np.uint64)
     signatures, least = packed.reshape(len(chunk), minhash.bits, -1), minhash.least_estimate

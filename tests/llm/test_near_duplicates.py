@@ -1,6 +1,7 @@
 """Groups of near copies equal those of comparing all pairs."""
 
 import random
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedloom.llm import queries
+from feedloom.llm import linking, queries
 from feedloom.llm.minhash import MinHash
 from feedloom.llm.near_duplicates import near_duplicates, without_near_duplicates
 from feedloom.llm.ragged import Ragged
+from feedloom.llm.rare_shingles import groups_by_rare_shingles
+from feedloom.sources.tables import small_table
 from tests.building import rows_of
 from tests.llm.texts import ODD_TEXTS, documents, odd_documents, prose, words_of
 
@@ -59,6 +62,38 @@ def test_split_buckets_and_families_lose_no_link(spark, nothing_is_small):
     assert rows_of(found) == expected
 
 
+def test_texts_that_share_a_template_are_not_all_compared(spark, monkeypatch):
+    dice, template = random.Random(1), prose(0, 150)
+    texts = [f"{template} {prose(seed, dice.randint(16, 60))}" for seed in range(1, 600)]
+    texts += [edited(text, dice, dice.randint(1, 6)) for text in dice.sample(texts, 60)]
+    sent, resolve = Counter(), linking._resolve_tiles
+
+    def counting(tiles, columns, test_for):
+        sent[columns[-1]] += tiles.count()
+        return resolve(tiles, columns, test_for)
+
+    monkeypatch.setattr(linking, "_resolve_tiles", counting)
+    found = near_duplicates(documents(spark, texts), STRICT, block_documents=24, block_bytes=30_000)
+    expected = all_pairs_groups(dict(enumerate(texts)), STRICT)
+    assert 20 < sum(not kept for *_, kept in expected) < 60
+    assert rows_of(found) == expected
+    assert sent["text"] < 3 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_similar_sets_share_a_group_of_a_rare_shingle(spark, threshold):
+    dice = random.Random(2)
+    sets = [set(dice.sample(range(12), dice.randint(1, 12))) | {-key // 2} for key in range(150)]
+    rows = [(key, len(own), shingle) for key, own in enumerate(sets) for shingle in own]
+    table = small_table(spark, rows, "doc_id bigint, size bigint, shingle bigint")
+    groups = defaultdict(set)
+    for member in groups_by_rare_shingles(table, threshold).collect():
+        groups[member.doc_id].add(member.group)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(a, b) for (a, x), (b, y) in pairs if len(x & y) >= threshold * len(x | y)]
+    assert similar and all(groups[a] & groups[b] for a, b in similar)
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     words = prose(9, 22).split()
     # Of 20 shingles, 17 are exactly at the threshold. The 14 are too few for the 17.
