@@ -15,6 +15,10 @@ from feedloom.streaming.running import Batch, Schedule, append_once, start_appen
 
 LANDED_SCHEMA = f"{MESSAGE_SCHEMA}, received_date date"
 
+# A payload gives at most one record of each label.
+_RECORD_KEY = ["payload", "click_or_apply"]
+_LANES = 1024
+
 _POST_FIELDS = ("employer_id", "city", "category", "hourly_wage")
 ENRICHED_SCHEMA = (
     f"topic string, partition_id bigint, msg_offset bigint, {RECORD_SCHEMA}, employer_id bigint,"
@@ -37,16 +41,16 @@ def start_deduplicated_feed(
 ) -> StreamingQuery:
     """Publish the records of each different payload once, however far apart its copies arrive.
 
-    The state holds a digest per payload and never expires, since a copy can come at any time.
-    ``dropDuplicates`` would send all copies of a payload to one task. An aggregation merges them
-    before the shuffle: a payload is new if the first and the last batch to see it are the same.
+    The state never expires, since a copy can come at any time. It holds only each payload's digest
+    and its records' labels, and nothing that names a user or a device. Copies are first dropped
+    within lanes of offsets, so a flood of one payload is spread over many tasks.
     """
     digested = messages.withColumn("payload", digest(F.col("value")))
-    records = feed_records(digested, rules, ["payload"])
-    # In a stream this is the time of the batch, which a repeated attempt at it keeps.
-    sightings = records.withColumn("batch_time", F.current_timestamp())
-    seen = sightings.groupBy("payload", *RECORD_FIELDS).agg(
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    new = (
+        feed_records(digested, rules, ["payload", "msg_offset"])
+        .select("payload", *RECORD_FIELDS, F.pmod("msg_offset", F.lit(_LANES)).alias("lane"))
+        .dropDuplicates([*_RECORD_KEY, "lane"])
+        .dropDuplicates(_RECORD_KEY)
     )
 
     def publish(new_messages: DataFrame, batch: Batch) -> None:
@@ -54,8 +58,7 @@ def start_deduplicated_feed(
         # State is saved only if the whole batch is computed, which a skipped publish does not do.
         new_messages.count()
 
-    new = as_messages(seen.where("is_new"))
-    return start_batches(new, schedule, publish, output_mode="update")
+    return start_batches(as_messages(new), schedule, publish)
 
 
 def with_post_details(records: DataFrame, posts: DataFrame) -> DataFrame:

@@ -105,6 +105,19 @@ def live_job(spark, tmp_path, **options):
     return LiveJob(spark, stream, schedule, FeedRules(), f"{tmp_path}/out", **options), deliver
 
 
+def test_the_deduplicated_feed_remembers_only_digests_and_labels(spark, tmp_path):
+    job, deliver = live_job(spark, tmp_path)
+    with running(JOBS["deduplicated-feed"](job)) as query:
+        deliver(query, messages(spark, *[app_log()] * 2000))
+        deliver(query, messages(spark, app_log(), change(), first_offset=2000))
+    published = RESULTS["deduplicated-feed"][1](spark, job.output)
+    assert rows_of(published, "click_or_apply") == [("apply",), ("click",)]
+    for operator in (0, 1):
+        reader = spark.read.format("statestore").option("operatorId", operator)
+        keys = reader.load(job.schedule.checkpoint).schema["key"].dataType.names
+        assert set(keys) - {"lane"} == {"payload", "click_or_apply"}
+
+
 def of_changes(batch):
     return batch.withColumn("topic", F.lit("db_change"))
 
