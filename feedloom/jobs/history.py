@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from feedloom.sources.tables import PARTITION, POSITION, SCHEMAS
 # A ledger row stands for 64 consecutive offsets, of which each has one bit.
 _BLOCK = (*PARTITION, "block")
 
+# In each page of the ledger, this file holds the note that the table had before the page.
+_EARLIER = "_earlier.json"
+
 
 class InteractionHistory:
     """One row per different interaction, divided by ``event_date``.
@@ -37,6 +41,7 @@ class InteractionHistory:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        self._ledger = Folder(spark, f"{path}/ledger")
         self._table = DatedTable(spark, f"{path}/interactions", self._SCHEMA, "event_date")
 
     def read(self) -> DataFrame:
@@ -75,17 +80,12 @@ class InteractionHistory:
         The increment's page of the ledger is written first, but counts only once the table's note
         names it. An interrupted merge therefore leaves no trace, and can simply be run again.
         """
-        # The note maps each page of the ledger to the second at which its last message arrived.
-        pages = json.loads(self._table.note or "{}")
-        page = f"page-{uuid.uuid4().hex}"
-        write_table(_ledger_entries(messages), f"{self._path}/ledger/{page}")
         ends = (times.to_epoch(end("received_at")) for end in (F.min, F.max))
         first, last = messages.agg(*ends).first()
         if first is None:
             return
 
-        # A page that ended before the increment began cannot hold any of it: usually every page.
-        overlapping = [name for name, until in pages.items() if until >= first]
+        overlapping = list(self._pages_since(first))
         records = typed_feed(messages, rules, [*POSITION, "received_at"])
         new = materialize(
             with_event_date(self._not_in_ledger(records, overlapping)).selectExpr(
@@ -101,12 +101,27 @@ class InteractionHistory:
             .groupBy(*INTERACTION_FIELDS, "event_date")
             .agg(F.sum("copies").alias("copies"), F.min("first_seen_at").alias("first_seen_at"))
         )
-        self._table.replace(merged, note=json.dumps({**pages, page: last}))
+        self._table.replace(merged, note=self._add_page(messages, last))
+
+    def _add_page(self, messages: DataFrame, last_arrival: int) -> str:
+        """Write a page of the ledger, and return the note that puts it at the head of the chain."""
+        page, earlier = f"page-{uuid.uuid4().hex}", json.loads(self._table.note or "{}")
+        write_table(_ledger_entries(messages), (self._ledger / page).path)
+        (self._ledger / page).write_text(_EARLIER, json.dumps(earlier))
+        until = max(last_arrival, earlier.get("until", last_arrival))
+        return json.dumps({"page": page, "until": until})
+
+    def _pages_since(self, second: int) -> Iterator[str]:
+        """The pages that can hold a message that arrived at or after a second: usually none."""
+        note = json.loads(self._table.note or "{}")
+        while note and note["until"] >= second:
+            yield note["page"]
+            note = json.loads((self._ledger / note["page"]).read_text(_EARLIER))
 
     def _not_in_ledger(self, records: DataFrame, pages: list[str]) -> DataFrame:
         if not pages:
             return records
-        ledger = self._spark.read.parquet(*(f"{self._path}/ledger/{page}" for page in pages))
+        ledger = self._spark.read.parquet(*((self._ledger / page).path for page in pages))
         merged = ledger.groupBy(*_BLOCK).agg(F.bit_or("bits").alias("bits"))
         marked = lookup(_with_ledger_bit(records), merged, _BLOCK, "left")
         return marked.where("bits IS NULL OR bits & bit = 0")

@@ -51,6 +51,20 @@ def test_the_history_counts_every_message_once(spark, tmp_path):
     assert files_of(merged, "2024-03-03") == untouched
 
 
+def test_the_manifest_does_not_grow_with_the_merges(spark, tmp_path):
+    history = InteractionHistory(spark, str(tmp_path))
+    increments = [
+        messages(spark, app_log(), received=MONDAY + hour * HOUR, first_offset=hour)
+        for hour in (0, 3, 1, 2)
+    ]
+    for increment in increments + increments[:2]:
+        history.merge(increment)
+    assert rows_of(history.read(), "copies") == [(4,)]
+    manifests = list(tmp_path.glob("interactions/*/_manifest.json"))
+    assert len(manifests) == len(list(tmp_path.glob("ledger/page-*"))) == 4
+    assert len({manifest.stat().st_size for manifest in manifests}) == 1
+
+
 def test_an_interrupted_merge_can_be_run_again(spark, tmp_path, monkeypatch):
     def die(*_, **__):
         raise InterruptedError
