@@ -36,14 +36,16 @@ def similar_posts(
     of these users is one bit in a mask per post, and two posts share the bits that both have set.
 
     The other users' posts are counted against each other in tiles of about ``tile`` by ``tile``, so
-    no task gets more than that from one user.
+    no task gets more than that from one user. Of long histories that are equal, only one is
+    expanded, and it counts for all.
     """
-    lengths = materialize(
-        histories.groupBy("user_id").agg(F.count("*").alias("length")).where(f"length > {tile}")
-    )
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "post_id")) for seed in (0, 1)))
+    lengths = histories.groupBy("user_id").agg(F.count("*").alias("length"), digest.alias("digest"))
+    lengths = materialize(lengths.where(f"length > {tile}"))
     longest = lengths.orderBy(F.desc("length"), "user_id").take(_MASK_BITS)
     long_users = F.lit([user.user_id for user in longest]).cast("array<bigint>")
-    placed = histories.withColumn("place", F.array_position(long_users, F.col("user_id")))
+    user_id = F.col("user_id")
+    placed = histories.withColumn("place", F.array_position(long_users, user_id))
     words = (
         f"bit_or(IF(ceil(place / 64) = {word + 1}, shiftleft(1L, int(place) - 1), 0L)) AS w{word}"
         for word in _words(len(longest))
@@ -57,7 +59,8 @@ def similar_posts(
     posts = posts.withColumn("mask", _lowest_bits(masked))
 
     unmasked = placed.where(~F.col("place").between(1, masked)).drop("place")
-    pairs = _counted_pairs(unmasked, posts, lengths, masked, tile, min_shared)
+    weighed = _weighed(lengths.where(~F.array_contains(F.slice(long_users, 1, masked), user_id)))
+    pairs = _counted_pairs(unmasked, posts, weighed, masked, tile, min_shared)
     if masked >= min_shared:
         # A count by masks alone is exact for a pair that met nowhere else, and otherwise too low.
         pairs = (
@@ -94,6 +97,13 @@ def _worth_masking(posts: DataFrame, lengths: list[int], places: int) -> int:
     return min(choices, key=work)
 
 
+def _weighed(lengths: DataFrame) -> DataFrame:
+    """Gives the first user of each history the ``weight`` of all who have it, and the others 0."""
+    alike = lengths.groupBy("digest").agg(F.min("user_id").alias("first"), F.count("*").alias("n"))
+    weight = "IF(user_id = first, n, 0) AS weight"
+    return lookup(lengths, alike, ["digest"]).selectExpr("user_id", "length", weight)
+
+
 def _words(bits: int) -> range:
     return range(max(1, math.ceil(bits / 64)))
 
@@ -127,6 +137,8 @@ def _counted_pairs(
     """The pairs that meet in one of the given histories, in both orders, with all shared users."""
     tiled = (
         lookup(lookup(histories, posts, ["post_id"]), lengths, ["user_id"], "left")
+        .fillna({"weight": 1})
+        .where("weight > 0")
         .withColumn("tiles", F.expr(f"coalesce(ceil(length / {tile}), 1)"))
         .withColumn("own", F.expr("pmod(xxhash64(post_id), tiles)"))
         .withColumn("any", F.expr("explode(sequence(0, tiles - 1))"))
@@ -136,17 +148,17 @@ def _counted_pairs(
             "least(own, any) * tiles + greatest(own, any) AS meeting",
             "int(sign(own - any)) AS side",
             *_OWN,
+            "weight",
         )
     )
+    keys = ["user_id", "meeting", "side"]
+    facing = tiled.drop("weight").withColumn("side", -F.col("side")).toDF(*keys, *_OTHER)
     return (
-        tiled.join(
-            tiled.withColumn("side", -F.col("side")).toDF("user_id", "meeting", "side", *_OTHER),
-            ["user_id", "meeting", "side"],
-        )
+        tiled.join(facing, keys)
         .where("side > 0 OR side = 0 AND post_id < similar_post_id")
-        .select(*_lower_post_first())
+        .select(*_lower_post_first(), "weight")
         .groupBy(*_OWN, *_OTHER)
-        .agg(F.expr(f"count(*) + {_shared_bits(masked, 'similar_mask')} AS shared_users"))
+        .agg(F.expr(f"sum(weight) + {_shared_bits(masked, 'similar_mask')} AS shared_users"))
         .where(F.col("shared_users") >= min_shared)
         .selectExpr(
             """stack(

@@ -85,6 +85,15 @@ def test_two_hundred_long_and_different_histories_are_not_paired(spark, monkeypa
         assert 0 < rows_from("Join") < len(pairs)
 
 
+def test_equal_long_histories_are_paired_once(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MASK_BITS", 1)
+    pairs = {(user, post) for user in range(300) for post in range(user % 3, 60, user % 3 + 1)}
+    with row_counts(spark) as rows_from:
+        found = neighbours.similar_posts(table_of(spark, pairs), tile=16)
+        assert_same_rows(found.drop("similarity"), most_similar_posts(pairs, 10))
+        assert 0 < rows_from("Join") < 4 * len(pairs)
+
+
 def test_lookalikes_equal_comparing_all_pairs(spark, either_size):
     pairs = made_up_histories(150, posts=16, longest=7)
     pairs |= {(user, post) for user in range(200, 220) for post in range(user % 2, 6)}
