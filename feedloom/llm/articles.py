@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-from feedloom.llm.html_tree import MAIN_TAGS, TEXT, Block
+from feedloom.llm.html_tree import HEADINGS, MAIN_TAGS, TEXT, Block
 from feedloom.llm.wrappers import Term
 
 # The elements that lay out a page, as opposed to those that make up an article.
@@ -48,18 +48,38 @@ class _Reading:
         parent = region = self._page
         while inner := self._dominant_child(region):
             parent, region = region, inner
-        texts = list(self._texts(region))
-        if not any(self._headlines(region)):
-            before = parent.children[: parent.children.index(region)] if region != parent else []
-            headlines = [found for block in before for found in self._headlines(block)]
-            leading = [text for headline in headlines[-1:] for text in self._texts(headline)]
-            texts = [text for text in leading if not self._is_constant(text, 2)] + texts
+        if region is parent or any(self._headlines(region)):
+            texts = list(self._texts(region))
+        else:
+            texts = list(self._texts_around(region, parent.children))
 
         own = [text for text in texts if not self._is_constant(text, _PAGES_FOR_CONSTANT)]
         # If most of it is on every page, the pages are copies of one article.
         is_mostly_own = 2 * sum(len(t.text) for t in own) > sum(len(t.text) for t in texts)
         return own if is_mostly_own else texts
 
+    def _texts_around(self, body: Block, siblings: list[Block]) -> Iterator[Block]:
+        """A body's headline, all between the two, and the siblings that continue the body."""
+        place = start = siblings.index(body)
+        found = [(at, self._headline_in(block)) for at, block in enumerate(siblings[:place])]
+        if found := [(at, headline) for at, headline in found if headline]:
+            at, headline = min(reversed(found), key=lambda pair: pair[1].tag)
+            start = at + 1
+            yield from (text for text in _leaves(headline) if not self._is_constant(text, 2))
+        for at, block in enumerate(siblings):
+            continues = _is_like(block, body) and (at > place or not found)
+            if block in self._weights and (start <= at <= place or continues):
+                yield from self._texts(block)
+
+    def _headline_in(self, block: Block) -> Block | None:
+        """A header holds the article's headline, and not the site's name, if that is a slot."""
+        if block in self._weights:
+            return block if block.tag in HEADINGS else [None, *self._headlines(block)][-1]
+        for inner in _walk(block) if "header" in block.label.lower() else ():
+            if inner.tag == "h1" and all(map(self._varies, _leaves(inner))):
+                return inner
+        return None
+
     def _match(self, block: Block, term: Term | None) -> None:
         """Like siblings take the like terms in order, and the last of those takes all the rest."""
         if block.tag == TEXT:
@@ -125,6 +145,9 @@ class _Reading:
     def _headlines(self, block: Block) -> Iterator[Block]:
         return (inner for inner in _walk(block) if inner.tag == "h1" and inner in self._weights)
 
+    def _varies(self, text: Block) -> bool:
+        return self._slots[text].pages > 1 and not self._is_constant(text, 2)
+
     def _is_constant(self, text: Block, least_pages: int) -> bool:
         slot = self._slots[text]
         return slot.pages >= least_pages and slot.always_holds(text.text)
@@ -137,6 +160,16 @@ def _walk(block: Block) -> Iterator[Block]:
         waiting += reversed(block.children)
 
 
+def _leaves(block: Block) -> Iterator[Block]:
+    return (inner for inner in _walk(block) if inner.tag == TEXT)
+
+
+def _is_like(block: Block, body: Block) -> bool:
+    """Whether both are sections, or divisions of one name. Nameless ones could be anything."""
+    is_named_alike = block.label == body.label and block.label.startswith("div.")
+    return is_named_alike or block.tag == body.tag == "section" and not _records(block)
+
+
 def _plain_characters(block: Block) -> int:
     return sum(len(inner.text) - inner.linked for inner in _walk(block))
 

@@ -37,6 +37,12 @@ _FURNITURE_WORDS = set(
 )
 MAIN_TAGS = {"article", "main"}
 
+# Names such as ``has-sidebar`` or ``tag-cookies`` say what an element has, and not what it is.
+_PROPERTY_NAME = re.compile(
+    r"(?:has|no|with|without|tag|category)[-_].*|.*[-_](?:allowed|closed|disabled|enabled)"
+    r"|comments[-_]open"
+)
+
 # Elements below this depth still part their texts, but form no blocks of their own.
 _MAX_DEPTH = 64
 
@@ -122,6 +128,8 @@ class _Builder:
         elif tag not in _FRAME:
             in_main = not MAIN_TAGS.isdisjoint(self._tags)
             label, is_furniture = _describe(tag, attributes, in_main)
+            # By the standard, an article within another is a comment on it or related to it.
+            is_furniture |= tag == "article" and tag in self._tags
             if tag not in _INLINE:
                 self._end_text()
                 while self._tags[-1] == "p" or self._tags[-1] in _ENDS.get(tag, ()):
@@ -174,7 +182,8 @@ def _describe(tag: str, attributes: str, in_main: bool) -> tuple[str, bool]:
     """An element's label, and whether it is furniture. An article's own header is not."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(_NAME_PART.findall(names)))}
+    kinds = " ".join(name for name in names.split() if not _PROPERTY_NAME.fullmatch(name))
+    words = {word.lower() for word in _NAME_WORD.findall(" ".join(_NAME_PART.findall(kinds)))}
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     first_name = "".join(re.sub("[0-9]+", "", names).split()[:1])

@@ -30,6 +30,26 @@ NAMELESS = """<div><a href="/">Home</a> <a href="/n">{advert}</a></div><div>{abo
 TABLES = """<table><tr><td class="c1">{about}<td class="k7"><h1>{title}</h1>
 <div class="x9">{body}</div><div class="zz">{advert}</div></table>"""
 
+# Layouts, also made up, in which the parts of an article do not lie side by side in one element.
+SPREAD = {
+    "lead": "<div class=a><h1>{0}</h1><div class=b>{1}</div><div class=c><p>{2}<p>{3}</div></div>",
+    "advert_early": """<div class=a><h1>{0}</h1><div class=b><p>{1}</div><div class=ad>{4}</div>
+        <div class=b><p>{2}<p>{3}</div></div>""",
+    "advert_late": """<div class=a><h1>{0}</h1><div class=b><p>{1}<p>{2}</div>
+        <div class=ad>{4}</div><div class=b><p>{3}</div></div>""",
+    "sections": """<main><h1>{0}</h1><section id=one><p>{1}</section>
+        <section id=two><p>{2}</section><section id=end><p>{3}</section></main>""",
+    "header": "<div class=a><header><h1>{0}</h1></header><div><p>{1}<p>{2}<p>{3}</div></div>",
+    "named_header": """<div class=a><div class=entry-header><h1>{0}</h1></div>
+        <div><p>{1}<p>{2}<p>{3}</div></div>""",
+    "second_level": "<div class=a><h2>{0}</h2><div class=c><p>{1}<p>{2}<p>{3}</div></div>",
+    "inner_articles": """<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}
+        <section><article><b>Ann</b><p>{4}</article></section></article>""",
+    "has_sidebar": """<div class=has-sidebar><div class=a><h1>{0}</h1>
+        <div>{1}<br>{2}<br>{3}</div></div><div class=sidebar>{4}</div></div>""",
+    "tagged": '<article class="tag-cookies comments-open"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>',
+}
+
 
 def page_of(template, number):
     paragraphs = [prose(100 * number + n, 50) for n in range(number % 4 + 1)]
@@ -89,6 +109,16 @@ def test_articles_in_other_templates(template):
     assert tuple(article_text(parse(page), wrapper) for page in pages) == expected
 
 
+@pytest.mark.parametrize("layout", SPREAD)
+def test_an_article_in_several_elements_is_found_whole(layout):
+    template = f"<header><h1>Site</h1></header>{SPREAD[layout]}<footer>Foot</footer>"
+    parts = [[prose(1000 * n + words, words) for words in (6, 25, 220, 40, 20)] for n in range(6)]
+    pages = [template.format(*own) for own in parts]
+    wrapper = wrapper_of(*pages)
+    found = [article_text(parse(page), wrapper) for page in pages]
+    assert found == [" ".join(own[:4]) for own in parts]
+
+
 @pytest.mark.parametrize("copies", [1, 6])
 def test_a_host_with_only_one_article(copies):
     page, expected = page_of(MARKED, 1)
