@@ -92,8 +92,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     tokenizer = read_tokenizer(BYTE_TOKENIZER, folder)
-    encoded = token_ids.encode(_documents(spark, data_dir), tokenizer, keep=["doc_id"])
-    return token_ids.decode(encoded, tokenizer).selectExpr(
+    return token_ids.round_trip(_documents(spark, data_dir), tokenizer, keep=["doc_id"]).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedloom.llm.batches import Columns, annotate
+from feedloom.llm.batches import Columns, annotate, chunks
 from feedloom.llm.pretokens import keeps_spaces, spaced_words
 from feedloom.llm.ragged import Ragged
 from feedloom.llm.vocabulary import Vocabulary
@@ -47,6 +47,18 @@ def decode(rows: DataFrame, tokenizer: str, keep: Sequence[str] | None = None) -
     return annotate(rows, ["ids"], work, "decoded string", keep)
 
 
+def round_trip(docs: DataFrame, tokenizer: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """``encode`` and then ``decode`` in one step, so that a task needs one worker and not two."""
+    require_reversible(tokenizer)
+
+    def work(texts: pa.Array) -> Columns:
+        ids = encode_texts(tokenizer, texts).to_lists()
+        parts = (Ragged.of_lists(chunk["ids"]) for chunk in chunks(pa.record_batch({"ids": ids})))
+        return ids, pa.concat_arrays([decode_ids(tokenizer, part) for part in parts])
+
+    return annotate(docs, ["text"], work, "ids array<int>, decoded string", keep, TRIE_BYTES)
+
+
 def require_reversible(tokenizer: str) -> None:
     """Raise ``ValueError`` unless the tokenizer keeps every byte of a text."""
     if not keeps_spaces(tokenizer):

@@ -101,6 +101,7 @@ def test_ids_of_odd_rows(spark, byte_tokenizer):
     texts = found["text"].fill_null("").to_pylist()
     assert len(found) == docs.count() and found["decoded"].to_pylist() == texts
     assert found["ids"].to_pylist() == library_ids(byte_tokenizer, texts)
+    assert token_ids.round_trip(docs, byte_tokenizer).toArrow().to_pydict() == found.to_pydict()
 
 
 def test_null_and_unknown_ids_stand_for_nothing(spark, byte_tokenizer):
@@ -111,6 +112,7 @@ def test_null_and_unknown_ids_stand_for_nothing(spark, byte_tokenizer):
 def test_empty_tables(spark, byte_tokenizer):
     docs = documents(spark, [])
     assert rows_of(count_tokens(docs, byte_tokenizer)) == []
+    assert rows_of(token_ids.round_trip(docs, byte_tokenizer)) == []
     assert rows_of(token_ids.decode(token_ids.encode(docs, byte_tokenizer), byte_tokenizer)) == []
 
 
