@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -105,6 +106,17 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("table", help="the folder of the stored table")
     export.add_argument("output", help="a folder that does not exist yet")
 
+    erase = command("erase", tables.run_erase)
+    erase.add_argument("kind", choices=list(tables.ERASABLE))
+    erase.add_argument("table", help="the folder of the stored table")
+    erase.add_argument("tables", help="the folder of the input table erasure_requests")
+
+    tend = command("tend", tables.run_tend)
+    tend.add_argument("table", help="the folder of the landing store, whose job must be stopped")
+    tend.add_argument("tables", help="the folder of the input table offset_commits")
+    tend.add_argument("first_recent", type=date.fromisoformat, help="the first day kept anyway")
+    tend.add_argument("group", help="the consumer group whose unread days are kept")
+
     unused = command("unused", tables.run_unused)
     unused.add_argument("table", help="the folder of the stored table")
 

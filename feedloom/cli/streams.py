@@ -14,6 +14,7 @@ from feedloom.sources.tables import read_table
 from feedloom.sources.topics import FolderTopics
 from feedloom.streaming import conversions, copies
 from feedloom.streaming.applications import ApplicationCounts
+from feedloom.streaming.landing import LandingStore
 from feedloom.streaming.posts import PostCounts, TrendingPosts
 from feedloom.streaming.running import Schedule
 from feedloom.streaming.settings import FeedSettings, start_configured_feed
@@ -66,6 +67,10 @@ class LiveJob:
         """Store every message unchanged, by topic and day."""
         return copies.start_landing(self.messages, self.schedule, self.output)
 
+    def landing_store(self) -> StreamingQuery:
+        """Store every message unchanged, in a table that the tend command keeps small."""
+        return LandingStore(self.spark, self.output).start(self.messages, self.schedule)
+
     def deduplicated_feed(self) -> StreamingQuery:
         """Write the feed's messages without the repeats of redelivered payloads."""
         return copies.start_deduplicated_feed(
@@ -123,6 +128,7 @@ class LiveJob:
 
 JOBS: dict[str, Callable[[LiveJob], StreamingQuery]] = {
     "landing": LiveJob.landing,
+    "landing-store": LiveJob.landing_store,
     "deduplicated-feed": LiveJob.deduplicated_feed,
     "enriched-feed": LiveJob.enriched_feed,
     "post-counts": LiveJob.post_counts,

@@ -17,9 +17,11 @@ from feedloom.jobs.gate import QualityGate
 from feedloom.jobs.history import InteractionHistory
 from feedloom.jobs.post_stats import DailyPostStats
 from feedloom.sources.folders import write_table
+from feedloom.sources.offsets import committed_offsets
 from feedloom.sources.stored import unused_paths
 from feedloom.sources.tables import read_table
 from feedloom.streaming.applications import ApplicationCounts
+from feedloom.streaming.landing import LandingStore
 from feedloom.streaming.posts import PostCounts, TrendingPosts
 from feedloom.streaming.visitors import DeviceSessions, RecentPosts
 
@@ -35,6 +37,20 @@ def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(read(table(spark, options.table)), options.output)
 
 
+def run_erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete the users of erasure_requests from a stored table, and keep them out of it."""
+    table = ERASABLE[options.kind](spark, options.table)
+    if left := table.erase(read_table(spark, options.tables, "erasure_requests")):
+        raise SystemExit("\n".join(["to finish the erasure, remove these unused folders:", *left]))
+
+
+def run_tend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact a landing store, expire the old days that a group has read, and list what can go."""
+    offsets = committed_offsets(read_table(spark, options.tables, "offset_commits"), options.group)
+    LandingStore(spark, options.table).tend(options.first_recent, offsets)
+    run_unused(spark, options)
+
+
 def run_unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of a stored table that it no longer uses. Nothing is removed."""
     for path in unused_paths(spark, options.table):
@@ -104,10 +120,17 @@ UPDATES: dict[str, Callable[[Update], None]] = {
     "post-reach": Update.post_reach,
 }
 
+ERASABLE = {
+    "history": InteractionHistory,
+    "applications": ApplicationTable,
+    "recent-posts": RecentPosts,
+}
+
 # For each kind of export, the class of the stored table and the method that reads it.
 EXPORTS: dict[str, tuple[type, Callable[..., DataFrame]]] = {
     "history": (InteractionHistory, InteractionHistory.read),
     "applications": (ApplicationTable, ApplicationTable.read),
+    "landing-store": (LandingStore, LandingStore.read),
     "events": (EventTable, EventTable.read),
     "gate-published": (QualityGate, QualityGate.published),
     "gate-held": (QualityGate, QualityGate.held),

@@ -12,7 +12,8 @@ from feedloom.feed.changes import (
 )
 from feedloom.operators.ranking import top_k
 from feedloom.operators.sequences import Sequences, following, previous, running_sum
-from feedloom.sources.scratch import materialize
+from feedloom.sources.erased import ErasedUsers
+from feedloom.sources.scratch import materialize, short_lived_tables
 from feedloom.sources.stored import KeyedTable
 from feedloom.sources.tables import POSITION, SCHEMAS
 
@@ -33,6 +34,7 @@ class ApplicationTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._rows = KeyedTable(spark, f"{path}/rows", self._SCHEMA, ["id"])
         self._unusable = KeyedTable(spark, f"{path}/unusable", self._UNUSABLE_SCHEMA, POSITION)
+        self._erased = ErasedUsers(spark, path)
 
     @property
     def note(self) -> str | None:
@@ -50,9 +52,10 @@ class ApplicationTable:
     def load(self, snapshot: DataFrame) -> None:
         """Start from a snapshot, which every change outranks. Does nothing to an existing table."""
         if not self._rows.exists():
-            rows = snapshot.withColumn("deleted", F.lit(False))
+            rows = self._screened(snapshot.withColumn("deleted", F.lit(False)))
             self._rows.upsert(self._rows.read().unionByName(rows, allowMissingColumns=True))
 
+    @short_lived_tables()
     def merge(self, messages: DataFrame) -> None:
         """Apply the inserts, updates and deletes among raw messages, all at once or not at all."""
         payload_if_unusable = F.when(~is_usable_change(), F.col("value"))
@@ -66,12 +69,32 @@ class ApplicationTable:
         stored = self._rows.read(keys_of=changes).select("id", F.struct("*").alias("replaced"))
         stored_rank = F.struct(*(F.col("replaced")[name].alias(name) for name in CHANGE_ORDER))
         # Nulls sort first, so a new id and a row of the snapshot both rank below any change.
-        return last.join(stored, "id", "left").where(F.struct(*CHANGE_ORDER) > stored_rank)
+        newer = last.join(stored, "id", "left").where(F.struct(*CHANGE_ORDER) > stored_rank)
+        return self._screened(newer)
 
     def save(self, effective: DataFrame, note: str | None = None) -> None:
         """Store the result of ``effective``."""
         self._rows.upsert(effective, note)
 
+    @short_lived_tables()
+    def erase(self, requests: DataFrame) -> list[str]:
+        """Delete the applications of each ``user_id`` for good. See ``erasure.UserStores.erase``.
+
+        Each leaves a marker of its id and the rank of its last change, so that an older change,
+        which may name no user, cannot revive it. The unusable change records stay.
+        """
+        self._erased.add(requests)
+        if not self._erased.among(self._rows.stored_rows()).isEmpty():
+            self._rows.rewrite(self._screened(self._rows.read()))
+        return self._rows.remove_superseded()
+
+    def _screened(self, rows: DataFrame) -> DataFrame:
+        """The rows, with those of erased users turned into blank markers of deletion."""
+        erased = F.col("erased")
+        blanks = {name: F.when(~erased, F.col(name)) for name in ROW_MEMBERS if name != "id"}
+        markers = {**blanks, "deleted": F.col("deleted") | erased}
+        return self._erased.marked(rows).withColumns(markers).select(*rows.columns)
+
 
 def status_history(snapshot: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per period in which an application had one status; a delete is status ``deleted``.

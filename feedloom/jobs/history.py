@@ -17,8 +17,9 @@ from feedloom.feed.interactions import (
 from feedloom.feed.records import FeedRules
 from feedloom.functions import times
 from feedloom.operators.joins import lookup
+from feedloom.sources.erased import ErasedUsers
 from feedloom.sources.folders import Folder, read_output, write_table
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, short_lived_tables
 from feedloom.sources.stored import DatedTable
 from feedloom.sources.tables import PARTITION, POSITION, SCHEMAS
 
@@ -43,6 +44,7 @@ class InteractionHistory:
         self._path = path
         self._ledger = Folder(spark, f"{path}/ledger")
         self._table = DatedTable(spark, f"{path}/interactions", self._SCHEMA, "event_date")
+        self._erased = ErasedUsers(spark, path)
 
     def read(self) -> DataFrame:
         """The current history."""
@@ -53,6 +55,7 @@ class InteractionHistory:
         path = f"{self._path}/quarantine"
         return read_output(self._spark, path, SCHEMAS["feed_archive"], "parquet")
 
+    @short_lived_tables()
     def load(self, archive: DataFrame) -> None:
         """Start the history from published feed messages. Does nothing to an existing history."""
         if self._table.exists():
@@ -72,8 +75,9 @@ class InteractionHistory:
                 F.min("published_at").alias("first_seen_at"),
             )
         )
-        self._table.replace(with_event_date(rows))
+        self._table.replace(with_event_date(self._erased.without(rows)))
 
+    @short_lived_tables()
     def merge(self, messages: DataFrame, rules: FeedRules = FeedRules()) -> None:
         """Merge the feed records of raw messages, rewriting only the dates that they fall on.
 
@@ -86,7 +90,7 @@ class InteractionHistory:
             return
 
         overlapping = list(self._pages_since(first))
-        records = typed_feed(messages, rules, [*POSITION, "received_at"])
+        records = self._erased.without(typed_feed(messages, rules, [*POSITION, "received_at"]))
         new = materialize(
             with_event_date(self._not_in_ledger(records, overlapping)).selectExpr(
                 *INTERACTION_FIELDS, "event_date", "1L AS copies", "received_at AS first_seen_at"
@@ -103,6 +107,18 @@ class InteractionHistory:
         )
         self._table.replace(merged, note=self._add_page(messages, last))
 
+    @short_lived_tables()
+    def erase(self, requests: DataFrame) -> list[str]:
+        """Delete the rows of each ``user_id`` for good, rewriting only the dates that have any.
+
+        Quarantined messages have no known user, and stay. See ``erasure.UserStores.erase``.
+        """
+        self._erased.add(requests)
+        if dates := self._table.dates_in(self._erased.among(self.read())):
+            remaining = self._erased.without(self._table.read(dates))
+            self._table.replace(remaining, dates, self._table.note)
+        return self._table.remove_superseded()
+
     def _add_page(self, messages: DataFrame, last_arrival: int) -> str:
         """Write a page of the ledger, and return the note that puts it at the head of the chain."""
         page, earlier = f"page-{uuid.uuid4().hex}", json.loads(self._table.note or "{}")

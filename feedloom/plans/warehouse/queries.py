@@ -1,19 +1,24 @@
 """Stored tables, built and then brought up to date."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import timestamp_literal
 from feedloom.jobs.applications import ApplicationTable, status_history
+from feedloom.jobs.erasure import UserStores
 from feedloom.jobs.event_table import EventTable
 from feedloom.jobs.history import InteractionHistory
 from feedloom.jobs.post_stats import DailyPostStats
 from feedloom.plans.inputs import raw_messages
+from feedloom.plans.replaying import replay
 from feedloom.sources.folders import write_table
+from feedloom.sources.offsets import committed_offsets
 from feedloom.sources.scratch import scratch_folder
 from feedloom.sources.tables import read_table
+from feedloom.streaming.landing import LandingStore
+from feedloom.streaming.visitors import RecentPosts
 
 
 def clean_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +56,7 @@ def decoded_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applications_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current applications: the snapshot after all inserts, updates and deletes."""
-    table = ApplicationTable(spark, scratch_folder(spark, "applications"))
-    table.load(read_table(spark, data_dir, "applications"))
-    table.merge(raw_messages(spark, data_dir))
-    return table.read()
+    return _merged_applications(spark, data_dir).read()
 
 
 def application_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,37 @@ def application_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(history, f"{scratch_folder(spark, 'applications')}/status_history")
 
 
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What history, applications and recent posts hold once all erasure requests are met."""
+    history = _archived_history(spark, data_dir)
+    history.merge(raw_messages(spark, data_dir))
+    recent_posts = RecentPosts(spark, scratch_folder(spark, "recent-posts"))
+    replay(spark, data_dir, recent_posts.start)
+    stores = UserStores(history, _merged_applications(spark, data_dir), recent_posts)
+    stores.erase(read_table(spark, data_dir, "erasure_requests"))
+    return stores.read()
+
+
+def landing_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    first_recent: date = date(2024, 3, 16),
+    group: str = "feed_main",
+) -> DataFrame:
+    """Each landed day after old ones that ``group`` has read expire and the rest is compacted."""
+    store = LandingStore(spark, scratch_folder(spark, "landing"))
+    replay(spark, data_dir, store.start)
+    commits = read_table(spark, data_dir, "offset_commits")
+    return store.tend(first_recent, committed_offsets(commits, group))
+
+
+def _merged_applications(spark: SparkSession, data_dir: str) -> ApplicationTable:
+    table = ApplicationTable(spark, scratch_folder(spark, "applications"))
+    table.load(read_table(spark, data_dir, "applications"))
+    table.merge(raw_messages(spark, data_dir))
+    return table
+
+
 def _archived_history(spark: SparkSession, data_dir: str) -> InteractionHistory:
     history = InteractionHistory(spark, scratch_folder(spark, "history"))
     history.load(read_table(spark, data_dir, "feed_archive"))

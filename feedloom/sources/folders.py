@@ -6,7 +6,7 @@ overwritten, and a run can remove only the folders that it has made itself.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from feedloom.session import session_settings
 from feedloom.sources.tables import small_table
 
+# The name of a folder that is still being written begins like this.
+STAGING = "_staging-"
+
 
 class Folder:
     """A path on the file system that the session resolves it to."""
@@ -55,6 +58,10 @@ class Folder:
         """The bytes of all files in the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files in the folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._files.open((self / name)._path)
@@ -80,7 +87,7 @@ class Folder:
         """Let ``write`` fill a new hidden folder, and then give that folder this path."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
-        staging = Folder(self.spark, f"{self.uri.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}")
+        staging = Folder(self.spark, f"{self.uri.rpartition('/')[0]}/{STAGING}{uuid.uuid4().hex}")
         try:
             write(staging)
             staging.move_to(self)
@@ -103,6 +110,11 @@ class OwnFolder(Folder):
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 
+    def prune(self, kept: Collection[str]) -> None:
+        """Remove the partitions that were written into the folder, except for the ``kept`` ones."""
+        for part in list(other_partitions(self, kept)):
+            self._files.delete((self / part)._path, True)
+
 
 class TemporaryFolder(OwnFolder):
     """A new folder inside ``parent``. It goes away on ``remove``, or when the application ends."""
@@ -119,6 +131,15 @@ class TemporaryFolder(OwnFolder):
         self.remove()
 
 
+def other_partitions(folder: Folder, kept: Collection[str]) -> Iterator[str]:
+    """The partitions below a folder that hold none of the ``kept`` ones, all as relative paths."""
+    for name in folder.names():
+        if inner := {path.partition("/")[2] for path in kept if path.startswith(f"{name}/")}:
+            yield from (f"{name}/{path}" for path in other_partitions(folder / name, inner))
+        elif "=" in name and name not in kept:
+            yield name
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table, and return that table."""
     spark = rows.sparkSession

@@ -79,6 +79,11 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*GROUP_PARTITION).agg(latest.alias("next_offset"))
 
 
+def committed_offsets(commits: DataFrame, group: str) -> Offsets:
+    """One group's latest positions in a log of commits."""
+    return as_offsets(latest_commits(commits.where(F.col("group_id") == group)))
+
+
 def positions_after(messages: DataFrame) -> DataFrame:
     """For each partition of some messages, the ``next_offset`` after the last of them."""
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))

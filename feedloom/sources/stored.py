@@ -11,13 +11,17 @@ have applied already.
 """
 
 import json
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.sources.folders import Folder, OwnFolder
+from feedloom.sources.folders import STAGING, Folder, OwnFolder, other_partitions
 from feedloom.sources.tables import small_table
 
 _VERSION = "version="
@@ -35,6 +39,9 @@ _LISTED_KEYS = 256
 # A scan skips whole pages of a sorted file, so this is about what looking up one key costs in it.
 _PAGE_ROWS = 1000
 
+# The values, as texts, that the rows of one partition have in the columns that divide a table.
+PartitionKey = tuple[str | None, ...]
+
 
 def unused_paths(spark: SparkSession, path: str) -> list[str]:
     """The old versions, or dates of them, that the tables at or just below a path no longer use."""
@@ -45,14 +52,20 @@ def unused_paths(spark: SparkSession, path: str) -> list[str]:
 
 def _unused_parts(table: Folder) -> Iterator[str]:
     newest, manifest = _newest_manifest(table)
-    used = set(manifest["parts"])
-    used_versions = {part.split("/")[0] for part in used}
+    used = _parts_by_version(manifest)
     for name in (f"{_VERSION}{old}" for old in _versions(table) if old < newest):
-        if name not in used_versions:
+        if name not in used:
             yield name
-        elif name not in used:
-            dates = (f"{name}/{date}" for date in (table / name).names() if "=" in date)
-            yield from (part for part in dates if part not in used)
+        else:
+            yield from (f"{name}/{part}" for part in other_partitions(table / name, used[name]))
+
+
+def _parts_by_version(manifest: dict) -> dict[str, set[str]]:
+    used: dict[str, set[str]] = {}
+    for part in manifest["parts"]:
+        version, _, inner = part.partition("/")
+        used.setdefault(version, set()).add(inner)
+    return used
 
 
 def _versions(table: Folder) -> list[int]:
@@ -85,6 +98,21 @@ class _VersionedTable:
         """The note of the latest update."""
         return self._manifest["note"]
 
+    def remove_superseded(self) -> list[str]:
+        """Remove what this object wrote and the table no longer uses, without waiting for readers.
+
+        Returns the unused and half-written folders of other runs, which are left alone.
+        """
+        used = _parts_by_version(self._manifest)
+        for name, (folder, _) in list(self._written.items()):
+            if name in used:
+                folder.prune(used[name])
+            elif name != f"{_VERSION}{self._version}":
+                folder.remove()
+                del self._written[name]
+        left = [*_unused_parts(self._root), *self._root.names(STAGING)]
+        return [f"{self._root.path}/{part}" for part in left]
+
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         """The rows of some folders, with the ``version`` that wrote each."""
         schema = f"{self._schema}, version bigint"
@@ -107,7 +135,7 @@ class _VersionedTable:
         self._retire_own_versions()
 
     def _retire_own_versions(self) -> None:
-        used = {part.split("/")[0] for part in self._manifest["parts"]}
+        used = _parts_by_version(self._manifest)
         for name, (folder, last_use) in list(self._written.items()):
             if name in used:
                 self._written[name] = folder, self._version
@@ -175,6 +203,94 @@ class DatedTable(_VersionedTable):
         return None if date == _NULL_PARTITION else date
 
 
+class AppendedTable(_VersionedTable):
+    """A table divided by some columns, which grows by small batches and is compacted at times.
+
+    The columns must have few values, such as topics and days: the manifest names each partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._scan(self._manifest["parts"]).select(*self._columns)
+
+    def partitions_in(self, rows: DataFrame) -> set[PartitionKey]:
+        """The partitions that some rows belong to."""
+        keys = rows.select(*(F.col(key).cast("string") for key in self._keys))
+        return set(map(tuple, keys.distinct().collect()))
+
+    def sizes(self) -> dict[PartitionKey, tuple[int, int]]:
+        """The number of files in each partition, and their bytes."""
+        folders = defaultdict(list)
+        for part in self._manifest["parts"]:
+            folders[self._key_of(part)].append(self._root / part)
+        return {
+            key: (sum(map(Folder.file_count, own)), sum(map(Folder.size, own)))
+            for key, own in folders.items()
+        }
+
+    def append(self, rows: DataFrame, note: str | None = None) -> None:
+        """Add the rows, without a shuffle."""
+        self._add(rows.select(*self._columns), set(), note)
+
+    def compact(self, order: Sequence[str], file_bytes: int, dropped: set[PartitionKey]) -> None:
+        """Drop some partitions, and merge the small files of the others. The note stays.
+
+        A partition with more than one file per started quarter of ``file_bytes`` is rewritten, by
+        one task for each new file. Rows are dealt out, and sorted in their file, by ``order``.
+        """
+        if dropped:
+            self._add(self._scan([]).select(*self._columns), dropped, self.note)
+        # Tiny files are mostly overhead, so the first round can overrate a partition's size.
+        while crowded := {
+            key: max(1, size // file_bytes)
+            for key, (files, size) in self.sizes().items()
+            if files > math.ceil(4 * size / file_bytes)
+        }:
+            self._add(self._in_files(crowded, order), set(crowded), self.note)
+
+    def _in_files(self, counts: dict[PartitionKey, int], order: Sequence[str]) -> DataFrame:
+        """The rows of some partitions, each spread over its own number of tasks."""
+        parts = [part for part in self._manifest["parts"] if self._key_of(part) in counts]
+        shares = small_table(
+            self._spark,
+            zip(map(list, counts), counts.values(), accumulate(counts.values(), initial=0)),
+            "_key array<string>, _tasks int, _first_task int",
+        )
+        task = F.col("_first_task") + F.pmod(F.hash(*order), F.col("_tasks"))
+        return (
+            self._scan(parts)
+            .withColumn("_key", F.array(*(F.col(key).cast("string") for key in self._keys)))
+            .join(F.broadcast(shares), "_key")
+            .repartitionById(sum(counts.values()), task)
+            .select(*self._columns)
+            .sortWithinPartitions(*self._keys, *order)
+        )
+
+    def _add(self, rows: DataFrame, replaced: set[PartitionKey], note: str | None) -> None:
+        def write(staging: Folder, version: str) -> list[str]:
+            rows.write.option("maxRecordsPerFile", 0).partitionBy(*self._keys).parquet(staging.path)
+            written = [(version, staging)]
+            for key in self._keys:
+                written = [
+                    (f"{part}/{name}", folder / name)
+                    for part, folder in written
+                    for name in folder.names(f"{key}=")
+                ]
+            kept = [part for part in self._manifest["parts"] if self._key_of(part) not in replaced]
+            return kept + [part for part, _ in written]
+
+        self._commit(write, note)
+
+    @staticmethod
+    def _key_of(part: str) -> PartitionKey:
+        values = (name.partition("=")[2] for name in part.split("/")[1:])
+        return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
+
+
 class KeyedTable(_VersionedTable):
     """A table with one row per key, for updates that touch few keys spread all over it.
 
@@ -224,7 +340,17 @@ class KeyedTable(_VersionedTable):
             # Deletions must stay for as long as there is a layer below them.
             rows = folded.select(*self._columns) if kept else self._current(folded)
             layers = layers[:kept]
+        self._add_layer(rows, layers, note)
+
+    def stored_rows(self) -> DataFrame:
+        """All rows in the table's files, including those that newer ones replace or delete."""
+        return self._scan(self._manifest["parts"]).select(*self._columns)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make the rows the table's only layer. The note stays."""
+        self._add_layer(rows.select(*self._columns), [], self.note)
 
+    def _add_layer(self, rows: DataFrame, layers: Sequence[str], note: str | None) -> None:
         def write(staging: Folder, version: str) -> list[str]:
             writer = rows.sortWithinPartitions(*self._keys).write
             writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(staging.path)

@@ -36,6 +36,7 @@ SCHEMAS = {
         " hourly_wage decimal(8,2), tags array<string>, published_at timestamp_ntz,"
         " closed_at timestamp_ntz"
     ),
+    "erasure_requests": "request_id bigint, user_id bigint, requested_at timestamp_ntz",
 }
 
 

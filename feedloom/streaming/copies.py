@@ -26,10 +26,14 @@ ENRICHED_SCHEMA = (
 )
 
 
+def with_received_date(messages: DataFrame) -> DataFrame:
+    """Add the day on which each message arrived."""
+    return messages.withColumn("received_date", F.col("received_at").cast("date"))
+
+
 def start_landing(messages: DataFrame, schedule: Schedule, path: str) -> StreamingQuery:
     """Store every message unchanged, by topic and day, for replays after the broker drops it."""
-    dated = messages.withColumn("received_date", F.col("received_at").cast("date"))
-    return start_appending(dated, schedule, path, "topic", "received_date")
+    return start_appending(with_received_date(messages), schedule, path, "topic", "received_date")
 
 
 def start_deduplicated_feed(

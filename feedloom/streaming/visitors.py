@@ -9,6 +9,8 @@ from feedloom.feed.interactions import having, is_apply, is_click, typed_feed
 from feedloom.feed.records import APPLY, CLICK, FeedRules
 from feedloom.functions.values import floor_to
 from feedloom.operators.ranking import top_k
+from feedloom.sources.erased import ErasedUsers
+from feedloom.sources.scratch import short_lived_tables
 from feedloom.sources.stored import KeyedTable
 from feedloom.streaming.running import Batch, Schedule, start_batches
 from feedloom.streaming.timeliness import Timeliness
@@ -103,6 +105,7 @@ class RecentPosts:
 
     def __init__(self, spark: SparkSession, path: str, length: int = 20) -> None:
         self._table = KeyedTable(spark, path, self._SCHEMA, ["user_id"])
+        self._erased = ErasedUsers(spark, path)
         self._length = length
 
     def read(self) -> DataFrame:
@@ -128,6 +131,14 @@ class RecentPosts:
         )
         return start_batches(touches, schedule, self._merge)
 
+    @short_lived_tables()
+    def erase(self, requests: DataFrame) -> list[str]:
+        """Delete the list of each ``user_id`` for good. See ``erasure.UserStores.erase``."""
+        self._erased.add(requests)
+        if not self._erased.among(self._table.stored_rows()).isEmpty():
+            self._table.rewrite(self._erased.without(self._table.read()))
+        return self._table.remove_superseded()
+
     def _merge(self, touches: DataFrame, batch: Batch) -> None:
         """A post that has dropped off a list can only return with a newer time of its own.
 
@@ -148,4 +159,4 @@ class RecentPosts:
         ranked = top_k(latest, ["user_id"], [F.desc("last_time"), "post_id"], self._length)
         entry = F.struct("rank", "post_id", "last_time", "applied")
         lists = ranked.groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias("posts"))
-        self._table.upsert(lists, batch.name)
+        self._table.upsert(self._erased.without(lists), batch.name)

@@ -117,6 +117,13 @@ def write_tables(folder: Path, rows: int = 1500) -> None:
         published_at=_TIME,
         closed_at=_TIME,
     )
+    _write(
+        folder / "erasure_requests",
+        [(number, user, None) for number, user in enumerate([1, 1, 0, 7, 999, None])],
+        request_id=_NUMBER,
+        user_id=_NUMBER,
+        requested_at=_TIME,
+    )
 
 
 def _write(path: Path, rows: list[tuple], **types: pa.DataType) -> None:

@@ -16,6 +16,7 @@ from feedloom.sources.tables import read_table, table_path
 from feedloom.sources.topics import read_messages, stream_messages
 from feedloom.streaming import conversions, copies
 from feedloom.streaming.applications import ApplicationCounts
+from feedloom.streaming.landing import LandingStore
 from feedloom.streaming.posts import PostCounts, TrendingPosts
 from feedloom.streaming.running import Schedule
 from feedloom.streaming.stopping import running
@@ -39,6 +40,7 @@ def published(schema, file_format="parquet"):
 # For each job, the statement of its result and the way to read its output.
 RESULTS = {
     "landing": ("raw_message_landing", appended(copies.LANDED_SCHEMA)),
+    "landing-store": ("raw_message_landing", stored(LandingStore)),
     "deduplicated-feed": ("stream_dedup_feed", published(RECORD_SCHEMA, "json")),
     "enriched-feed": ("stream_enriched_feed", published(copies.ENRICHED_SCHEMA)),
     "post-counts": ("stream_post_counts", stored(PostCounts)),
