@@ -46,6 +46,15 @@ def test_every_stage_takes_effect(spark, tables, byte_tokenizer):
     assert [(key, decode(own[:-1])) for key, own in ids.items()] == rows_of(docs, "doc_id", "text")
 
 
+def test_the_sequences_do_not_depend_on_how_the_rows_lie_in_files(spark, tables, tmp_path):
+    for name in ("documents", "labels"):
+        dealt = read_corpus_table(spark, tables, name).repartition(3, "doc_id")
+        backwards = dealt.sortWithinPartitions("doc_id", ascending=False)
+        backwards.write.parquet(f"{tmp_path}/{name}.parquet")
+    usual, mixed = (rows_of(corpus_pipeline.run(spark, str(path))) for path in (tables, tmp_path))
+    assert usual and mixed == usual
+
+
 def test_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         small_table(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
